@@ -1,5 +1,6 @@
 """Physical quantities derived from weather measures."""
 
+from skyledger.columns import EPSILON
 from skyledger.functions.sql import double
 from skyledger.functions.stats import clip
 
@@ -48,5 +49,8 @@ def northward_wind(speed: str, from_degrees: str) -> str:
 
 
 def is_rainy(millimetres: str) -> str:
-    """1 for measurable rain; 0 otherwise, also when the amount is unknown."""
-    return f"IF({millimetres} > {double(RAIN_THRESHOLD_MM)}, 1, 0)"
+    """1 for measurable rain; 0 otherwise, also when the amount is unknown.
+
+    A daily mean often equals the threshold. The margin keeps the order of summation from deciding such days.
+    """
+    return f"IF({millimetres} > {double(RAIN_THRESHOLD_MM + EPSILON)}, 1, 0)"

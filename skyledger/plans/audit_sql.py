@@ -4,12 +4,14 @@ from skyledger.plans.cleaning_sql import REPORTS_STEP, each
 from skyledger.sources.tables import SCHEMAS
 
 _COLUMNS = tuple(SCHEMAS["observations"])
-_MISSING = "SELECT '{0}' AS column_name, count(*) - count({0}) AS n_missing, count(*) AS n_rows FROM reports"
+_MISSING = "SELECT '{0}' AS column_name, count(*) - count({0}) AS n_missing, count(*) AS n_rows"
 
 _STEPS = rf"""{REPORTS_STEP},
 missing AS (
     SELECT column_name, n_missing, 100 * n_missing / nullif(n_rows, 0) AS pct_missing
-    FROM ({each(_MISSING, [*_COLUMNS, "obs_date"], " UNION ALL ")})),
+    FROM (
+        {each(_MISSING + " FROM observations", _COLUMNS, " UNION ALL ")}
+        UNION ALL {_MISSING.format("obs_date")} FROM reports)),
 suspicious AS (
     SELECT DISTINCT r.country, concat_ws('; ', 'known misspelling -> ' || a.country,
         CASE WHEN regexp_matches(r.country, '[^\x00-\x7f]') THEN 'non-ASCII characters' END) AS issues

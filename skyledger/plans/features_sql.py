@@ -33,7 +33,7 @@ _PHYSICAL = """
         - 0.000003582 * t * t * h * h AS heat_index"""
 
 _WIND = "-wind_kph * sin(radians(wind_degree)) AS wind_u, -wind_kph * cos(radians(wind_degree)) AS wind_v"
-_RAIN = "CASE WHEN precip_mm > 0.1 THEN 1 ELSE 0 END AS is_rainy"
+_RAIN = "CASE WHEN precip_mm > 0.1 + 1e-9 THEN 1 ELSE 0 END AS is_rainy"
 
 _CLIMATOLOGY = """
     avg(temperature_celsius) OVER (PARTITION BY station_id, month(obs_date)) AS monthly_mean,

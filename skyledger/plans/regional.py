@@ -92,7 +92,7 @@ def location_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def precipitation_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A point for every position, sized by its mean precipitation.
 
-    It reads raw reports held to their physical bounds: most days are dry, so cleaning takes any rain for an outlier.
+    It reads raw reports held to their physical bounds: most are dry, so cleaning takes heavy rain for an outlier.
     """
     raw = without_nan(read_table(spark, data_dir, "observations"))
     bounds = collect_bounds(read_table(spark, data_dir, "measure_bounds"), ["precip_mm"])
