@@ -1,4 +1,4 @@
-"""Expressions over an array of autocorrelations whose index is the lag, starting with 1 at lag 0."""
+"""Expressions for autocorrelations. An ``acf`` is an array whose index is the lag, starting with 1 at lag 0."""
 
 
 def _sum(terms: str) -> str:
@@ -9,6 +9,12 @@ def _dot(left: str, right: str) -> str:
     return _sum(f"zip_with({left}, {right}, (a, b) -> a * b)")
 
 
+def lagged_products(values: str, lags: int) -> str:
+    """For each lag from 0 to ``lags`` that an array allows, the sum of the products of its values that far apart."""
+    total = f"aggregate(sequence(lag, size({values}) - 1), 0D, (total, t) -> total + {values}[t] * {values}[t - lag])"
+    return f"transform(sequence(0, least({lags}, size({values}) - 1)), lag -> {total})"
+
+
 def bartlett_error(acf: str, n: str, lag: str) -> str:
     """Standard error of the autocorrelation at a positive ``lag``, if those at and beyond it are really zero."""
     squares = _sum(f"transform(slice({acf}, 2, {lag} - 1), r -> r * r)")

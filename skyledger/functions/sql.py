@@ -1,5 +1,6 @@
 """Building blocks for writing expressions as Spark SQL text."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,9 @@ def quote(name: str) -> str:
 
 def double(value: float | None) -> str:
     """A double literal that keeps every bit of ``value``."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def string(value: str) -> str:

@@ -33,7 +33,7 @@ def csv_fields(line: str) -> str:
     return f"""IF(contains({line}, '"'), {quoted_fields}, split({line}, ',', -1))"""
 
 
-def finite_number(text: str) -> str:
-    """The value of a finite decimal number; null for words, units, NaN and overflows."""
-    number = f"IF({text} RLIKE r'{_DECIMAL_NUMBER}', CAST({text} AS DOUBLE), NULL)"
-    return f"IF(abs({number}) < double('inf'), {number}, NULL)"
+def finite_numbers(texts: str) -> str:
+    """The values of an array of decimal numbers; null in place of words, units, NaN and overflows."""
+    numbers = f"transform({texts}, text -> IF(text RLIKE r'{_DECIMAL_NUMBER}', double(text), NULL))"
+    return f"transform({numbers}, number -> IF(abs(number) < double('inf'), number, NULL))"

@@ -1,24 +1,24 @@
 """From raw reports to clean ones.
 
-Full rows are shuffled once, to drop repeats. One pass over the numbers and one over the text then learn all fills,
+Reports are shuffled once, to drop repeats. One pass over the numbers and one over the text then learn all fills,
 fences and codes, and applying them is a projection.
 """
 
 import math
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.columns import CATEGORIES, COUNTRY, DATE, MEASURES, TIME
+from skyledger.columns import CATEGORIES, COUNTRY, DATE, EPSILON, MEASURES, TIME
 from skyledger.functions.calendar import report_time
 from skyledger.functions.sql import aggregate, array, double, quote, string, with_columns
-from skyledger.functions.stats import clip, outside
+from skyledger.functions.stats import clip
 from skyledger.functions.text import strip_white_space
 from skyledger.operators.categories import SMALL_BOOK_BYTES, encode, value_counts, vocabularies
-from skyledger.operators.frames import numeric_columns, present, side_by_side, text_columns, without_nan
+from skyledger.operators.frames import fingerprint, numeric_columns, present, text_columns, without_nan
 from skyledger.operators.quantiles import QUARTILES, OrderStatistics, interpolate, order_statistics
 from skyledger.runtime import checkpoint, in_parallel, stage
 
@@ -27,6 +27,7 @@ FENCE_FACTOR = 3.0
 UNKNOWN = "Unknown"
 
 Bounds = Mapping[str, tuple[float, float]]
+_UNBOUNDED = (-math.inf, math.inf)
 
 
 @dataclass(frozen=True)
@@ -34,20 +35,34 @@ class NumberRule:
     """What cleaning does to one numeric column, in this order: fill, clip to bounds, replace beyond the fences."""
 
     fill: float | None = None
-    bounds: tuple[float, float] | None = None
+    bounds: tuple[float, float] = _UNBOUNDED
     fences: tuple[float, float] | None = None
     replacement: float | None = None
 
-    def filled(self, value: str) -> str:
-        return f"coalesce({value}, {double(self.fill)})"
-
-    def clipped(self, value: str) -> str:
-        if not self.bounds:
-            return self.filled(value)
-        return f"least(greatest({self.filled(value)}, {double(self.bounds[0])}), {double(self.bounds[1])})"
-
-    def is_outlier(self, clipped: str) -> str:
-        return outside(clipped, *map(double, self.fences)) if self.fences else "false"
+    def clipped(self, value: float) -> float:
+        return min(max(value, self.bounds[0]), self.bounds[1])
+
+    def cleaned(self, value: float) -> float:
+        low, high = self.ordinary_range
+        return self.clipped(value) if low <= value <= high else self.replacement
+
+    @property
+    def ordinary_range(self) -> tuple[float, float]:
+        """The raw values that aren't outliers. Clipping comes first, so a fence beyond a bound catches nothing."""
+        low, high = self.fences or _UNBOUNDED
+        low, high = low - EPSILON, high + EPSILON
+        return (low if low > self.bounds[0] else -math.inf), (high if high < self.bounds[1] else math.inf)
+
+    def expression(self, value: str) -> str:
+        """The whole rule as one SQL ``CASE``: a value stays as it is, or becomes one of three constants."""
+        if self.fill is None:
+            return value
+        low, high = map(self.clipped, self.ordinary_range)
+        return (
+            f"CASE WHEN {value} IS NULL THEN {double(self.cleaned(self.fill))}"
+            f" WHEN {value} < {double(low)} THEN {double(self.cleaned(-math.inf))}"
+            f" WHEN {value} > {double(high)} THEN {double(self.cleaned(math.inf))} ELSE {value} END"
+        )
 
 
 class Cleaned(NamedTuple):
@@ -85,23 +100,31 @@ def clip_to_bounds(frame: DataFrame, bounds: Bounds) -> DataFrame:
 def distinct_reports(raw: DataFrame, aliases: DataFrame, columns: Sequence[str] | None = None) -> Cleaned:
     """One copy of every report with a valid time, compared in all columns once its country is fixed.
 
-    Copies are counted before the shuffle, so a report that was sent a billion times is no hot key. Only ``columns``
-    are kept afterwards, if given.
+    Copies are counted before the shuffle, so a report that was sent a billion times is no hot key. If only some
+    ``columns`` are wanted, the others cross the shuffle as a 16-byte fingerprint.
     """
-    timed = fix_countries(parse_times(without_nan(raw)).where(f"{TIME} IS NOT NULL"), aliases)
+    reports = fix_countries(parse_times(without_nan(raw)), aliases)
+    wanted = list(columns or [*raw.columns, DATE])
+    unwanted = [name for name in raw.columns if name not in wanted]
+    stand_in = fingerprint(reports, unwanted) if unwanted else {}
+    kept = [quote(name) for name in dict.fromkeys([*wanted, DATE])]
     counts = {"n_copies": "count(*)", "n_corrected": "count_if(name_corrected)"}
-    compared = [quote(name) for name in (*raw.columns, DATE)]
-    kept = [quote(name) for name in columns] if columns else compared
-    distinct = stage(aggregate(timed, compared, counts).select(*kept, *counts))
-    totals = {"n_kept": "count(*)", **{name: f"coalesce(sum({name}), 0)" for name in counts}}
-    tally = side_by_side(aggregate(raw, [], {"n_raw": "count(*)"}), aggregate(distinct, [], totals)).selectExpr(
-        "n_raw AS n_raw_rows",
-        "n_raw - n_copies AS n_dropped_times",
-        "n_corrected AS n_corrected_names",
-        "n_copies - n_kept AS n_removed_repeats",
-        "n_kept AS n_clean_rows",
-    )
-    return Cleaned(distinct.drop(*counts), tally)
+    distinct = stage(aggregate(with_columns(reports, stand_in), [*kept, *stand_in], counts).drop(*stand_in))
+
+    is_timed = f"{DATE} IS NOT NULL"
+    tally = {
+        "n_raw_rows": "sum(n_copies)",
+        "n_dropped_times": f"sum(n_copies) FILTER (WHERE NOT {is_timed})",
+        "n_corrected_names": f"sum(n_corrected) FILTER (WHERE {is_timed})",
+        "n_removed_repeats": f"sum(n_copies - 1) FILTER (WHERE {is_timed})",
+        "n_clean_rows": f"count_if({is_timed})",
+    }
+    return Cleaned(distinct.where(is_timed).selectExpr(*map(quote, wanted)), aggregate(distinct, [], tally).fillna(0))
+
+
+def fences(q1: float, q3: float, factor: float = FENCE_FACTOR) -> tuple[float, float]:
+    """The limits beyond which a value is an outlier."""
+    return q1 - factor * (q3 - q1), q3 + factor * (q3 - q1)
 
 
 def fit_number_rules(
@@ -115,55 +138,50 @@ def fit_number_rules(
     filled_positions = [f"{double(share)} * (n_values + n_missing - 1)" for share in QUARTILES]
     positions = ["0.5D * (n_values - 1)", *filled_positions, *[f"{at} - n_missing" for at in filled_positions]]
     return {
-        name: _number_rule(column, bounds.get(name), factor if name in fenced else None)
+        name: _number_rule(column, bounds.get(name, _UNBOUNDED), factor if name in fenced else None)
         for name, column in order_statistics(frame, numeric_columns(frame), positions).items()
     }
 
 
-def _number_rule(column: OrderStatistics, bounds: tuple[float, float] | None, factor: float | None) -> NumberRule:
-    fill = column.quantile(0.5)
-    if fill is None:
-        return NumberRule()
-    if factor is None:
-        return NumberRule(fill, bounds)
-    low, high = bounds or (-math.inf, math.inf)
+def _number_rule(column: OrderStatistics, bounds: tuple[float, float], factor: float | None) -> NumberRule:
+    rule = NumberRule(column.quantile(0.5), bounds)
+    if rule.fill is None or factor is None:
+        return rule
     block = range(column.n_values // 2, column.n_values // 2 + column.n_missing)
 
     def clipped_at(rank: int) -> float:
-        value = fill if rank in block else column.at_rank[rank if rank < block.start else rank - len(block)]
-        return min(max(value, low), high)
+        raw_rank = rank if rank < block.start else rank - len(block)
+        return rule.clipped(rule.fill if rank in block else column.at_rank[raw_rank])
 
     q1, median, q3 = (interpolate(clipped_at, column.n_values + column.n_missing, share) for share in QUARTILES)
-    return NumberRule(fill, bounds, (q1 - factor * (q3 - q1), q3 + factor * (q3 - q1)), median)
+    return replace(rule, fences=fences(q1, q3, factor), replacement=median)
 
 
 def apply_number_rules(frame: DataFrame, rules: Mapping[str, NumberRule]) -> DataFrame:
     """Fill, clip and replace outliers as the rules say."""
-    clipped = {name: rule.clipped(quote(name)) for name, rule in rules.items()}
-    replaced = {
-        name: f"IF({rule.is_outlier(quote(name))}, {double(rule.replacement)}, {quote(name)})"
-        for name, rule in rules.items()
-        if rule.fences
-    }
-    return with_columns(frame, clipped, replaced)
+    return with_columns(frame, {name: rule.expression(quote(name)) for name, rule in rules.items()})
 
 
 def count_changes(frame: DataFrame, rules: Mapping[str, NumberRule]) -> DataFrame:
     """For each rule, its statistics and how many values of the frame it fills, clips and replaces."""
     rows = []
     for name, rule in rules.items():
-        value = quote(name)
+        filled = f"coalesce({quote(name)}, {double(rule.fill)})"
+        n_clipped, n_replaced = (
+            f"count_if({filled} < {double(low)} OR {filled} > {double(high)})"
+            for low, high in (rule.bounds, rule.ordinary_range)
+        )
         lower_fence, upper_fence = rule.fences or (None, None)
         rows.append(
             f"""struct(
                 {string(name)} AS measure_name,
                 {double(rule.fill)} AS fill_value,
-                count({rule.filled(value)}) - count({value}) AS n_filled,
-                count_if({rule.clipped(value)} != {rule.filled(value)}) AS n_clipped,
+                count({filled}) - count({quote(name)}) AS n_filled,
+                {n_clipped} AS n_clipped,
                 {double(lower_fence)} AS lower_fence,
                 {double(upper_fence)} AS upper_fence,
                 {double(rule.replacement)} AS replacement_value,
-                count_if({rule.is_outlier(rule.clipped(value))}) AS n_replaced)"""
+                {n_replaced} AS n_replaced)"""
         )
     return frame.selectExpr(f"{array(rows)} AS changes").selectExpr("inline(changes)")
 

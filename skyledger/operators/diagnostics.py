@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from skyledger.columns import EPSILON
-from skyledger.functions.correlograms import bartlett_error, durbin_levinson, ljung_box_statistic
+from skyledger.functions.correlograms import bartlett_error, durbin_levinson, lagged_products, ljung_box_statistic
 from skyledger.functions.distributions import chi_square_tail, normal_density, normal_quantile
 from skyledger.functions.sql import aggregate, double, polynomial, with_columns
 from skyledger.functions.stats import bin_number
@@ -61,26 +61,27 @@ def explain_unit_root_tests(tests: DataFrame) -> DataFrame:
 def levels_and_changes(days: DataFrame, panel: Panel) -> tuple[DataFrame, Panel]:
     """Each series as ``series_kind`` 'level' beside its successive differences, and the panel of both."""
     value = panel.value
-    changes = with_columns(panel.known(days), {"change": f"{value} - lag({value}) {panel.in_order}"})
+    series = spread(panel.known(days), *panel.keys)
+    changes = with_columns(series, {"change": f"{value} - lag({value}) {panel.in_order}"})
     kinds = f"stack(2, 'level', {value}, 'difference', change) AS (series_kind, {value})"
     return changes.selectExpr(*panel.row_key, kinds).where(f"{value} IS NOT NULL"), panel.split_by("series_kind")
 
 
 def _correlograms(series: DataFrame, panel: Panel, lags: int) -> DataFrame:
     """One row per series: its length ``n`` and its ``correlogram``, which is null if the series is flat."""
-    steps = range(1, lags + 1)
-    lagged = with_columns(
-        series,
-        {"d": f"{panel.value} - avg({panel.value}) {panel.whole}"},
-        {f"d{lag}": f"lag(d, {lag}, 0D) {panel.in_order}" for lag in steps},
-    )
-    sums = {
+    value = panel.value
+    summary = {
         "n": "count(*)",
-        "is_flat": f"max({panel.value}) - min({panel.value}) < {EPSILON}",
-        "products": f"array(sum(d * d), {', '.join(f'sum(d * d{lag})' for lag in steps)})",
+        "is_flat": f"max({value}) - min({value}) < {EPSILON}",
+        "mean": f"avg({value})",
+        "days": f"sort_array(collect_list(({panel.date}, {value})))",
     }
-    correlogram = "IF(is_flat, NULL, transform(products, product -> product / products[0])) AS correlogram"
-    return aggregate(lagged, panel.keys, sums).selectExpr(*panel.keys, "n", correlogram)
+    # The calendar bounds a series, so it fits in one array; that takes far less generated code than a window per lag.
+    return with_columns(
+        aggregate(series, panel.keys, summary),
+        {"deviations": f"transform(days, day -> day.{value} - mean)"},
+        {"products": f"IF(is_flat, NULL, {lagged_products('deviations', lags)})"},
+    ).selectExpr(*panel.keys, "n", "transform(products, product -> product / products[0]) AS correlogram")
 
 
 def autocorrelations(series: DataFrame, panel: Panel, lags: int = 40) -> DataFrame:
@@ -100,7 +101,7 @@ def partial_autocorrelations(series: DataFrame, panel: Panel, lags: int = 40) ->
 def ljung_box(residuals: DataFrame, panel: Panel, lags: int = 10) -> DataFrame:
     """Ljung-Box tests of the residuals, for leftover autocorrelation, and of their squares, for changing variance."""
     value = panel.value
-    both = residuals.repartition(*panel.keys).selectExpr(
+    both = spread(residuals, *panel.keys).selectExpr(
         *panel.row_key, f"stack(2, false, {value}, true, {value} * {value}) AS (is_squared, tested)"
     )
     paired = aggregate(

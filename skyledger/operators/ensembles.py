@@ -10,6 +10,7 @@ from skyledger.operators.evaluation import model_errors
 from skyledger.operators.grouped import Columns, per_series
 from skyledger.operators.series import with_positions
 from skyledger.panel import Panel
+from skyledger.runtime import spread
 
 RIDGE_PENALTY = 1.0
 # A model without any error can't be weighted by its inverse, and gets the weight 1.
@@ -30,7 +31,7 @@ def shared_days(forecasts: DataFrame, panel: Panel) -> DataFrame:
     stacking learns. One shuffle by series serves all steps.
     """
     weighted = with_columns(
-        forecasts,
+        spread(forecasts, *panel.keys),
         {"model_no": f"dense_rank() {panel.ordered_by('model_name')}"},
         {"n_models": f"max(model_no) {panel.whole}"},
         {"rmse": f"sqrt(avg(pow(actual - predicted, 2)) {panel.split_by('model_name').whole})"},

@@ -30,6 +30,20 @@ def without_nan(frame: DataFrame) -> DataFrame:
     return frame.selectExpr(*[f"{nan_as_null(name)} AS {name}" if floating else name for name, floating in names])
 
 
+def fingerprint(frame: DataFrame, columns: Iterable[str]) -> dict[str, str]:
+    """Two expressions that together are a 128-bit hash of ``columns``, to stand in for them in comparisons.
+
+    The chance that any two of a trillion different rows share it is about 1e-15. Spark's hash skips nulls, which
+    would make (null, 5) equal (5, null), so they are spelled out. NaN counts as null.
+    """
+    kinds = dict(frame.dtypes)
+    values = ", ".join(
+        f"coalesce({quote(name)}, double('nan'))" if kinds[name] == "double" else f"{quote(name)}, isnull({quote(name)})"
+        for name in columns
+    )
+    return {f"fingerprint_{half}": f"xxhash64({half}, {values})" for half in (1, 2)}
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns match by name, and those that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -17,7 +17,7 @@ from skyledger.operators.anomalies import CONTAMINATION
 from skyledger.operators.grouped import as_lists, as_matrix
 from skyledger.operators.neighbour_search import SearchSettings, approximate_neighbours
 from skyledger.operators.quantiles import exact_quantiles
-from skyledger.operators.scaling import fill_and_standardize
+from skyledger.operators.scaling import fill_with_medians, fit_scaler, standardize
 from skyledger.runtime import checkpoint, spread
 
 # Each tree is offered this many times the points it needs, so that chance never leaves it short.
@@ -25,12 +25,12 @@ _OVERDRAW = 2
 
 
 def _points(frame: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    return fill_and_standardize(frame, measures).selectExpr(*keys, f"{array(map(quote, measures))} AS point")
+    return frame.selectExpr(*keys, f"{array(map(quote, measures))} AS point")
 
 
 def _flag_highest(scored: DataFrame, score: str, flag: str, contamination: float, margin: float = 0.0) -> DataFrame:
     scored = checkpoint(scored)
-    (cutoff,) = exact_quantiles(scored, [score], [1 - contamination])[score]
+    (cutoff,) = exact_quantiles(scored, score, [1 - contamination])
     return with_columns(scored, {flag: f"{score} > {double(cutoff)} + {double(margin)}"})
 
 
@@ -60,9 +60,10 @@ def isolation_forest(
 ) -> DataFrame:
     """``if_score`` and ``if_anomaly`` for every row, from one forest. ``keys`` must identify the rows.
 
-    Rows are scored where they are read, without a shuffle.
+    Rows are scored where they are read, without a shuffle. Cuts are uniform within a measure's range, so
+    standardizing the measures would change no score, and the pass that it needs is saved.
     """
-    points, n_rows = _points(frame, keys, measures), frame.count()
+    points, n_rows = _points(fill_with_medians(frame, measures), keys, measures), frame.count()
     forest = _grow_forest(points, keys, n_rows)
 
     @F.arrow_udf("double")
@@ -94,7 +95,9 @@ def approximate_local_outliers(
 
     Equal rows are searched as one point with a number of copies, so they never crowd a cell.
     """
-    rows = with_columns(_points(frame, keys, measures), {"point_id": "xxhash64(point)"})
+    filled = fill_with_medians(frame, measures)
+    scaled = standardize(filled, fit_scaler(filled, measures))
+    rows = with_columns(_points(scaled, keys, measures), {"point_id": "xxhash64(point)"})
     points = aggregate(rows, ["point_id"], {"point": "min(point)", "copies": "count(*)"})
     scores = outlier_factors(approximate_neighbours(points, NEIGHBOURS, search))
     # A point that is alone in all the cells it visits has nothing to be compared with, and counts as ordinary.

@@ -7,43 +7,47 @@ from pyspark.sql import DataFrame
 from skyledger.functions.distributions import normal_density
 from skyledger.functions.sql import aggregate, array, double, quote, string, with_columns
 from skyledger.functions.stats import bin_number, nan_as_null, outside, sorted_quantile
-from skyledger.operators.cleaning import FENCE_FACTOR
+from skyledger.operators.cleaning import FENCE_FACTOR, fences
 from skyledger.operators.frames import summarize_columns
-from skyledger.operators.quantiles import QUARTILES, exact_quantiles
+from skyledger.operators.quantiles import QUARTILES, column_quantiles
 from skyledger.panel import Panel
 from skyledger.runtime import in_parallel
 from skyledger.sources.literals import small_table
 
 WHISKER_FACTOR = 1.5
 _QUARTILE_NAMES = ("q1", "median_value", "q3")
-# Sketched quantiles are off by at most one in this many ranks.
-_SKETCH_ACCURACY = 10_000
+# Estimated quantiles are off by at most this share of the ranks.
+RANK_TOLERANCE = 0.0005
 # Pooling values this finely keeps a density curve within half a percent of the exact one.
 _POOLS_PER_BANDWIDTH = 32
 
 
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column."""
-    moments, quartiles = in_parallel(
-        frame.sparkSession, lambda: _moments(frame, columns), lambda: exact_quantiles(frame, columns, QUARTILES)
+    moments, ranks = in_parallel(
+        frame.sparkSession, lambda: _moments(frame, columns), lambda: column_quantiles(frame, columns, QUARTILES)
     )
+    rows = [(*leading, *map(ranks[leading[0]].quantile, QUARTILES), high) for *leading, high in moments]
     return small_table(
         frame.sparkSession,
-        [(name, n, mean, deviation, low, *quartiles[name], high) for name, n, mean, deviation, low, high in moments],
+        rows,
         "measure_name string, n_values bigint, mean_value double, std_value double, "
         "min_value double, q1 double, median_value double, q3 double, max_value double",
     )
 
 
 def estimated_fences(frame: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR) -> DataFrame:
-    """Quartiles and outlier fences of each column from a mergeable sketch: always a single pass."""
-    sketch = f"approx_percentile({{0}}, {array(map(double, QUARTILES))}, {_SKETCH_ACCURACY})"
-    reach = f"{double(factor)} * (q3 - q1)"
-    return with_columns(
-        summarize_columns(frame, columns, {"n_values": "count({0})", "quartiles": sketch}),
-        {name: f"quartiles[{slot}]" for slot, name in enumerate(_QUARTILE_NAMES)},
-        {"lower_fence": f"q1 - {reach}", "upper_fence": f"q3 + {reach}"},
-    ).drop("quartiles")
+    """Quartiles within ``RANK_TOLERANCE`` of each column, and the outlier fences that follow from them."""
+    rows = []
+    for name, ranks in column_quantiles(frame, columns, QUARTILES, RANK_TOLERANCE).items():
+        q1, median, q3 = map(ranks.quantile, QUARTILES)
+        rows.append((name, ranks.n_values, q1, median, q3, *(fences(q1, q3, factor) if ranks.n_values else [None] * 2)))
+    return small_table(
+        frame.sparkSession,
+        rows,
+        "measure_name string, n_values bigint, q1 double, median_value double, q3 double, "
+        "lower_fence double, upper_fence double",
+    )
 
 
 def count_bins(values: DataFrame, keys: Sequence[str], bin_no: str, bins: int) -> DataFrame:

@@ -53,19 +53,27 @@ def interpolate(value_at: Callable[[int], float], size: int, share: float) -> fl
     return below + (above - below) * (position % 1)
 
 
-def exact_quantiles(
-    frame: DataFrame, columns: Sequence[str], shares: Sequence[float]
-) -> dict[str, list[float | None]]:
-    """Linearly interpolated quantiles of each column, skipping null and NaN; None for a column without values."""
-    found = order_statistics(frame, columns, [f"{double(share)} * (n_values - 1)" for share in shares])
-    return {column: [found[column].quantile(share) for share in shares] for column in columns}
+def column_quantiles(
+    frame: DataFrame, columns: Sequence[str], shares: Sequence[float], tolerance: float = 0.0
+) -> dict[str, OrderStatistics]:
+    """What it takes to read the quantiles at ``shares`` off each column, exactly or within a ``tolerance``."""
+    return order_statistics(frame, columns, [f"{double(share)} * (n_values - 1)" for share in shares], tolerance)
 
 
-def order_statistics(frame: DataFrame, columns: Sequence[str], positions: Sequence[str]) -> dict[str, OrderStatistics]:
+def exact_quantiles(frame: DataFrame, column: str, shares: Sequence[float]) -> list[float | None]:
+    """Linearly interpolated quantiles of one column, skipping null and NaN; None if it has no values."""
+    statistics = column_quantiles(frame, [column], shares)[column]
+    return [statistics.quantile(share) for share in shares]
+
+
+def order_statistics(
+    frame: DataFrame, columns: Sequence[str], positions: Sequence[str], tolerance: float = 0.0
+) -> dict[str, OrderStatistics]:
     """Each column's finite values on both sides of some positions in its sorted order.
 
-    Positions are SQL expressions that may use the column's ``n_values`` and ``n_missing``. The frame may be scanned
-    more than once, so pass a stored or checkpointed one.
+    Positions are SQL expressions that may use the column's ``n_values`` and ``n_missing``. With a ``tolerance``, a
+    value may be off by that share of the ranks, which saves the later passes. The frame may be scanned more than
+    once, so pass a stored or checkpointed one.
     """
     found = {column: OrderStatistics() for column in columns}
     ranks = [f"{side}({position})" for position in positions for side in ("floor", "ceil")]
@@ -78,19 +86,19 @@ def order_statistics(frame: DataFrame, columns: Sequence[str], positions: Sequen
             statistics = found[search.column]
             if whole_columns:
                 statistics.n_values, statistics.n_missing = bucket.n_values, bucket.n_missing
-            narrower += _settle(search, bucket, statistics.at_rank)
+            narrower += _settle(search, bucket, statistics.at_rank, tolerance * statistics.n_values)
         searches, whole_columns = narrower, False
     return found
 
 
-def _settle(search: _Search, bucket: Row, at_rank: dict[int, float]) -> list[_Search]:
+def _settle(search: _Search, bucket: Row, at_rank: dict[int, float], slack: float) -> list[_Search]:
     """Record the ranks whose value the bucket's extremes reveal, and return a search for the others, if any."""
     skipped = search.skipped + bucket.below
     open_ranks = []
     for rank in {rank - bucket.below for rank in bucket.ranks}:
-        if rank == 0 or bucket.low == bucket.high:
+        if rank <= slack or bucket.low == bucket.high:
             at_rank[skipped + rank] = bucket.low
-        elif rank == bucket.size - 1:
+        elif rank >= bucket.size - 1 - slack:
             at_rank[skipped + rank] = bucket.high
         else:
             open_ranks.append(f"{rank}L")

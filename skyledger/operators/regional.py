@@ -103,7 +103,7 @@ def _position_means(reports: DataFrame) -> DataFrame:
 def temperature_points(reports: DataFrame) -> DataFrame:
     """A labelled map point per position with a temperature: the coolest quarter blue, the warmest red."""
     points = checkpoint(_position_means(reports).where("mean_temp IS NOT NULL"))
-    q1, q3 = (f"{double(q)} - {EPSILON}" for q in exact_quantiles(points, ["mean_temp"], [0.25, 0.75])["mean_temp"])
+    q1, q3 = (f"{double(q)} - {EPSILON}" for q in exact_quantiles(points, "mean_temp", [0.25, 0.75]))
     styling = {
         "colour": f"CASE WHEN mean_temp < {q1} THEN 'blue' WHEN mean_temp < {q3} THEN 'orange' ELSE 'red' END",
         "label": f"format_string('%s<br>Avg Temp: %.1f°C', {LOCATION}, mean_temp)",

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import ensembles, evaluation, intervals
 from skyledger.panel import FORECASTS, Panel
-from skyledger.runtime import checkpoint
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import read_table
 
@@ -33,7 +32,7 @@ def ensemble_averages(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def ensemble_stacking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each series' models blended by a ridge regression learned on the first half of its days, which is saved."""
-    days = checkpoint(ensembles.shared_days(_logged_tests(spark, data_dir), FORECASTS))
+    days = ensembles.shared_days(_logged_tests(spark, data_dir), FORECASTS)
     blends = OutputFolder(spark, output_dir).save_parameters("stacking", ensembles.fit_stacking(days, FORECASTS))
     return ensembles.add_stacked(days, blends, FORECASTS).select(*FORECASTS.row_key, "in_fit", "actual", "stacked")
 

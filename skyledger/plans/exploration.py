@@ -95,7 +95,7 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched quartiles and outlier fences of all raw measures."""
+    """Estimated quartiles and outlier fences of all raw measures, from as few passes as their error allows."""
     return profiles.estimated_fences(read_table(spark, data_dir, "observations"), MEASURES)
 
 

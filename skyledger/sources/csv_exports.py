@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.columns import REQUIRED_COLUMNS
 from skyledger.functions.sql import aggregate, array, string, with_columns
-from skyledger.functions.text import column_name, csv_fields, finite_number
+from skyledger.functions.text import column_name, csv_fields, finite_numbers
 from skyledger.runtime import checkpoint
 from skyledger.sources.files import matching_paths
 from skyledger.sources.tables import SCHEMAS
@@ -20,7 +20,10 @@ from skyledger.sources.tables import SCHEMAS
 log = logging.getLogger(__name__)
 
 _SCHEMA = SCHEMAS["observations"]
-_FIRST_LINE = r"regexp_replace(regexp_extract(coalesce(csv_text, ''), r'\A[^\n]*+\n?', 0), r'\r?\n', '')"
+_NUMBERS = [name for name, kind in _SCHEMA.items() if kind == "double"]
+# The order in which a header's ``positions`` lists the known columns.
+_NUMBERS_FIRST = [*_NUMBERS, *(name for name in _SCHEMA if name not in _NUMBERS)]
+_FIRST_LINE = r"regexp_replace(substring_index(coalesce(csv_text, ''), '\n', 1), r'\r\z', '')"
 _LAYOUT = ("file_id", "file_name", "n_columns", "positions")
 
 
@@ -32,7 +35,7 @@ def _describe_headers(files: DataFrame) -> DataFrame:
         {
             "n_columns": "size(names)",
             "missing_columns": f"array_except({array(map(string, REQUIRED_COLUMNS))}, names)",
-            "positions": f"transform({array(map(string, _SCHEMA))}, name -> int(array_position(names, name)) - 1)",
+            "positions": f"transform({array(map(string, _NUMBERS_FIRST))}, c -> int(array_position(names, c)) - 1)",
         },
         {"is_valid": "size(missing_columns) = 0"},
     )
@@ -75,8 +78,18 @@ def check_headers(headers: DataFrame) -> None:
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The typed reports, and the lines set aside because they have more fields than their header."""
-    split = with_columns(lines, {"fields": csv_fields("line")})
-    texts = [f"nullif(get(fields, positions[{slot}]), '') AS {name}" for slot, name in enumerate(_SCHEMA)]
-    numbers = {name: finite_number(name) for name, kind in _SCHEMA.items() if kind == "double"}
-    reports = with_columns(split.where("size(fields) <= n_columns").selectExpr("file_id", *texts), numbers)
-    return reports, split.where("size(fields) > n_columns").select("file_id", "file_name", "line")
+    # Most lines have too few commas to be overlong, and needn't be split to find that out.
+    n_commas = "octet_length(line) - octet_length(replace(line, ','))"
+    is_overlong = f"({n_commas} >= n_columns AND size({csv_fields('line')}) > n_columns)"
+    # Converting the numbers as one array keeps the generated code small enough for the JVM to compile.
+    split = with_columns(
+        lines.where(f"NOT {is_overlong}"),
+        {"fields": csv_fields("line")},
+        {"numbers": finite_numbers(f"transform(slice(positions, 1, {len(_NUMBERS)}), at -> get(fields, at))")},
+    )
+    values = {
+        name: f"numbers[{slot}]" if name in _NUMBERS else f"nullif(get(fields, positions[{slot}]), '')"
+        for slot, name in enumerate(_NUMBERS_FIRST)
+    }
+    reports = split.selectExpr("file_id", *(f"{values[name]} AS {name}" for name in _SCHEMA))
+    return reports, lines.where(is_overlong).select("file_id", "file_name", "line")

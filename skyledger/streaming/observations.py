@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.columns import DATE, MEASURES, TIME
-from skyledger.functions.sql import aggregate
+from skyledger.functions.sql import aggregate, with_columns
 from skyledger.operators.cleaning import clip_to_bounds, collect_bounds, fix_countries, parse_times
-from skyledger.operators.frames import without_nan
+from skyledger.operators.frames import fingerprint, without_nan
 from skyledger.runtime import in_parallel
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import read_table, stream_table
@@ -24,12 +24,14 @@ def stream_clean_observations(spark: SparkSession, data_dir: str, output_dir: st
     """Reports with valid times, right countries, no repeats and possible values, appended as they arrive.
 
     Fills and fences need the whole table and are left to the batch job. A repeat is recognized however late it
-    comes, so the state has an entry per distinct report: run this with the RocksDB state store.
+    comes, so the state holds a 16-byte fingerprint of every distinct report: use the RocksDB state store.
     """
     output, reports = OutputFolder(spark, output_dir), _arriving_reports(spark, data_dir)
     bounds = collect_bounds(read_table(spark, data_dir, "measure_bounds"), reports.columns)
     named = fix_countries(reports.where(f"{TIME} IS NOT NULL"), read_table(spark, data_dir, "country_aliases"))
-    kept = clip_to_bounds(named.drop("name_corrected").dropDuplicates(), bounds)
+    identity = fingerprint(named, reports.columns)
+    distinct = with_columns(named, identity).dropDuplicates(list(identity)).select(*reports.columns)
+    kept = clip_to_bounds(distinct, bounds)
     dropped = aggregate(reports, [], {"n_dropped_times": f"count_if({TIME} IS NULL)"})
     clean, tally = in_parallel(
         spark,

@@ -21,7 +21,7 @@ def test_sketched_coverage(spark, any_dir):
         assert ((estimate == 0) == (truth == 0)).all()
 
 
-def test_sketched_fences(spark, any_dir):
+def test_estimated_fences(spark, any_dir):
     found = to_pandas(exploration.approx_outlier_fences(spark, any_dir)).set_index("measure_name")
     raw = read_input(any_dir, "observations")
     assert set(found.index) == set(MEASURES)

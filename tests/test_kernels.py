@@ -59,8 +59,11 @@ def test_stl_agrees_with_fits_made_day_by_day(size, period):
 def test_stl_leaves_an_outlier_in_the_remainder(rng):
     time = np.arange(140)
     line, week = 0.1 * time, np.sin(2 * np.pi * time / 7)
-    trend, seasonal = stl.decompose(line + week + rng.normal(0, 0.02, 140) + 30 * (time == 70), period=7)
-    assert np.abs(trend - line).max() < 0.1 and np.abs(seasonal - week).max() < 0.1
+    values = line + week + rng.normal(0, 0.3, 140)
+    spiked = values + 15 * (time == 70)
+    trend, seasonal = stl.decompose(spiked, period=7)
+    assert (spiked - trend - seasonal)[70] == pytest.approx(15, abs=0.6)
+    assert np.abs(trend - line).max() < 0.3
 
 
 def test_dickey_fuller_p_values_at_the_critical_points():

@@ -3,14 +3,15 @@ import pyarrow as pa
 import pytest
 
 from skyledger.operators.cleaning import fit_number_rules
-from skyledger.operators.quantiles import exact_quantiles
+from skyledger.operators.quantiles import column_quantiles, exact_quantiles
 
 SHARES = [0, 0.1, 0.25, 0.5, 0.95, 1]
 
 
-def test_quantiles_are_exact_for_any_distribution(spark):
+@pytest.fixture(scope="module")
+def columns() -> dict[str, np.ndarray]:
     rng, size = np.random.default_rng(1), 6000
-    columns = {
+    return {
         "readings": rng.normal(15, 8, size).round(1),
         "narrow": 1 + rng.random(size) * 1e-11,
         "huge range": rng.choice([-1, 1], size) * 10 ** rng.uniform(-30, 30, size),
@@ -18,15 +19,28 @@ def test_quantiles_are_exact_for_any_distribution(spark):
         "with.nan": np.where(rng.random(size) < 0.5, np.nan, rng.lognormal(9, 2, size)),
         "integers": rng.integers(-(10**6), 10**6, size),
     }
-    found = exact_quantiles(spark.createDataFrame(pa.table(columns)), list(columns), SHARES)
+
+
+def test_quantiles_are_exact_for_any_distribution(spark, columns):
+    found = column_quantiles(spark.createDataFrame(pa.table(columns)), list(columns), SHARES)
+    for name, values in columns.items():
+        quantiles = [found[name].quantile(share) for share in SHARES]
+        assert quantiles == pytest.approx(np.nanquantile(values, SHARES), rel=1e-15, abs=0), name
+
+
+def test_estimates_stay_within_their_share_of_ranks(spark, columns):
+    found = column_quantiles(spark.createDataFrame(pa.table(columns)), list(columns), SHARES, tolerance=0.02)
     for name, values in columns.items():
-        assert found[name] == pytest.approx(np.nanquantile(values, SHARES), rel=1e-15, abs=0), name
+        for share in SHARES:
+            low, high = np.nanquantile(values, np.clip([share - 0.02, share + 0.02], 0, 1))
+            assert low <= found[name].quantile(share) <= high, name
 
 
 def test_columns_with_one_or_no_value(spark):
     frame = spark.createDataFrame(pa.table({"one": [None, 2.5], "none": [None, float("nan")]}))
-    assert exact_quantiles(frame, ["one", "none"], [0.25, 0.5]) == {"one": [2.5, 2.5], "none": [None, None]}
-    assert exact_quantiles(frame.limit(0), ["one"], [0.5]) == {"one": [None]}
+    assert exact_quantiles(frame, "one", [0.25, 0.5]) == [2.5, 2.5]
+    assert exact_quantiles(frame, "none", [0.25, 0.5]) == [None, None]
+    assert exact_quantiles(frame.limit(0), "one", [0.5]) == [None]
 
 
 def test_fences_from_raw_ranks_equal_those_of_the_filled_and_clipped_column(spark):
