@@ -1,7 +1,7 @@
 """Gradient-boosted regression trees (Friedman 2002) for the few thousand rows of one series.
 
-Spark ML runs one job per tree level, 1,800 for a model. That is the right price for a model of all stations, which
-``operators.boosted`` fits with it, but it can't fit one model per series or fold.
+Spark ML grows the trees of the model that all stations share (see ``operators.boosted``), but it can't fit one model
+for each series or fold.
 """
 
 from dataclasses import dataclass
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from skyledger.columns import EPSILON, SEED
-from skyledger.kernels.trees import Trees, leaf_sums
+from skyledger.kernels.trees import Trees, leaf_sums, unsplit_trees
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,8 @@ class BoostingSettings:
     min_leaf_rows: int = 3
     bins: int = 32
     seed: int = SEED
+    # Trees that Spark ML grows together, in the same passes over the table. One series is boosted tree by tree.
+    trees_per_stage: int = 20
 
 
 def _best_splits(bins: np.ndarray, residuals: np.ndarray, node: np.ndarray, n_nodes: int, settings: BoostingSettings):
@@ -49,9 +51,7 @@ def fit(features: np.ndarray, values: np.ndarray, settings: BoostingSettings) ->
     rng = np.random.default_rng(settings.seed)
     edges = np.quantile(features, np.arange(1, settings.bins + 1) / settings.bins, axis=0).T + EPSILON
     bins = np.column_stack([edges[column].searchsorted(features[:, column]) for column in range(width)])
-    n_leaves = 2**settings.depth
-    splits = (settings.trees, n_leaves - 1)
-    trees = Trees(np.zeros(splits, np.intp), np.empty(splits), np.empty((settings.trees, n_leaves)))
+    trees = unsplit_trees(settings.trees, settings.depth)
     fitted, gain = np.full(n_rows, values.mean()), np.zeros(width)
 
     for feature, threshold, leaf in zip(*trees, strict=True):
@@ -66,12 +66,16 @@ def fit(features: np.ndarray, values: np.ndarray, settings: BoostingSettings) ->
             threshold[level] = np.where(useful, edges[columns[column], last_bin], np.inf)
             gain += np.bincount(columns[column], won * useful, width)
             node = 2 * node + (features[np.arange(n_rows), feature[level][node]] > threshold[level][node])
-        sizes = np.maximum(np.bincount(node[rows], minlength=n_leaves), 1)
-        leaf[:] = settings.learning_rate * np.bincount(node[rows], residuals, n_leaves) / sizes
+        sizes = np.maximum(np.bincount(node[rows], minlength=len(leaf)), 1)
+        leaf[:] = settings.learning_rate * np.bincount(node[rows], residuals, len(leaf)) / sizes
         fitted += leaf[node]
 
-    flat = {name: part.ravel() for name, part in trees._asdict().items()}
-    return {"base": values.mean(keepdims=True), "gain": gain, **flat}, fitted
+    return pack(values.mean(), trees) | {"gain": gain}, fitted
+
+
+def pack(base: float, trees: Trees) -> dict[str, np.ndarray]:
+    """The flat parameter arrays of the model that adds these trees to ``base``."""
+    return {"base": np.array([base]), **{name: part.ravel() for name, part in trees._asdict().items()}}
 
 
 def predict(parameters: dict[str, np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,12 @@ class Trees(NamedTuple):
     leaf: np.ndarray
 
 
+def unsplit_trees(n_trees: int, depth: int) -> Trees:
+    """Trees that are yet to be grown: no node splits, and all leaves are 0."""
+    splits = (n_trees, 2**depth - 1)
+    return Trees(np.zeros(splits, np.intp), np.full(splits, np.inf), np.zeros((n_trees, 2**depth)))
+
+
 def leaf_sums(trees: Trees, points: np.ndarray) -> np.ndarray:
     """For each point, the sum over all trees of the leaf that it reaches."""
     n_trees, n_splits = trees.feature.shape

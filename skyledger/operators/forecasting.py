@@ -1,21 +1,19 @@
 """Forecasters that fit one model per series, and their walk-forward backtests."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.functions.sql import aggregate, array, string, with_columns
+from skyledger.functions.sql import aggregate, string, with_columns
 from skyledger.functions.stats import error_metrics
 from skyledger.kernels import additive, arima, boosting
 from skyledger.kernels.boosting import BoostingSettings
 from skyledger.operators.features import FORECAST_FEATURES
-from skyledger.operators.grouped import Columns, as_matrix, per_series
+from skyledger.operators.grouped import Columns, per_series
 from skyledger.operators.series import FOLDS, at_least, expanding_folds, hold_out, regularize, with_future
 from skyledger.panel import Panel
 from skyledger.runtime import spread
@@ -111,18 +109,6 @@ def warn_of_failures(fits: DataFrame) -> None:
         log.warning("%d fits of model %s failed, for example because %s", count, name, example)
 
 
-def predictor(model: Forecaster, parameters: Mapping[str, Sequence[float]]) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds ``predicted`` to rows with the model's features, from one series' saved parameters."""
-    arrays = {name: np.asarray(numbers) for name, numbers in parameters.items()}
-
-    @F.arrow_udf("double")
-    def predict(features: pa.Array) -> pa.Array:
-        return pa.array(model.predict(arrays, as_matrix(features))[0])
-
-    inputs = F.expr(array(f"double({name})" for name in model.features))
-    return lambda rows: rows.withColumn("predicted", predict(inputs))
-
-
 def forecastable_series(days: DataFrame, panel: Panel, min_days: int = MIN_DAYS) -> DataFrame:
     """The gapless series that are long enough to forecast, partitioned for fitting."""
     return at_least(regularize(spread(panel.known(days), *panel.keys), panel), panel, min_days)

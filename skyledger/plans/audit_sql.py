@@ -1,5 +1,6 @@
 """The results of the audit jobs in plain DuckDB SQL."""
 
+from skyledger.columns import DATE, TIME
 from skyledger.plans.cleaning_sql import REPORTS_STEP, each
 from skyledger.sources.tables import SCHEMAS
 
@@ -10,8 +11,8 @@ _STEPS = rf"""{REPORTS_STEP},
 missing AS (
     SELECT column_name, n_missing, 100 * n_missing / nullif(n_rows, 0) AS pct_missing
     FROM (
-        {each(_MISSING + " FROM observations", _COLUMNS, " UNION ALL ")}
-        UNION ALL {_MISSING.format("obs_date")} FROM reports)),
+        {each(_MISSING + " FROM reports", [*(name for name in _COLUMNS if name != TIME), DATE], " UNION ALL ")}
+        UNION ALL {_MISSING.format(TIME)} FROM observations)),
 suspicious AS (
     SELECT DISTINCT r.country, concat_ws('; ', 'known misspelling -> ' || a.country,
         CASE WHEN regexp_matches(r.country, '[^\x00-\x7f]') THEN 'non-ASCII characters' END) AS issues

@@ -1,12 +1,13 @@
 """Which inputs the boosted models rely on."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.columns import DATE, TEMPERATURE
 from skyledger.kernels.boosting import BoostingSettings
-from skyledger.operators import importance
+from skyledger.operators import boosted, importance
 from skyledger.operators.features import FORECAST_FEATURES, supervised_rows
-from skyledger.operators.forecasting import predictor
 from skyledger.operators.frames import union_all
 from skyledger.panel import STATIONS, WORLD
 from skyledger.plans.cleaning import world_series
@@ -34,7 +35,8 @@ def run_importance(world: DataFrame, output: OutputFolder, fits: DataFrame | Non
     parameters = _first_boosted_parameters(world, fits)
     if parameters is None:
         return output.write_report("feature_importance", small_table(output.spark, [], f"{_SCORES}, importance_rank int"))
-    predict, rows = predictor(BOOSTED, parameters), checkpoint(supervised_rows(world, WORLD))
+    predict = partial(boosted.predict, boosted.BoostedModel(FORECAST_FEATURES, parameters))
+    rows = checkpoint(supervised_rows(world, WORLD))
     training, tests = rows.where("phase = 'train'"), rows.where("phase = 'test'")
 
     def attribute() -> DataFrame:

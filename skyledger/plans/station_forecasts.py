@@ -2,14 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.columns import DATE, STATION, TEMPERATURE
 from skyledger.functions.sql import with_columns
 from skyledger.kernels.boosting import BoostingSettings
 from skyledger.operators import ensembles, forecasting, sequences
-from skyledger.operators.boosted import fit_boosted, next_day_rows, predict
+from skyledger.operators.boosted import BoostedModel, fit_boosted, next_day_rows, predict
 from skyledger.operators.features import supervised_rows
 from skyledger.operators.forecasting import ADDITIVE, ARIMA
 from skyledger.operators.frames import union_all
@@ -27,7 +26,7 @@ _VOLATILITY = "1 + rolling_std_30"
 class NetworkModel(NamedTuple):
     """The boosted model of all stations (None if no station has a training row), and the rows it was split on."""
 
-    model: PipelineModel | None
+    model: BoostedModel | None
     training: DataFrame
     tests: DataFrame
 
@@ -38,6 +37,11 @@ class NetworkModel(NamedTuple):
         return self.predict(self.tests).selectExpr(*STATIONS.row_key, f"{TEMPERATURE} AS actual", "predicted")
 
 
+def load_boosted(output: OutputFolder) -> BoostedModel:
+    """The boosted model of all stations, as a job has saved it in an output folder."""
+    return BoostedModel.from_table(output.load_parameters(BOOSTED_MODEL))
+
+
 def network_model(
     spark: SparkSession, data_dir: str, settings: BoostingSettings, model_dir: str | None = None
 ) -> NetworkModel:
@@ -45,7 +49,7 @@ def network_model(
     rows = stage(supervised_rows(read_table(spark, data_dir, "station_days"), STATIONS))
     training, tests = rows.where("phase = 'train'"), rows.where("phase = 'test'")
     if model_dir:
-        return NetworkModel(OutputFolder(spark, model_dir).load_model(BOOSTED_MODEL), training, tests)
+        return NetworkModel(load_boosted(OutputFolder(spark, model_dir)), training, tests)
     return NetworkModel(fit_boosted(training, STATIONS, settings), training, tests)
 
 
@@ -87,7 +91,7 @@ def boosted_tree_forecast(
     """Next-day temperatures on all stations' held-out days from one boosted model, which is saved."""
     network = network_model(spark, data_dir, settings)
     if network.model:
-        OutputFolder(spark, output_dir).save_model(BOOSTED_MODEL, network.model)
+        OutputFolder(spark, output_dir).save_parameters(BOOSTED_MODEL, network.model.as_table(spark))
     return network.test_forecasts()
 
 
@@ -110,8 +114,8 @@ def saved_model_scoring(
     output = OutputFolder(spark, output_dir)
     network, loaded = network_model(spark, data_dir, settings), None
     if network.model:
-        output.save_model(BOOSTED_MODEL, network.model)
-        loaded = output.load_model(BOOSTED_MODEL)
+        output.save_parameters(BOOSTED_MODEL, network.model.as_table(spark))
+        loaded = load_boosted(output)
     tomorrow = network.predict(next_day_rows(read_table(spark, data_dir, "station_days"), STATIONS))
     return predict(loaded, tomorrow.withColumnRenamed("predicted", "predicted_before_saving")).selectExpr(
         STATION, f"{DATE} AS target_date", "predicted", "predicted_before_saving"

@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The whole run compiles many more than the default 100 classes, and most of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

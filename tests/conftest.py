@@ -6,11 +6,18 @@ from skyledger.runtime import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.ui.showConsoleProgress": "false",
+    # Tests run thousands of tiny jobs, which are over before the optimizing JIT compiler pays off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,14 +1,14 @@
-"""Models of all stations together, and their explanations.
-
-Boosting runs with a handful of trees here, as 300 take Spark ML over a minute however few rows there are.
-"""
+"""Models of all stations together, and their explanations. Boosting stops after two stages here, to save time."""
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 
 from skyledger.kernels.boosting import BoostingSettings
-from skyledger.operators.boosted import gain_shares, next_day_rows
+from skyledger.kernels.trees import leaf_sums
+from skyledger.operators.boosted import fit_boosted, forest_as_arrays, next_day_rows, predict
 from skyledger.operators.features import FORECAST_FEATURES, add_forecast_features
 from skyledger.panel import STATIONS
 from skyledger.plans import explanations, station_forecasts
@@ -18,7 +18,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, day, read_input, read_report, station_rows, table, to_pandas, write_tables
 
 KEY = ["station_id", "obs_date"]
-FEW_TREES = BoostingSettings(trees=4)
+FEW_TREES = BoostingSettings(trees=40)
 
 
 @pytest.fixture(scope="module")
@@ -52,12 +52,27 @@ def test_boosted_forecasts_are_accurate_and_repeatable(spark, data_dir, boosted,
     assert to_pandas(station_forecasts.boosted_tree_forecast(spark, data_dir, settings=FEW_TREES), *KEY).equals(boosted)
 
 
-def test_the_saved_model_has_its_features_and_settings(spark, boosted, model_dir):
-    model = OutputFolder(spark, model_dir).load_model(station_forecasts.BOOSTED_MODEL)
-    shares, trees = gain_shares(model), model.stages[-1]
-    assert tuple(shares) == FORECAST_FEATURES and len(shares) == 20
-    assert sum(shares.values()) == pytest.approx(1) and max(shares, key=shares.get) == "lag_1"
-    assert (trees.getMaxDepth(), trees.getStepSize(), trees.getSubsamplingRate(), trees.getSeed()) == (6, 0.05, 0.8, 42)
+def test_the_saved_model_has_its_features_and_trees(spark, boosted, model_dir):
+    model = station_forecasts.load_boosted(OutputFolder(spark, model_dir))
+    assert tuple(model.features) == FORECAST_FEATURES and len(model.features) == 20
+    assert len(model.parameters["leaf"]) == FEW_TREES.trees * 2**6
+
+
+def test_trees_taken_from_spark_ml_predict_what_it_predicts(spark):
+    rows = spark.range(120).selectExpr("array(id % 7 * 1e-7D, sin(id), -id) AS point", "IF(id < 60, 0, cos(id)) AS label")
+    rows = rows.withColumn("features", array_to_vector("point"))
+    forest = RandomForestRegressor(numTrees=5, maxDepth=5, minInstancesPerNode=4, seed=1).fit(rows)
+    expected = to_pandas(forest.transform(rows).drop("features"))
+    found = leaf_sums(forest_as_arrays(forest, depth=5), np.stack(expected.point)) / 5
+    assert found == pytest.approx(expected.prediction.to_numpy(), abs=1e-12)
+
+
+@pytest.mark.parametrize(("per_stage", "learned"), [(1, 1 - 0.95**3), (2, 1 - 0.9 * 0.95)])
+def test_every_tree_learns_its_share_of_the_residuals_of_its_stage(spark, per_stage, learned):
+    rows = table(spark, "station_days", station_rows(1, [-1.0, 1.0] * 20, humidity=[0.0, 1.0] * 20))
+    model = fit_boosted(rows, STATIONS, BoostingSettings(trees=3, trees_per_stage=per_stage), ["humidity"])
+    found = to_pandas(predict(model, rows))
+    assert found.predicted.to_numpy() == pytest.approx(learned * found.temperature_celsius)
 
 
 def test_the_learned_band_holds_about_four_in_five_days(spark, data_dir, held_out):
