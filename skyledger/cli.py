@@ -1,4 +1,4 @@
-"""Command line of the whole weather run."""
+"""Audit, clean, analyse and forecast weather reports, from raw input to a folder of tables, reports and models."""
 
 import argparse
 import logging
@@ -12,7 +12,7 @@ from skyledger.sources.outputs import OutputFolder
 
 
 def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="skyledger", description="Audit, clean, analyse and forecast weather reports.")
+    parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     parser.add_argument("--data-dir", required=True, help="folder of the input tables")
     parser.add_argument("--output-dir", required=True, help="folder for tables, reports and models")
     source = parser.add_mutually_exclusive_group()

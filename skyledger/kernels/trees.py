@@ -28,17 +28,17 @@ def unsplit_trees(n_trees: int, depth: int) -> Trees:
 def leaf_sums(trees: Trees, points: np.ndarray) -> np.ndarray:
     """For each point, the sum over all trees of the leaf that it reaches."""
     n_trees, n_splits = trees.feature.shape
-    feature = trees.feature.astype(np.intp)
-    tree = np.arange(n_trees)
-    roots = tree * n_splits
+    # Numbered across all trees within one level, the children of node i are simply 2i and 2i+1.
+    spans = [slice(2**level - 1, 2 ** (level + 1) - 1) for level in range(n_splits.bit_length())]
+    levels = [(trees.feature[:, span].astype(np.intp).ravel(), trees.threshold[:, span].ravel()) for span in spans]
     sums = np.empty(len(points))
     block_rows = max(1, _BLOCK_CELLS // n_trees)
     for start in range(0, len(points), block_rows):
         block = np.ascontiguousarray(points[start : start + block_rows])
         row_starts = np.arange(len(block))[:, None] * block.shape[1]
-        node = np.tile(roots, (len(block), 1))
-        for _ in range(n_splits.bit_length()):
-            goes_right = block.take(row_starts + feature.take(node)) > trees.threshold.take(node)
-            node = 2 * node + (1 - roots) + goes_right
-        sums[start : start + block_rows] = trees.leaf.take(node - n_splits + tree).sum(axis=1)
+        node = np.arange(n_trees)
+        for feature, threshold in levels:
+            values = block.take(row_starts + feature.take(node))
+            node = node + node + (values > threshold.take(node))
+        sums[start : start + block_rows] = trees.leaf.take(node).sum(axis=1)
     return sums

@@ -84,7 +84,10 @@ def parse_times(reports: DataFrame) -> DataFrame:
 
 
 def fix_countries(frame: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Strip each country and replace known misspellings; ``name_corrected`` marks the replacements."""
+    """Strip each country and replace known misspellings; ``name_corrected`` marks the replacements.
+
+    There is no broadcast hint: Spark checks the size of the aliases and broadcasts them if they are small.
+    """
     corrections = aliases.selectExpr("spelling", f"{COUNTRY} AS correction")
     stripped = with_columns(frame, {COUNTRY: strip_white_space(COUNTRY)})
     matched = stripped.join(corrections, F.expr(f"{COUNTRY} = spelling"), "left")

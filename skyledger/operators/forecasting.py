@@ -74,7 +74,7 @@ def fit_and_forecast(series: DataFrame, panel: Panel, model: Forecaster, keep_fi
             saved = [(name, numbers.astype(float)) for name, numbers in parameters.items()] if keep_fit else None
         except (ArithmeticError, ValueError) as error:
             failure = str(error)
-        daily = {"day": days, "phase": rows["phase"], "actual": values, "predicted": predicted, "half_width": half_width}
+        daily = dict(day=days, phase=rows["phase"], actual=values, predicted=predicted, half_width=half_width)
         return {
             "n_train": [is_train.sum()],
             "train_end_date": rows[date][is_train][-1:].tolist() or [None],

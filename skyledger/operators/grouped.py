@@ -28,12 +28,13 @@ def per_series(
     """
     schema = StructType([*(frame.schema[key] for key in panel.keys), *StructType.fromDDL(returns)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
+    returned_fields = list(arrow_schema)[len(panel.keys) :]
     keys, date, columns = panel.keys, panel.date, [panel.date, *inputs]
 
     def run(group: pa.Table) -> pa.Table:
         ordered = group.sort_by(date)
         result = routine({name: ordered[name].to_numpy() for name in columns})
-        values = [pa.array(result[field.name], field.type, from_pandas=True) for field in list(arrow_schema)[len(keys) :]]
+        values = [pa.array(result[field.name], field.type, from_pandas=True) for field in returned_fields]
         labels = [pa.repeat(group[key][0], len(values[0])) for key in keys]
         return pa.Table.from_arrays([*labels, *values], schema=arrow_schema)
 

@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from skyledger.columns import SEED
-from skyledger.functions.sql import aggregate, array, string, with_columns
+from skyledger.functions.sql import aggregate, array, double, string, with_columns
 from skyledger.operators.sampling import repeatable_sample
-from skyledger.runtime import spread, task_count
+from skyledger.runtime import spread
 
 # Adds the column ``predicted`` to rows that have the model's feature columns.
 Predictor = Callable[[DataFrame], DataFrame]
@@ -21,7 +21,7 @@ Predictor = Callable[[DataFrame], DataFrame]
 SHUFFLES = 10
 BACKGROUND_ROWS = 16
 # Rows are shuffled within random decks of about this size, so that no task sorts a whole table.
-_DECK_ROWS = 10_000
+_DECK_ROWS = 2000
 
 
 def _feature_array(features: Sequence[str]) -> str:
@@ -35,7 +35,8 @@ def _constant_matrix(rows: Sequence[Sequence[float | None]]) -> str:
 def rank_features(scores: DataFrame, score: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``importance_rank`` by falling score, ties by name. The window sees one row per feature."""
     partition = f"PARTITION BY {', '.join(within)}" if within else ""
-    return with_columns(scores, {"importance_rank": f"row_number() OVER ({partition} ORDER BY {score} DESC, feature_name)"})
+    rank = f"row_number() OVER ({partition} ORDER BY {score} DESC, feature_name)"
+    return with_columns(scores, {"importance_rank": rank})
 
 
 def permutation_losses(
@@ -62,18 +63,18 @@ def permutation_losses(
         {"shuffle_no": f"explode(sequence(1, {shuffles}))"},
         {"draw": f"xxhash64({SEED}, shuffle_no, {', '.join(keys)})"},
         {"deck": f"pmod(draw, {n_decks})"},
-        {"other": f"coalesce(lead(own) {in_deck}, first(own) {in_deck})"},
     )
     altered = with_columns(
-        dealt.repartition(task_count(rows.sparkSession), "draw"),
+        spread(dealt, "shuffle_no", "deck"),
+        {"other": f"coalesce(lead(own) {in_deck}, first(own) {in_deck})"},
         {"slot": f"explode(sequence(0, {len(features) - 1}))"},
         {name: f"IF(slot = {slot}, other[{slot}], own[{slot}])" for slot, name in enumerate(features)},
     )
     losses = {"own_loss": "avg(own_loss)", "added_loss": f"avg(pow({label} - predicted, 2) - own_loss)"}
     return aggregate(predict(altered), ["slot"], losses).selectExpr(
         f"{array(map(string, features))}[slot] AS feature_name",
-        f"1 - try_divide(own_loss, {variance!r}D) AS baseline_r2",
-        f"coalesce(try_divide(added_loss, {variance!r}D), 0D) AS importance",
+        f"1 - try_divide(max(own_loss) OVER (), {double(variance)}) AS baseline_r2",
+        f"coalesce(try_divide(added_loss, {double(variance)}), 0D) AS importance",
     )
 
 
@@ -114,13 +115,14 @@ def shapley_values(
     width, n_walks = len(features), len(background)
     own = spread(rows.selectExpr(*keys, f"{_feature_array(features)} AS own"), *keys)
     stops = own.selectExpr("*", f"posexplode({_constant_matrix(values)}) AS (stop, borrowed)")
-    blended = with_columns(stops, {name: f"coalesce(borrowed[{slot}], own[{slot}])" for slot, name in enumerate(features)})
+    mixture = {name: f"coalesce(borrowed[{slot}], own[{slot}])" for slot, name in enumerate(features)}
+    scored = with_columns(predict(with_columns(stops, mixture)), {"signs": f"{_constant_matrix(signs)}[stop]"})
     totals = {
         "prediction": f"max(IF(stop = {width}, predicted, NULL))",
         "base_value": f"avg(IF(stop % {width + 1} = 0, predicted, NULL))",
         "contributions": array(f"sum(signs[{slot}] * predicted) / {n_walks}" for slot in range(width)),
     }
-    walked = aggregate(with_columns(predict(blended), {"signs": f"{_constant_matrix(signs)}[stop]"}), keys, totals)
+    walked = aggregate(scored, keys, totals)
     explained = walked.join(own, list(keys)).selectExpr("*", "posexplode(own) AS (slot, feature_value)")
     return explained.selectExpr(
         *keys,

@@ -70,7 +70,8 @@ def isolation_forest(
     def score(point: pa.Array) -> pa.Array:
         return pa.array(isolation.scores(forest, as_matrix(point), min(isolation.SAMPLE_SIZE, n_rows)))
 
-    return _flag_highest(points.select(*keys, score("point").alias("if_score")), "if_score", "if_anomaly", contamination)
+    scored = points.select(*keys, score("point").alias("if_score"))
+    return _flag_highest(scored, "if_score", "if_anomaly", contamination)
 
 
 def outlier_factors(neighbourhoods: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def approximate_local_outliers(
     filled = fill_with_medians(frame, measures)
     scaled = standardize(filled, fit_scaler(filled, measures))
     rows = with_columns(_points(scaled, keys, measures), {"point_id": "xxhash64(point)"})
-    points = aggregate(rows, ["point_id"], {"point": "min(point)", "copies": "count(*)"})
+    points = aggregate(rows, ["point_id", "point"], {"copies": "count(*)"})
     scores = outlier_factors(approximate_neighbours(points, NEIGHBOURS, search))
     # A point that is alone in all the cells it visits has nothing to be compared with, and counts as ordinary.
     how = "left" if frame.count() > 1 else "inner"

@@ -68,7 +68,8 @@ def histograms(frame: DataFrame, columns: Sequence[str], bins: int = 50) -> Data
         lows.append(low)
         widths.append((high - low) / bins)
     low, width = _by_slot(lows), _by_slot(widths)
-    return count_bins(_slotted_values(frame, columns), ["slot"], bin_number("value", low, width, bins), bins).selectExpr(
+    counts = count_bins(_slotted_values(frame, columns), ["slot"], bin_number("value", low, width, bins), bins)
+    return counts.selectExpr(
         f"{array(map(string, columns))}[slot] AS measure_name",
         "bin_no",
         f"{low} + bin_no * {width} AS bin_left",

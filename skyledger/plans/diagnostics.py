@@ -1,6 +1,6 @@
 """Checks of series before modelling, and of residuals after it."""
 
-from functools import partial
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +15,13 @@ from skyledger.runtime import checkpoint, in_parallel
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 RESIDUAL_LAGS = 30
 
 
 def _write_world_reports(output: OutputFolder, reports: dict[str, tuple[DataFrame, list[str]]]) -> list[DataFrame]:
-    writes = (partial(output.write_report, name, rows.drop(*WORLD.keys), order) for name, (rows, order) in reports.items())
-    return in_parallel(output.spark, *writes)
+    return output.write_reports({name: (rows.drop(*WORLD.keys), order) for name, (rows, order) in reports.items()})
 
 
 def run_series_checks(world: DataFrame, output: OutputFolder) -> DataFrame:
@@ -40,6 +41,7 @@ def run_residual_checks(fits: DataFrame, output: OutputFolder) -> None:
     residuals, panel = training_residuals(forecast_rows(fits.where(f"model_name = '{ARIMA.name}'"), WORLD), WORLD)
     residuals = checkpoint(residuals)
     if residuals.isEmpty():
+        log.warning("There is no ARIMA model, so its residual checks are skipped")
         return
     reports = {
         "residual_histogram": (diagnostics.residual_bins(residuals, panel), ["bin_no"]),

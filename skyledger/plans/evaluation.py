@@ -14,8 +14,8 @@ def _logged_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ensembles(forecasts: DataFrame, panel: Panel, output: OutputFolder) -> DataFrame:
     """Write the comparison of models and blends, best first within each series, and return it."""
-    order = [*panel.keys, "rmse", "model_name"]
-    return output.write_report("ensemble_comparison", ensembles.compare(forecasts, panel), order, evaluation.ERROR_DECIMALS)
+    comparison, order = ensembles.compare(forecasts, panel), [*panel.keys, "rmse", "model_name"]
+    return output.write_report("ensemble_comparison", comparison, order, evaluation.ERROR_DECIMALS)
 
 
 def ensemble_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

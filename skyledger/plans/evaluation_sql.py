@@ -1,6 +1,7 @@
 """The results of the jobs that score logged forecasts, in plain DuckDB SQL."""
 
-TESTS_STEP = "tests AS (SELECT *, actual - predicted AS miss FROM forecast_log WHERE phase = 'test' AND miss IS NOT NULL)"
+TESTS_STEP = """
+tests AS (SELECT *, actual - predicted AS miss FROM forecast_log WHERE phase = 'test' AND miss IS NOT NULL)"""
 
 RESIDUALS_STEP = """
 residuals AS (

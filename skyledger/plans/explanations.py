@@ -34,7 +34,8 @@ def run_importance(world: DataFrame, output: OutputFolder, fits: DataFrame | Non
     """Write and return the global boosted model's features ranked in three ways; no rows if there is no model."""
     parameters = _first_boosted_parameters(world, fits)
     if parameters is None:
-        return output.write_report("feature_importance", small_table(output.spark, [], f"{_SCORES}, importance_rank int"))
+        nothing = small_table(output.spark, [], f"{_SCORES}, importance_rank int")
+        return output.write_report("feature_importance", nothing)
     predict = partial(boosted.predict, boosted.BoostedModel(FORECAST_FEATURES, parameters))
     rows = checkpoint(supervised_rows(world, WORLD))
     training, tests = rows.where("phase = 'train'"), rows.where("phase = 'test'")
@@ -47,10 +48,10 @@ def run_importance(world: DataFrame, output: OutputFolder, fits: DataFrame | Non
         return checkpoint(importance.permutation_losses(tests, [DATE], FORECAST_FEATURES, TEMPERATURE, predict))
 
     shapley, losses = in_parallel(output.spark, attribute, permute)
-    total_gain = sum(parameters["gain"]) or 1.0
-    gains = [("gain", name, gain / total_gain) for name, gain in zip(FORECAST_FEATURES, parameters["gain"], strict=True)]
+    gains = dict(zip(FORECAST_FEATURES, parameters["gain"], strict=True))
+    total_gain = sum(gains.values()) or 1.0
     scores = [
-        small_table(output.spark, gains, _SCORES),
+        small_table(output.spark, [("gain", name, gain / total_gain) for name, gain in gains.items()], _SCORES),
         losses.selectExpr("'permutation' AS method_name", "feature_name", "importance AS score"),
         importance.mean_absolute_contributions(shapley).selectExpr("'shapley' AS method_name", "*"),
     ]

@@ -37,7 +37,8 @@ found AS (
     SELECT a.name AS measure_a, b.name AS measure_b,
         CASE WHEN least(max(a.v) - min(a.v), max(b.v) - min(b.v)) >= 1e-9 THEN corr(a.v, b.v) END AS r
     FROM cells a JOIN cells b USING (obs_date) GROUP BY ALL)
-SELECT * FROM (SELECT measure_a, unnest(measures) AS measure_b FROM names) LEFT JOIN found USING (measure_a, measure_b)"""
+SELECT * FROM (SELECT measure_a, unnest(measures) AS measure_b FROM names)
+LEFT JOIN found USING (measure_a, measure_b)"""
 
 NUMERIC_PROFILE = f"""
 WITH {REPORTS_STEP}

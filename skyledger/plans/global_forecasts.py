@@ -6,6 +6,7 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.columns import CORE_MEASURES, DATE, TEMPERATURE
 from skyledger.functions.sql import aggregate
@@ -30,7 +31,11 @@ BOOSTED = forecasting.boosted()
 BOOSTED_LARGE_LEAF = forecasting.boosted("boosted_large_leaf", BoostingSettings(min_leaf_rows=20))
 _SERIES_MODELS = (ARIMA, ADDITIVE, BOOSTED, BOOSTED_LARGE_LEAF)
 _SEQUENCE = "sequence"
-_NOMINAL_COVERAGE = {ARIMA.name: arima.COVERAGE, ADDITIVE.name: additive.COVERAGE, BOOSTED.name: intervals.BAND_COVERAGE}
+_NOMINAL_COVERAGE = (
+    (ARIMA.name, arima.COVERAGE),
+    (ADDITIVE.name, additive.COVERAGE),
+    (BOOSTED.name, intervals.BAND_COVERAGE),
+)
 
 
 class Suite(NamedTuple):
@@ -76,36 +81,45 @@ def run_model_suite(world: DataFrame, output: OutputFolder) -> Suite:
     )
     from_series = forecast_rows(fits, WORLD).where("phase = 'test'").select(*from_sequences.columns)
     forecasts = output.write_report("test_forecasts", from_series.union(from_sequences), ["model_name", DATE])
-    scores = aggregate(forecasts, ["model_name"], {"n_test": "count(*)", "first_test_date": f"min({DATE})", **error_metrics()})
-    names = small_table(output.spark, [(model.name,) for model in _SERIES_MODELS] + [(_SEQUENCE,)], "model_name string")
-    metrics = names.join(scores, "model_name", "left").fillna({"n_test": 0})
-    return Suite(output.write_report("model_metrics", metrics, ["rmse"], ERROR_DECIMALS), forecasts, fits)
+
+    scores = {"n_test": "count(*)", "first_test_date": f"min({DATE})", **error_metrics()}
+    names = [*(model.name for model in _SERIES_MODELS), _SEQUENCE]
+    models = small_table(output.spark, [(name,) for name in names], "model_name string")
+    metrics = models.join(aggregate(forecasts, ["model_name"], scores), "model_name", "left").fillna({"n_test": 0})
+    best_first = [F.asc_nulls_last("rmse"), "model_name"]
+    return Suite(output.write_report("model_metrics", metrics, best_first, ERROR_DECIMALS), forecasts, fits)
 
 
 def run_backtest(world: DataFrame, output: OutputFolder) -> DataFrame:
     """Write and return the errors of three models on five expanding folds."""
-    inputs = {ARIMA: WORLD.known(world), ADDITIVE: WORLD.known(world), BOOSTED: supervised_rows(world, WORLD).drop("phase")}
-    folds = union_all(forecasting.backtest(series, WORLD, model) for model, series in inputs.items())
+    series = WORLD.known(world)
+    inputs = {ARIMA: series, ADDITIVE: series, BOOSTED: supervised_rows(world, WORLD).drop("phase")}
+    folds = union_all(forecasting.backtest(rows, WORLD, model) for model, rows in inputs.items())
     written = output.write_report("backtest_folds", folds.drop(*WORLD.keys), ["model_name", "fold"], ERROR_DECIMALS)
     forecasting.warn_of_failures(written)
     return written.drop("failure")
 
 
-def run_intervals(world: DataFrame, output: OutputFolder) -> DataFrame:
-    """Write three models' banded test forecasts, and write and return the bands' mean widths."""
+def _banded_forecasts(world: DataFrame) -> DataFrame:
+    """The test days of three models. Two have bands of their own; the boosted model's is learned from its errors."""
     series = hold_out(WORLD.known(world), WORLD)
-    inputs = {ARIMA: series, ADDITIVE: series, BOOSTED: intervals.with_calibration(supervised_rows(world, WORLD), WORLD)}
+    calibrated = intervals.with_calibration(supervised_rows(world, WORLD), WORLD)
+    inputs = {ARIMA: series, ADDITIVE: series, BOOSTED: calibrated}
     fits = checkpoint(union_all(fit_and_forecast(rows, WORLD, model, keep_fit=True) for model, rows in inputs.items()))
     forecasting.warn_of_failures(fits)
 
     needs_band = f"model_name = '{BOOSTED.name}' AND failure IS NULL"
     own = forecast_rows(fits.where(f"NOT ({needs_band})"), WORLD).where("phase = 'test'")
     learned = intervals.conformal_band(forecast_rows(fits.where(needs_band), WORLD), WORLD)
-    bands = output.write_report("prediction_bands", own.unionByName(learned).drop(*WORLD.keys, "phase"), ["model_name", DATE])
+    return own.unionByName(learned).drop(*WORLD.keys, "phase")
 
-    widths = aggregate(bands, ["model_name"], {"n_test_points": "count(*)", "mean_interval_width": "avg(band_high - band_low)"})
-    models = small_table(output.spark, _NOMINAL_COVERAGE.items(), "model_name string, nominal_coverage double")
-    summary = models.join(widths, "model_name", "left").fillna({"n_test_points": 0})
+
+def run_intervals(world: DataFrame, output: OutputFolder) -> DataFrame:
+    """Write three models' banded test forecasts, and write and return the bands' mean widths."""
+    bands = output.write_report("prediction_bands", _banded_forecasts(world), ["model_name", DATE])
+    sizes = {"n_test_points": "count(*)", "mean_interval_width": "avg(band_high - band_low)"}
+    models = small_table(output.spark, _NOMINAL_COVERAGE, "model_name string, nominal_coverage double")
+    summary = models.join(aggregate(bands, ["model_name"], sizes), "model_name", "left").fillna({"n_test_points": 0})
     return output.write_report("prediction_band_summary", summary, ["model_name"], {"mean_interval_width": 4})
 
 

@@ -85,6 +85,19 @@ def station_backtest(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.drop("failure")
 
 
+def station_boosted_forecast(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
+    """Next-day temperatures on every station's held-out days from boosted trees of that station alone.
+
+    It covers the same days as ``boosted_tree_forecast``, and so shows where sharing one model helps or hurts.
+    """
+    series = spread(STATIONS.known(read_table(spark, data_dir, "station_days")), STATION)
+    model = forecasting.boosted(settings=settings)
+    fits = forecasting.fit_and_forecast(supervised_rows(series, STATIONS), STATIONS, model)
+    return forecasting.forecast_rows(fits, STATIONS).select(*STATIONS.row_key, "actual", "predicted")
+
+
 def boosted_tree_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
@@ -141,7 +154,8 @@ def station_model_selection(
     """Three models and their three blends scored at every station, with the best of the six marked."""
     output, days = OutputFolder(spark, output_dir), read_table(spark, data_dir, "station_days")
     own_models = [forecasting.held_out_forecasts(days, STATIONS, model) for model in (ARIMA, ADDITIVE)]
-    shared = with_columns(network_model(spark, data_dir, settings, model_dir).test_forecasts(), {"model_name": "'boosted'"})
+    network = network_model(spark, data_dir, settings, model_dir)
+    shared = with_columns(network.test_forecasts(), {"model_name": "'boosted'"})
     forecasts = output.write_table("station_forecasts", union_all([*own_models, shared]))
     comparison = ensembles.compare(forecasts.where("predicted IS NOT NULL"), STATIONS)
     return output.write_table("station_model_comparison", comparison)

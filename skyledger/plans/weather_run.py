@@ -93,7 +93,7 @@ def _validate(world: DataFrame, output: OutputFolder, switches: Switches) -> Res
 def run_weather_jobs(raw: DataFrame, data_dir: str, output: OutputFolder, switches: Switches = Switches()) -> Results:
     """Run all jobs on ``raw`` reports, with the aliases and bounds in ``data_dir``; returns their written results.
 
-    The report ``run_summary``, the number of rows of each result, is written last and so marks a complete run.
+    The last result is the report ``run_summary``, with the number of rows of each of the others.
     """
     aliases = read_table(output.spark, data_dir, "country_aliases")
     results = _run_together(output, data_audit=lambda: audit.run_audit(raw, aliases, output))

@@ -3,13 +3,14 @@
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.runtime import checkpoint, new_folder
+from skyledger.runtime import checkpoint, in_parallel, new_folder
 from skyledger.sources.files import matching_paths
 
 log = logging.getLogger(__name__)
@@ -65,12 +66,18 @@ class OutputFolder:
         A small report is one file; a large one is several, in order by file name.
         """
         frame = checkpoint(frame)
-        ordered = frame.orderBy(*order_by) if order_by else frame
+        # A report that already is one partition needs neither the sampling nor the shuffle of a global sort.
+        sort = frame.sortWithinPartitions if frame.rdd.getNumPartitions() == 1 else frame.orderBy
+        ordered = sort(*order_by) if order_by else frame
         lists = {column: F.to_json(column) for column, kind in frame.dtypes if kind.startswith("array")}
         rounded = {column: F.round(column, places) for column, places in (decimals or {}).items()}
         ordered.withColumns(lists | rounded).write.mode("overwrite").options(**_CSV_OPTIONS).csv(self.report_path(name))
         return frame
 
+    def write_reports(self, reports: Mapping[str, tuple[DataFrame, Sequence[str | Column]]]) -> list[DataFrame]:
+        """Write several reports at the same time, each given by its name as its rows and their order."""
+        return in_parallel(self.spark, *(partial(self.write_report, name, *report) for name, report in reports.items()))
+
     def read_report(self, name: str, schema: StructType | str) -> DataFrame | None:
         """A report as it was written, or None if there is none."""
         path = self.report_path(name)

@@ -10,7 +10,8 @@ from skyledger.sources.versioned import VersionedTable
 
 
 def _catch_up(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:
-    writer.option("checkpointLocation", output.progress_path(name)).trigger(availableNow=True).start().awaitTermination()
+    query = writer.option("checkpointLocation", output.progress_path(name)).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def append_rows(stream: DataFrame, output: OutputFolder, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from skyledger.columns import DATE, STATION, TEMPERATURE
 from skyledger.functions.sql import with_columns
 from skyledger.operators import updates
 from skyledger.operators.anomalies import Z_THRESHOLD, anomaly_type, monthly_normals
+from skyledger.operators.frames import join_hot_keys
 from skyledger.panel import STATIONS
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import read_table, stream_table
@@ -28,10 +29,10 @@ def stream_temperature_alerts(spark: SparkSession, data_dir: str, output_dir: st
     The normals are written once rather than recomputed for every batch. Repeats are dropped after the threshold, so
     the state holds only the ids of alerts.
     """
-    output = OutputFolder(spark, output_dir)
-    normals = output.write_table("monthly_normals", monthly_normals(read_table(spark, data_dir, "station_days"), STATIONS))
+    output, history = OutputFolder(spark, output_dir), read_table(spark, data_dir, "station_days")
+    normals = output.write_table("monthly_normals", monthly_normals(history, STATIONS))
     messages = with_columns(_arriving_temperatures(spark, data_dir), {"month": f"month({DATE})"})
-    scored = messages.join(normals, [STATION, "month"]).selectExpr(
+    scored = join_hot_keys(messages, normals, [STATION, "month"]).selectExpr(
         "update_id", *STATIONS.row_key, TEMPERATURE, f"({TEMPERATURE} - normal_mean) / normal_std AS zscore"
     )
     alerts = scored.where(f"abs(zscore) > {Z_THRESHOLD}").dropDuplicates(["update_id"])
@@ -46,7 +47,8 @@ def stream_rolling_temperature(spark: SparkSession, data_dir: str, output_dir: s
     """
     output, name = OutputFolder(spark, output_dir), "rolling_temperatures"
     messages = _arriving_temperatures(spark, data_dir)
-    table = VersionedTable(spark, output.table_path(name), updates.latest_windows(messages, STATIONS, WINDOW_DAYS).schema)
+    schema = updates.latest_windows(messages, STATIONS, WINDOW_DAYS).schema
+    table = VersionedTable(spark, output.table_path(name), schema)
     advance = partial(updates.advance_windows, panel=STATIONS, rows=WINDOW_DAYS)
     windows = merge_batches(messages, output, name, table, advance)
     return windows.drop("window_days").withColumnRenamed("last_value", "last_temperature")

@@ -7,8 +7,8 @@ WITH normals AS (
     SELECT station_id, month(obs_date) AS month,
         avg(temperature_celsius) AS mean, stddev_samp(temperature_celsius) AS deviation
     FROM station_days GROUP BY ALL HAVING count(DISTINCT temperature_celsius) > 1)
-SELECT DISTINCT update_id, station_id, obs_date, temperature_celsius, (temperature_celsius - mean) / deviation AS zscore,
-    if(zscore > 0, 'Extreme High', 'Extreme Low') AS anomaly_type
+SELECT DISTINCT update_id, station_id, obs_date, temperature_celsius,
+    (temperature_celsius - mean) / deviation AS zscore, if(zscore > 0, 'Extreme High', 'Extreme Low') AS anomaly_type
 FROM (SELECT *, month(obs_date) AS month FROM station_updates) JOIN normals USING (station_id, month)
 WHERE abs(zscore) > 3"""
 

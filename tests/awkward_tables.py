@@ -4,12 +4,12 @@ import datetime as dt
 
 import numpy as np
 
-from skyledger.columns import AUXILIARY_READINGS, CORE_MEASURES, MEASURES
+from skyledger.columns import AUXILIARY_READINGS, CORE_MEASURES, MEASURES, REQUIRED_COLUMNS
 from tests.support import day, seasonal_temperatures
 
 COUNTRIES = [
-    "Norland", "Norlande", " Norlande ", "NORLAND", "Süd, Upper", "Süd", '"Quoted"', "", "\t", "\U0001f30d",
-    "Ａ", "back\\slash", "two\nlines", None,
+    "Norland", "Norlande", " Norlande\u00a0", "NORLAND", "Süd, Upper", "Su\u0308d", '"Quoted"', "", "\t", "\U0001f30d",
+    "\uff21", "back\\slash", "two\nlines", None,
 ]
 BAD_TIMES = [
     None, "", "soon", "2021-02-30 10:00", "2021-03-01 24:00", "2021-3-1 10:00", "2021-03-01 10:00:00",
@@ -72,11 +72,12 @@ def _station_days(rng: np.random.Generator) -> list[dict]:
 
 
 def _station_updates(rng: np.random.Generator) -> list[dict]:
+    busy_days = [-3, 20, 210, 350, 440, 800]
     rows = [
         {
             "update_id": int(update_id),
             "station_id": [8, 8, 8, 4, 1, 99, None][rng.integers(7)],
-            "obs_date": None if update_id % 23 == 0 else day(rng.choice([-3, 20, 210, 350, 440, 800]) + rng.integers(9)),
+            "obs_date": None if update_id % 23 == 0 else day(rng.choice(busy_days) + rng.integers(9)),
             "received_at": dt.datetime(2025, 1, 1 + rng.integers(4)),
             **{name: None if rng.random() < 0.1 else round(rng.normal(12, 15), 1) for name in CORE_MEASURES},
         }
@@ -129,7 +130,7 @@ def _observation_files() -> list[dict]:
         "Words,12 kph,x,NaN\nSuffix,1d,x,0x10\nHuge,1e999,x,Infinity\n",
         "LAST_UPDATED,extra,COUNTRY, humidity\r\n2021-01-01 10:00,?,Norlande,5\r\n\r\nsoon,?,Süd",
         'condition:text,latitude\n"' + 'ab,""' * 5000 + '",1\n',
-        "country,location_name,latitude,longitude,last_updated,temperature_celsius,humidity,wind_kph,pressure_mb,precip_mm",
+        ",".join(REQUIRED_COLUMNS),
         "\ncountry\nNorland",
         "",
         None,
@@ -143,13 +144,13 @@ def awkward_tables() -> dict[str, list[dict]]:
     return {
         "observations": _observations(rng),
         "observation_files": _observation_files(),
-        "country_aliases": [{"spelling": "Norlande", "country": "Norland"}, {"spelling": "Süd", "country": "Süd"}],
+        "country_aliases": [{"spelling": "Norlande", "country": "Norland"}, {"spelling": "Su\u0308d", "country": "Süd"}],
         "measure_bounds": [
             {"measure_name": name, "lower_bound": low, "upper_bound": high} for name, (low, high) in bounds.items()
         ],
         "stations": [
             {"station_id": station_id, "country": country}
-            for station_id, country in {8: " Norlande", 7: "Norland", 4: None, 5: "", 77: "Idle"}.items()
+            for station_id, country in {8: "\u2003Norlande", 7: "Norland", 4: None, 5: "", 77: "Idle"}.items()
         ],
         "station_days": _station_days(rng),
         "station_updates": _station_updates(rng),

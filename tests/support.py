@@ -47,7 +47,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def station_rows(station_id: int, temperatures: Iterable[float | None], **measures: Iterable[float | None]) -> list[dict]:
+def station_rows(station_id: int, temperatures: Iterable, **measures: Iterable) -> list[dict]:
     """Consecutive days of one station."""
     columns = {"temperature_celsius": temperatures, **measures}
     return [
@@ -74,6 +74,11 @@ def read_input(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_written(output_dir: Path | str, name: str) -> pa.Table:
+    """A written table, as a plain Parquet reader sees it."""
+    return pq.read_table(Path(output_dir) / "tables" / name, partitioning=None)
+
+
 def read_report(output_dir: Path | str, name: str) -> list[dict[str, str]]:
     """The lines of a written CSV report in file order, as a plain CSV reader sees them."""
     folder = Path(output_dir) / "reports" / name

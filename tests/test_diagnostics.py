@@ -13,12 +13,14 @@ MODEL = ["series_id", "model_name"]
 
 
 def station_series(data_dir: str) -> dict[int, np.ndarray]:
-    return {key: series.to_numpy() for key, series in brute_force.known_series(read_input(data_dir, "station_days")).items()}
+    known = brute_force.known_series(read_input(data_dir, "station_days"))
+    return {key: series.to_numpy() for key, series in known.items()}
 
 
 def residuals(data_dir: str) -> dict[tuple, np.ndarray]:
-    log = read_input(data_dir, "forecast_log").query("phase == 'train'").dropna(subset=["actual", "predicted"])
-    return {key: (rows.actual - rows.predicted).to_numpy() for key, rows in log.sort_values("target_date").groupby(MODEL)}
+    log = read_input(data_dir, "forecast_log").sort_values("target_date")
+    training = log.query("phase == 'train'").dropna(subset=["actual", "predicted"])
+    return {key: (rows.actual - rows.predicted).to_numpy() for key, rows in training.groupby(MODEL)}
 
 
 def test_unit_root_tests(spark, any_dir):
@@ -40,7 +42,8 @@ def test_a_random_walk_has_a_unit_root_and_a_perfect_line_is_no_error(spark, tmp
 
 
 def test_partial_autocorrelations(spark, any_dir):
-    found = to_pandas(diagnostics.partial_autocorrelation(spark, any_dir), "lag_no").groupby(["station_id", "series_kind"])
+    result = diagnostics.partial_autocorrelation(spark, any_dir)
+    found = to_pandas(result, "lag_no").groupby(["station_id", "series_kind"])
     expected = {
         (station_id, kind): values
         for station_id, levels in station_series(any_dir).items()
@@ -60,7 +63,8 @@ def test_ljung_box(spark, any_dir):
     expected = {key: values for key, values in residuals(any_dir).items() if len(values) > 10}
     assert set(found.groups) == set(expected)
     for key, rows in found:
-        for prefix, verdict, values in [("", "autocorrelated", expected[key]), ("squared_", "heteroskedastic", expected[key] ** 2)]:
+        for prefix, verdict, power in [("", "autocorrelated", 1), ("squared_", "heteroskedastic", 2)]:
+            values = expected[key] ** power
             n, lags = len(values), np.arange(1, 11)
             acf = brute_force.autocorrelations(values, 10)[1:] if np.ptp(values) >= 1e-9 else np.full(10, np.nan)
             statistics = n * (n + 2) * np.cumsum(acf**2 / (n - lags))

@@ -16,7 +16,8 @@ def test_sketched_coverage(spark, any_dir):
     found = to_pandas(audit.approx_country_coverage(spark, any_dir), "country").set_index("country")
     reports = run_sql(f"WITH {REPORTS_STEP} SELECT * FROM reports", any_dir).to_pandas().groupby("country")
     assert found.n_rows.to_dict() == reports.size().to_dict()
-    for estimate, truth in [(found.n_locations, reports.location_name.nunique()), (found.n_dates, reports.obs_date.nunique())]:
+    for estimate, column in [(found.n_locations, "location_name"), (found.n_dates, "obs_date")]:
+        truth = reports[column].nunique()
         assert ((estimate - truth).abs() <= np.maximum(2, 0.05 * truth)).all()
         assert ((estimate == 0) == (truth == 0)).all()
 
@@ -43,7 +44,8 @@ def test_density_curves_against_a_kernel_on_every_value(spark, any_dir):
     for name, curve in curves.groupby("measure_name"):
         values = days[name].dropna().to_numpy()
         grid, bandwidth = np.linspace(values.min(), values.max(), 200), values.std(ddof=1) * len(values) ** -0.2
-        exact = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
+        z = (grid[:, None] - values) / bandwidth
+        exact = np.exp(-z * z / 2).mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
         assert curve.x.to_numpy() == pytest.approx(grid)
         assert np.abs(curve.density - exact).max() <= 0.005 * exact.max()
 
@@ -51,7 +53,8 @@ def test_density_curves_against_a_kernel_on_every_value(spark, any_dir):
 def test_sample_correlations(spark, any_dir, tmp_path):
     found = to_pandas(exploration.air_quality_sample_correlation(spark, any_dir, tmp_path))
     clean = run_sql(CLEAN_OBSERVATIONS, any_dir).to_pandas()
-    assert list(found.n_sampled) == [min(2000, len(clean))] * 6 == [len(read_report(tmp_path, "air_quality_sample"))] * 6
+    assert list(found.n_sampled) == [min(2000, len(clean))] * 6
+    assert len(read_report(tmp_path, "air_quality_sample")) == found.n_sampled[0]
     expected = [clean[name].corr(clean.temperature_celsius) for name in found.measure_name]
     assert list(found.r) == pytest.approx(expected, abs=0.1 if len(clean) > 2000 else 1e-9)
 

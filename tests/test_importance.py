@@ -42,7 +42,8 @@ def test_shapley_values_of_an_additive_model_are_exact(spark, points):
 
 
 def test_shapley_values_split_an_interaction_evenly(spark, points):
-    shapley = importance.shapley_values(rows_of(spark, points[:40]), ["id"], FEATURES, np.zeros((16, 3)), model("a * b"))
+    rows, background = rows_of(spark, points[:40]), np.zeros((16, 3))
+    shapley = importance.shapley_values(rows, ["id"], FEATURES, background, model("a * b"))
     found = to_pandas(shapley).pivot(index="id", columns="feature_name", values="contribution")
     assert found.a.to_numpy() == pytest.approx(points[:40, 0] * points[:40, 1] / 2)
     assert found.b.to_numpy() == pytest.approx(found.a.to_numpy())

@@ -8,9 +8,10 @@ from tests.support import day, table
 
 def forecasts(spark, calibration_errors):
     """One model that always predicts 10, misses its two training days by 1 either way, and has one test day."""
-    days = [("train", 9.0), ("train", 11.0), *(("calibration", 10 + error) for error in calibration_errors), ("test", 50.0)]
+    actuals = [9.0, 11.0, *(10 + error for error in calibration_errors), 50.0]
+    phases = ["train", "train", *["calibration"] * len(calibration_errors), "test"]
     model = {"series_id": 1, "model_name": "m", "predicted": 10.0}
-    rows = [model | {"target_date": day(offset), "phase": phase, "actual": actual} for offset, (phase, actual) in enumerate(days)]
+    rows = [model | {"target_date": day(t), "phase": phases[t], "actual": actuals[t]} for t in range(len(phases))]
     return table(spark, "forecast_log", rows)
 
 

@@ -96,7 +96,8 @@ def test_arima_forecasts_continue_the_series_without_further_errors():
 
 def test_the_additive_model_recovers_a_bent_trend_and_both_cycles(rng):
     days = np.arange(1500.0)
-    truth = 10 + 0.004 * np.maximum(days - 500, 0) + 6 * np.sin(2 * np.pi * days / 365.25) + np.cos(2 * np.pi * days / 7)
+    cycles = 6 * np.sin(2 * np.pi * days / 365.25) + np.cos(2 * np.pi * days / 7)
+    truth = 10 + 0.004 * np.maximum(days - 500, 0) + cycles
     parameters, _ = additive.fit(days[:1400], truth[:1400] + rng.normal(0, 0.3, 1400))
     forecasts, half_widths = additive.predict(parameters, days[1400:])
     assert np.abs(forecasts - truth[1400:]).max() < 0.3

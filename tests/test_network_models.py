@@ -15,7 +15,17 @@ from skyledger.plans import explanations, station_forecasts
 from skyledger.plans.features import sequence_windows
 from skyledger.sources.outputs import OutputFolder
 from tests import brute_force
-from tests.support import assert_same_rows, day, read_input, read_report, station_rows, table, to_pandas, write_tables
+from tests.support import (
+    assert_same_rows,
+    day,
+    read_input,
+    read_report,
+    read_written,
+    station_rows,
+    table,
+    to_pandas,
+    write_tables,
+)
 
 KEY = ["station_id", "obs_date"]
 FEW_TREES = BoostingSettings(trees=40)
@@ -27,7 +37,8 @@ def held_out(data_dir) -> pd.DataFrame:
     days = []
     for station_id, series in brute_force.known_series(read_input(data_dir, "station_days")).items():
         rows = pd.DataFrame({"station_id": station_id, "obs_date": series.index.date, "actual": series})
-        days.append(rows.assign(baseline=series.shift().rolling(30).mean()).iloc[30 + max(len(series) - 30, 0) * 4 // 5 :])
+        first_test_row = 30 + max(len(series) - 30, 0) * 4 // 5
+        days.append(rows.assign(baseline=series.shift().rolling(30).mean()).iloc[first_test_row:])
     return pd.concat(days, ignore_index=True)
 
 
@@ -44,7 +55,8 @@ def boosted(spark, data_dir, model_dir) -> pd.DataFrame:
 
 def assert_beats_the_baseline(forecasts: pd.DataFrame, held_out: pd.DataFrame) -> None:
     assert forecasts[[*KEY, "actual"]].equals(held_out[[*KEY, "actual"]])
-    assert brute_force.rmse(forecasts.actual, forecasts.predicted) < brute_force.rmse(held_out.actual, held_out.baseline)
+    baseline = brute_force.rmse(held_out.actual, held_out.baseline)
+    assert brute_force.rmse(forecasts.actual, forecasts.predicted) < baseline
 
 
 def test_boosted_forecasts_are_accurate_and_repeatable(spark, data_dir, boosted, held_out):
@@ -52,6 +64,10 @@ def test_boosted_forecasts_are_accurate_and_repeatable(spark, data_dir, boosted,
     assert to_pandas(station_forecasts.boosted_tree_forecast(spark, data_dir, settings=FEW_TREES), *KEY).equals(boosted)
 
 
+def test_each_stations_own_trees_cover_the_same_days(spark, data_dir, held_out):
+    assert_beats_the_baseline(to_pandas(station_forecasts.station_boosted_forecast(spark, data_dir), *KEY), held_out)
+
+
 def test_the_saved_model_has_its_features_and_trees(spark, boosted, model_dir):
     model = station_forecasts.load_boosted(OutputFolder(spark, model_dir))
     assert tuple(model.features) == FORECAST_FEATURES and len(model.features) == 20
@@ -59,8 +75,8 @@ def test_the_saved_model_has_its_features_and_trees(spark, boosted, model_dir):
 
 
 def test_trees_taken_from_spark_ml_predict_what_it_predicts(spark):
-    rows = spark.range(120).selectExpr("array(id % 7 * 1e-7D, sin(id), -id) AS point", "IF(id < 60, 0, cos(id)) AS label")
-    rows = rows.withColumn("features", array_to_vector("point"))
+    columns = ["array(id % 7 * 1e-7D, sin(id), -id) AS point", "IF(id < 60, 0, cos(id)) AS label"]
+    rows = spark.range(120).selectExpr(*columns).withColumn("features", array_to_vector("point"))
     forest = RandomForestRegressor(numTrees=5, maxDepth=5, minInstancesPerNode=4, seed=1).fit(rows)
     expected = to_pandas(forest.transform(rows).drop("features"))
     found = leaf_sums(forest_as_arrays(forest, depth=5), np.stack(expected.point)) / 5
@@ -84,7 +100,8 @@ def test_the_learned_band_holds_about_four_in_five_days(spark, data_dir, held_ou
 
 def test_a_loaded_model_predicts_tomorrow_like_the_original(spark, awkward_dir):
     rows = to_pandas(station_forecasts.saved_model_scoring(spark, awkward_dir, settings=FEW_TREES), "station_id")
-    assert dict(zip(rows.station_id, rows.target_date, strict=True)) == {4: day(70), 6: day(32), 7: day(33), 8: day(420)}
+    assert list(rows.station_id) == [4, 6, 7, 8]
+    assert list(rows.target_date) == [day(70), day(32), day(33), day(420)]
     assert rows.predicted.notna().all() and rows.predicted.equals(rows.predicted_before_saving)
 
 
@@ -104,17 +121,19 @@ def test_saved_ranges_scale_targets_back(spark, awkward_dir, tmp_path):
     windows = to_pandas(sequence_windows(spark, awkward_dir, tmp_path))
     ranges = to_pandas(OutputFolder(spark, tmp_path).load_parameters("sequence_ranges"))
     rows = windows.merge(ranges).merge(read_input(awkward_dir, "station_days"))
-    restored = rows.temperature_celsius_min + rows.target * (rows.temperature_celsius_max - rows.temperature_celsius_min)
+    low, high = rows.temperature_celsius_min, rows.temperature_celsius_max
+    restored = low + rows.target * (high - low)
     assert len(rows) == len(windows) and restored.to_numpy() == pytest.approx(rows.temperature_celsius)
 
 
 def test_model_selection_agrees_with_its_written_forecasts(spark, data_dir, boosted, model_dir, tmp_path):
     found = to_pandas(station_forecasts.station_model_selection(spark, data_dir, tmp_path, model_dir=model_dir))
-    written = to_pandas(spark.read.parquet(OutputFolder(spark, tmp_path).table_path("station_forecasts")))
+    written = read_written(tmp_path, "station_forecasts").to_pandas()
     assert set(found.groupby("station_id").size()) == {6} and found.groupby("station_id").is_best.any().all()
     for row in found[found.model_type == "Individual"].itertuples():
         own = written[(written.station_id == row.station_id) & (written.model_name == row.model_name)]
-        assert [row.n_days, row.mae, row.rmse, row.mape] == pytest.approx([len(own), *brute_force.errors(own.actual, own.predicted)])
+        assert row.n_days == len(own)
+        assert [row.mae, row.rmse, row.mape] == pytest.approx(brute_force.errors(own.actual, own.predicted))
 
 
 def test_permutation_importance(spark, data_dir, boosted, model_dir):
@@ -127,17 +146,17 @@ def test_permutation_importance(spark, data_dir, boosted, model_dir):
 
 def test_shapley_attributions(spark, data_dir, boosted, model_dir, tmp_path):
     found = to_pandas(explanations.shapley_attributions(spark, data_dir, tmp_path, model_dir=model_dir))
-    days = found.groupby(KEY).agg(total=("contribution", "sum"), predicted=("predicted", "max"), n=("predicted", "size"))
+    days = found.groupby(KEY)
     (base_value,) = found.base_value.unique()
-    assert set(days.n) == {20} and list(days.predicted) == list(boosted.predicted)
-    assert days.total.to_numpy() == pytest.approx(days.predicted - base_value, abs=1e-9)
+    assert set(days.size()) == {20} and list(days.predicted.max()) == list(boosted.predicted)
+    assert list(days.contribution.sum()) == pytest.approx(list(boosted.predicted - base_value), abs=1e-9)
     assert read_report(tmp_path, "shapley_ranking")[0]["feature_name"] == "lag_1"
-    assert spark.read.parquet(OutputFolder(spark, tmp_path).table_path("top_feature_dependence")).count() == len(boosted)
+    assert len(read_written(tmp_path, "top_feature_dependence")) == len(boosted)
 
 
 def test_without_training_rows_there_is_no_model_and_no_error(spark, tmp_path):
     folder = write_tables(tmp_path, station_days=station_rows(1, [1.0, 2.0] * 15))
-    assert [tuple(row) for row in station_forecasts.saved_model_scoring(spark, folder).collect()] == [(1, day(30), None, None)]
+    assert station_forecasts.saved_model_scoring(spark, folder).collect() == [(1, day(30), None, None)]
     for job in (
         station_forecasts.boosted_tree_forecast,
         station_forecasts.boosted_quantile_band,

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, read_report
 
 
 def test_any_label_survives_a_report(spark, tmp_path):
-    labels = ["", None, " a, b ", '"', '""', "\\", "#x", "two\nlines", "cr\r\nlf", "\t ", "null", "クエ\U0001f30d"]
+    labels = ["", None, " a, b ", '"', '""', "\\", "#x", "two\nlines", "cr\r\nlf", "\t\u00a0", "null", "クエ\U0001f30d"]
     rows = small_table(spark, [(label, number) for number, label in enumerate(labels)], "label string, number int")
     output = OutputFolder(spark, tmp_path)
     output.write_report("labels", rows, order_by=["number"])
@@ -22,7 +22,8 @@ def test_any_label_survives_a_report(spark, tmp_path):
 def test_reports_are_sorted_rounded_and_replaced(spark, tmp_path):
     output = OutputFolder(spark, tmp_path)
     output.write_report("errors", spark.range(50).selectExpr("double(id) AS rmse"))
-    returned = output.write_report("errors", small_table(spark, [(2 / 3,), (1 / 3,)], "rmse double"), ["rmse"], {"rmse": 2})
+    errors = small_table(spark, [(2 / 3,), (1 / 3,)], "rmse double")
+    returned = output.write_report("errors", errors, order_by=["rmse"], decimals={"rmse": 2})
     assert read_report(tmp_path, "errors") == [{"rmse": "0.33"}, {"rmse": "0.67"}]
     assert sorted(row.rmse for row in returned.collect()) == [1 / 3, 2 / 3]
 

@@ -47,7 +47,8 @@ def test_arima_fits_are_as_good_as_a_grid_search(spark, any_dir):
     series = forecastable(any_dir)
     assert fits.n_days.to_dict() == {key: len(values) for key, values in series.items()}
     fine = np.linspace(-0.99, 0.99, 19)
-    grid = np.array([(0, 0, 0, 0), *itertools.product(fine, fine, [-0.2, -0.1, 0, 0.1], [-0.99, -0.95, -0.9, -0.8, -0.6])])
+    seasonal = [-0.2, -0.1, 0, 0.1], [-0.99, -0.95, -0.9, -0.8, -0.6]
+    grid = np.array([(0, 0, 0, 0), *itertools.product(fine, fine, *seasonal)])
     for station_id, fit in fits.iterrows():
         values, coefficients = series[station_id].to_numpy(), fit[["ar", "ma", "seasonal_ar", "seasonal_ma"]]
         assert coefficients.abs().max() <= 0.99
@@ -94,7 +95,8 @@ def test_neither_test_days_nor_other_stations_change_a_forecast(spark, model):
 
 
 def test_a_failed_fit_is_named_and_stops_no_other(spark, caplog):
-    days = table(spark, "station_days", station_rows(1, [1.0] * 10) + station_rows(2, seasonal_temperatures(50, seed=2)))
+    too_short, long_enough = station_rows(1, [1.0] * 10), station_rows(2, seasonal_temperatures(50, seed=2))
+    days = table(spark, "station_days", too_short + long_enough)
     fits = forecasting.fit_and_forecast(hold_out(days, STATIONS), STATIONS, ARIMA)
     rows = to_pandas(forecasting.forecast_rows(fits, STATIONS, "failure"), *KEY)
     assert list(rows.predicted.isna()) == list(rows.failure.notna()) == [True] * 2 + [False] * 10
@@ -114,5 +116,6 @@ def test_backtest_refits_on_each_fold(spark, awkward_dir):
             values = series[fold.station_id].iloc[: fold.n_train + fold.n_test]
             days = values.index.to_numpy("datetime64[D]").astype(float)
             parameters, _ = model.fit(days[: fold.n_train], values.to_numpy()[: fold.n_train])
-            expected = brute_force.errors(values.iloc[fold.n_train :], model.predict(parameters, days[fold.n_train :])[0])
+            predicted, _ = model.predict(parameters, days[fold.n_train :])
+            expected = brute_force.errors(values.iloc[fold.n_train :], predicted)
             assert [fold.mae, fold.rmse, fold.mape] == pytest.approx(expected, rel=1e-6, abs=1e-4)

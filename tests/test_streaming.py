@@ -1,4 +1,4 @@
-"""Streams resume from their checkpoints, whatever arrives in between and wherever they stopped."""
+"""Streams resume from their checkpoints wherever they stopped, and cope with a station that floods the feed."""
 
 import shutil
 
@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger.operators.frames import join_hot_keys
 from skyledger.streaming import forecasts, forecasts_sql, observations, observations_sql, stations, stations_sql
 from tests.support import assert_same_rows, run_sql
 
@@ -39,3 +40,11 @@ def test_a_stream_that_stops_before_its_commit_loses_and_doubles_nothing(spark,
         record.unlink()
     pq.write_table(rows.take(second), arrivals / "second.parquet")
     assert_same_rows(job(spark, data_dir, output_dir), run_sql(statement, awkward_dir))
+
+
+def test_a_lookup_too_large_to_broadcast_is_joined_with_the_same_result(spark):
+    messages = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 7, id % 50) AS key")
+    lookup = spark.range(40).selectExpr("id AS key", "id * 2 AS value")
+    expected = messages.join(lookup, "key")
+    assert_same_rows(join_hot_keys(messages, lookup, ["key"]), expected)
+    assert_same_rows(join_hot_keys(messages, lookup, ["key"], broadcast_rows=0), expected)

@@ -10,7 +10,7 @@ from skyledger.plans.updates_sql import UPSERT_STATION_DAYS
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, read_input, run_sql, write_tables
+from tests.support import assert_same_rows, read_input, read_written, run_sql, write_tables
 
 
 @pytest.fixture
@@ -31,12 +31,13 @@ def test_upserts(spark, awkward_dir, deliveries, tmp_path):
 def test_messages_without_station_or_date_are_set_aside(spark, awkward_dir, tmp_path):
     updates.upsert_station_days(spark, awkward_dir, tmp_path)
     unaddressed = read_input(awkward_dir, "station_updates")[["station_id", "obs_date"]].isna().any(axis=1)
-    assert spark.read.parquet(OutputFolder(spark, tmp_path).table_path("unaddressed_updates")).count() == unaddressed.sum()
+    assert len(read_written(tmp_path, "unaddressed_updates")) == unaddressed.sum()
 
 
 def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, deliveries, tmp_path):
     for delivery in deliveries:
         updates.incremental_feature_refresh(spark, delivery, tmp_path / "output")
-    stored = updates.stored_features(read_table(spark, awkward_dir, "station_days"), OutputFolder(spark, tmp_path / "output"))
+    output = OutputFolder(spark, tmp_path / "output")
+    stored = updates.stored_features(read_table(spark, awkward_dir, "station_days"), output)
     merged = spark.createDataFrame(run_sql(UPSERT_STATION_DAYS, awkward_dir)).select(*STATIONS.row_key, STATIONS.value)
     assert_same_rows(stored.read().drop(*VERSION), add_history(merged, STATIONS))

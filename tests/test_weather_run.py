@@ -10,11 +10,10 @@ from skyledger.plans import audit_sql, cleaning_sql, exploration_sql, features_s
 from skyledger.plans.cleaning import world_series
 from skyledger.plans.explanations import feature_importance_report, run_importance
 from skyledger.plans.global_forecasts import forecast_model_suite, prediction_interval_report, walk_forward_backtest
-from skyledger.plans.ingest import ingest_observation_files
 from skyledger.plans.weather_run import analysis_only_run, full_weather_run
 from skyledger.sources.outputs import OutputFolder
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, day, read_input, read_report, run_sql, write_tables
+from tests.support import arrow_table, assert_same_rows, day, read_input, read_report, read_written, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -33,10 +32,6 @@ def daily(small_dir) -> pd.DataFrame:
     return run_sql(cleaning_sql.DAILY_GLOBAL_MEANS, small_dir).sort_by("obs_date").to_pandas()
 
 
-def written(run_dir, name: str):
-    return pq.read_table(run_dir / "tables" / name, partitioning=None)
-
-
 @pytest.mark.parametrize(
     ("name", "statement"),
     {
@@ -54,34 +49,36 @@ def written(run_dir, name: str):
     ids=lambda value: value if value.isidentifier() else "",
 )
 def test_written_results_match_their_statements(run_dir, small_dir, name, statement):
-    assert_same_rows(written(run_dir, name), run_sql(statement, small_dir))
+    assert_same_rows(read_written(run_dir, name), run_sql(statement, small_dir))
 
 
 def test_the_summary_counts_every_written_result(run_dir):
     summary = {line["job_name"]: int(line["n_rows"]) for line in read_report(run_dir, "run_summary")}
     assert len(summary) == 17
-    assert summary == {name: len(written(run_dir, name)) for name in summary}
+    assert summary == {name: len(read_written(run_dir, name)) for name in summary}
     assert (summary["ensemble_comparison"], summary["feature_importance_report"]) == (8, 60)
 
 
 def test_suite_errors_agree_with_the_written_forecasts(spark, run_dir, daily):
-    metrics = written(run_dir, "forecast_model_suite").to_pandas().set_index("model_name")
+    metrics = read_written(run_dir, "forecast_model_suite").to_pandas().set_index("model_name")
     span, after_warm_up = (daily.obs_date.max() - daily.obs_date.min()).days + 1, len(daily) - 30
     assert metrics.n_test.to_dict() == {
         **dict.fromkeys(["arima", "additive"], span // 5),
         **dict.fromkeys(["boosted", "boosted_large_leaf", "sequence"], after_warm_up - after_warm_up * 4 // 5),
     }
     for name, rows in pd.DataFrame(read_report(run_dir, "test_forecasts")).groupby("model_name"):
-        assert list(metrics.loc[name, ["mae", "rmse", "mape"]]) == pytest.approx(brute_force.errors(rows.actual, rows.predicted))
+        expected = brute_force.errors(rows.actual, rows.predicted)
+        assert list(metrics.loc[name, ["mae", "rmse", "mape"]]) == pytest.approx(expected)
         assert str(metrics.first_test_date[name]) == rows.obs_date.min()
-    assert [line["model_name"] for line in read_report(run_dir, "model_metrics")] == list(metrics.sort_values("rmse").index)
+    reported = [line["model_name"] for line in read_report(run_dir, "model_metrics")]
+    assert reported == list(metrics.sort_values("rmse").index)
     output = OutputFolder(spark, run_dir)
     assert output.load_parameters("global_forecasters").where("parameters IS NOT NULL").count() == 4
     assert output.load_model("global_sequence").stages
 
 
 def test_backtest_folds_follow_each_other(run_dir, daily):
-    folds = written(run_dir, "walk_forward_backtest").sort_by("fold").to_pandas()
+    folds = read_written(run_dir, "walk_forward_backtest").sort_by("fold").to_pandas()
     assert len(folds) == 15 and (folds.mae <= folds.rmse).all()
     for name, rows in folds.groupby("model_name"):
         days = list(daily.obs_date[30 if name == "boosted" else 0 :])
@@ -91,7 +88,7 @@ def test_backtest_folds_follow_each_other(run_dir, daily):
 
 
 def test_band_widths_agree_with_the_written_bands(run_dir):
-    summary = written(run_dir, "prediction_interval_report").to_pandas().set_index("model_name")
+    summary = read_written(run_dir, "prediction_interval_report").to_pandas().set_index("model_name")
     assert summary.nominal_coverage.to_dict() == {"arima": 0.95, "additive": 0.8, "boosted": 0.8}
     for name, lines in pd.DataFrame(read_report(run_dir, "prediction_bands")).groupby("model_name"):
         rows = lines[["actual", "band_low", "band_high"]].astype(float)
@@ -100,9 +97,11 @@ def test_band_widths_agree_with_the_written_bands(run_dir):
         assert rows.actual.between(rows.band_low, rows.band_high).mean() >= summary.nominal_coverage[name] - 0.15
 
 
-@pytest.mark.parametrize("job", [forecast_model_suite, feature_importance_report, walk_forward_backtest, prediction_interval_report])
+@pytest.mark.parametrize(
+    "job", [forecast_model_suite, feature_importance_report, walk_forward_backtest, prediction_interval_report]
+)
 def test_a_model_job_on_its_own_returns_what_it_does_in_the_run(spark, small_dir, run_dir, job):
-    assert_same_rows(job(spark, small_dir), written(run_dir, job.__name__))
+    assert_same_rows(job(spark, small_dir), read_written(run_dir, job.__name__))
 
 
 def test_the_large_leaf_model_is_explained_if_the_first_one_failed(spark, small_dir, run_dir, tmp_path):
@@ -117,7 +116,8 @@ def test_the_large_leaf_model_is_explained_if_the_first_one_failed(spark, small_
 def test_analysis_of_csv_exports_trains_nothing(spark, data_dir, tmp_path):
     years = analysis_only_run(spark, data_dir, tmp_path / "output")
     rules = {name: read_input(data_dir, name).to_dict("records") for name in ("country_aliases", "measure_bounds")}
-    loaded = write_tables(tmp_path / "loaded", observations=ingest_observation_files(spark, data_dir).toArrow().to_pylist(), **rules)
+    reports = read_written(tmp_path / "output", "raw_observations").to_pylist()
+    loaded = write_tables(tmp_path / "loaded", observations=reports, **rules)
     overview = f"""
         WITH {cleaning_sql.CLEAN_STEPS}, years AS ({exploration_sql.YEARLY_TEMPERATURE_TREND})
         SELECT year, count(*) AS n_rows, count(DISTINCT obs_date) AS n_days, count(DISTINCT country) AS n_countries,
@@ -137,8 +137,9 @@ def test_too_few_days_and_absent_columns_stop_nothing(spark, tmp_path, caplog, n
 
     summary = dict(full_weather_run(spark, data_dir, tmp_path / "output").collect())
     assert len(summary) == 17
-    assert (summary["clean_observations"], summary["forecast_model_suite"], summary["prediction_interval_report"]) == (n_days, 5, 3)
-    assert summary["feature_importance_report"] == summary["walk_forward_backtest"] == summary["series_diagnostics"] == 0
+    assert summary["clean_observations"] == n_days
+    assert (summary["forecast_model_suite"], summary["prediction_interval_report"]) == (5, 3)
+    assert {summary[job] for job in ("feature_importance_report", "walk_forward_backtest", "series_diagnostics")} == {0}
     scored = [line["model_name"] for line in read_report(tmp_path / "output", "model_metrics") if line["rmse"]]
     assert scored == (["additive"] if n_days else [])
     assert "lack the required columns country" in caplog.text
