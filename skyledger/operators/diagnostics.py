@@ -101,7 +101,7 @@ def partial_autocorrelations(series: DataFrame, panel: Panel, lags: int = 40) ->
 def ljung_box(residuals: DataFrame, panel: Panel, lags: int = 10) -> DataFrame:
     """Ljung-Box tests of the residuals, for leftover autocorrelation, and of their squares, for changing variance."""
     value = panel.value
-    both = spread(residuals, *panel.keys).selectExpr(
+    both = residuals.selectExpr(
         *panel.row_key, f"stack(2, false, {value}, true, {value} * {value}) AS (is_squared, tested)"
     )
     paired = aggregate(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.sql import aggregate, with_columns
 from skyledger.operators.features import LAGS, WINDOWS, add_history
 from skyledger.panel import Panel
+from skyledger.runtime import spread
 
 # Messages are ordered by these columns. Rows that came from no message have nulls, and lose to any message.
 VERSION = {"received_at": "timestamp_ntz", "update_id": "bigint"}
@@ -43,7 +44,7 @@ def refreshed_features(stored: DataFrame, messages: DataFrame, panel: Panel) ->
     history = stored.select(*columns).join(messages.select(*panel.keys).distinct(), list(panel.keys), "left_semi")
     both = history.selectExpr("*", "false AS is_touched").unionByName(winners.selectExpr("*", "true AS is_touched"))
     outcome = {"winner": f"max(struct({', '.join(VERSION)}, {panel.value}))", "is_touched": "bool_or(is_touched)"}
-    merged = aggregate(both.repartition(*panel.keys), panel.row_key, outcome)
+    merged = aggregate(spread(both, *panel.keys), panel.row_key, outcome)
     located = with_columns(
         merged.select(*panel.row_key, "winner.*", "is_touched"),
         {"position": f"row_number() {panel.in_order}"},

@@ -14,7 +14,7 @@ from skyledger.operators.cleaning import Cleaned
 from skyledger.operators.scaling import fit_scaler, scaler_table
 from skyledger.operators.series import group_means, regularize
 from skyledger.panel import STATIONS, WORLD
-from skyledger.runtime import checkpoint, in_parallel
+from skyledger.runtime import in_parallel, stage
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def clean_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 
 def as_world(daily: DataFrame) -> DataFrame:
     """The global daily means as the one series of the panel ``WORLD``."""
-    return checkpoint(daily.withColumn(*WORLD.keys, F.lit("world")))
+    return stage(daily.withColumn(*WORLD.keys, F.lit("world")))
 
 
 def world_series(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:

@@ -11,7 +11,7 @@ from skyledger.operators.forecasting import ARIMA, forecast_rows
 from skyledger.panel import FORECASTS, STATIONS, WORLD, Panel
 from skyledger.plans.cleaning import world_series
 from skyledger.plans.global_forecasts import held_out_fit
-from skyledger.runtime import checkpoint, in_parallel
+from skyledger.runtime import checkpoint, in_parallel, spread
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def _station_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Pane
 
 
 def _logged_residuals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Panel]:
-    return training_residuals(read_table(spark, data_dir, "forecast_log"), FORECASTS)
+    return training_residuals(spread(read_table(spark, data_dir, "forecast_log"), "series_id", "model_name"), FORECASTS)
 
 
 def adf_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:

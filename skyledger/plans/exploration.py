@@ -14,7 +14,7 @@ from skyledger.panel import STATIONS, WORLD
 from skyledger.plans.cleaning import as_world, clean_columns, world_series
 from skyledger.runtime import in_parallel
 from skyledger.sources.outputs import OutputFolder
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_station_series, read_table
 
 SCATTER_POINTS = 2000
 # The weather that air quality is compared with, and the pollutants.
@@ -116,7 +116,7 @@ def measure_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_temperature_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's 30-day moving mean temperature with a band of one deviation."""
-    days = read_table(spark, data_dir, "station_days").select(*STATIONS.row_key, TEMPERATURE)
+    days = read_station_series(spark, data_dir).select(*STATIONS.row_key, TEMPERATURE)
     return add_rolling_band(days, STATIONS).drop(TEMPERATURE)
 
 
@@ -127,7 +127,7 @@ def monthly_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classical_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's temperature as a moving-average trend, a fixed weekly pattern and a remainder."""
-    return decomposition.classical(read_table(spark, data_dir, "station_days"), STATIONS)
+    return decomposition.classical(read_station_series(spark, data_dir), STATIONS)
 
 
 def robust_stl_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

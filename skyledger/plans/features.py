@@ -12,7 +12,7 @@ from skyledger.plans.cleaning import world_series
 from skyledger.runtime import in_parallel
 from skyledger.sources.literals import small_table
 from skyledger.sources.outputs import OutputFolder
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_station_series, read_table
 
 _READINGS = (*MEASURES, "wind_degree")
 _OTHER_READINGS = tuple(name for name in _READINGS if name != TEMPERATURE)
@@ -31,7 +31,7 @@ def global_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all features of every station day after the warm-up, and the list of the numeric ones."""
     output = OutputFolder(spark, output_dir)
-    table = features.feature_table(read_table(spark, data_dir, "station_days"), STATIONS).drop(*_OTHER_READINGS)
+    table = features.feature_table(read_station_series(spark, data_dir), STATIONS).drop(*_OTHER_READINGS)
     names = [(name,) for name in features.feature_columns(table, exclude=(STATION, "year"))]
     stored, _ = in_parallel(
         spark,
@@ -48,23 +48,23 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station day's temperature beside lags and rolling statistics of the days before it."""
-    return features.add_history(read_table(spark, data_dir, "station_days"), STATIONS).drop(*_OTHER_READINGS)
+    return features.add_history(read_station_series(spark, data_dir), STATIONS).drop(*_OTHER_READINGS)
 
 
 def rolling_means_many_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing means of all weather measures over 7, 14 and 30 rows, for every station day."""
-    days = read_table(spark, data_dir, "station_days")
+    days = read_station_series(spark, data_dir)
     return features.add_trailing_means(days, STATIONS, WEATHER_MEASURES).drop(*_READINGS)
 
 
 def derived_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes, dew point, heat index, wind components and a rain flag of every station day."""
-    return features.add_physical(read_table(spark, data_dir, "station_days"), STATIONS).drop(*_READINGS)
+    return features.add_physical(read_station_series(spark, data_dir), STATIONS).drop(*_READINGS)
 
 
 def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station day's temperature against the station's normal for the month and its overall mean."""
-    return features.add_climatology(read_table(spark, data_dir, "station_days"), STATIONS).drop(*_READINGS)
+    return features.add_climatology(read_station_series(spark, data_dir), STATIONS).drop(*_READINGS)
 
 
 def standard_scaling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,4 +84,4 @@ def sequence_windows(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five expanding training and test windows of every station."""
-    return describe_folds(STATIONS.known(read_table(spark, data_dir, "station_days")), STATIONS)
+    return describe_folds(STATIONS.known(read_station_series(spark, data_dir)), STATIONS)

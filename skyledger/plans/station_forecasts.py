@@ -14,9 +14,9 @@ from skyledger.operators.forecasting import ADDITIVE, ARIMA
 from skyledger.operators.frames import union_all
 from skyledger.operators.intervals import pooled_conformal_band, with_calibration
 from skyledger.panel import STATIONS
-from skyledger.runtime import checkpoint, spread, stage
+from skyledger.runtime import checkpoint, stage
 from skyledger.sources.outputs import OutputFolder
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_station_series, read_table
 
 BOOSTED_MODEL = "network_boosted"
 # A station's errors grow with its recent variability, but don't vanish when its thermometer is stuck.
@@ -46,7 +46,7 @@ def network_model(
     spark: SparkSession, data_dir: str, settings: BoostingSettings, model_dir: str | None = None
 ) -> NetworkModel:
     """Train the boosted model of all stations, or load the one that an earlier job saved under ``model_dir``."""
-    rows = stage(supervised_rows(read_table(spark, data_dir, "station_days"), STATIONS))
+    rows = stage(supervised_rows(read_station_series(spark, data_dir), STATIONS))
     training, tests = rows.where("phase = 'train'"), rows.where("phase = 'test'")
     if model_dir:
         return NetworkModel(load_boosted(OutputFolder(spark, model_dir)), training, tests)
@@ -78,7 +78,7 @@ def thirty_day_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Errors of the ARIMA and the additive model at every station, refitted on five growing stretches."""
-    series = spread(STATIONS.known(read_table(spark, data_dir, "station_days")), STATION)
+    series = STATIONS.known(read_station_series(spark, data_dir))
     folds = union_all(forecasting.backtest(series, STATIONS, model) for model in (ARIMA, ADDITIVE))
     stored = OutputFolder(spark, output_dir).write_table("station_backtest", folds)
     forecasting.warn_of_failures(stored)
@@ -92,7 +92,7 @@ def station_boosted_forecast(
 
     It covers the same days as ``boosted_tree_forecast``, and so shows where sharing one model helps or hurts.
     """
-    series = spread(STATIONS.known(read_table(spark, data_dir, "station_days")), STATION)
+    series = STATIONS.known(read_station_series(spark, data_dir))
     model = forecasting.boosted(settings=settings)
     fits = forecasting.fit_and_forecast(supervised_rows(series, STATIONS), STATIONS, model)
     return forecasting.forecast_rows(fits, STATIONS).select(*STATIONS.row_key, "actual", "predicted")
@@ -112,7 +112,7 @@ def boosted_quantile_band(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """Boosted next-day forecasts with a 10th-to-90th percentile band, learned on training rows held back for it."""
-    rows = stage(with_calibration(supervised_rows(read_table(spark, data_dir, "station_days"), STATIONS), STATIONS))
+    rows = stage(with_calibration(supervised_rows(read_station_series(spark, data_dir), STATIONS), STATIONS))
     model = fit_boosted(rows.where("phase = 'train'"), STATIONS, settings)
     forecasts = predict(model, rows).selectExpr(
         *STATIONS.row_key, "phase", f"{TEMPERATURE} AS actual", "predicted", f"{_VOLATILITY} AS volatility"

@@ -12,7 +12,7 @@ from skyledger.operators.features import add_history
 from skyledger.panel import STATIONS
 from skyledger.runtime import checkpoint, in_parallel
 from skyledger.sources.outputs import OutputFolder
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_station_series, read_table
 from skyledger.sources.versioned import VersionedTable
 
 
@@ -49,7 +49,7 @@ def upsert_station_days(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored lag and rolling features up to date with the stations' messages; returns the refreshed rows."""
-    table = stored_features(read_table(spark, data_dir, "station_days"), OutputFolder(spark, output_dir))
+    table = stored_features(read_station_series(spark, data_dir), OutputFolder(spark, output_dir))
     messages = read_table(spark, data_dir, "station_updates").where(updates.is_addressed(STATIONS))
     refreshed = checkpoint(updates.refreshed_features(table.read(), messages, STATIONS))
     table.merge(refreshed, lambda stored, new: stored.join(new, list(STATIONS.row_key), "left_anti").unionByName(new))

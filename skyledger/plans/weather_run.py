@@ -24,7 +24,7 @@ from skyledger.plans.ingest import ingest_observation_files
 from skyledger.runtime import in_parallel
 from skyledger.sources.literals import small_table
 from skyledger.sources.outputs import OutputFolder
-from skyledger.sources.tables import read_table, stored_columns
+from skyledger.sources.tables import conform, normalize_names, read_table
 
 log = logging.getLogger(__name__)
 
@@ -113,9 +113,13 @@ def run_weather_jobs(raw: DataFrame, data_dir: str, output: OutputFolder, switch
 
 
 def loaded_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw reports of a data folder. Required columns that they lack are warned of, and read as null."""
-    check_required_columns(stored_columns(spark, data_dir, "observations"))
-    return read_table(spark, data_dir, "observations")
+    """The raw reports of a data folder, however another tool named and typed their columns.
+
+    Required columns that they lack are warned of, and are null.
+    """
+    stored = normalize_names(spark.read.parquet(f"{data_dir}/observations.parquet"))
+    check_required_columns(stored.columns)
+    return conform(stored, "observations")
 
 
 def full_weather_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MIN_TASKS, _BYTES_PER_TASK = 8, 2**19
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -61,18 +63,17 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks that compute-heavy stages are cut into."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of work that costs much more than its bytes suggest.
 
-    Adaptive execution sizes partitions by bytes and would merge them; an explicit count keeps them apart. Windows
-    and groupings on the same or finer keys reuse this shuffle.
+    Adaptive execution would merge such partitions into a few long tasks, so their number is set here: small ones by
+    Spark's estimate of the frame's size, up to the session's limit. Windows and groupings on the same or finer keys
+    reuse this shuffle.
     """
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+    spark = frame.sparkSession
+    limit = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    estimated_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return frame.repartition(min(limit, max(_MIN_TASKS, estimated_bytes // _BYTES_PER_TASK)), *keys)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -1,10 +1,12 @@
 """The input tables and their declared schemas. A data folder holds each as ``<name>.parquet``, a file or folder."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.columns import AUXILIARY_READINGS, CORE_MEASURES, MEASURES
+from skyledger.columns import AUXILIARY_READINGS, CORE_MEASURES, MEASURES, STATION
+from skyledger.runtime import spread
 
 
 def _doubles(names: Iterable[str]) -> dict[str, str]:
@@ -62,9 +64,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """The columns that the files of an input table really have."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").columns
+def read_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station days, partitioned for work on whole series. Filters and column choices still reach the scan."""
+    return spread(read_table(spark, data_dir, "station_days"), STATION)
+
+
+def normalize_names(frame: DataFrame) -> DataFrame:
+    """Column names as CSV headers get them: lower case, with colons and dots as underscores."""
+    return frame.toDF(*(re.sub("[:.]", "_", name.lower()) for name in frame.columns))
+
+
+def conform(frame: DataFrame, name: str) -> DataFrame:
+    """Any frame in the schema of an input table. Absent columns and values of the wrong kind are null."""
+    available = set(frame.columns)
+    sources = {column: column if column in available else "NULL" for column in SCHEMAS[name]}
+    return frame.selectExpr(*(f"try_cast({sources[c]} AS {kind}) AS {c}" for c, kind in SCHEMAS[name].items()))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -144,7 +144,10 @@ def awkward_tables() -> dict[str, list[dict]]:
     return {
         "observations": _observations(rng),
         "observation_files": _observation_files(),
-        "country_aliases": [{"spelling": "Norlande", "country": "Norland"}, {"spelling": "Su\u0308d", "country": "Süd"}],
+        "country_aliases": [
+            {"spelling": "Norlande", "country": "Norland"},
+            {"spelling": "Su\u0308d", "country": "Süd"},
+        ],
         "measure_bounds": [
             {"measure_name": name, "lower_bound": low, "upper_bound": high} for name, (low, high) in bounds.items()
         ],

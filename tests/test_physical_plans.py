@@ -4,7 +4,16 @@ import re
 
 import pytest
 
-from skyledger.plans import anomalies, audit, cleaning, diagnostics, evaluation, exploration, features, station_forecasts
+from skyledger.plans import (
+    anomalies,
+    audit,
+    cleaning,
+    diagnostics,
+    evaluation,
+    exploration,
+    features,
+    station_forecasts,
+)
 
 ONE_SCAN_AND_ONE_SHUFFLE = [
     audit.missing_value_audit,

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,7 +14,15 @@ from skyledger.plans.global_forecasts import forecast_model_suite, prediction_in
 from skyledger.plans.weather_run import analysis_only_run, full_weather_run
 from skyledger.sources.outputs import OutputFolder
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, day, read_input, read_report, read_written, run_sql, write_tables
+from tests.support import (
+    assert_same_rows,
+    day,
+    read_input,
+    read_report,
+    read_written,
+    run_sql,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -130,9 +139,9 @@ def test_analysis_of_csv_exports_trains_nothing(spark, data_dir, tmp_path):
 
 @pytest.mark.parametrize("n_days", [0, 12])
 def test_too_few_days_and_absent_columns_stop_nothing(spark, tmp_path, caplog, n_days):
-    reports = [{"last_updated": f"{day(offset)} 12:00", "temperature_celsius": offset % 5} for offset in range(n_days)]
     data_dir = write_tables(tmp_path / "data")
-    narrow = arrow_table("observations", reports).select(["last_updated", "temperature_celsius"])
+    times = pa.array([f"{day(offset)} 12:00" for offset in range(n_days)], pa.string())
+    narrow = pa.table({"Last:Updated": times, "temperature.celsius": np.arange(n_days) % 5})
     pq.write_table(narrow, f"{data_dir}/observations.parquet")
 
     summary = dict(full_weather_run(spark, data_dir, tmp_path / "output").collect())
