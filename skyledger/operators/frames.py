@@ -4,16 +4,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from skyledger.functions.sql import aggregate, array, quote, string
 from skyledger.functions.stats import nan_as_null
 
-# Tables of a few numbers per row may be broadcast up to this many rows, about 50 MB.
-BROADCAST_ROWS = 1_000_000
-_SALTS = 16
-
 
 def present(frame: DataFrame, columns: Iterable[str]) -> list[str]:
     """Those of ``columns`` that the frame has. Operators skip absent measures rather than fail."""
@@ -49,21 +44,6 @@ def fingerprint(frame: DataFrame, columns: Iterable[str]) -> dict[str, str]:
     return {f"fingerprint_{half}": f"xxhash64({half}, {values})" for half in (1, 2)}
 
 
-def join_hot_keys(
-    frame: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
-) -> DataFrame:
-    """Inner-join a stored table of narrow rows, one per key, where adaptive execution can't split hot keys.
-
-    That is the case in a stateful stream. The lookup is broadcast if it has few enough rows; otherwise each key is
-    salted, so that its rows are shared among several tasks.
-    """
-    if lookup.count() <= broadcast_rows:
-        return frame.join(F.broadcast(lookup), list(keys))
-    salted = frame.selectExpr("*", f"pmod(hash(*), {_SALTS}) AS salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-    return salted.join(copies, [*keys, "salt"]).drop("salt")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns match by name, and those that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

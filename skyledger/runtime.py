@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Tables of a few numbers per row may be broadcast up to this many rows, about 50 MB.
+BROADCAST_ROWS = 1_000_000
 _MIN_TASKS, _BYTES_PER_TASK = 8, 2**19
 
 SESSION_SETTINGS = {
@@ -76,6 +78,14 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(min(limit, max(_MIN_TASKS, estimated_bytes // _BYTES_PER_TASK)), *keys)
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a checkpointed frame, whose size Spark only guesses, and mark it for broadcast if it is small.
+
+    A large one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
+    """
+    return stored.hint("broadcast") if stored.count() <= max_rows else stored
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.columns import REQUIRED_COLUMNS
 from skyledger.functions.sql import aggregate, array, string, with_columns
 from skyledger.functions.text import column_name, csv_fields, finite_numbers
-from skyledger.runtime import checkpoint
+from skyledger.runtime import broadcast_if_small, checkpoint
 from skyledger.sources.files import matching_paths
 from skyledger.sources.tables import SCHEMAS
 
@@ -25,6 +25,8 @@ _NUMBERS = [name for name, kind in _SCHEMA.items() if kind == "double"]
 _NUMBERS_FIRST = [*_NUMBERS, *(name for name in _SCHEMA if name not in _NUMBERS)]
 _FIRST_LINE = r"regexp_replace(substring_index(coalesce(csv_text, ''), '\n', 1), r'\r\z', '')"
 _LAYOUT = ("file_id", "file_name", "n_columns", "positions")
+# A header takes about a kilobyte.
+_BROADCAST_HEADERS = 100_000
 
 
 def _describe_headers(files: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ def split_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     first_blocks = text.where("start = 0").withColumn("line_no", F.monotonically_increasing_id())
     files = aggregate(first_blocks, ["file_name"], {"header": "min_by(line, line_no)"})
     headers = checkpoint(_describe_headers(files.withColumn("file_id", F.xxhash64("file_name"))))
-    lines = text.join(headers, "file_name").where("line != header AND line != ''")
+    layouts = broadcast_if_small(headers.select(*_LAYOUT, "header"), _BROADCAST_HEADERS)
+    lines = text.join(layouts, "file_name").where("line != header AND line != ''")
     return headers, lines.select(*_LAYOUT, "line")
 
 

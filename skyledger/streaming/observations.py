@@ -12,6 +12,7 @@ from skyledger.runtime import in_parallel
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import read_table, stream_table
 from skyledger.streaming.sinks import append_rows, keep_totals
+from skyledger.streaming.skew import drop_repeats
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ def stream_clean_observations(spark: SparkSession, data_dir: str, output_dir: st
     bounds = collect_bounds(read_table(spark, data_dir, "measure_bounds"), reports.columns)
     named = fix_countries(reports.where(f"{TIME} IS NOT NULL"), read_table(spark, data_dir, "country_aliases"))
     identity = fingerprint(named, reports.columns)
-    distinct = with_columns(named, identity).dropDuplicates(list(identity)).select(*reports.columns)
+    distinct = drop_repeats(with_columns(named, identity), list(identity)).select(*reports.columns)
     kept = clip_to_bounds(distinct, bounds)
     dropped = aggregate(reports, [], {"n_dropped_times": f"count_if({TIME} IS NULL)"})
     clean, tally = in_parallel(

@@ -8,12 +8,12 @@ from skyledger.columns import DATE, STATION, TEMPERATURE
 from skyledger.functions.sql import with_columns
 from skyledger.operators import updates
 from skyledger.operators.anomalies import Z_THRESHOLD, anomaly_type, monthly_normals
-from skyledger.operators.frames import join_hot_keys
 from skyledger.panel import STATIONS
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import read_table, stream_table
 from skyledger.sources.versioned import VersionedTable
 from skyledger.streaming.sinks import append_rows, merge_batches
+from skyledger.streaming.skew import drop_repeats, join_lookup
 
 WINDOW_DAYS = 30
 
@@ -32,10 +32,10 @@ def stream_temperature_alerts(spark: SparkSession, data_dir: str, output_dir: st
     output, history = OutputFolder(spark, output_dir), read_table(spark, data_dir, "station_days")
     normals = output.write_table("monthly_normals", monthly_normals(history, STATIONS))
     messages = with_columns(_arriving_temperatures(spark, data_dir), {"month": f"month({DATE})"})
-    scored = join_hot_keys(messages, normals, [STATION, "month"]).selectExpr(
+    scored = join_lookup(messages, normals, [STATION, "month"]).selectExpr(
         "update_id", *STATIONS.row_key, TEMPERATURE, f"({TEMPERATURE} - normal_mean) / normal_std AS zscore"
     )
-    alerts = scored.where(f"abs(zscore) > {Z_THRESHOLD}").dropDuplicates(["update_id"])
+    alerts = drop_repeats(scored.where(f"abs(zscore) > {Z_THRESHOLD}"), ["update_id"])
     return append_rows(with_columns(alerts, {"anomaly_type": anomaly_type("zscore")}), output, "temperature_alerts")
 
 

@@ -91,6 +91,11 @@ def test_every_tree_learns_its_share_of_the_residuals_of_its_stage(spark, per_st
     assert found.predicted.to_numpy() == pytest.approx(learned * found.temperature_celsius)
 
 
+def test_a_stage_that_would_overshoot_is_refused(spark):
+    with pytest.raises(ValueError, match="trees_per_stage"):
+        fit_boosted(table(spark, "station_days", []), STATIONS, BoostingSettings(learning_rate=0.3))
+
+
 def test_the_learned_band_holds_about_four_in_five_days(spark, data_dir, held_out):
     rows = to_pandas(station_forecasts.boosted_quantile_band(spark, data_dir, FEW_TREES), *KEY)
     assert_beats_the_baseline(rows, held_out)

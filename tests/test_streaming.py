@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from skyledger.operators.frames import join_hot_keys
 from skyledger.streaming import forecasts, forecasts_sql, observations, observations_sql, stations, stations_sql
+from skyledger.streaming.skew import join_lookup
 from tests.support import assert_same_rows, run_sql
 
 STREAMS = {
@@ -46,5 +46,5 @@ def test_a_lookup_too_large_to_broadcast_is_joined_with_the_same_result(spark):
     messages = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 7, id % 50) AS key")
     lookup = spark.range(40).selectExpr("id AS key", "id * 2 AS value")
     expected = messages.join(lookup, "key")
-    assert_same_rows(join_hot_keys(messages, lookup, ["key"]), expected)
-    assert_same_rows(join_hot_keys(messages, lookup, ["key"], broadcast_rows=0), expected)
+    assert_same_rows(join_lookup(messages, lookup, ["key"]), expected)
+    assert_same_rows(join_lookup(messages, lookup, ["key"], broadcast_rows=0), expected)
