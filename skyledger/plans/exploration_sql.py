@@ -40,11 +40,13 @@ found AS (
 SELECT * FROM (SELECT measure_a, unnest(measures) AS measure_b FROM names)
 LEFT JOIN found USING (measure_a, measure_b)"""
 
-NUMERIC_PROFILE = f"""
-WITH {REPORTS_STEP}
-SELECT measure_name, count(v) AS n_values, avg(v) AS mean_value, stddev_samp(v) AS std_value, min(v) AS min_value,
-    quantile_cont(v, 0.25) AS q1, median(v) AS median_value, quantile_cont(v, 0.75) AS q3, max(v) AS max_value
-FROM ({_RAW_VALUES}) GROUP BY measure_name"""
+_PROFILE = """
+SELECT '{0}' AS measure_name, count(v) AS n_values, avg(v) AS mean_value, stddev_samp(v) AS std_value,
+    min(v) AS min_value, quantile_cont(v, 0.25) AS q1, median(v) AS median_value, quantile_cont(v, 0.75) AS q3,
+    max(v) AS max_value
+FROM (SELECT {0} AS v FROM reports)"""
+
+NUMERIC_PROFILE = f"WITH {REPORTS_STEP} {each(_PROFILE, WEATHER_MEASURES, ' UNION ALL ')}"
 
 MEASURE_HISTOGRAMS = f"""
 WITH {REPORTS_STEP},

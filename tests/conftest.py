@@ -10,7 +10,8 @@ TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
     "spark.ui.showConsoleProgress": "false",
-    # Tests run thousands of tiny jobs, which are over before the optimizing JIT compiler pays off.
+    # Tests run thousands of tiny jobs, on which large memory pages and the optimizing JIT compiler never pay off.
+    "spark.buffer.pageSize": "2m",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }
 
