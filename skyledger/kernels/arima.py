@@ -1,9 +1,10 @@
-"""Seasonal ARIMA (1,1,1)(1,1,1) with a weekly period and no constant, by conditional least squares.
+"""Seasonal ARIMA (1,1,1)(1,1,1) with a weekly period and no constant, by least squares.
 
 Each side of the model is a product of factors (1 + c B^lag) in the backshift B, written here as (lag, c) pairs.
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 COEFFICIENTS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
 PERIOD = 7
@@ -14,8 +15,8 @@ _DIFFERENCING = ((1, -1.0), (PERIOD, -1.0))
 _ORDER = PERIOD + 1
 _LIMIT = 0.99
 # The sum of squares has a valley on either side of ar = -ma, where the two terms cancel. Both are searched.
-_STARTS = ((0.6, -0.9, 0.0, -0.8), (-0.3, 0.1, 0.0, -0.8))
-_MAX_STEPS, _TOLERANCE = 60, 1e-6
+_STARTS = ((0.6, -0.9, 0.0, -0.95), (-0.3, 0.1, 0.0, -0.95))
+_MAX_STEPS, _TOLERANCE = 60, 1e-5
 
 
 def _multiply(series: np.ndarray, factors) -> np.ndarray:
@@ -41,14 +42,23 @@ def _sides(coefficients: np.ndarray):
     return ((1, -ar), (PERIOD, -seasonal_ar)), ((1, ma), (PERIOD, seasonal_ma))
 
 
-def _innovations(differenced: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+def _innovations(differenced: np.ndarray, coefficients: np.ndarray, backcast: bool) -> np.ndarray:
+    """The one-step errors. With ``backcast``, they are preceded by the likeliest errors before the series."""
     autoregressive, moving_average = _sides(coefficients)
-    return _divide(_multiply(differenced, autoregressive), moving_average)
-
-
-def _descend(differenced: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    errors = _divide(_multiply(differenced, autoregressive), moving_average)
+    if not backcast:
+        return errors
+    # Each earlier error echoes through all later ones, linearly, so a small ridge regression finds them.
+    carried = _multiply(np.eye(2 * _ORDER, _ORDER), moving_average)[_ORDER:]
+    response = _divide(1.0 * (np.arange(1 - _ORDER, len(errors)) == 0), moving_average)
+    echoes = sliding_window_view(response, _ORDER)[:, ::-1] @ carried
+    earlier = np.linalg.solve(echoes.T @ echoes + np.eye(_ORDER), echoes.T @ errors)
+    return np.append(earlier, errors - echoes @ earlier)
+
+
+def _descend(differenced: np.ndarray, coefficients: np.ndarray, backcast: bool) -> np.ndarray:
     """Levenberg-Marquardt steps inside the box that keeps the model stationary and invertible."""
-    errors, damping = _innovations(differenced, coefficients), 1e-3
+    errors, damping = _innovations(differenced, coefficients, backcast), 1e-3
     for _ in range(_MAX_STEPS):
         (ar, seasonal_ar), (ma, seasonal_ma) = _sides(coefficients)
         slopes = np.zeros((len(coefficients), len(errors)))
@@ -58,7 +68,7 @@ def _descend(differenced: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
         squares = errors @ errors
         step = np.linalg.solve(slopes @ slopes.T + damping * squares * np.eye(len(slopes)), slopes @ errors)
         proposal = np.clip(coefficients + step, -_LIMIT, _LIMIT)
-        proposed_errors = _innovations(differenced, proposal)
+        proposed_errors = _innovations(differenced, proposal, backcast)
         gain = 1 - proposed_errors @ proposed_errors / squares
         if gain > 0:
             coefficients, errors = proposal, proposed_errors
@@ -68,23 +78,27 @@ def _descend(differenced: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     return coefficients
 
 
-def fit(days: np.ndarray, values: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The parameters, and the one-step predictions of the values. Values count as consecutive whatever their days."""
+def fit(days: np.ndarray, values: np.ndarray, backcast: bool = True) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The parameters, and the one-step predictions of the values. Values count as consecutive whatever their days.
+
+    Without ``backcast`` the errors before the series are taken as zero, which is conditional least squares. That
+    keeps the seasonal moving average from nearing -1, and a long forecast then runs away with the latest drift.
+    """
     if len(values) < 2 * _ORDER:
         raise ValueError(f"a seasonal ARIMA needs {2 * _ORDER} values, not {len(values)}")
     differenced = _multiply(values, _DIFFERENCING)[_ORDER:]
     candidates = [np.zeros(len(COEFFICIENTS))]
     if differenced.any():
-        candidates += [_descend(differenced, np.array(start)) for start in _STARTS]
-    coefficients = min(candidates, key=lambda candidate: np.square(_innovations(differenced, candidate)).sum())
-    errors = _innovations(differenced, coefficients)
+        candidates += [_descend(differenced, np.array(start), backcast) for start in _STARTS]
+    outcomes = [(candidate, _innovations(differenced, candidate, backcast)) for candidate in candidates]
+    coefficients, errors = min(outcomes, key=lambda outcome: outcome[1] @ outcome[1])
     parameters = {
         "coefficients": coefficients,
-        "sigma2": np.square(errors).mean(keepdims=True),
+        "sigma2": np.array([errors @ errors / len(differenced)]),
         "last_values": values[-2 * _ORDER :],
         "last_errors": errors[-_ORDER:],
     }
-    return parameters, values - np.concatenate([np.full(_ORDER, np.nan), errors])
+    return parameters, values - np.concatenate([np.full(_ORDER, np.nan), errors[-len(differenced) :]])
 
 
 def predict(parameters: dict[str, np.ndarray], days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

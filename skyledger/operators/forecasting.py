@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -134,10 +134,14 @@ def outlook(days: DataFrame, panel: Panel, model: Forecaster, horizon: int = HOR
 
 
 def arima_coefficients(days: DataFrame, panel: Panel) -> DataFrame:
-    """The four coefficients and the innovation variance of a seasonal ARIMA of each whole gapless series."""
+    """The four coefficients and the error variance of a seasonal ARIMA of each whole gapless series.
+
+    These are conditional least-squares estimates, so that the plain recursion from zero reproduces ``sigma2``.
+    """
+    conditional = replace(ARIMA, fit=partial(arima.fit, backcast=False))
     series = with_columns(forecastable_series(days, panel), {"phase": "'train'"})
     coefficients = [f"parameters.coefficients[{slot}] AS {name}" for slot, name in enumerate(arima.COEFFICIENTS)]
-    return fit_and_forecast(series, panel, ARIMA, keep_fit=True).selectExpr(
+    return fit_and_forecast(series, panel, conditional, keep_fit=True).selectExpr(
         *panel.keys, "n_train AS n_days", *coefficients, "parameters.sigma2[0] AS sigma2"
     )
 

@@ -12,7 +12,7 @@ from skyledger.operators.sampling import repeatable_sample
 from skyledger.operators.series import group_means
 from skyledger.panel import STATIONS, WORLD
 from skyledger.plans.cleaning import as_world, clean_columns, world_series
-from skyledger.runtime import in_parallel
+from skyledger.runtime import checkpoint, in_parallel
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import read_station_series, read_table
 
@@ -62,7 +62,7 @@ def run_yearly_trend(world: DataFrame, output: OutputFolder) -> DataFrame:
 
 def run_environment(world: DataFrame, output: OutputFolder) -> DataFrame:
     """Write the square correlation matrix of global daily air quality and weather, and return it in long form."""
-    matrix = output.write_table("environment_correlations", correlation.complete_case_matrix(world, ENVIRONMENT))
+    matrix = checkpoint(correlation.complete_case_matrix(world, ENVIRONMENT))
     output.write_report("air_quality_weather_correlation", correlation.as_square(matrix, ENVIRONMENT))
     return matrix
 

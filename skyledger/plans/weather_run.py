@@ -6,7 +6,8 @@ depend on each other run at the same time.
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -40,14 +41,19 @@ class Switches:
     skip_backtest: bool = False
 
 
+@contextmanager
+def _timed(name: str) -> Iterator[None]:
+    started = time.monotonic()
+    yield
+    log.info("Job %s took %.1f s", name, time.monotonic() - started)
+
+
 def _run_together(output: OutputFolder, **jobs: Callable[[], DataFrame]) -> Results:
     """Run independent jobs, and write each one's result as the table of its name."""
 
     def run(name: str) -> DataFrame:
-        started = time.monotonic()
-        result = output.write_table(name, jobs[name]())
-        log.info("Job %s took %.1f s", name, time.monotonic() - started)
-        return result
+        with _timed(name):
+            return output.write_table(name, jobs[name]())
 
     return dict(zip(jobs, in_parallel(output.spark, *(partial(run, name) for name in jobs)), strict=True))
 
@@ -69,17 +75,16 @@ def _analyse(clean: DataFrame, world: DataFrame, output: OutputFolder) -> Result
 
 def _forecast(world: DataFrame, output: OutputFolder, switches: Switches) -> Results:
     """The model suite, and the jobs that use its fits and forecasts."""
-    suite = global_forecasts.run_model_suite(world, output)
-    jobs = {
-        "forecast_model_suite": lambda: suite.metrics,
-        "ensemble_comparison": lambda: run_ensembles(suite.forecasts.dropna(), WORLD, output),
-    }
+    with _timed("forecast_model_suite"):
+        suite = global_forecasts.run_model_suite(world, output)
+        metrics = output.write_table("forecast_model_suite", suite.metrics)
+    jobs = {"ensemble_comparison": lambda: run_ensembles(suite.forecasts.dropna(), WORLD, output)}
     if not switches.skip_importance:
         jobs["feature_importance_report"] = lambda: run_importance(world, output, suite.fits)
     results, _ = in_parallel(
         output.spark, lambda: _run_together(output, **jobs), lambda: diagnostics.run_residual_checks(suite.fits, output)
     )
-    return results
+    return {"forecast_model_suite": metrics, **results}
 
 
 def _validate(world: DataFrame, output: OutputFolder, switches: Switches) -> Results:

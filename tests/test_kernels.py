@@ -85,7 +85,7 @@ def test_arima_recovers_simulated_coefficients(rng):
 
 def test_arima_forecasts_continue_the_series_without_further_errors():
     values = seasonal_temperatures(200, seed=1)
-    parameters, fitted = arima.fit(np.arange(200), values)
+    parameters, fitted = arima.fit(np.arange(200), values, backcast=False)
     forecasts, half_widths = arima.predict(parameters, np.arange(40))
     errors = brute_force.arima_errors(np.append(values, forecasts), *parameters["coefficients"])
     assert errors[-40:] == pytest.approx(0, abs=1e-9)
@@ -94,6 +94,21 @@ def test_arima_forecasts_continue_the_series_without_further_errors():
     assert half_widths[:2] == pytest.approx(1.959964 * np.sqrt(parameters["sigma2"] * [1, 1 + (1 + ar + ma) ** 2]))
 
 
+def test_a_backcast_arima_forecast_is_the_exact_conditional_mean():
+    values = seasonal_temperatures(120, seed=2)
+    parameters, _ = arima.fit(np.arange(120), values)
+    ar, ma, seasonal_ar, seasonal_ma = parameters["coefficients"]
+    extended = np.append(values, arima.predict(parameters, np.arange(12))[0])
+    # Without its autoregressive part the series is a moving average, whose covariance is known.
+    seen, ahead = np.split(brute_force.arima_errors(extended, ar, 0, seasonal_ar, 0), [112])
+    terms = {0: 1, 1: ma, 7: seasonal_ma, 8: ma * seasonal_ma}
+    mixing = sum(weight * np.eye(124, 132, 8 - lag) for lag, weight in terms.items())
+    covariance = mixing @ mixing.T
+    whitened = np.linalg.solve(covariance[:112, :112], seen)
+    assert ahead == pytest.approx(covariance[112:, :112] @ whitened, abs=1e-8)
+    assert parameters["sigma2"] == pytest.approx(seen @ whitened / 112)
+
+
 def test_the_additive_model_recovers_a_bent_trend_and_both_cycles(rng):
     days = np.arange(1500.0)
     cycles = 6 * np.sin(2 * np.pi * days / 365.25) + np.cos(2 * np.pi * days / 7)
