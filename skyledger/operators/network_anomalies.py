@@ -97,9 +97,9 @@ def approximate_local_outliers(
     Equal rows are searched as one point with a number of copies, so they never crowd a cell.
     """
     # Ids come from the unscaled values, which unlike the scaler don't depend on the order of summation.
-    filled = fill_with_medians(frame, measures).withColumn("point_id", F.xxhash64(*map(quote, measures)))
-    rows = _points(standardize(filled, fit_scaler(filled, measures)), [*keys, "point_id"], measures)
-    points = aggregate(rows, ["point_id", "point"], {"copies": "count(*)"})
+    rows = fill_with_medians(frame, measures).withColumn("point_id", F.xxhash64(*map(quote, measures)))
+    distinct = aggregate(rows, ["point_id", *map(quote, measures)], {"copies": "count(*)"})
+    points = _points(standardize(distinct, fit_scaler(rows, measures)), ["point_id", "copies"], measures)
     scores = outlier_factors(approximate_neighbours(points, NEIGHBOURS, search))
     # A point that is alone in all the cells it visits has nothing to be compared with, and counts as ordinary.
     how = "left" if frame.count() > 1 else "inner"

@@ -42,9 +42,9 @@ def country_temperatures(clean: DataFrame) -> DataFrame:
     return aggregate(clean, [COUNTRY], statistics)
 
 
-def with_marker_size(countries: DataFrame) -> DataFrame:
-    """Add the size of each country's marker in a chart of mean against variability."""
-    return countries.withColumn("marker_size", _marker_size(countries, "n_obs", smallest=10))
+def with_marker_size(countries: DataFrame, smallest: int = 10) -> DataFrame:
+    """Add the size of each country's marker in a scatter chart, which grows with its ``n_obs``."""
+    return countries.withColumn("marker_size", _marker_size(countries, "n_obs", smallest))
 
 
 def warmest(countries: DataFrame, size: int = 20) -> DataFrame:
@@ -79,12 +79,16 @@ def warming_rates(years: DataFrame, min_observations: int = MIN_OBSERVATIONS) ->
     )
 
 
+def rate_against_mean(rates: DataFrame) -> DataFrame:
+    """The ``warming_rates`` as points of a chart of warming against mean temperature."""
+    shown = (COUNTRY, "slope_c_per_year", "mean_temp_c", "statistically_significant", "marker_size")
+    return with_marker_size(rates, smallest=20).select(*shown)
+
+
 def fastest_warming(rates: DataFrame, size: int = 20) -> DataFrame:
     """The steepest of the ``warming_rates``, with markers sized against the best observed of all countries."""
-    sized = rates.withColumn("marker_size", _marker_size(rates, "n_obs", smallest=20))
-    return _top(sized, "round(slope_c_per_year, 5)", size, "warming_rank").select(
-        "warming_rank", COUNTRY, "slope_c_per_year", "mean_temp_c", "statistically_significant", "marker_size"
-    )
+    points = rate_against_mean(rates)
+    return _top(points, "round(slope_c_per_year, 5)", size, "warming_rank").select("warming_rank", *points.columns)
 
 
 def warming_lines(years: DataFrame, size: int = 12, min_observations: int = MIN_OBSERVATIONS) -> DataFrame:

@@ -40,6 +40,7 @@ def run_exploration(clean: DataFrame, world: DataFrame, output: OutputFolder) ->
             ["measure_a", "measure_b"],
         ),
         "weekly_decomposition": (lambda: decomposition.robust_stl(world, WORLD), [DATE]),
+        "long_term_trend": (lambda: trends.long_term_trends(world, WORLD), []),
         "monthly_boxes": (lambda: profiles.monthly_boxes(world, WORLD), ["month"]),
         "air_quality_sample_correlation": (lambda: run_air_quality_sample(clean, output), ["measure_name"]),
         "warmest_countries": (lambda: warmest(country_temperatures(clean)), ["warmth_rank"]),

@@ -43,6 +43,20 @@ def run_warming_rates(clean: DataFrame, output: OutputFolder) -> DataFrame:
     return rates
 
 
+def run_regional_charts(clean: DataFrame, positions: DataFrame, rates: DataFrame, output: OutputFolder) -> None:
+    """Write the reports behind the maps and the warming charts, from ``position_climates`` and the warming rates."""
+    years = checkpoint(regional.country_years(clean))
+    output.write_reports(
+        {
+            "temperature_map": (regional.temperature_points(positions), POSITION),
+            "precipitation_map": (regional.precipitation_points(positions), POSITION),
+            "fastest_warming_countries": (regional.fastest_warming(rates), ["warming_rank"]),
+            "warming_against_mean": (regional.rate_against_mean(rates), [COUNTRY]),
+            "warming_trend_lines": (regional.warming_lines(years), [COUNTRY, "year"]),
+        }
+    )
+
+
 def _country_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(regional.country_years(clean_columns(spark, data_dir, COUNTRY, DATE, TEMPERATURE)))
 

@@ -120,6 +120,13 @@ def boosted_quantile_band(
     return pooled_conformal_band(checkpoint(forecasts), "volatility").drop("phase", "volatility")
 
 
+def predict_tomorrow(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Tomorrow at every station, from the boosted model that an earlier job saved under ``model_dir``."""
+    tomorrow = next_day_rows(read_table(spark, data_dir, "station_days"), STATIONS)
+    scored = predict(load_boosted(OutputFolder(spark, model_dir)), tomorrow)
+    return scored.selectExpr(STATION, f"{DATE} AS target_date", "predicted")
+
+
 def saved_model_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.columns import COUNTRY, DATE
 from skyledger.functions.sql import aggregate
 from skyledger.operators.audit import check_required_columns
+from skyledger.operators.ensembles import model_weights
+from skyledger.operators.evaluation import latest_forecasts
 from skyledger.panel import WORLD
 from skyledger.plans import anomalies, audit, cleaning, diagnostics, exploration, global_forecasts, regional
 from skyledger.plans.evaluation import run_ensembles
@@ -59,30 +61,48 @@ def _run_together(output: OutputFolder, **jobs: Callable[[], DataFrame]) -> Resu
 
 
 def _analyse(clean: DataFrame, world: DataFrame, output: OutputFolder) -> Results:
+    """The analyses of the global series."""
     return _run_together(
         output,
         global_feature_table=lambda: world_features(world),
-        location_climate_means=lambda: regional.position_climates(clean),
-        regional_temperature_stats=lambda: regional.run_regional_stats(clean, output),
         global_exploration=lambda: exploration.run_exploration(clean, world, output),
         global_anomaly_detection=lambda: anomalies.run_anomaly_detection(world, output),
         yearly_temperature_trend=lambda: exploration.run_yearly_trend(world, output),
         air_quality_weather_correlation=lambda: exploration.run_environment(world, output),
-        country_warming_rates=lambda: regional.run_warming_rates(clean, output),
         series_diagnostics=lambda: diagnostics.run_series_checks(world, output),
     )
 
 
+def _compare_regions(clean: DataFrame, output: OutputFolder) -> Results:
+    """The analyses by position and by country, and the chart reports that follow from them."""
+    results = _run_together(
+        output,
+        location_climate_means=lambda: regional.position_climates(clean),
+        regional_temperature_stats=lambda: regional.run_regional_stats(clean, output),
+        country_warming_rates=lambda: regional.run_warming_rates(clean, output),
+    )
+    regional.run_regional_charts(clean, results["location_climate_means"], results["country_warming_rates"], output)
+    return results
+
+
 def _forecast(world: DataFrame, output: OutputFolder, switches: Switches) -> Results:
     """The model suite, and the jobs that use its fits and forecasts."""
     with _timed("forecast_model_suite"):
         suite = global_forecasts.run_model_suite(world, output)
         metrics = output.write_table("forecast_model_suite", suite.metrics)
-    jobs = {"ensemble_comparison": lambda: run_ensembles(suite.forecasts.dropna(), WORLD, output)}
+    forecasts = suite.forecasts.dropna()
+    jobs = {"ensemble_comparison": lambda: run_ensembles(forecasts, WORLD, output)}
     if not switches.skip_importance:
         jobs["feature_importance_report"] = lambda: run_importance(world, output, suite.fits)
-    results, _ = in_parallel(
-        output.spark, lambda: _run_together(output, **jobs), lambda: diagnostics.run_residual_checks(suite.fits, output)
+    charts = {
+        "recent_forecasts": (latest_forecasts(forecasts, WORLD), ["model_name", DATE]),
+        "ensemble_weights": (model_weights(forecasts, WORLD), ["rmse"]),
+    }
+    results, *_ = in_parallel(
+        output.spark,
+        lambda: _run_together(output, **jobs),
+        lambda: diagnostics.run_residual_checks(suite.fits, output),
+        lambda: output.write_reports(charts),
     )
     return {"forecast_model_suite": metrics, **results}
 
@@ -106,7 +126,7 @@ def run_weather_jobs(raw: DataFrame, data_dir: str, output: OutputFolder, switch
     daily = results["daily_global_means"] = cleaning.publish_daily(clean, output)
     world = cleaning.as_world(daily)
 
-    branches = [partial(_analyse, clean, world, output)]
+    branches = [partial(_analyse, clean, world, output), partial(_compare_regions, clean, output)]
     if not switches.skip_models:
         branches += [partial(_forecast, world, output, switches), partial(_validate, world, output, switches)]
     for branch in in_parallel(output.spark, *branches):

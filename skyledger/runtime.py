@@ -13,6 +13,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Tables of a few numbers per row may be broadcast up to this many rows, about 50 MB.
 BROADCAST_ROWS = 1_000_000
 _MIN_TASKS, _BYTES_PER_TASK = 8, 2**19
+_PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -65,17 +66,22 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def task_count(frame: DataFrame) -> int:
+    """How many small tasks a frame makes by Spark's estimate of its size, up to the session's limit."""
+    spark = frame.sparkSession
+    configured = (int(spark.conf.get(setting) or 1) for setting in _PARTITION_SETTINGS)
+    limit = max(spark.sparkContext.defaultParallelism, *configured)
+    estimated_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return min(limit, max(_MIN_TASKS, estimated_bytes // _BYTES_PER_TASK))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of work that costs much more than its bytes suggest.
 
-    Adaptive execution would merge such partitions into a few long tasks, so their number is set here: small ones by
-    Spark's estimate of the frame's size, up to the session's limit. Windows and groupings on the same or finer keys
-    reuse this shuffle.
+    Adaptive execution would merge such partitions into a few long tasks; an explicit count keeps them apart. Windows
+    and groupings on the same or finer keys reuse this shuffle.
     """
-    spark = frame.sparkSession
-    limit = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    estimated_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return frame.repartition(min(limit, max(_MIN_TASKS, estimated_bytes // _BYTES_PER_TASK)), *keys)
+    return frame.repartition(task_count(frame), *keys)
 
 
 def broadcast_if_small(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

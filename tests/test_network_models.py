@@ -103,11 +103,13 @@ def test_the_learned_band_holds_about_four_in_five_days(spark, data_dir, held_ou
     assert 0.05 <= (rows.actual > rows.band_high).mean() <= 0.2
 
 
-def test_a_loaded_model_predicts_tomorrow_like_the_original(spark, awkward_dir):
-    rows = to_pandas(station_forecasts.saved_model_scoring(spark, awkward_dir, settings=FEW_TREES), "station_id")
+def test_a_loaded_model_predicts_tomorrow_like_the_original(spark, awkward_dir, tmp_path):
+    rows = to_pandas(station_forecasts.saved_model_scoring(spark, awkward_dir, tmp_path, FEW_TREES), "station_id")
     assert list(rows.station_id) == [4, 6, 7, 8]
     assert list(rows.target_date) == [day(70), day(32), day(33), day(420)]
     assert rows.predicted.notna().all() and rows.predicted.equals(rows.predicted_before_saving)
+    later = to_pandas(station_forecasts.predict_tomorrow(spark, awkward_dir, tmp_path), "station_id")
+    assert later.equals(rows[later.columns])
 
 
 def test_tomorrow_has_the_features_that_a_new_row_would_get(spark):

@@ -68,6 +68,16 @@ def test_the_summary_counts_every_written_result(run_dir):
     assert (summary["ensemble_comparison"], summary["feature_importance_report"]) == (8, 60)
 
 
+def test_chart_reports_follow_from_the_written_results(run_dir, small_dir):
+    fastest = run_sql(regional_sql.FASTEST_WARMING_COUNTRIES, small_dir).sort_by("warming_rank")["country"].to_pylist()
+    assert [line["country"] for line in read_report(run_dir, "fastest_warming_countries")] == fastest
+    assert {line["country"] for line in read_report(run_dir, "warming_trend_lines")} == set(fastest[:12])
+    assert len(read_report(run_dir, "warming_against_mean")) == len(read_written(run_dir, "country_warming_rates"))
+    assert len(read_report(run_dir, "temperature_map")) == len(read_written(run_dir, "location_climate_means"))
+    assert len(read_report(run_dir, "recent_forecasts")) == 5 * 90
+    assert sum(float(line["weight"]) for line in read_report(run_dir, "ensemble_weights")) == pytest.approx(1)
+
+
 def test_suite_errors_agree_with_the_written_forecasts(spark, run_dir, daily):
     metrics = read_written(run_dir, "forecast_model_suite").to_pandas().set_index("model_name")
     span, after_warm_up = (daily.obs_date.max() - daily.obs_date.min()).days + 1, len(daily) - 30
