@@ -62,7 +62,7 @@ def fit_and_forecast(series: DataFrame, panel: Panel, model: Forecaster, keep_fi
     date, value = panel.date, panel.value
 
     def run(rows: Columns) -> dict[str, list]:
-        days, values, is_train = rows[date].astype(np.int32), rows[value], rows["phase"] == "train"
+        days, values, is_train = rows[date].astype(np.int32), rows[value].astype(float), rows["phase"] == "train"
         inputs = (np.column_stack([rows[name] for name in model.features]) if model.features else days).astype(float)
         predicted, half_width = np.full((2, len(days)), np.nan)
         saved = failure = None
