@@ -2,18 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Tables of a few numbers per row may be broadcast up to this many rows, about 50 MB.
 BROADCAST_ROWS = 1_000_000
 _MIN_TASKS, _BYTES_PER_TASK = 8, 2**19
 _PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -60,10 +65,29 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute a wide frame once and keep it as Parquet, so that later passes read only their own columns."""
-    path = new_folder(frame.sparkSession, "stage")
+    """Compute a wide frame once and keep it as Parquet, so that later passes read only their own columns.
+
+    The table lasts until the enclosing ``releasing_stages`` block ends or, outside of one, until the application does.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, "stage")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    files.delete_on_exit(spark, path)
+    _staged_in_scope.get([]).append(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def releasing_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the tables that ``stage`` made within it. Write or collect results inside."""
+    paths: list[str] = []
+    outer = _staged_in_scope.set(paths)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer)
+        for path in paths:
+            files.delete(spark, path)
 
 
 def task_count(frame: DataFrame) -> int:
@@ -95,5 +119,5 @@ def broadcast_if_small(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -18,3 +18,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that this run made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that this run made when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
