@@ -61,8 +61,10 @@ class CachedTokenizer:
     def _cut(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
         data, text_starts = np.frombuffer(b"".join(texts), np.uint8), offsets_of([len(text) for text in texts])
         pairs, cut = data[:-1].astype(np.intp) << 8 | data[1:], np.zeros(len(data) + 1, bool)
-        cut[1:-1] = self.cut_between[pairs]
-        cut[:-2] |= self.cut_before[pairs]
+        cut[:-2] = self.cut_before[pairs]
+        # What follows a text's last byte belongs to the next text, and says nothing about this one.
+        cut[text_starts - 1] = False
+        cut[1:-1] |= self.cut_between[pairs]
         cut[text_starts] = True
         starts = np.flatnonzero(cut)
         chunks = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
