@@ -48,7 +48,8 @@ class Island:
         for _ in range(n_children):
             population = self.population
             *rivals, donor = self.rng.integers(len(population), size=3)
-            self.admit([self.best_fit(self.mutate(self.crossover(population[min(rivals)], population[donor])))])
+            child = self.mutate(self.crossover(population[min(rivals)], population[donor]))
+            self.admit([self.best_fit(self.trade(child))])
 
     def crossover(self, parent: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """The parent with some well-filled bins of the donor injected whole.
@@ -68,6 +69,18 @@ class Island:
         dissolved = self._draw((fills > 0) * (self.capacity - fills), _MOST_DISSOLVED)
         return np.where(dissolved[packing], UNPLACED, packing)
 
+    def trade(self, packing: np.ndarray) -> np.ndarray:
+        """The packing after each unplaced item has taken the place of a shorter one, if that makes a bin fuller."""
+        packing, rooms = packing.copy(), np.append(self.capacity - self.fills(packing), 0)
+        loose = np.flatnonzero(rooms[packing] > 0)
+        for item in np.flatnonzero(packing == UNPLACED)[: len(loose)].tolist():
+            gains, room = self.lengths[item] - self.lengths[loose], rooms[packing[loose]]
+            left = np.where((gains > 0) & (gains <= room), room - gains, self.capacity)
+            if left[best := left.argmin()] < self.capacity:
+                packing[item], packing[loose[best]] = packing[loose[best]], UNPLACED
+                rooms[packing[item]], loose[best] = left[best], item
+        return packing
+
     def best_fit(self, packing: np.ndarray) -> np.ndarray:
         """The packing with each unplaced item, longest first, in the fullest bin that has room for it."""
         fills = self.fills(packing)
@@ -93,29 +106,30 @@ class Island:
         return np.bincount(drawn, minlength=len(weights))[: len(weights)] > 0
 
     def _exact_pairs(self) -> np.ndarray:
-        """Fill one bin at a time with the longest item that fits, but with a random pair if only a pair fills it.
+        """Fill one bin at a time with the longest item that fits, but with a pair if only a pair fills it exactly.
 
-        This supplies the exactly filled bins that best-fit misses, for crossover to spread.
+        This supplies the full bins that best-fit misses, for crossover to spread. Pairs of plentiful lengths go first
+        and, to a random degree, pairs that spare the shortest items, which fit anywhere.
         """
         capacity, waiting = self.capacity, [[] for _ in range(self.capacity + 1)]
         for item, length in enumerate(self.lengths.tolist()):
             waiting[length].append(item)
-        # Bit n of ``left`` says that an item of length n is left, and bit n of ``mirror`` one of ``capacity`` - n.
+        worth = np.arange(capacity + 1) ** self.rng.uniform(0, 2)
+        supply = worth * [len(items) for items in waiting]
+        # Bit n says that an item of length n is left.
         left = sum(1 << length for length, items in enumerate(waiting) if items)
-        mirror = sum(1 << capacity - length for length, items in enumerate(waiting) if items)
         packing, number, room = np.empty(len(self.lengths), np.int64), 0, capacity
-        reaches = iter(self.rng.uniform(self.rng.uniform(0.5, 1), 1, len(packing)).tolist())
         while left:
-            chosen = [(left & (2 << room) - 1).bit_length() - 1]
-            if chosen[0] < 0:
+            length = (left & (2 << room) - 1).bit_length() - 1
+            if length < 0:
                 number, room = number + 1, capacity
                 continue
-            if chosen[0] < room < capacity:
-                longer = (left & mirror >> capacity - room & (2 << int(room * next(reaches))) - 1).bit_length() - 1
-                if longer > 0 and (2 * longer != room or len(waiting[longer]) > 1):
-                    chosen = [longer, room - longer]
-            for length in chosen:
-                packing[waiting[length].pop()], room = number, room - length
-                if not waiting[length]:
-                    left, mirror = left ^ 1 << length, mirror ^ 1 << capacity - length
+            if length < room < capacity:
+                appeal = supply[: room + 1] * supply[room::-1]
+                if room % 2 == 0 and len(waiting[room // 2]) == 1:
+                    appeal[room // 2] = 0
+                length = int(appeal.argmax()) or length
+            packing[waiting[length].pop()], room = number, room - length
+            supply[length] = worth[length] * len(waiting[length])
+            left ^= (not waiting[length]) << length
         return packing
