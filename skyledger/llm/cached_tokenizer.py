@@ -1,16 +1,19 @@
 """A ``tokenizers`` tokenizer that encodes each distinct word only once."""
 
 import json
+import os
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from skyledger.llm.blocks import as_bytes, offsets_of, spans_to_indices
 
 CACHED_CHUNKS = 2**19
 
-_CHUNKS_AT_ONCE = 2048
+_CHUNKS_PER_STRING = 64
 
 
 def _safe_cuts() -> tuple[np.ndarray, np.ndarray]:
@@ -32,18 +35,24 @@ class CachedTokenizer:
     """
 
     def __init__(self, definition: str, cached_chunks: int = CACHED_CHUNKS):
+        # Spark gives a task one core, so the library mustn't start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.cached_chunks = Tokenizer.from_str(definition), cached_chunks
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        parts = json.loads(definition)
+        parts, vocabulary = json.loads(definition), self.tokenizer.get_vocab()
         splitter = {"use_regex": True} | (parts["pre_tokenizer"] or {})
         byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         self.can_cut = (
             byte_level.items() <= splitter.items()
+            and parts["model"]["type"] == "BPE"
+            and vocabulary.keys() >= set(ByteLevel.alphabet())
             and not parts["normalizer"]
             and all(token["special"] for token in parts["added_tokens"])
         )
+        # A byte-level token is spelled with one character for each of its bytes.
+        self.token_bytes = np.bincount(list(vocabulary.values()), [len(token) for token in vocabulary]).astype(int)
         self.cut_between, self.cut_before = _safe_cuts()
         self._forget()
 
@@ -80,12 +89,22 @@ class CachedTokenizer:
             self._forget()
         n_known, slot_of = len(self.slot_of), self.slot_of
         slots = np.array([slot_of.setdefault(chunk, len(slot_of)) for chunk in chunks], np.intp)
-        new = [chunks[index] for index in np.flatnonzero(slots >= n_known).tolist()]
-        ids, lengths = [self.ids], [np.diff(self.starts)]
-        for start in range(0, len(new), _CHUNKS_AT_ONCE):
-            some = new[start : start + _CHUNKS_AT_ONCE]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(encoding.word_ids, minlength=len(some)))
-        self.ids, self.starts = np.concatenate(ids), offsets_of(np.concatenate(lengths))
+        ids, ends = self._encode_chunks([chunks[index] for index in np.flatnonzero(slots >= n_known).tolist()])
+        self.ids, self.starts = np.append(self.ids, ids), np.append(self.starts, len(self.ids) + ends)
         return slots
+
+    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the chunks end to end, and where each chunk's end.
+
+        The tokenizer is faster on longer strings, so a chunk that is a space and then a letter joins the one before it.
+        """
+        firsts = [
+            at
+            for at, chunk in enumerate(chunks)
+            if at % _CHUNKS_PER_STRING == 0 or not (chunk[0] == " " and chunk[1:2].isalpha())
+        ]
+        strings = ["".join(chunks[start:end]) for start, end in pairwise([*firsts, len(chunks)])]
+        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        chunk_ends = offsets_of([len(chunk.encode()) for chunk in chunks])[1:]
+        return ids, offsets_of(self.token_bytes[ids]).searchsorted(chunk_ends)
