@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from skyledger.llm.blocks import Words, as_bytes, blocks, spans_to_indices
 from skyledger.llm.corpus import ids_and_texts, with_row_keys
 from skyledger.llm.count_min import SATURATED, CountMin, scramble
+from skyledger.runtime import session_settings, stage
 
 WINDOW_WORDS = 20
 SHARD_BYTES = 2**21
@@ -53,8 +54,12 @@ def remove_repeated_passages(
     texts = ids_and_texts(keyed, F.col(key).alias("row_key"))
     n_shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
     suspects = estimated_repeats(texts, window_words, n_shards, 1 + shard_bytes // _TEXT_BYTES_PER_COUNTER)
-    repeats = _later_occurrences(_with_runs(texts, suspects), window_words, n_shards)
-    return _cut_out(_with_runs(texts, repeats), window_words)
+    # Storing the first pass frees its shuffle files before the second begins, and spares a lost executor its repeat.
+    with session_settings(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        suspects = stage(_by_document(suspects))
+    # Both joins share one shuffle of the texts.
+    repeats = _later_occurrences(texts.join(suspects, "row_key", "left"), window_words, n_shards)
+    return _cut_out(texts.join(_by_document(repeats), "row_key", "left"), window_words)
 
 
 def estimated_repeats(texts: DataFrame, window_words: int, n_shards: int, width: int) -> DataFrame:
@@ -130,12 +135,11 @@ def _anchors(words: Words, window_words: int) -> tuple[np.ndarray, np.ndarray]:
     return (scramble(grams) >> 16)[place], place
 
 
-def _with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every text with the list of its ``runs``, which its length bounds. All such joins share one shuffle of texts."""
+def _by_document(runs: DataFrame) -> DataFrame:
+    """The list of each document's ``runs``, which its length bounds."""
     fields = F.struct(*(name for name in runs.columns if name != "row_key"))
     # A document's runs come from all shards, so there is nothing to combine ahead of this shuffle.
-    lists = runs.repartition("row_key").groupBy("row_key").agg(F.collect_list(fields).alias("runs"))
-    return texts.join(lists, "row_key", "left")
+    return runs.repartition("row_key").groupBy("row_key").agg(F.collect_list(fields).alias("runs"))
 
 
 def _overtaken(earliest: dict, phrases: Iterable[bytes], places: Iterable[tuple]) -> list[tuple]:
