@@ -109,21 +109,21 @@ def _shard_members(distinct: DataFrame, max_distance: int, shard_size: int) -> D
     A shard holds the fingerprints with the same bits under a mask. A crowded one is split by finer masks until few
     bits are left to differ in, so a dense cluster costs more shards but never a larger one.
     """
-    shard_size = max(shard_size, 2**max_distance)
-    crowded, masks, levels = distinct.withColumn("mask", F.lit(0).cast("bigint")), [0], []
-    while masks:
-        finer = [(mask, new) for mask in masks for new in _finer_masks(mask, max_distance)]
-        entries = crowded.join(F.broadcast(small_table(distinct.sparkSession, finer, "mask long, finer long")), "mask")
-        entries = entries.selectExpr("fingerprint", "finer AS mask", "fingerprint & finer AS shared_bits")
-        if levels:
-            # A fingerprint can reach one mask by way of several coarser ones.
-            entries = entries.distinct()
+    shard_size, levels = max(shard_size, 2**max_distance), []
+    entries = distinct.withColumn("mask", F.explode(F.lit(_finer_masks(0, max_distance)).cast("array<long>")))
+    while True:
+        entries = entries.selectExpr("fingerprint", "mask", "fingerprint & mask AS shared_bits")
         sizes = stage(entries.groupBy(*_SHARD).agg(F.count("*").alias("size")).where("size > 1"))
         level = stage(entries.join(broadcast_if_small(sizes), _SHARD))
         levels.append(level.where(F.col("size") <= shard_size))
         crowded = level.where(F.col("size") > shard_size)
         masks = crowded.agg(F.collect_set("mask")).first()[0]
-    return reduce(DataFrame.unionByName, levels).drop("size")
+        if not masks:
+            return reduce(DataFrame.unionByName, levels).drop("size")
+        finer = [(mask, new) for mask in masks for new in _finer_masks(mask, max_distance)]
+        entries = crowded.join(small_table(distinct.sparkSession, finer, "mask long, finer long"), "mask")
+        # A fingerprint can reach one mask by way of several coarser ones.
+        entries = entries.selectExpr("fingerprint", "finer AS mask").distinct()
 
 
 def _verdicts(keyed: DataFrame, key: str, shingle_words: int, max_distance: int) -> DataFrame:
