@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BLOCK_SIZE = 2**21
+BLOCK_SIZE = 2**20
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -23,6 +23,8 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         block = np.cumsum(measure(batch[column]).fill_null(0).to_numpy(), dtype=np.int64) // BLOCK_SIZE
         for start, end in pairwise([*np.flatnonzero(np.diff(block, prepend=-1)), len(batch)]):
             yield batch.slice(start, end - start)
+    # Workers are reused, and would otherwise carry this task's peak into all later ones.
+    pa.default_memory_pool().release_unused()
 
 
 def map_blocks(
