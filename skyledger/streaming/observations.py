@@ -3,12 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.columns import DATE, MEASURES, TIME
 from skyledger.functions.sql import aggregate, with_columns
 from skyledger.operators.cleaning import clip_to_bounds, collect_bounds, fix_countries, parse_times
 from skyledger.operators.frames import fingerprint, without_nan
-from skyledger.runtime import in_parallel
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import read_table, stream_table
 from skyledger.streaming.sinks import append_rows, keep_totals
@@ -25,21 +25,18 @@ def stream_clean_observations(spark: SparkSession, data_dir: str, output_dir: st
     """Reports with valid times, right countries, no repeats and possible values, appended as they arrive.
 
     Fills and fences need the whole table and are left to the batch job. A repeat is recognized however late it
-    comes, so the state holds a 16-byte fingerprint of every distinct report: use the RocksDB state store.
+    comes, so the state holds a 16-byte fingerprint of every distinct report, in RocksDB. Each batch publishes how many
+    reports it dropped for their time as the observed metric ``times``, and the run logs their sum.
     """
     output, reports = OutputFolder(spark, output_dir), _arriving_reports(spark, data_dir)
     bounds = collect_bounds(read_table(spark, data_dir, "measure_bounds"), reports.columns)
-    named = fix_countries(reports.where(f"{TIME} IS NOT NULL"), read_table(spark, data_dir, "country_aliases"))
+    counted = reports.observe("times", F.expr(f"count_if({TIME} IS NULL) AS n_dropped"))
+    named = fix_countries(counted.where(f"{TIME} IS NOT NULL"), read_table(spark, data_dir, "country_aliases"))
     identity = fingerprint(named, reports.columns)
     distinct = drop_repeats(with_columns(named, identity), list(identity)).select(*reports.columns)
-    kept = clip_to_bounds(distinct, bounds)
-    dropped = aggregate(reports, [], {"n_dropped_times": f"count_if({TIME} IS NULL)"})
-    clean, tally = in_parallel(
-        spark,
-        lambda: append_rows(kept, output, "streamed_observations"),
-        lambda: keep_totals(dropped, output, "streamed_observations_tally").first(),
-    )
-    log.info("%d reports have been dropped for their time", tally.n_dropped_times if tally else 0)
+    clean, batches = append_rows(clip_to_bounds(distinct, bounds), output, "streamed_observations")
+    n_dropped = sum(metrics.n_dropped for batch in batches for metrics in batch.observedMetrics.values())
+    log.info("%d reports have been dropped for their time", n_dropped)
     return clean
 
 

@@ -1,24 +1,46 @@
 """Running a stream into a table of an output folder until it has caught up."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from skyledger.runtime import session_settings
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.versioned import VersionedTable
 
+# Appending streams drop repeats however late they come. That state only grows, so it belongs on disk, not on the heap.
+_APPEND_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1),
+}
 
-def _catch_up(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:
+
+class Appended(NamedTuple):
+    """A table that a stream appends to, and the progress of each batch of this run."""
+
+    table: DataFrame
+    batches: list[StreamingQueryProgress]
+
+
+def _catch_up(writer: DataStreamWriter, output: OutputFolder, name: str) -> list[StreamingQueryProgress]:
     query = writer.option("checkpointLocation", output.progress_path(name)).trigger(availableNow=True).start()
     query.awaitTermination()
+    return query.recentProgress
 
 
-def append_rows(stream: DataFrame, output: OutputFolder, name: str) -> DataFrame:
+def append_rows(stream: DataFrame, output: OutputFolder, name: str) -> Appended:
     """Append the stream's rows to a Parquet table. The file sink's log keeps a replayed batch from doubling them."""
     path = output.table_path(name)
-    _catch_up(stream.writeStream.format("parquet").option("path", path), output, name)
-    return output.spark.read.schema(stream.schema).parquet(path)
+    with session_settings(output.spark, _APPEND_SETTINGS):
+        batches = _catch_up(stream.writeStream.format("parquet").option("path", path), output, name)
+    return Appended(output.spark.read.schema(stream.schema).parquet(path), batches)
 
 
 def keep_totals(totals: DataFrame, output: OutputFolder, name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Hot keys in stateful streams, which have neither map-side combining nor adaptive execution to absorb them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,15 +15,14 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row for each value of ``keys``, however late its repeats come.
 
     The state store gets every row that is sent to it, so each Arrow batch first drops its own repeats. That thins a
-    flood of copies by thousands before it reaches the one task that holds its key.
+    flood of copies by thousands before it reaches the one task that holds its key. Only the keys cross into Python.
     """
-    keys = list(keys)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(batch: pa.Array) -> pa.Array:
+        return pa.array(~pa.RecordBatch.from_struct_array(batch).to_pandas(integer_object_nulls=True).duplicated())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    return stream.where(is_first_in_batch.asNondeterministic()(F.struct(*keys))).dropDuplicates(list(keys))
 
 
 def join_lookup(

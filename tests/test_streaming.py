@@ -1,5 +1,7 @@
 """Streams resume from their checkpoints wherever they stopped, and cope with a station that floods the feed."""
 
+import logging
+import re
 import shutil
 
 import numpy as np
@@ -7,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.streaming import forecasts, forecasts_sql, observations, observations_sql, stations, stations_sql
-from skyledger.streaming.skew import join_lookup
+from skyledger.streaming.skew import drop_repeats, join_lookup
+from tests.awkward_tables import BAD_TIMES
 from tests.support import assert_same_rows, run_sql
 
 STREAMS = {
@@ -42,6 +45,25 @@ def test_a_stream_that_stops_before_its_commit_loses_and_doubles_nothing(spark,
     assert_same_rows(job(spark, data_dir, output_dir), run_sql(statement, awkward_dir))
 
 
+def test_the_cleaning_stream_is_one_query_with_its_state_in_rocksdb(spark, awkward_dir, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "skyledger"):
+        observations.stream_clean_observations(spark, awkward_dir, tmp_path)
+    (progress,) = (tmp_path / "progress").iterdir()
+    assert "RocksDBStateStoreProvider" in (progress / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert f"{len(BAD_TIMES)} reports have been dropped" in caplog.text
+
+
+def test_floods_are_thinned_by_their_keys_alone_before_the_shuffle(spark, capsys):
+    rows = spark.range(9000, numPartitions=2).selectExpr("id % 3 AS key", "string(id) AS payload")
+    distinct = drop_repeats(rows, ["key"])
+    distinct.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange") < plan.index("Filter") < plan.index("ArrowEvalPython")
+    assert "payload" not in re.search("ArrowEvalPython.*", plan)[0]
+    assert sorted(row.key for row in distinct.collect()) == [0, 1, 2]
+
+
 def test_a_lookup_too_large_to_broadcast_is_joined_with_the_same_result(spark):
     messages = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 7, id % 50) AS key")
     lookup = spark.range(40).selectExpr("id AS key", "id * 2 AS value")
