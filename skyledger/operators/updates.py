@@ -14,7 +14,7 @@ from skyledger.runtime import spread
 # Messages are ordered by these columns. Rows that came from no message have nulls, and lose to any message.
 VERSION = {"received_at": "timestamp_ntz", "update_id": "bigint"}
 # A changed value reaches the lag and rolling features of this many later rows.
-_REACH = max(*LAGS, *WINDOWS)
+REACH = max(*LAGS, *WINDOWS)
 
 
 def without_version(days: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def without_version(days: DataFrame) -> DataFrame:
 
 def is_addressed(panel: Panel) -> str:
     """Whether a message says which series and day it is about."""
-    return " AND ".join(f"{name} IS NOT NULL" for name in panel.row_key)
+    return "(" + " AND ".join(f"{name} IS NOT NULL" for name in panel.row_key) + ")"
 
 
 def newest(rows: DataFrame, panel: Panel) -> DataFrame:
@@ -34,23 +34,29 @@ def newest(rows: DataFrame, panel: Panel) -> DataFrame:
     return winners.select(*panel.row_key, "winner.*")
 
 
-def refreshed_features(stored: DataFrame, messages: DataFrame, panel: Panel) -> DataFrame:
-    """The rows whose lag and rolling features the messages can change, recomputed on the merged series.
+def upsert(stored: DataFrame, winners: DataFrame, panel: Panel) -> DataFrame:
+    """The stored rows after the ``newest`` messages, with ``is_touched`` on the days that those are about.
 
-    Only series with a message are read further than the scan.
+    Only such days are compared with what is stored. All other rows pass a join, but no aggregate.
     """
-    columns = [*panel.row_key, panel.value, *VERSION]
-    winners = newest(messages.select(*columns), panel)
-    history = stored.select(*columns).join(messages.select(*panel.keys).distinct(), list(panel.keys), "left_semi")
-    both = history.selectExpr("*", "false AS is_touched").unionByName(winners.selectExpr("*", "true AS is_touched"))
-    outcome = {"winner": f"max(struct({', '.join(VERSION)}, {panel.value}))", "is_touched": "bool_or(is_touched)"}
-    merged = aggregate(spread(both, *panel.keys), panel.row_key, outcome)
+    touched, key = winners.select(*panel.row_key), list(panel.row_key)
+    rivals = stored.join(touched, key, "left_semi").unionByName(winners.select(stored.columns))
+    untouched = stored.join(touched, key, "left_anti").selectExpr("*", "false AS is_touched")
+    return untouched.unionByName(newest(rivals, panel).selectExpr("*", "true AS is_touched"))
+
+
+def refreshed_features(stored: DataFrame, winners: DataFrame, panel: Panel) -> DataFrame:
+    """The rows whose lag and rolling features the ``newest`` messages can change, recomputed on the merged series.
+
+    ``stored`` needs only the rows from ``REACH`` rows before a series' first touched day to as many after its last.
+    """
+    merged = upsert(stored.select(*panel.row_key, panel.value, *VERSION), winners, panel)
     located = with_columns(
-        merged.select(*panel.row_key, "winner.*", "is_touched"),
+        spread(merged, *panel.keys),
         {"position": f"row_number() {panel.in_order}"},
         {"since_touch": f"position - max(IF(is_touched, position, NULL)) {panel.in_order}"},
     )
-    return add_history(located, panel).where(f"since_touch <= {_REACH}").drop("is_touched", "position", "since_touch")
+    return add_history(located, panel).where(f"since_touch <= {REACH}").drop("is_touched", "position", "since_touch")
 
 
 def latest_windows(days: DataFrame, panel: Panel, rows: int) -> DataFrame:

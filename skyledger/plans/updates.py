@@ -1,56 +1,105 @@
 """Keeping stored station tables current as new and corrected days arrive.
 
-Both tables are partitioned by year, and a merge rewrites only the years that it touches. Run a job again with the
-same ``output_dir`` to apply further messages to the table that is already there.
+Both tables are partitioned by month and by a hash bucket of the station, and a merge rewrites only the partitions that
+it reaches. Run a job again with the same ``output_dir`` to apply further messages to the table that is already there.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.columns import CORE_MEASURES, DATE, TEMPERATURE
+from skyledger.columns import CORE_MEASURES, DATE, STATION, TEMPERATURE
+from skyledger.functions.sql import aggregate
 from skyledger.operators import updates
 from skyledger.operators.features import add_history
 from skyledger.panel import STATIONS
-from skyledger.runtime import checkpoint, in_parallel
+from skyledger.runtime import checkpoint, in_parallel, releasing_stages, stage
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import read_station_series, read_table
 from skyledger.sources.versioned import VersionedTable
 
+# A month of this many stations is a partition of about a million rows.
+STATIONS_PER_BUCKET = 30_000
+
+_MONTH = "(12 * year({0}) + month({0}))"
+_NEARBY_MONTHS = 2
+
 
-def _open_table(output: OutputFolder, name: str, initial_rows: DataFrame) -> VersionedTable:
-    table = VersionedTable(output.spark, output.table_path(name), initial_rows.schema, partition=f"year({DATE})")
+def _open_table(output: OutputFolder, name: str, initial_rows: DataFrame, stations_per_bucket: int) -> VersionedTable:
+    layout = (output.spark, output.table_path(name), initial_rows.schema, _MONTH.format(DATE), STATIONS.keys)
+    table = VersionedTable(*layout)
     if not table.exists():
-        table.replace(initial_rows)
+        n_stations = initial_rows.selectExpr(f"approx_count_distinct({STATION})").first()[0]
+        table = VersionedTable(*layout, buckets=1 + n_stations // stations_per_bucket)
+        table.replace(initial_rows, gather=True)
     return table
 
 
-def stored_days(days: DataFrame, output: OutputFolder) -> VersionedTable:
-    """The stored core measures of the station days, which start as ``days``."""
-    return _open_table(output, "station_days", updates.without_version(days.select(*STATIONS.row_key, *CORE_MEASURES)))
+def stored_days(days: DataFrame, output: OutputFolder, bucket_size: int = STATIONS_PER_BUCKET) -> VersionedTable:
+    """The stored core measures of the station days, which start as ``days`` in buckets of ``bucket_size`` stations."""
+    measures = days.select(*STATIONS.row_key, *CORE_MEASURES)
+    return _open_table(output, "station_days", updates.without_version(measures), bucket_size)
 
 
-def stored_features(days: DataFrame, output: OutputFolder) -> VersionedTable:
+def stored_features(days: DataFrame, output: OutputFolder, bucket_size: int = STATIONS_PER_BUCKET) -> VersionedTable:
     """The stored lag and rolling features of the station days, which start as those of ``days``."""
     features = add_history(days.select(*STATIONS.row_key, TEMPERATURE), STATIONS)
-    return _open_table(output, "station_history_features", updates.without_version(features))
+    return _open_table(output, "station_history_features", updates.without_version(features), bucket_size)
+
+
+def _winning_messages(messages: DataFrame) -> DataFrame:
+    """The newest message for each station and day. Staging tells Spark their size, so it broadcasts them if few."""
+    return stage(updates.newest(messages.where(updates.is_addressed(STATIONS)), STATIONS))
 
 
 def upsert_station_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored daily table after merging the stations' messages. Those without station or date are set aside."""
     output, messages = OutputFolder(spark, output_dir), read_table(spark, data_dir, "station_updates")
-    addressed = updates.is_addressed(STATIONS)
-    table, _ = in_parallel(
-        spark,
-        lambda: stored_days(read_table(spark, data_dir, "station_days"), output),
-        lambda: output.write_table("unaddressed_updates", messages.where(f"NOT ({addressed})")),
-    )
-    table.merge(messages.where(addressed), lambda stored, new: updates.newest(stored.unionByName(new), STATIONS))
+    with releasing_stages(spark):
+        table, winners, _ = in_parallel(
+            spark,
+            lambda: stored_days(read_table(spark, data_dir, "station_days"), output),
+            lambda: _winning_messages(messages),
+            lambda: output.write_table("unaddressed_updates", messages.where(f"NOT {updates.is_addressed(STATIONS)}")),
+        )
+        table.merge(winners, partial(updates.upsert, panel=STATIONS))
     return table.read().drop("received_at")
 
 
+def surrounding_rows(table: VersionedTable, winners: DataFrame) -> DataFrame:
+    """The stored rows that lie within the features' reach of the messages' days, or that such rows look back on.
+
+    Only the months around a station's messages are read. If they hold too few of its rows, its whole bucket is.
+    """
+    bounds = {"first_day": f"min({DATE})", "last_day": f"max({DATE})"}
+    spans = aggregate(winners, [STATION], bounds).selectExpr(
+        "*",
+        f"add_months(trunc(first_day, 'month'), -{_NEARBY_MONTHS}) AS since",
+        f"last_day(add_months(last_day, {_NEARBY_MONTHS})) AS until",
+    )
+    stored = list(table.current_folders())
+    first_month, last_month = (end(stored, default=0) // table.buckets for end in (min, max))
+    months = spans.selectExpr(STATION, f"explode(sequence(since, until, INTERVAL 1 MONTH)) AS {DATE}")
+    nearby = table.read(table.partitions_of(months)).join(spans, STATION).where(f"{DATE} BETWEEN since AND until")
+    sides = {
+        "has_past": f"count_if({DATE} < first_day) >= {updates.REACH} OR min{_MONTH.format('since')} <= {first_month}",
+        "has_future": f"count_if({DATE} > last_day) >= {updates.REACH} OR max{_MONTH.format('until')} >= {last_month}",
+    }
+    dense = aggregate(nearby, [STATION], sides).where("has_past AND has_future")
+    sparse = stage(spans.join(dense, STATION, "left_anti").selectExpr(STATION, f"first_day AS {DATE}"))
+    buckets = {part % table.buckets for part in table.partitions_of(sparse)}
+    whole = table.read({part for part in stored if part % table.buckets in buckets}).join(sparse, STATION, "left_semi")
+    return whole.unionByName(nearby.join(sparse, STATION, "left_anti").select(whole.columns))
+
+
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored lag and rolling features up to date with the stations' messages; returns the refreshed rows."""
-    table = stored_features(read_station_series(spark, data_dir), OutputFolder(spark, output_dir))
-    messages = read_table(spark, data_dir, "station_updates").where(updates.is_addressed(STATIONS))
-    refreshed = checkpoint(updates.refreshed_features(table.read(), messages, STATIONS))
+    with releasing_stages(spark):
+        table, winners = in_parallel(
+            spark,
+            lambda: stored_features(read_station_series(spark, data_dir), OutputFolder(spark, output_dir)),
+            lambda: _winning_messages(read_table(spark, data_dir, "station_updates")),
+        )
+        refreshed = checkpoint(updates.refreshed_features(surrounding_rows(table, winners), winners, STATIONS))
     table.merge(refreshed, lambda stored, new: stored.join(new, list(STATIONS.row_key), "left_anti").unionByName(new))
     return refreshed.drop(*updates.VERSION)

@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers don't offer, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -14,14 +16,24 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it exists."""
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see either whole or not at all; fails if it exists."""
+    (file_system, location), (_, draft) = _locate(spark, path), _locate(spark, f"{path}.draft")
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def delete(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that this run made."""
+    """Delete a folder that this run made."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
     file_system.cancelDeleteOnExit(location)

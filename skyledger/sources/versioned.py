@@ -1,65 +1,95 @@
 """A Parquet table whose partitions can be replaced safely while it is being read."""
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.sources.files import create_marker, matching_paths
+from skyledger.sources import files
 from skyledger.sources.literals import small_table
 
 _COMMITTED = "_COMMITTED"
 
 
-@dataclass(frozen=True)
 class VersionedTable:
     """Each write goes to a new ``v<number>`` folder and counts only once its marker file exists.
 
-    A version holds just the partitions that changed, and readers take each partition from the latest version that
-    has it. Overwriting in place would lose a partition if the job stopped between deleting and moving files; here a
-    stopped write leaves a folder that nobody reads. There must be one writer at a time.
+    A version holds just the partitions that changed, and its marker names the current folder of every partition.
+    Overwriting in place would lose a partition if the job stopped between deleting and moving files; here a stopped
+    write leaves a folder that nobody reads. There must be one writer at a time.
 
-    ``partition`` is an integer SQL expression over the rows that takes few values, such as a year or a hash bucket.
+    A partition is one value of the integer expression ``period`` in one of the hash ``buckets`` of ``keys``. A table
+    keeps the number of buckets that it was created with. A writer expires the partitions that it has itself written
+    and replaced, one commit later, so that readers can finish.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition: str = "0"
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        period: str = "0",
+        keys: Sequence[str] = (),
+        buckets: int = 1,
+    ):
+        self.spark, self.path, self.schema, self.period, self.keys = spark, path, schema, period, keys
+        self.buckets = self._marker().get("buckets", buckets)
+        self._written: set[str] = set()
+
+    @property
+    def partition(self) -> str:
+        """The expression for a row's partition: its period times the number of buckets, plus its bucket."""
+        return f"bigint({self.period}) * {self.buckets} + pmod(xxhash64({', '.join(self.keys) or 0}), {self.buckets})"
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._committed())
+        return bool(self._marker())
+
+    def current_folders(self) -> dict[int, str]:
+        """The folder in use for each partition, under the table's path. Others can go once no reader holds them."""
+        return {int(folder.rpartition("=")[2]): folder for folder in self._marker().get("folders", [])}
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that these rows belong to."""
+        return {row[0] for row in rows.selectExpr(self.partition).distinct().collect()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of the given partitions or of all."""
         folders = [path for part, path in self.current_folders().items() if partitions is None or part in partitions]
         if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace every partition that ``rows`` has a row in."""
-        attempts = matching_paths(self.spark, f"{self.path}/v*")
-        number = int(attempts[-1].rpartition("/v")[2]) + 1 if attempts else 0
-        version = f"{self.path}/v{number:010d}"
+    def replace(self, rows: DataFrame, gather: bool = False) -> None:
+        """Replace every partition that ``rows`` has a row in. ``gather`` shuffles scattered rows into few files."""
+        attempts = files.matching_paths(self.spark, f"{self.path}/v*")
+        version = f"v{int(attempts[-1].rpartition('/v')[2]) + 1 if attempts else 0:010d}"
         placed = rows.select(*self.schema.names).withColumn("part", F.expr(self.partition))
-        placed.write.partitionBy("part").parquet(version)
-        create_marker(self.spark, f"{version}/{_COMMITTED}")
+        placed = placed.hint("rebalance", "part") if gather else placed
+        placed.write.partitionBy("part").parquet(f"{self.path}/{version}")
+
+        found = files.matching_paths(self.spark, f"{self.path}/{version}/part=*")
+        new = {int(part): f"{version}/part={part}" for _, _, part in (path.rpartition("=") for path in found)}
+        before = self.current_folders()
+        marker = {"buckets": self.buckets, "folders": sorted((before | new).values())}
+        files.publish_text(self.spark, f"{self.path}/{version}/{_COMMITTED}", json.dumps(marker))
+        self._expire(self._written - set(before.values()))
+        self._written |= set(new.values())
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their stored rows, changes)``."""
-        touched = {row[0] for row in changes.selectExpr(self.partition).distinct().collect()}
-        if touched:
+        if touched := self.partitions_of(changes):
             self.replace(combine(self.read(touched), changes))
 
-    def current_folders(self) -> dict[int, str]:
-        """The folder in use for each partition. All others may be expired once no reader holds them."""
-        committed = self._committed()
-        folders = (path.rpartition("/part=") for path in matching_paths(self.spark, f"{self.path}/v*/part=*"))
-        return {int(part): f"{version}/part={part}" for version, _, part in folders if version in committed}
+    def _marker(self) -> dict:
+        markers = files.matching_paths(self.spark, f"{self.path}/v*/{_COMMITTED}")
+        return json.loads(files.read_text(self.spark, markers[-1])) if markers else {}
 
-    def _committed(self) -> set[str]:
-        return {path.rpartition("/")[0] for path in matching_paths(self.spark, f"{self.path}/v*/{_COMMITTED}")}
+    def _expire(self, folders: set[str]) -> None:
+        self._written -= folders
+        in_use = {folder.partition("/")[0] for folder in self._written}
+        for folder in folders:
+            version = folder.partition("/")[0]
+            files.delete(self.spark, f"{self.path}/{folder if version in in_use else version}")

@@ -16,6 +16,7 @@ from skyledger.streaming.sinks import append_rows, merge_batches
 from skyledger.streaming.skew import drop_repeats, join_lookup
 
 WINDOW_DAYS = 30
+STATION_BUCKETS = 16
 
 
 def _arriving_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,19 +37,23 @@ def stream_temperature_alerts(spark: SparkSession, data_dir: str, output_dir: st
         "update_id", *STATIONS.row_key, TEMPERATURE, f"({TEMPERATURE} - normal_mean) / normal_std AS zscore"
     )
     alerts = drop_repeats(scored.where(f"abs(zscore) > {Z_THRESHOLD}"), ["update_id"])
-    return append_rows(with_columns(alerts, {"anomaly_type": anomaly_type("zscore")}), output, "temperature_alerts")
+    labelled = with_columns(alerts, {"anomaly_type": anomaly_type("zscore")})
+    return append_rows(labelled, output, "temperature_alerts").table
 
 
-def stream_rolling_temperature(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rolling_temperature(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = STATION_BUCKETS
+) -> DataFrame:
     """One current row per station: its latest temperature, and the mean and deviation of its 30 latest days.
 
     The table is its own state, as each row remembers its 30 days. Unlike a stateful function per station, merging
-    reduces a station's messages before the shuffle, so one that floods the feed doesn't hold up a batch.
+    reduces a station's messages before the shuffle, so one that floods the feed doesn't hold up a batch. A batch
+    rewrites only the ``buckets`` of its stations; allow one for every 100,000 stations when the table is created.
     """
     output, name = OutputFolder(spark, output_dir), "rolling_temperatures"
     messages = _arriving_temperatures(spark, data_dir)
     schema = updates.latest_windows(messages, STATIONS, WINDOW_DAYS).schema
-    table = VersionedTable(spark, output.table_path(name), schema)
+    table = VersionedTable(spark, output.table_path(name), schema, keys=STATIONS.keys, buckets=buckets)
     advance = partial(updates.advance_windows, panel=STATIONS, rows=WINDOW_DAYS)
     windows = merge_batches(messages, output, name, table, advance)
     return windows.drop("window_days").withColumnRenamed("last_value", "last_temperature")

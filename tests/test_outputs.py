@@ -39,7 +39,7 @@ def test_previews_skip_absent_reports_and_a_table_without_gaps(spark, tmp_path,
 @pytest.fixture
 def tens(spark, tmp_path) -> VersionedTable:
     rows = spark.range(30).selectExpr("id", "'old' AS state")
-    stored = VersionedTable(spark, str(tmp_path / "table"), rows.schema, partition="id DIV 10")
+    stored = VersionedTable(spark, str(tmp_path / "table"), rows.schema, period="id DIV 10")
     assert not stored.exists() and stored.read().isEmpty()
     stored.replace(rows)
     return stored
@@ -54,6 +54,15 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tens):
     assert dict(tens.read().collect()) == dict.fromkeys(range(30), "old") | {15: "new", 45: "new"}
 
 
+def test_a_writer_expires_its_own_superseded_versions_and_no_others(spark, tens, tmp_path):
+    writer = VersionedTable(spark, tens.path, tens.schema, period="id DIV 10")
+    for batch in range(8):
+        writer.replace(small_table(spark, [(10 * (batch % 2), str(batch))], tens.schema))
+    assert [int(path.name[1:]) for path in sorted((tmp_path / "table").iterdir())] == [0, 6, 7, 8]
+    assert len(list((tmp_path / "table").glob("v0000000000/part=*"))) == 3
+    assert dict(writer.read([0, 1]).collect()) == {0: "6", 10: "7"}
+
+
 def test_a_stopped_write_changes_nothing_and_can_be_repeated(spark, tens, tmp_path):
     with pytest.raises(PySparkException):
         tens.replace(spark.range(30).selectExpr("id", "IF(id = 29, raise_error('stopped'), 'new') AS state"))

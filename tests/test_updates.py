@@ -1,16 +1,18 @@
 """Stored tables end up the same however messages are batched, ordered or repeated."""
 
+import datetime as dt
+
 import pytest
 
 from skyledger.operators.features import add_history
-from skyledger.operators.updates import VERSION
+from skyledger.operators.updates import VERSION, upsert
 from skyledger.panel import STATIONS
 from skyledger.plans import updates
 from skyledger.plans.updates_sql import UPSERT_STATION_DAYS
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, read_input, read_written, run_sql, write_tables
+from tests.support import assert_same_rows, day, read_input, read_written, run_sql, station_rows, table, write_tables
 
 
 @pytest.fixture
@@ -41,3 +43,46 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, deliveries,
     stored = updates.stored_features(read_table(spark, awkward_dir, "station_days"), output)
     merged = spark.createDataFrame(run_sql(UPSERT_STATION_DAYS, awkward_dir)).select(*STATIONS.row_key, STATIONS.value)
     assert_same_rows(stored.read().drop(*VERSION), add_history(merged, STATIONS))
+
+
+def message(station_id: int, offset: int) -> dict:
+    address = {"station_id": station_id, "obs_date": day(offset)}
+    return {"update_id": 1, "received_at": dt.datetime(2025, 1, 1), "temperature_celsius": 99.0, **address}
+
+
+@pytest.fixture
+def year_of_days() -> list[dict]:
+    """Six stations with every day of 2021, and a seventh with every tenth."""
+    temperatures = [float(offset % 17) for offset in range(365)]
+    rows = [row for station_id in range(6) for row in station_rows(station_id, temperatures)]
+    return rows + station_rows(6, temperatures)[::10]
+
+
+@pytest.mark.parametrize(
+    ("job", "open_table", "n_months"),
+    [
+        (updates.upsert_station_days, updates.stored_days, 1),
+        (updates.incremental_feature_refresh, updates.stored_features, 2),
+    ],
+)
+def test_one_message_rewrites_only_the_months_that_it_reaches(spark, year_of_days, tmp_path, job, open_table, n_months):
+    folder = write_tables(tmp_path / "data", station_days=year_of_days, station_updates=[message(3, 160)])
+    stored = open_table(read_table(spark, folder, "station_days"), OutputFolder(spark, tmp_path), bucket_size=2)
+    before = stored.current_folders()
+    job(spark, folder, tmp_path)
+    rewritten = {part for part, path in stored.current_folders().items() if path != before[part]}
+    assert len(before) >= 24 and len(rewritten) == n_months
+    assert stored.read().count() == len(year_of_days) > 6 * stored.read(rewritten).count()
+
+
+@pytest.mark.parametrize(("station_id", "n_months"), [(3, 5), (6, 12)], ids=["dense", "sparse"])
+def test_a_refresh_reads_only_nearby_months_unless_they_are_sparse(spark, year_of_days, tmp_path, station_id, n_months):
+    stored = updates.stored_features(table(spark, "station_days", year_of_days), OutputFolder(spark, tmp_path))
+    rows = updates.surrounding_rows(stored, table(spark, "station_updates", [message(station_id, 160)]))
+    assert len({path.rpartition("/")[0] for path in rows.inputFiles() if "part=" in path}) == n_months
+
+
+def test_untouched_rows_pass_no_aggregate(spark, data_dir, capsys):
+    winners = read_table(spark, data_dir, "station_updates")
+    upsert(winners, winners, STATIONS).where("NOT is_touched").explain()
+    assert "Aggregate" not in capsys.readouterr().out
