@@ -6,9 +6,11 @@ Each side of the model is a product of factors (1 + c B^lag) in the backshift B,
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from skyledger.kernels.bands import deviations
+
 COEFFICIENTS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
 PERIOD = 7
-COVERAGE, _BAND_Z = 0.95, 1.959964
+COVERAGE = 0.95
 
 _DIFFERENCING = ((1, -1.0), (PERIOD, -1.0))
 # Values that differencing uses up; also the highest lag of either side.
@@ -19,15 +21,16 @@ _STARTS = ((0.6, -0.9, 0.0, -0.95), (-0.3, 0.1, 0.0, -0.95))
 _MAX_STEPS, _TOLERANCE = 60, 1e-5
 
 
-def _multiply(series: np.ndarray, factors) -> np.ndarray:
+def multiply(series: np.ndarray, factors) -> np.ndarray:
+    """Apply the factors to a series that is zero before its start."""
     series = series.copy()
     for lag, weight in factors:
         series[lag:] += weight * series[:-lag]
     return series
 
 
-def _divide(series: np.ndarray, factors) -> np.ndarray:
-    """Undo ``_multiply`` in a few vector steps, using 1 / (1 - x) = (1 + x)(1 + x²)(1 + x⁴)..."""
+def divide(series: np.ndarray, factors) -> np.ndarray:
+    """Undo ``multiply`` in a few vector steps, using 1 / (1 - x) = (1 + x)(1 + x²)(1 + x⁴)..."""
     series = series.copy()
     for lag, weight in factors:
         weight = -weight
@@ -45,12 +48,12 @@ def _sides(coefficients: np.ndarray):
 def _innovations(differenced: np.ndarray, coefficients: np.ndarray, backcast: bool) -> np.ndarray:
     """The one-step errors. With ``backcast``, they are preceded by the likeliest errors before the series."""
     autoregressive, moving_average = _sides(coefficients)
-    errors = _divide(_multiply(differenced, autoregressive), moving_average)
+    errors = divide(multiply(differenced, autoregressive), moving_average)
     if not backcast:
         return errors
     # Each earlier error echoes through all later ones, linearly, so a small ridge regression finds them.
-    carried = _multiply(np.eye(2 * _ORDER, _ORDER), moving_average)[_ORDER:]
-    response = _divide(1.0 * (np.arange(1 - _ORDER, len(errors)) == 0), moving_average)
+    carried = multiply(np.eye(2 * _ORDER, _ORDER), moving_average)[_ORDER:]
+    response = divide(1.0 * (np.arange(1 - _ORDER, len(errors)) == 0), moving_average)
     echoes = sliding_window_view(response, _ORDER)[:, ::-1] @ carried
     earlier = np.linalg.solve(echoes.T @ echoes + np.eye(_ORDER), echoes.T @ errors)
     return np.append(earlier, errors - echoes @ earlier)
@@ -63,7 +66,7 @@ def _descend(differenced: np.ndarray, coefficients: np.ndarray, backcast: bool)
         (ar, seasonal_ar), (ma, seasonal_ma) = _sides(coefficients)
         slopes = np.zeros((len(coefficients), len(errors)))
         for slope, (lag, weight) in zip(slopes, (ar, ma, seasonal_ar, seasonal_ma), strict=True):
-            slope[lag:] = _divide(errors[:-lag], [(lag, weight)])
+            slope[lag:] = divide(errors[:-lag], [(lag, weight)])
         slopes[(abs(coefficients) >= _LIMIT) & (slopes @ errors * coefficients > 0)] = 0
         squares = errors @ errors
         step = np.linalg.solve(slopes @ slopes.T + damping * squares * np.eye(len(slopes)), slopes @ errors)
@@ -86,7 +89,7 @@ def fit(days: np.ndarray, values: np.ndarray, backcast: bool = True) -> tuple[di
     """
     if len(values) < 2 * _ORDER:
         raise ValueError(f"a seasonal ARIMA needs {2 * _ORDER} values, not {len(values)}")
-    differenced = _multiply(values, _DIFFERENCING)[_ORDER:]
+    differenced = multiply(values, _DIFFERENCING)[_ORDER:]
     candidates = [np.zeros(len(COEFFICIENTS))]
     if differenced.any():
         candidates += [_descend(differenced, np.array(start), backcast) for start in _STARTS]
@@ -101,13 +104,13 @@ def fit(days: np.ndarray, values: np.ndarray, backcast: bool = True) -> tuple[di
     return parameters, values - np.concatenate([np.full(_ORDER, np.nan), errors[-len(differenced) :]])
 
 
-def predict(parameters: dict[str, np.ndarray], days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def predict(parameters: dict, days: np.ndarray, coverage: float = COVERAGE) -> tuple[np.ndarray, np.ndarray]:
     """Forecasts for as many steps as there are days, and the half widths of their bands."""
     autoregressive, moving_average = _sides(parameters["coefficients"])
     integrated = (*autoregressive, *_DIFFERENCING)
     steps = np.arange(len(days))
-    past = _multiply(parameters["last_values"], integrated)
-    echoes = _multiply(np.append(parameters["last_errors"], np.zeros(len(steps))), moving_average)[_ORDER:]
-    forecasts = _divide(np.append(past, echoes), integrated)[len(past) :]
-    impulse_response = _divide(_multiply(1.0 * (steps == 0), moving_average), integrated)
-    return forecasts, _BAND_Z * np.sqrt(parameters["sigma2"] * np.square(impulse_response).cumsum())
+    past = multiply(parameters["last_values"], integrated)
+    echoes = multiply(np.append(parameters["last_errors"], np.zeros(len(steps))), moving_average)[_ORDER:]
+    forecasts = divide(np.append(past, echoes), integrated)[len(past) :]
+    impulse_response = divide(multiply(1.0 * (steps == 0), moving_average), integrated)
+    return forecasts, deviations(coverage) * np.sqrt(parameters["sigma2"] * np.square(impulse_response).cumsum())

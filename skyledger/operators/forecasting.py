@@ -1,19 +1,21 @@
 """Forecasters that fit one model per series, and their walk-forward backtests."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.sql import aggregate, string, with_columns
+from skyledger.functions.sql import aggregate, array, string, with_columns
 from skyledger.functions.stats import error_metrics
 from skyledger.kernels import additive, arima, boosting
 from skyledger.kernels.boosting import BoostingSettings
 from skyledger.operators.features import FORECAST_FEATURES
-from skyledger.operators.grouped import Columns, per_series
+from skyledger.operators.grouped import Columns, as_matrix, describe_failure, per_series
 from skyledger.operators.series import FOLDS, at_least, expanding_folds, hold_out, regularize, with_future
 from skyledger.panel import Panel
 from skyledger.runtime import spread
@@ -23,7 +25,11 @@ log = logging.getLogger(__name__)
 # Series that span fewer days aren't forecast.
 MIN_DAYS = 60
 HORIZON = 30
+BAND_PERCENTS = (80, 95)
+# Beside its keys, this is all that a fitted series needs to be forecast later.
+SAVED_COLUMNS = ("model_name", "train_end_date", "failure", "parameters")
 
+_BANDED = ("predicted", "band_low", "band_high")
 _FIT_COLUMNS = (
     "n_train bigint, train_end_date date, failure string, parameters map<string, array<double>>, day array<int>, "
     "phase array<string>, actual array<double>, predicted array<double>, half_width array<double>"
@@ -45,9 +51,16 @@ class Forecaster:
 
 
 ARIMA = Forecaster("arima", arima.fit, arima.predict)
+# Conditional least squares: the plain recursion from zero reproduces this model's errors.
+CONDITIONAL_ARIMA = replace(ARIMA, fit=partial(arima.fit, backcast=False))
 ADDITIVE = Forecaster("additive", additive.fit, additive.predict)
 
 
+def additive_with(yearly: bool = True, weekly: bool = True) -> Forecaster:
+    """The additive model with only the chosen cycles."""
+    return replace(ADDITIVE, fit=partial(additive.fit, cycles=[additive.YEARLY] * yearly + [additive.WEEKLY] * weekly))
+
+
 def boosted(name: str = "boosted", settings: BoostingSettings = BoostingSettings()) -> Forecaster:
     """Boosted trees that predict a series one day ahead from its ``FORECAST_FEATURES``."""
     return Forecaster(name, partial(boosting.fit, settings=settings), boosting.predict, FORECAST_FEATURES)
@@ -72,8 +85,8 @@ def fit_and_forecast(series: DataFrame, panel: Panel, model: Forecaster, keep_fi
                 predicted[~is_train], half_width[~is_train] = model.predict(parameters, inputs[~is_train])
             predicted[is_train] = fitted
             saved = [(name, numbers.astype(float)) for name, numbers in parameters.items()] if keep_fit else None
-        except (ArithmeticError, ValueError) as error:
-            failure = str(error)
+        except Exception as error:
+            predicted[:], half_width[:], failure = np.nan, np.nan, describe_failure(error)
         daily = dict(day=days, phase=rows["phase"], actual=values, predicted=predicted, half_width=half_width)
         return {
             "n_train": [is_train.sum()],
@@ -102,6 +115,17 @@ def forecast_rows(fits: DataFrame, panel: Panel, *others: str) -> DataFrame:
     )
 
 
+def score_rows(model: Forecaster, parameters: dict[str, Sequence[float]], rows: DataFrame) -> DataFrame:
+    """Add ``predicted``, the output of one series' fitted model, to any rows that have the model's features."""
+    arrays = {name: np.asarray(numbers) for name, numbers in parameters.items()}
+
+    @F.arrow_udf("double")
+    def output(features: pa.Array) -> pa.Array:
+        return pa.array(model.predict(arrays, as_matrix(features))[0])
+
+    return rows.withColumn("predicted", output(F.expr(array(f"double({name})" for name in model.features))))
+
+
 def warn_of_failures(fits: DataFrame) -> None:
     """Log one line for each kind of model that has failed fits."""
     failed = fits.where("failure IS NOT NULL")
@@ -120,11 +144,23 @@ def held_out_forecasts(days: DataFrame, panel: Panel, model: Forecaster) -> Data
     return forecast_rows(fit_and_forecast(series, panel, model), panel).drop("phase")
 
 
+def fit_whole_series(
+    days: DataFrame, panel: Panel, model: Forecaster, horizon: int = HORIZON, keep_fit: bool = False
+) -> DataFrame:
+    """``fit_and_forecast`` on all of each gapless series, for the ``horizon`` days after its own end."""
+    return fit_and_forecast(with_future(forecastable_series(days, panel), panel, horizon), panel, model, keep_fit)
+
+
 def outlook(days: DataFrame, panel: Panel, model: Forecaster, horizon: int = HORIZON) -> DataFrame:
     """Forecasts with bands for the days after each series' own end, from a fit to all of it."""
-    series = with_future(forecastable_series(days, panel), panel, horizon)
-    return forecast_rows(fit_and_forecast(series, panel, model), panel, "train_end_date").selectExpr(
+    return outlook_rows(fit_whole_series(days, panel, model, horizon), panel).drop("model_name")
+
+
+def outlook_rows(fits: DataFrame, panel: Panel) -> DataFrame:
+    """One row per future day of ``fit_whole_series``."""
+    return forecast_rows(fits, panel, "train_end_date").where("phase = 'future'").selectExpr(
         *panel.keys,
+        "model_name",
         f"datediff({panel.date}, train_end_date) AS days_ahead",
         f"{panel.date} AS target_date",
         "predicted",
@@ -133,15 +169,43 @@ def outlook(days: DataFrame, panel: Panel, model: Forecaster, horizon: int = HOR
     )
 
 
+def forecast_saved(
+    models: DataFrame, panel: Panel, horizon: int = HORIZON, band_percents: Sequence[int] = BAND_PERCENTS
+) -> DataFrame:
+    """Forecasts of the saved ARIMA and additive ``models`` for the days after their training, at each band level.
+
+    It needs only their ``SAVED_COLUMNS``, and shuffles nothing. Other models and failed fits give no rows.
+    """
+    predictors = {model.name: model.predict for model in (ARIMA, ADDITIVE)}
+    ahead = np.arange(1, horizon + 1)
+
+    def days_of(name: str, parameters: list[tuple], last_day: int) -> Iterator[tuple]:
+        arrays = {key: np.array(numbers) for key, numbers in parameters}
+        for percent in band_percents:
+            predicted, half_width = predictors[name](arrays, 1.0 * (last_day + ahead), percent / 100)
+            band = predicted - half_width, predicted + half_width
+            yield from zip([percent] * horizon, ahead, predicted, *band, strict=True)
+
+    @F.arrow_udf("array<struct<band_percent int, days_ahead int, predicted double, band_low double, band_high double>>")
+    def forecast(names: pa.Array, parameters: pa.Array, last_days: pa.Array) -> pa.Array:
+        rows = zip(names, parameters, last_days, strict=True)
+        kinds = {"band_percent": pa.int32(), "days_ahead": pa.int32(), **dict.fromkeys(_BANDED, pa.float64())}
+        return pa.array([list(days_of(*(cell.as_py() for cell in row))) for row in rows], pa.list_(pa.struct(kinds)))
+
+    usable = models.where(F.col("model_name").isin(*predictors) & F.col("failure").isNull())
+    days = usable.select("*", F.inline(forecast("model_name", "parameters", F.unix_date("train_end_date"))))
+    target_date = "date_add(train_end_date, days_ahead) AS target_date"
+    return days.selectExpr(*panel.keys, "model_name", "band_percent", "days_ahead", target_date, *_BANDED)
+
+
 def arima_coefficients(days: DataFrame, panel: Panel) -> DataFrame:
     """The four coefficients and the error variance of a seasonal ARIMA of each whole gapless series.
 
     These are conditional least-squares estimates, so that the plain recursion from zero reproduces ``sigma2``.
     """
-    conditional = replace(ARIMA, fit=partial(arima.fit, backcast=False))
     series = with_columns(forecastable_series(days, panel), {"phase": "'train'"})
     coefficients = [f"parameters.coefficients[{slot}] AS {name}" for slot, name in enumerate(arima.COEFFICIENTS)]
-    return fit_and_forecast(series, panel, conditional, keep_fit=True).selectExpr(
+    return fit_and_forecast(series, panel, CONDITIONAL_ARIMA, keep_fit=True).selectExpr(
         *panel.keys, "n_train AS n_days", *coefficients, "parameters.sigma2[0] AS sigma2"
     )
 

@@ -41,6 +41,11 @@ def per_series(
     return frame.select(*keys, *columns).groupBy(*keys).applyInArrow(run, schema)
 
 
+def describe_failure(error: Exception) -> str:
+    """What to report of an error that ended the work on one series."""
+    return f"{type(error).__name__}: {error}"
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix with one row for each."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists

@@ -104,6 +104,12 @@ def test_a_failed_fit_is_named_and_stops_no_other(spark, caplog):
     assert "1 fits of model arima failed" in caplog.text
 
 
+def test_any_kind_of_error_in_a_fit_is_contained(spark):
+    broken = forecasting.Forecaster("broken", lambda days, values: [][0], ARIMA.predict)
+    days = hold_out(table(spark, "station_days", station_rows(1, [1.0] * 10)), STATIONS)
+    assert forecasting.fit_and_forecast(days, STATIONS, broken).first().failure == "IndexError: list index out of range"
+
+
 def test_backtest_refits_on_each_fold(spark, awkward_dir):
     found = to_pandas(station_forecasts.station_backtest(spark, awkward_dir), "station_id", "fold")
     folds = run_sql(BACKTEST_FOLDS, awkward_dir).to_pandas().sort_values(["station_id", "fold"])
