@@ -24,8 +24,6 @@ class BoostingSettings:
     min_leaf_rows: int = 3
     bins: int = 32
     seed: int = SEED
-    # Trees that Spark ML grows together, in the same passes over the table. One series is boosted tree by tree.
-    trees_per_stage: int = 20
 
 
 def _best_splits(bins: np.ndarray, residuals: np.ndarray, node: np.ndarray, n_nodes: int, settings: BoostingSettings):
@@ -70,12 +68,8 @@ def fit(features: np.ndarray, values: np.ndarray, settings: BoostingSettings) ->
         leaf[:] = settings.learning_rate * np.bincount(node[rows], residuals, len(leaf)) / sizes
         fitted += leaf[node]
 
-    return pack(values.mean(), trees) | {"gain": gain}, fitted
-
-
-def pack(base: float, trees: Trees) -> dict[str, np.ndarray]:
-    """The flat parameter arrays of the model that adds these trees to ``base``."""
-    return {"base": np.array([base]), **{name: part.ravel() for name, part in trees._asdict().items()}}
+    flat = {name: part.ravel() for name, part in trees._asdict().items()}
+    return {"base": np.array([values.mean()]), "gain": gain, **flat}, fitted
 
 
 def predict(parameters: dict[str, np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -4,32 +4,36 @@ Both methods derive altered copies of each row, score them all in one pass and a
 inside the task that scores them; they are never shuffled or stored.
 """
 
-import json
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.columns import SEED
+from skyledger.columns import EPSILON, SEED
 from skyledger.functions.sql import aggregate, array, double, string, with_columns
-from skyledger.operators.sampling import repeatable_sample
-from skyledger.runtime import spread
+from skyledger.operators.sampling import number_at_random, repeatable_sample
+from skyledger.runtime import checkpoint, spread
+from skyledger.sources.literals import small_table
 
 # Adds the column ``predicted`` to rows that have the model's feature columns.
 Predictor = Callable[[DataFrame], DataFrame]
 
 SHUFFLES = 10
-BACKGROUND_ROWS = 16
-# Rows are shuffled within random decks of about this size, so that no task sorts a whole table.
-_DECK_ROWS = 2000
+BACKGROUND_ROWS, WALKS = 8192, 16
 
 
-def _feature_array(features: Sequence[str]) -> str:
-    return array(f"double({name})" for name in features)
+class Background(NamedTuple):
+    """A sample of training rows with their predictions, and the mean prediction of all training rows."""
 
+    points: np.ndarray
+    predictions: np.ndarray
+    base_value: float
 
-def _constant_matrix(rows: Sequence[Sequence[float | None]]) -> str:
-    return f"from_json('{json.dumps(rows)}', 'array<array<double>>')"
+
+def _feature_array(features: Sequence[str]) -> str:
+    return array(f"double({name})" for name in features)
 
 
 def rank_features(scores: DataFrame, score: str, within: Sequence[str] = ()) -> DataFrame:
@@ -49,24 +53,18 @@ def permutation_losses(
 ) -> DataFrame:
     """For each feature, ``importance``: how far R squared falls below ``baseline_r2`` when the feature is shuffled.
 
-    A shuffle deals the rows into random decks, orders each at random and passes every value on to the next row. So
-    each value is used once, and each row is equally likely to get that of any other row of the table.
+    A shuffle is one uniform permutation of the whole table: rows are numbered in two random orders, and each takes
+    the value of the row with its number in the other.
     """
-    scored = predict(rows).selectExpr(
+    scored = predict(spread(rows, *keys)).selectExpr(
         *keys, label, f"{_feature_array(features)} AS own", f"pow({label} - predicted, 2) AS own_loss"
     )
+    scored = checkpoint(scored)
     n_rows, variance = rows.selectExpr("count(*)", f"IF(min({label}) < max({label}), var_pop({label}), 0D)").first()
-    n_decks = max(1, n_rows // _DECK_ROWS)
-    in_deck = f"OVER (PARTITION BY shuffle_no, deck ORDER BY draw, {', '.join(keys)})"
-    dealt = with_columns(
-        scored,
-        {"shuffle_no": f"explode(sequence(1, {shuffles}))"},
-        {"draw": f"xxhash64({SEED}, shuffle_no, {', '.join(keys)})"},
-        {"deck": f"pmod(draw, {n_decks})"},
-    )
+    donors = scored.selectExpr(*keys, "own AS other", f"explode(sequence(1, {shuffles})) AS shuffle_no")
+    donors = number_at_random(donors, keys, n_rows, within=["shuffle_no"]).select("place", "other")
     altered = with_columns(
-        spread(dealt, "shuffle_no", "deck"),
-        {"other": f"coalesce(lead(own) {in_deck}, first(own) {in_deck})"},
+        spread(number_at_random(scored, keys, n_rows), "place").join(spread(donors, "place"), "place"),
         {"slot": f"explode(sequence(0, {len(features) - 1}))"},
         {name: f"IF(slot = {slot}, other[{slot}], own[{slot}])" for slot, name in enumerate(features)},
     )
@@ -79,57 +77,90 @@ def permutation_losses(
 
 
 def draw_background(
-    training: DataFrame, keys: Sequence[str], features: Sequence[str], size: int = BACKGROUND_ROWS
-) -> np.ndarray:
-    """A repeatable sample of training rows, as the matrix that Shapley values are measured against; zeros if none."""
-    sample = repeatable_sample(training.selectExpr(*keys, f"{_feature_array(features)} AS point"), size, keys)
-    return np.array(sorted(row.point for row in sample.collect()) or [[0.0] * len(features)])
+    training: DataFrame, keys: Sequence[str], features: Sequence[str], predict: Predictor, size: int = BACKGROUND_ROWS
+) -> Background:
+    """What Shapley values are measured against: at most ``size`` training rows, or zeros if there are none."""
+    sample = repeatable_sample(training.select(*keys, *features), size, keys)
+    scored = predict(sample).selectExpr("predicted", *features).toArrow()
+    if not len(scored):
+        return Background(np.zeros((1, len(features))), np.zeros(1), 0.0)
+    matrix = np.column_stack(scored.sort_by([(name, "ascending") for name in scored.column_names]).columns)
+    # Rounding keeps the order of summation out of the result.
+    mean = round(predict(training).agg(F.avg("predicted")).first()[0], 9)
+    return Background(matrix[:, 1:], matrix[:, 0], float(np.clip(mean, matrix[0, 0], matrix[-1, 0])))
+
+
+def _draw_teams(background: Background, n_walks: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Teams of ``n_walks`` background rows, and weights under which each team's mean prediction is the base value.
+
+    A team takes one row from each stratum of the predictions, and at least one from either side of the base value.
+    """
+    predictions, base_value = background.predictions, background.base_value
+    n_teams, order = max(1, len(predictions) // n_walks), predictions.argsort(kind="stable")
 
+    def stratified(rows: np.ndarray, n_strata: int) -> np.ndarray:
+        within = rng.permuted(np.tile(np.arange(n_teams)[:, None], n_strata), axis=0)
+        return rows[((np.arange(n_strata) + (within + 0.5) / n_teams) / n_strata * len(rows)).astype(int)]
 
-def _walks(background: np.ndarray) -> tuple[list, list]:
-    """The stops on walks that turn each background row into the explained row, one feature at a time.
+    low, high = np.split(order, [np.count_nonzero(predictions <= base_value + EPSILON)])
+    if not (len(low) and len(high)):
+        return stratified(order, n_walks), np.full((n_teams, n_walks), 1 / n_walks)
+    n_low = int(np.clip(round(n_walks * len(low) / len(order)), 1, n_walks - 1))
+    low, high = stratified(low, n_low), stratified(high, n_walks - n_low)
+    low_mean, high_mean = (predictions[side].mean(axis=1, keepdims=True) for side in (low, high))
+    high_share = (base_value - low_mean) / (high_mean - low_mean)
+    weights = np.where(np.arange(n_walks) < n_low, (1 - high_share) / n_low, high_share / (n_walks - n_low))
+    return np.hstack([low, high]), weights
 
-    For each stop: the background values still in place (None where the explained row's are), and the sign with
-    which its prediction counts towards each feature. Every other walk reverses the order of the one before it,
-    which cancels much of the sampling error.
+
+def _walks(background: Background, n_walks: int) -> list[tuple]:
+    """Each walk's team, weight and background row, and the turn at which it takes each feature from the explained row.
+
+    Every other walk reverses the order of the one before it, which cancels much of the sampling error.
     """
-    rng = np.random.default_rng(SEED)
-    width = background.shape[1]
-    stop = np.arange(width + 1)[:, None]
-    values, signs, turn = [], [], None
-    for walk, start in enumerate(background):
-        turn = width - 1 - turn if walk % 2 else rng.permutation(width)
-        values += np.where(turn < stop, None, start).tolist()
-        signs += (1.0 * (turn == stop - 1) - (turn == stop)).tolist()
-    return values, signs
+    rng, width = np.random.default_rng(SEED), background.points.shape[1]
+    members, weights = _draw_teams(background, n_walks, rng)
+    walks, turns = [], None
+    for team, walk in np.ndindex(members.shape):
+        turns = width - 1 - turns if walk % 2 else rng.permutation(width)
+        walks.append((team, weights[team, walk], background.points[members[team, walk]], turns))
+    return walks
 
 
 def shapley_values(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], background: np.ndarray, predict: Predictor
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    background: Background,
+    predict: Predictor,
+    n_walks: int = WALKS,
 ) -> DataFrame:
     """Each feature's ``contribution`` to each row's prediction, by sampled orderings (Štrumbelj and Kononenko 2014).
 
+    Every row draws its own ``n_walks`` background rows, two or more, and turns each into itself one feature at a time.
     The steps of a walk telescope, so a row's contributions sum exactly to ``predicted - base_value``.
     """
-    values, signs = _walks(background)
-    width, n_walks = len(features), len(background)
-    own = spread(rows.selectExpr(*keys, f"{_feature_array(features)} AS own"), *keys)
-    stops = own.selectExpr("*", f"posexplode({_constant_matrix(values)}) AS (stop, borrowed)")
-    mixture = {name: f"coalesce(borrowed[{slot}], own[{slot}])" for slot, name in enumerate(features)}
-    scored = with_columns(predict(with_columns(stops, mixture)), {"signs": f"{_constant_matrix(signs)}[stop]"})
+    width, walks = len(features), _walks(background, n_walks)
+    table = small_table(rows.sparkSession, walks, "team long, weight double, borrowed array<double>, turns array<long>")
+    team = f"pmod(xxhash64({SEED}, {', '.join(keys)}), {len(walks) // n_walks}) AS team"
+    own = spread(rows.selectExpr(*keys, f"{_feature_array(features)} AS own", team), *keys)
+    stops = with_columns(
+        own.join(F.broadcast(table), "team"),
+        {"stop": f"explode(sequence(0, {width}))"},
+        {name: f"IF(turns[{slot}] < stop, own[{slot}], borrowed[{slot}])" for slot, name in enumerate(features)},
+    )
+    step = "sum(CASE stop - turns[{0}] WHEN 1 THEN 1 WHEN 0 THEN -1 END * weight * predicted)"
     totals = {
         "prediction": f"max(IF(stop = {width}, predicted, NULL))",
-        "base_value": f"avg(IF(stop % {width + 1} = 0, predicted, NULL))",
-        "contributions": array(f"sum(signs[{slot}] * predicted) / {n_walks}" for slot in range(width)),
+        "contributions": array(map(step.format, range(width))),
     }
-    walked = aggregate(scored, keys, totals)
-    explained = walked.join(own, list(keys)).selectExpr("*", "posexplode(own) AS (slot, feature_value)")
+    explained = aggregate(predict(stops), [*keys, "own"], totals).selectExpr("*", "posexplode(own) AS (slot, value)")
     return explained.selectExpr(
         *keys,
         f"{array(map(string, features))}[slot] AS feature_name",
-        "feature_value",
+        "value AS feature_value",
         "prediction AS predicted",
-        "base_value",
+        f"{double(background.base_value)} AS base_value",
         "contributions[slot] AS contribution",
     )
 

@@ -1,15 +1,16 @@
-"""Samples of a fixed size that don't depend on row order or partitioning."""
+"""Samples and shuffles that don't depend on row order or partitioning."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from skyledger.columns import SEED
-from skyledger.functions.sql import with_columns
+from skyledger.functions.sql import aggregate, with_columns
 from skyledger.functions.stats import ticket
 from skyledger.runtime import checkpoint
 
 _OVERDRAW = 4
+_ROWS_PER_RANGE = 20_000
 
 
 def repeatable_sample(frame: DataFrame, size: int, identity: Sequence[str], seed: int = SEED) -> DataFrame:
@@ -25,3 +26,18 @@ def repeatable_sample(frame: DataFrame, size: int, identity: Sequence[str], seed
         if threshold >= 1 or drawn.count() == size:
             return drawn
         threshold *= _OVERDRAW
+
+
+def number_at_random(frame: DataFrame, identity: Sequence[str], n_rows: int, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``place``: 0, 1, 2 and so on, in a uniformly random order of the rows that share the columns ``within``.
+
+    Rows are ordered by a hash of their unique ``identity``. Each range of hashes numbers its own rows and adds the
+    sizes of the ranges before it. ``n_rows``, the rough size of a group, sets the number of ranges but not the result.
+    """
+    n_ranges, part = 1 + n_rows // _ROWS_PER_RANGE, [*within, "part"]
+    drawn = with_columns(frame, {"ticket": ticket([*within, *identity])}, {"part": f"floor(ticket * {n_ranges})"})
+    group = f"PARTITION BY {', '.join(within)}" if within else ""
+    sizes = aggregate(drawn, part, {"size": "count(*)"})
+    offsets = sizes.selectExpr(*part, f"sum(size) OVER ({group} ORDER BY part) - size AS before")
+    rank = f"row_number() OVER (PARTITION BY {', '.join(part)} ORDER BY ticket, {', '.join(identity)})"
+    return with_columns(drawn.join(offsets, part), {"place": f"before + {rank} - 1"}).drop("ticket", "part", "before")

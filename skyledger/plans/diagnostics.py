@@ -37,12 +37,11 @@ def run_series_checks(world: DataFrame, output: OutputFolder) -> DataFrame:
 
 
 def run_residual_checks(fits: DataFrame, output: OutputFolder) -> None:
-    """Write checks of the global ARIMA's training residuals, unless that model couldn't be fitted."""
+    """Write checks of the global ARIMA's training residuals. They are empty if that model couldn't be fitted."""
     residuals, panel = training_residuals(forecast_rows(fits.where(f"model_name = '{ARIMA.name}'"), WORLD), WORLD)
     residuals = checkpoint(residuals)
     if residuals.isEmpty():
-        log.warning("There is no ARIMA model, so its residual checks are skipped")
-        return
+        log.warning("There is no ARIMA model, so its residual checks are empty")
     reports = {
         "residual_histogram": (diagnostics.residual_bins(residuals, panel), ["bin_no"]),
         "residual_quantiles": (diagnostics.normal_quantile_points(residuals, panel), ["order_no"]),

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.columns import DATE, TEMPERATURE
 from skyledger.kernels.boosting import BoostingSettings
-from skyledger.operators import boosted, importance
+from skyledger.operators import boosted, forecasting, importance
 from skyledger.operators.features import FORECAST_FEATURES, supervised_rows
 from skyledger.operators.frames import union_all
 from skyledger.panel import STATIONS, WORLD
 from skyledger.plans.cleaning import world_series
 from skyledger.plans.global_forecasts import BOOSTED, BOOSTED_LARGE_LEAF, held_out_fit
-from skyledger.plans.station_forecasts import network_model
+from skyledger.plans.station_forecasts import BOOSTED_MODEL, network_model
 from skyledger.runtime import checkpoint, in_parallel
 from skyledger.sources.literals import small_table
 from skyledger.sources.outputs import OutputFolder
 
 _SCORES = "method_name string, feature_name string, score double"
+_DEPENDENCE = f"{DATE} date, feature_name string, feature_value double, contribution double"
 
 
 def _first_boosted_parameters(world: DataFrame, fits: DataFrame | None) -> dict[str, list[float]] | None:
@@ -34,14 +35,15 @@ def run_importance(world: DataFrame, output: OutputFolder, fits: DataFrame | Non
     """Write and return the global boosted model's features ranked in three ways; no rows if there is no model."""
     parameters = _first_boosted_parameters(world, fits)
     if parameters is None:
+        output.write_report("top_feature_dependence", small_table(output.spark, [], _DEPENDENCE))
         nothing = small_table(output.spark, [], f"{_SCORES}, importance_rank int")
         return output.write_report("feature_importance", nothing)
-    predict = partial(boosted.predict, boosted.BoostedModel(FORECAST_FEATURES, parameters))
+    predict = partial(forecasting.score_rows, BOOSTED, parameters)
     rows = checkpoint(supervised_rows(world, WORLD))
     training, tests = rows.where("phase = 'train'"), rows.where("phase = 'test'")
 
     def attribute() -> DataFrame:
-        background = importance.draw_background(training, [DATE], FORECAST_FEATURES)
+        background = importance.draw_background(training, [DATE], FORECAST_FEATURES, predict)
         return checkpoint(importance.shapley_values(tests, [DATE], FORECAST_FEATURES, background, predict))
 
     def permute() -> DataFrame:
@@ -67,6 +69,22 @@ def feature_importance_report(spark: SparkSession, data_dir: str, output_dir: st
     return run_importance(world_series(spark, data_dir, TEMPERATURE), OutputFolder(spark, output_dir))
 
 
+def network_gain_importance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+    model_dir: str | None = None,
+) -> DataFrame:
+    """The inputs of the all-station boosted model, ranked by how much their splits reduce its squared error."""
+    output = OutputFolder(spark, output_dir)
+    if not model_dir:
+        output.save_model(BOOSTED_MODEL, network_model(spark, data_dir, settings).model)
+    model_path = OutputFolder(spark, model_dir or output.path).model_path(BOOSTED_MODEL)
+    ranked = importance.rank_features(boosted.split_gains(spark, model_path, FORECAST_FEATURES), "importance")
+    return output.write_report("network_gain_importance", ranked, ["importance_rank"])
+
+
 def permutation_importance(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings(), model_dir: str | None = None
 ) -> DataFrame:
@@ -84,12 +102,17 @@ def shapley_attributions(
     output_dir: str | None = None,
     settings: BoostingSettings = BoostingSettings(),
     model_dir: str | None = None,
+    background_rows: int = importance.BACKGROUND_ROWS,
+    walks: int = importance.WALKS,
 ) -> DataFrame:
-    """Every held-out prediction of the all-station boosted model, split into its features' contributions."""
+    """Every held-out prediction of the all-station boosted model, split into its features' contributions.
+
+    Each day is compared with its own ``walks`` rows out of a sample of ``background_rows`` training rows.
+    """
     output, network = OutputFolder(spark, output_dir), network_model(spark, data_dir, settings, model_dir)
     keys = STATIONS.row_key
-    background = importance.draw_background(network.training, keys, FORECAST_FEATURES)
-    shapley = importance.shapley_values(network.tests, keys, FORECAST_FEATURES, background, network.predict)
+    background = importance.draw_background(network.training, keys, FORECAST_FEATURES, network.predict, background_rows)
+    shapley = importance.shapley_values(network.tests, keys, FORECAST_FEATURES, background, network.predict, walks)
     stored = output.write_table("shapley_attributions", shapley)
     ranked = importance.rank_features(importance.mean_absolute_contributions(stored), "score")
     ranking = output.write_report("shapley_ranking", ranked, ["importance_rank"])

@@ -3,8 +3,6 @@
 import logging
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,11 +61,10 @@ def _forecast_sequences(world: DataFrame, output: OutputFolder) -> DataFrame:
     windows, model = checkpoint(sequences.scaled_windows(world, WORLD)), None
     try:
         model = sequences.fit_sequence_model(windows)
-    except (PySparkException, Py4JJavaError):
+    except Exception:
         log.exception("Fitting the sequence model failed")
-    if model:
-        output.save_model("global_sequence", model)
-    else:
+    output.save_model("global_sequence", model)
+    if not model:
         log.warning("There is no sequence model")
     forecasts = sequences.forecast_from_windows(model, windows, WORLD)
     tests = supervised_rows(world, WORLD).where("phase = 'test'").join(forecasts, list(WORLD.row_key), "left")

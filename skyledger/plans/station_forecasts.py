@@ -2,17 +2,18 @@
 
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.columns import DATE, STATION, TEMPERATURE
 from skyledger.functions.sql import with_columns
 from skyledger.kernels.boosting import BoostingSettings
 from skyledger.operators import ensembles, forecasting, sequences
-from skyledger.operators.boosted import BoostedModel, fit_boosted, next_day_rows, predict
+from skyledger.operators.boosted import fit_boosted, next_day_rows, predict
 from skyledger.operators.features import supervised_rows
 from skyledger.operators.forecasting import ADDITIVE, ARIMA
 from skyledger.operators.frames import union_all
-from skyledger.operators.intervals import pooled_conformal_band, with_calibration
+from skyledger.operators.intervals import BAND_COVERAGE, pooled_conformal_band, with_calibration
 from skyledger.panel import STATIONS
 from skyledger.runtime import checkpoint, stage
 from skyledger.sources.outputs import OutputFolder
@@ -26,7 +27,7 @@ _VOLATILITY = "1 + rolling_std_30"
 class NetworkModel(NamedTuple):
     """The boosted model of all stations (None if no station has a training row), and the rows it was split on."""
 
-    model: BoostedModel | None
+    model: PipelineModel | None
     training: DataFrame
     tests: DataFrame
 
@@ -37,11 +38,6 @@ class NetworkModel(NamedTuple):
         return self.predict(self.tests).selectExpr(*STATIONS.row_key, f"{TEMPERATURE} AS actual", "predicted")
 
 
-def load_boosted(output: OutputFolder) -> BoostedModel:
-    """The boosted model of all stations, as a job has saved it in an output folder."""
-    return BoostedModel.from_table(output.load_parameters(BOOSTED_MODEL))
-
-
 def network_model(
     spark: SparkSession, data_dir: str, settings: BoostingSettings, model_dir: str | None = None
 ) -> NetworkModel:
@@ -49,7 +45,7 @@ def network_model(
     rows = stage(supervised_rows(read_station_series(spark, data_dir), STATIONS))
     training, tests = rows.where("phase = 'train'"), rows.where("phase = 'test'")
     if model_dir:
-        return NetworkModel(load_boosted(OutputFolder(spark, model_dir)), training, tests)
+        return NetworkModel(OutputFolder(spark, model_dir).load_model(BOOSTED_MODEL), training, tests)
     return NetworkModel(fit_boosted(training, STATIONS, settings), training, tests)
 
 
@@ -103,27 +99,26 @@ def boosted_tree_forecast(
 ) -> DataFrame:
     """Next-day temperatures on all stations' held-out days from one boosted model, which is saved."""
     network = network_model(spark, data_dir, settings)
-    if network.model:
-        OutputFolder(spark, output_dir).save_parameters(BOOSTED_MODEL, network.model.as_table(spark))
+    OutputFolder(spark, output_dir).save_model(BOOSTED_MODEL, network.model)
     return network.test_forecasts()
 
 
 def boosted_quantile_band(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings(), coverage: float = BAND_COVERAGE
 ) -> DataFrame:
-    """Boosted next-day forecasts with a 10th-to-90th percentile band, learned on training rows held back for it."""
+    """Boosted next-day forecasts with a band of this ``coverage``, learned on training rows held back for it."""
     rows = stage(with_calibration(supervised_rows(read_station_series(spark, data_dir), STATIONS), STATIONS))
     model = fit_boosted(rows.where("phase = 'train'"), STATIONS, settings)
     forecasts = predict(model, rows).selectExpr(
         *STATIONS.row_key, "phase", f"{TEMPERATURE} AS actual", "predicted", f"{_VOLATILITY} AS volatility"
     )
-    return pooled_conformal_band(checkpoint(forecasts), "volatility").drop("phase", "volatility")
+    return pooled_conformal_band(checkpoint(forecasts), "volatility", coverage).drop("phase", "volatility")
 
 
 def predict_tomorrow(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Tomorrow at every station, from the boosted model that an earlier job saved under ``model_dir``."""
     tomorrow = next_day_rows(read_table(spark, data_dir, "station_days"), STATIONS)
-    scored = predict(load_boosted(OutputFolder(spark, model_dir)), tomorrow)
+    scored = predict(OutputFolder(spark, model_dir).load_model(BOOSTED_MODEL), tomorrow)
     return scored.selectExpr(STATION, f"{DATE} AS target_date", "predicted")
 
 
@@ -132,10 +127,9 @@ def saved_model_scoring(
 ) -> DataFrame:
     """Tomorrow at every station from the boosted model as saved and loaded, beside the unsaved model's answer."""
     output = OutputFolder(spark, output_dir)
-    network, loaded = network_model(spark, data_dir, settings), None
-    if network.model:
-        output.save_parameters(BOOSTED_MODEL, network.model.as_table(spark))
-        loaded = load_boosted(output)
+    network = network_model(spark, data_dir, settings)
+    output.save_model(BOOSTED_MODEL, network.model)
+    loaded = output.load_model(BOOSTED_MODEL)
     tomorrow = network.predict(next_day_rows(read_table(spark, data_dir, "station_days"), STATIONS))
     return predict(loaded, tomorrow.withColumnRenamed("predicted", "predicted_before_saving")).selectExpr(
         STATION, f"{DATE} AS target_date", "predicted", "predicted_before_saving"
@@ -146,8 +140,7 @@ def sequence_forecast(spark: SparkSession, data_dir: str, output_dir: str | None
     """Next-day temperatures on all stations' held-out days from the 30 days before, by one model, which is saved."""
     windows = sequences.scaled_windows(read_table(spark, data_dir, "station_days"), STATIONS)
     model = sequences.fit_sequence_model(windows)
-    if model:
-        OutputFolder(spark, output_dir).save_model("network_sequence", model)
+    OutputFolder(spark, output_dir).save_model("network_sequence", model)
     return sequences.forecast_from_windows(model, windows, STATIONS)
 
 

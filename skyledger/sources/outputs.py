@@ -88,11 +88,14 @@ class OutputFolder:
         reader = self.spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex)
         return reader.csv(path)
 
-    def save_model(self, name: str, model: PipelineModel) -> None:
-        model.write().overwrite().save(self.model_path(name))
-
-    def load_model(self, name: str) -> PipelineModel:
-        return PipelineModel.load(self.model_path(name))
+    def save_model(self, name: str, model: PipelineModel | None) -> None:
+        """Save a Spark ML model. None is saved as a model without stages, so that no earlier one outlives a rerun."""
+        (model or PipelineModel([])).write().overwrite().save(self.model_path(name))
+
+    def load_model(self, name: str) -> PipelineModel | None:
+        """What ``save_model`` was given."""
+        model = PipelineModel.load(self.model_path(name))
+        return model if model.stages else None
 
     def save_parameters(self, name: str, parameters: DataFrame) -> DataFrame:
         """Save a model that is a table, such as per-series coefficients or a scaler, and return it as read back."""

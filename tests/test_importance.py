@@ -6,6 +6,8 @@ import pytest
 
 from skyledger.functions.sql import with_columns
 from skyledger.operators import importance
+from skyledger.operators.importance import Background
+from skyledger.operators.sampling import number_at_random
 from tests.support import to_pandas
 
 FEATURES = ["a", "b", "unused"]
@@ -33,7 +35,9 @@ def test_shuffling_a_feature_of_a_linear_model_costs_twice_its_share_of_variance
 
 def test_shapley_values_of_an_additive_model_are_exact(spark, points):
     background, explained = points[:16], points[16:60]
-    shapley = importance.shapley_values(rows_of(spark, explained), ["id"], FEATURES, background, model("3 * a + b * b"))
+    predictions = 3 * background[:, 0] + background[:, 1] ** 2
+    against = Background(background, predictions, predictions.mean())
+    shapley = importance.shapley_values(rows_of(spark, explained), ["id"], FEATURES, against, model("3 * a + b * b"))
     found = to_pandas(shapley).pivot(index="id", columns="feature_name")
     assert found.feature_value.to_numpy() == pytest.approx(explained)
     assert found.contribution.a.to_numpy() == pytest.approx(3 * (explained[:, 0] - background[:, 0].mean()))
@@ -42,8 +46,26 @@ def test_shapley_values_of_an_additive_model_are_exact(spark, points):
 
 
 def test_shapley_values_split_an_interaction_evenly(spark, points):
-    rows, background = rows_of(spark, points[:40]), np.zeros((16, 3))
+    rows, background = rows_of(spark, points[:40]), Background(np.zeros((16, 3)), np.zeros(16), 0.0)
     shapley = importance.shapley_values(rows, ["id"], FEATURES, background, model("a * b"))
     found = to_pandas(shapley).pivot(index="id", columns="feature_name", values="contribution")
     assert found.a.to_numpy() == pytest.approx(points[:40, 0] * points[:40, 1] / 2)
     assert found.b.to_numpy() == pytest.approx(found.a.to_numpy())
+
+
+def test_rows_draw_their_own_backgrounds_and_still_add_up_to_the_mean_prediction(spark, points):
+    predict = model("exp(a) + b")
+    background = importance.draw_background(rows_of(spark, points), ["id"], FEATURES, predict, size=4000)
+    shapley = importance.shapley_values(rows_of(spark, np.ones((300, 3))), ["id"], FEATURES, background, predict)
+    found = to_pandas(shapley).pivot(index="id", columns="feature_name", values="contribution")
+    assert background.base_value == pytest.approx(np.mean(np.exp(points[:, 0]) + points[:, 1]))
+    assert found.sum(axis=1).to_numpy() == pytest.approx(np.e + 1 - background.base_value, abs=1e-9)
+    assert found.b.nunique() > 100 and found.b.mean() == pytest.approx(1, abs=0.06) and set(found.unused) == {0}
+
+
+def test_a_shuffle_is_one_permutation_of_all_rows_however_many_ranges_number_them(spark):
+    rows = spark.range(6000).selectExpr("id DIV 2 AS id", "id % 2 AS shuffle_no")
+    one, many = (to_pandas(number_at_random(rows, ["id"], n, ["shuffle_no"]), "shuffle_no", "id") for n in (1, 10**7))
+    first, second = many.place.to_numpy().reshape(2, -1)
+    assert one.equals(many) and sorted(first) == sorted(second) == list(range(3000))
+    assert np.abs(np.corrcoef([first, second, np.arange(3000)]) - np.eye(3)).max() < 0.06

@@ -16,12 +16,19 @@ def forecasts(spark, calibration_errors):
 
 
 @pytest.mark.parametrize(
-    ("errors", "band"),
-    [(np.linspace(-2, 8, 21), [9, 17]), ([5.0, 6.0], [10 - 1.645, 10 + 1.645])],
-    ids=["learned from calibration rows", "too few of them"],
+    ("errors", "coverage", "band"),
+    [
+        (np.linspace(-2, 8, 21), 0.8, [9, 17]),
+        (np.linspace(-2, 8, 21), 0.9, [8.5, 17.5]),
+        ([5.0, 6.0], 0.8, [15.1, 15.9]),
+        ([], 0.8, [10 - 1.645, 10 + 1.645]),
+    ],
+    ids=["learned from calibration rows", "a higher level", "few of them", "none"],
 )
-def test_bands_use_error_percentiles_or_fall_back_to_the_training_spread(spark, errors, band):
+def test_bands_use_error_percentiles_or_say_that_they_fall_back(spark, caplog, errors, coverage, band):
     rows = forecasts(spark, errors)
-    for banded in (intervals.conformal_band(rows, FORECASTS), intervals.pooled_conformal_band(rows, "2")):
+    per_series = intervals.conformal_band(rows, FORECASTS, coverage)
+    for banded in (per_series, intervals.pooled_conformal_band(rows, "2", coverage)):
         (test_day,) = banded.collect()
         assert [test_day.band_low, test_day.band_high] == pytest.approx(band)
+    assert caplog.text.count("no calibration rows") == (0 if len(errors) else 2)
