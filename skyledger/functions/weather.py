@@ -1,6 +1,5 @@
 """Physical quantities derived from weather measures."""
 
-from skyledger.columns import EPSILON
 from skyledger.functions.sql import double
 from skyledger.functions.stats import clip
 
@@ -48,9 +47,6 @@ def northward_wind(speed: str, from_degrees: str) -> str:
     return f"-{speed} * cos(radians({from_degrees}))"
 
 
-def is_rainy(millimetres: str) -> str:
-    """1 for measurable rain; 0 otherwise, also when the amount is unknown.
-
-    A daily mean often equals the threshold. The margin keeps the order of summation from deciding such days.
-    """
-    return f"IF({millimetres} > {double(RAIN_THRESHOLD_MM + EPSILON)}, 1, 0)"
+def is_rainy(millimetres: str, margin: float = 0.0) -> str:
+    """1 for rain that exceeds the threshold by more than ``margin``; 0 otherwise, also when the amount is unknown."""
+    return f"IF({millimetres} > {double(RAIN_THRESHOLD_MM + margin)}, 1, 0)"

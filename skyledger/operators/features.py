@@ -64,8 +64,11 @@ def add_rolling_band(days: DataFrame, panel: Panel, rows: int = 30) -> DataFrame
     return with_columns(days, moments, band)
 
 
-def add_physical(days: DataFrame, panel: Panel) -> DataFrame:
-    """Add day-to-day changes, dew point, heat index, wind components and a rain flag, where their inputs exist."""
+def add_physical(days: DataFrame, panel: Panel, rain_margin: float = 0.0) -> DataFrame:
+    """Add day-to-day changes, dew point, heat index, wind components and a rain flag, where their inputs exist.
+
+    A computed mean often equals the rain threshold. A ``rain_margin`` keeps the order of summation from deciding it.
+    """
 
     def change(measure: str) -> str:
         return f"coalesce({measure} - lag({measure}) {panel.in_order}, 0D)"
@@ -78,7 +81,7 @@ def add_physical(days: DataFrame, panel: Panel) -> DataFrame:
         "heat_index": (weather.heat_index, [TEMPERATURE, "humidity"]),
         "wind_u": (weather.eastward_wind, ["wind_kph", "wind_degree"]),
         "wind_v": (weather.northward_wind, ["wind_kph", "wind_degree"]),
-        "is_rainy": (weather.is_rainy, ["precip_mm"]),
+        "is_rainy": (lambda measure: weather.is_rainy(measure, rain_margin), ["precip_mm"]),
     }
     return with_columns(
         days, {name: formula(*inputs) for name, (formula, inputs) in recipes.items() if present(days, inputs) == inputs}
@@ -98,9 +101,9 @@ def add_climatology(days: DataFrame, panel: Panel) -> DataFrame:
     return normals.drop("overall_mean", "normal_month")
 
 
-def feature_table(days: DataFrame, panel: Panel, trailing: Sequence[str] = ()) -> DataFrame:
+def feature_table(days: DataFrame, panel: Panel, trailing: Sequence[str] = (), rain_margin: float = 0.0) -> DataFrame:
     """All features, computed on whole series, without the warm-up rows. ``trailing`` measures get trailing means."""
-    windowed = add_trailing_means(add_physical(add_history(days, panel), panel), panel, trailing)
+    windowed = add_trailing_means(add_physical(add_history(days, panel), panel, rain_margin), panel, trailing)
     trimmed = drop_warm_up(add_climatology(windowed, panel), panel)
     # Calendar columns depend on the date alone; computing them last keeps them out of the shuffle and the sorts.
     leading = [*days.columns, *calendar_parts(panel.date)]

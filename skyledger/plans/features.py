@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.columns import MEASURES, STATION, TEMPERATURE, WEATHER_MEASURES
+from skyledger.columns import EPSILON, MEASURES, STATION, TEMPERATURE, WEATHER_MEASURES
 from skyledger.operators import features
 from skyledger.operators.scaling import fit_scaler, scaler_table, standardize
 from skyledger.operators.sequences import scaled_windows, scaling_ranges
@@ -20,7 +20,7 @@ _OTHER_READINGS = tuple(name for name in _READINGS if name != TEMPERATURE)
 
 def world_features(world: DataFrame) -> DataFrame:
     """The feature table of the global daily series."""
-    return features.feature_table(world, WORLD).drop(*WORLD.keys)
+    return features.feature_table(world, WORLD, rain_margin=EPSILON).drop(*WORLD.keys)
 
 
 def global_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

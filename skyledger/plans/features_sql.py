@@ -33,7 +33,8 @@ _PHYSICAL = """
         - 0.000003582 * t * t * h * h AS heat_index"""
 
 _WIND = "-wind_kph * sin(radians(wind_degree)) AS wind_u, -wind_kph * cos(radians(wind_degree)) AS wind_v"
-_RAIN = "CASE WHEN precip_mm > 0.1 + 1e-9 THEN 1 ELSE 0 END AS is_rainy"
+_RAIN = "CASE WHEN precip_mm > 0.1 THEN 1 ELSE 0 END AS is_rainy"
+_MEAN_RAIN = "CASE WHEN precip_mm > 0.1 + 1e-9 THEN 1 ELSE 0 END AS is_rainy"
 
 _CLIMATOLOGY = """
     avg(temperature_celsius) OVER (PARTITION BY station_id, month(obs_date)) AS monthly_mean,
@@ -64,7 +65,7 @@ FROM ({_WITH_SHORT_NAMES} FROM station_days) {_BY_DATE} {_AFTER_WARM_UP}"""
 
 GLOBAL_FEATURE_TABLE = f"""
 WITH {DAILY_STEPS}
-SELECT obs_date, {each("{0}", MEASURES)}, {_CALENDAR}, {HISTORY_COLUMNS}, {_PHYSICAL}, {_RAIN}, {_CLIMATOLOGY}
+SELECT obs_date, {each("{0}", MEASURES)}, {_CALENDAR}, {HISTORY_COLUMNS}, {_PHYSICAL}, {_MEAN_RAIN}, {_CLIMATOLOGY}
 FROM ({_WITH_SHORT_NAMES}, 0 AS station_id FROM daily) {_BY_DATE} {_AFTER_WARM_UP}"""
 
 _STANDARDIZED = "({0} - avg({0}) OVER ()) / if(min({0}) OVER () = max({0}) OVER (), 1, stddev_pop({0}) OVER ()) AS {0}"

@@ -5,9 +5,11 @@ import pytest
 
 from skyledger.functions import calendar, distributions, stats, text, weather
 from skyledger.functions.sql import double, quote, string
+from skyledger.plans.features import derived_weather_features
 from skyledger.sources.literals import small_table
 from tests import brute_force
 from tests.awkward_tables import BAD_TIMES
+from tests.support import station_rows, to_pandas, write_tables
 
 
 def evaluate(spark, expression: str, schema: str, rows: list) -> list:
@@ -47,7 +49,12 @@ def test_saturated_air_is_at_its_dew_point(spark):
 
 def test_a_mean_on_the_rain_threshold_is_dry_in_any_order_of_summation(spark):
     means = [(0.1 + 0.2) / 3, 0.3 / 3, 0.1001, None]
-    assert evaluate(spark, weather.is_rainy("mm"), "mm double", means) == [0, 0, 1, 0]
+    assert evaluate(spark, weather.is_rainy("mm", margin=1e-9), "mm double", means) == [0, 0, 1, 0]
+
+
+def test_a_stored_amount_is_rain_as_soon_as_it_exceeds_the_threshold(spark, tmp_path):
+    folder = write_tables(tmp_path, station_days=station_rows(1, [1.0] * 3, precip_mm=[0.1, 0.1000000005, None]))
+    assert list(to_pandas(derived_weather_features(spark, folder), "obs_date").is_rainy) == [0, 1, 0]
 
 
 def test_normal_quantiles(spark):
