@@ -14,9 +14,11 @@ from skyledger.kernels import isolation
 from skyledger.kernels.neighbours import DENSITY_GUARD, NEIGHBOURS
 from skyledger.kernels.trees import Trees
 from skyledger.operators.anomalies import CONTAMINATION
+from skyledger.operators.frames import fingerprint
 from skyledger.operators.grouped import as_lists, as_matrix
 from skyledger.operators.neighbour_search import SearchSettings, approximate_neighbours
 from skyledger.operators.quantiles import exact_quantiles
+from skyledger.operators.sampling import number_at_random
 from skyledger.operators.scaling import fill_with_medians, fit_scaler, standardize
 from skyledger.runtime import checkpoint, spread
 
@@ -96,12 +98,14 @@ def approximate_local_outliers(
 
     Equal rows are searched as one point with a number of copies, so they never crowd a cell.
     """
-    # Ids come from the unscaled values, which unlike the scaler don't depend on the order of summation.
-    rows = fill_with_medians(frame, measures).withColumn("point_id", F.xxhash64(*map(quote, measures)))
-    distinct = aggregate(rows, ["point_id", *map(quote, measures)], {"copies": "count(*)"})
-    points = _points(standardize(distinct, fit_scaler(rows, measures)), ["point_id", "copies"], measures)
-    scores = outlier_factors(approximate_neighbours(points, NEIGHBOURS, search))
-    # A point that is alone in all the cells it visits has nothing to be compared with, and counts as ordinary.
-    how = "left" if frame.count() > 1 else "inner"
-    scored = rows.join(scores, "point_id", how).selectExpr(*keys, "coalesce(lof_score, 1D) AS lof_score")
+    # Points are known by their unscaled values, which unlike the scaler don't depend on the order of summation.
+    filled = fill_with_medians(frame, measures)
+    identity = fingerprint(filled, measures)
+    rows = with_columns(filled, identity)
+    distinct = checkpoint(aggregate(rows, [*identity, *map(quote, measures)], {"copies": "count(*)"}))
+    numbered = number_at_random(distinct, list(identity), distinct.count())
+    numbered = checkpoint(numbered.withColumnRenamed("place", "point_id"))
+    points = _points(standardize(numbered, fit_scaler(rows, measures)), ["point_id", "copies"], measures)
+    scores = outlier_factors(approximate_neighbours(points, NEIGHBOURS, search)).join(numbered, "point_id")
+    scored = rows.join(scores.select(*identity, "lof_score"), list(identity)).select(*keys, "lof_score")
     return _flag_highest(scored, "lof_score", "lof_anomaly", contamination, margin=EPSILON)
