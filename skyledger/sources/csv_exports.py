@@ -25,6 +25,7 @@ _NUMBERS = [name for name, kind in _SCHEMA.items() if kind == "double"]
 _NUMBERS_FIRST = [*_NUMBERS, *(name for name in _SCHEMA if name not in _NUMBERS)]
 _FIRST_LINE = r"regexp_replace(substring_index(coalesce(csv_text, ''), '\n', 1), r'\r\z', '')"
 _LAYOUT = ("file_id", "file_name", "n_columns", "positions")
+_CSV_NAMES = "*.[cC][sS][vV]{,.gz,.bz2}"
 # A header takes about a kilobyte.
 _BROADCAST_HEADERS = 100_000
 
@@ -51,21 +52,27 @@ def split_file_table(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def split_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The headers and the data lines of one CSV file, or of all ``*.csv`` files in a folder.
+    """The headers and the data lines of one CSV file, or of all ``*.csv`` files in a folder, in either case.
 
-    Large files are read in parallel blocks. A line that repeats its file's header, as in concatenated exports, is
-    not a report.
+    Other files are named in a warning. Large files are read in parallel blocks, and give the same lines as
+    ``split_file_table`` does.
     """
     if not matching_paths(spark, path):
         raise FileNotFoundError(f"There is no CSV export to load: {path} does not exist.")
-    text = spark.read.option("pathGlobFilter", "*.{csv,csv.gz,csv.bz2}").text(path)
-    text = text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS start", "value AS line")
+    text = spark.read.text(path, lineSep="\n", pathGlobFilter=_CSV_NAMES)
+    if skipped := set(spark.read.text(path).inputFiles()) - set(text.inputFiles()):
+        log.warning("%d files are skipped because they aren't named as CSV, for example %s", len(skipped), min(skipped))
+    line = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+    text = text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS start", line)
     first_blocks = text.where("start = 0").withColumn("line_no", F.monotonically_increasing_id())
     files = aggregate(first_blocks, ["file_name"], {"header": "min_by(line, line_no)"})
     headers = checkpoint(_describe_headers(files.withColumn("file_id", F.xxhash64("file_name"))))
     layouts = broadcast_if_small(headers.select(*_LAYOUT, "header"), _BROADCAST_HEADERS)
-    lines = text.join(layouts, "file_name").where("line != header AND line != ''")
-    return headers, lines.select(*_LAYOUT, "line")
+    lines = text.join(layouts, "file_name").where("line != ''")
+    # A block doesn't know its line numbers. Of the lines that equal the header, all but one are data.
+    like_header = checkpoint(aggregate(lines.where("line = header"), [*_LAYOUT, "line"], {"n_lines": "int(count(*))"}))
+    repeated = like_header.selectExpr(*_LAYOUT, "explode(array_repeat(line, n_lines - 1)) AS line")
+    return headers, lines.where("line != header").select(*_LAYOUT, "line").unionByName(repeated)
 
 
 def check_headers(headers: DataFrame) -> None:
