@@ -63,12 +63,12 @@ def code_book(frame: DataFrame, columns: Sequence[str], small_bytes: int = SMALL
     return number_categories(counts, is_small).withColumn("is_mode", is_mode)
 
 
-def encode(frame: DataFrame, column: str, counts: DataFrame, is_small: bool) -> DataFrame:
-    """Add ``<column>_encoded`` from the ``value_counts`` of the column. Values that they lack get null.
+def encode(frame: DataFrame, column: str, book: DataFrame, is_small: bool) -> DataFrame:
+    """Add ``<column>_encoded`` from the column's entries in ``number_categories``. Values that they lack get null.
 
     A large book is joined by shuffle, where adaptive execution splits the partitions of hot values.
     """
-    book = number_categories(counts.where(f"column_name = {string(column)}"), is_small)
-    book = book.selectExpr("category AS coded_value", f"code AS {quote(column + '_encoded')}")
+    entries = book.where(f"column_name = {string(column)}")
+    entries = entries.selectExpr("category AS coded_value", f"code AS {quote(column + '_encoded')}")
     matches = F.expr(f"{quote(column)} = coded_value")
-    return frame.join(F.broadcast(book) if is_small else book, matches, "left").drop("coded_value")
+    return frame.join(F.broadcast(entries) if is_small else entries, matches, "left").drop("coded_value")

@@ -7,7 +7,7 @@ fences and codes, and applying them is a projection.
 import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,11 @@ from skyledger.functions.calendar import report_time
 from skyledger.functions.sql import aggregate, array, double, quote, string, with_columns
 from skyledger.functions.stats import clip
 from skyledger.functions.text import strip_white_space
-from skyledger.operators.categories import SMALL_BOOK_BYTES, encode, value_counts, vocabularies
+from skyledger.operators.categories import SMALL_BOOK_BYTES, encode, number_categories, value_counts, vocabularies
 from skyledger.operators.frames import fingerprint, numeric_columns, present, text_columns, without_nan
 from skyledger.operators.quantiles import QUARTILES, OrderStatistics, interpolate, order_statistics
 from skyledger.runtime import checkpoint, in_parallel, stage
+from skyledger.sources.literals import small_table
 
 # Values more than this many interquartile ranges beyond the quartiles are outliers.
 FENCE_FACTOR = 3.0
@@ -56,7 +57,7 @@ class NumberRule:
     def expression(self, value: str) -> str:
         """The whole rule as one SQL ``CASE``: a value stays as it is, or becomes one of three constants."""
         if self.fill is None:
-            return value
+            return clip(value, *self.bounds)
         low, high = map(self.clipped, self.ordinary_range)
         return (
             f"CASE WHEN {value} IS NULL THEN {double(self.cleaned(self.fill))}"
@@ -65,11 +66,58 @@ class NumberRule:
         )
 
 
+@dataclass(frozen=True)
+class CleaningModel:
+    """All that cleaning learns from distinct reports, so that later ones can be cleaned in the same way.
+
+    ``book`` has the ``code`` of each ``column_name`` and ``category``. ``is_small`` says for each encoded column
+    whether its part of the book may be broadcast.
+    """
+
+    TABLES: ClassVar = ("cleaning_number_rules", "cleaning_text_fills", "cleaning_code_book")
+
+    rules: Mapping[str, NumberRule]
+    text_fills: Mapping[str, str]
+    is_small: Mapping[str, bool]
+    book: DataFrame
+
+    def apply(self, distinct: DataFrame) -> DataFrame:
+        """Fill gaps, clip, replace outliers and add codes, which are null for unseen categories."""
+        frame = distinct.withColumns({n: F.coalesce(quote(n), F.lit(fill)) for n, fill in self.text_fills.items()})
+        for name, is_small in self.is_small.items():
+            frame = encode(frame, name, self.book, is_small)
+        return apply_number_rules(frame, self.rules)
+
+    def as_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The model as its three ``TABLES``, for saving."""
+        numbers = [(name, rule.fill, rule.bounds, rule.fences, rule.replacement) for name, rule in self.rules.items()]
+        rule_columns = "name string, fill double, bounds array<double>, fences array<double>, replacement double"
+        texts = [(name, fill, self.is_small.get(name)) for name, fill in self.text_fills.items()]
+        spark, text_columns = self.book.sparkSession, "name string, fill string, has_small_book boolean"
+        return small_table(spark, numbers, rule_columns), small_table(spark, texts, text_columns), self.book
+
+    @classmethod
+    def from_tables(cls, numbers: DataFrame, texts: DataFrame, book: DataFrame) -> "CleaningModel":
+        """The model that ``as_tables`` described. One row per column is collected."""
+        rules = {
+            name: NumberRule(fill, tuple(bounds), fences and tuple(fences), replacement)
+            for name, fill, bounds, fences, replacement in numbers.collect()
+        }
+        rows = {row.name: row for row in texts.collect()}
+        is_small = {name: rows[name].has_small_book for name in CATEGORIES if name in rows}
+        return cls(rules, {name: row.fill for name, row in rows.items()}, is_small, book)
+
+
 class Cleaned(NamedTuple):
-    """The clean reports, and one row that counts what was dropped or corrected on the way."""
+    """The reports, and one row that counts what was dropped or corrected on the way.
+
+    ``copies`` has every distinct report before filling, also those without a valid time, with its ``n_copies``.
+    """
 
     reports: DataFrame
     tally: DataFrame
+    copies: DataFrame
+    model: CleaningModel | None = None
 
 
 def collect_bounds(bounds: DataFrame, columns: Sequence[str]) -> Bounds:
@@ -122,7 +170,8 @@ def distinct_reports(raw: DataFrame, aliases: DataFrame, columns: Sequence[str]
         "n_removed_repeats": f"sum(n_copies - 1) FILTER (WHERE {is_timed})",
         "n_clean_rows": f"count_if({is_timed})",
     }
-    return Cleaned(distinct.where(is_timed).selectExpr(*map(quote, wanted)), aggregate(distinct, [], tally).fillna(0))
+    timed = distinct.where(is_timed).selectExpr(*map(quote, wanted))
+    return Cleaned(timed, aggregate(distinct, [], tally).fillna(0), distinct)
 
 
 def fences(q1: float, q3: float, factor: float = FENCE_FACTOR) -> tuple[float, float]:
@@ -189,22 +238,28 @@ def count_changes(frame: DataFrame, rules: Mapping[str, NumberRule]) -> DataFram
     return frame.selectExpr(f"{array(rows)} AS changes").selectExpr("inline(changes)")
 
 
-def fill_and_encode_text(
-    frame: DataFrame, encoded: Sequence[str] = CATEGORIES, small_bytes: int = SMALL_BOOK_BYTES
-) -> DataFrame:
-    """Fill every text column with its commonest value, and add integer codes for the ``encoded`` ones."""
-    columns = text_columns(frame)
-    if not columns:
-        return frame
-    counts = checkpoint(value_counts(frame, columns))
-    known = vocabularies(counts)
-    frame = frame.fillna({quote(name): known[name].commonest if name in known else UNKNOWN for name in columns})
-    for name in present(frame, encoded):
-        if name in known:
-            frame = encode(frame, name, counts, is_small=known[name].n_bytes <= small_bytes)
-        else:
-            frame = frame.withColumn(f"{name}_encoded", F.lit(0))
-    return frame
+def _fit_text(frame: DataFrame, encoded: Sequence[str], small_bytes: int) -> tuple[dict, dict, DataFrame]:
+    """The commonest value of every text column, and the code book of the ``encoded`` ones."""
+    columns, encoded = text_columns(frame), present(frame, encoded)
+    counted = "column_name string, category string, n_rows bigint"
+    counts = checkpoint(value_counts(frame, columns)) if columns else small_table(frame.sparkSession, [], counted)
+    known = vocabularies(counts) if columns else {}
+    is_small = {name: name not in known or known[name].n_bytes <= small_bytes for name in encoded}
+    unknown = small_table(frame.sparkSession, [(name, UNKNOWN, 0) for name in encoded if name not in known], counted)
+    book = number_categories(counts.where(F.col("column_name").isin(encoded)).union(unknown), all(is_small.values()))
+    return {name: known[name].commonest if name in known else UNKNOWN for name in columns}, is_small, book
+
+
+def fit_cleaning(
+    distinct: DataFrame, bounds: Bounds, encoded: Sequence[str] = CATEGORIES, small_bytes: int = SMALL_BOOK_BYTES
+) -> CleaningModel:
+    """Learn all fills, fences and codes, in one pass over the numbers and one over the text at the same time."""
+    rules, text = in_parallel(
+        distinct.sparkSession,
+        lambda: fit_number_rules(distinct, bounds),
+        lambda: _fit_text(distinct, encoded, small_bytes),
+    )
+    return CleaningModel(rules, *text)
 
 
 def clean(raw: DataFrame, aliases: DataFrame, bounds: Bounds, columns: Sequence[str] | None = None) -> Cleaned:
@@ -212,9 +267,6 @@ def clean(raw: DataFrame, aliases: DataFrame, bounds: Bounds, columns: Sequence[
 
     Naming ``columns`` returns just those, with the same values, and spares the work on the others and on codes.
     """
-    distinct, tally = distinct_reports(raw, aliases, columns)
-    encoded = () if columns else CATEGORIES
-    rules, with_text = in_parallel(
-        raw.sparkSession, lambda: fit_number_rules(distinct, bounds), lambda: fill_and_encode_text(distinct, encoded)
-    )
-    return Cleaned(apply_number_rules(with_text, rules), tally)
+    distinct = distinct_reports(raw, aliases, columns)
+    model = fit_cleaning(distinct.reports, bounds, () if columns else CATEGORIES)
+    return distinct._replace(reports=model.apply(distinct.reports), model=model)

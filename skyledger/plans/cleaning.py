@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from skyledger.columns import CATEGORIES, DATE, LOCATION, MEASURES, WEATHER_MEASURES
 from skyledger.operators import cleaning
-from skyledger.operators.audit import with_obs_date
+from skyledger.operators.audit import summarize, with_obs_date
 from skyledger.operators.categories import code_book
 from skyledger.operators.cleaning import Cleaned
+from skyledger.operators.ledger import cleaning_ledger
+from skyledger.operators.profiles import describe
 from skyledger.operators.scaling import fit_scaler, scaler_table
 from skyledger.operators.series import group_means, regularize
 from skyledger.panel import STATIONS, WORLD
-from skyledger.runtime import in_parallel, stage
+from skyledger.runtime import checkpoint, in_parallel, releasing_stages, stage
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import read_table
 
@@ -39,7 +41,9 @@ def as_world(daily: DataFrame) -> DataFrame:
 
 def world_series(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
     """Some measures of the global daily series, for a job that runs on its own."""
-    return as_world(group_means(clean_columns(spark, data_dir, DATE, *measures), [DATE], measures))
+    with releasing_stages(spark):
+        daily = checkpoint(group_means(clean_columns(spark, data_dir, DATE, *measures), [DATE], measures))
+    return as_world(daily)
 
 
 def publish_clean(cleaned: Cleaned, output: OutputFolder) -> DataFrame:
@@ -53,6 +57,29 @@ def publish_clean(cleaned: Cleaned, output: OutputFolder) -> DataFrame:
     return clean
 
 
+def publish_with_ledger(raw: DataFrame, data_dir: str, output: OutputFolder) -> tuple[DataFrame, DataFrame]:
+    """Write a first look at the raw reports, the clean table and the ledger of its cleaning; return the last two."""
+
+    def write_profile() -> None:
+        profile = describe(raw, WEATHER_MEASURES)
+        decimals = {name: 3 for name, kind in profile.dtypes if kind == "double"}
+        output.write_report("numeric_profile", profile.coalesce(1), ["measure_name"], decimals)
+
+    def write_clean() -> list[DataFrame]:
+        cleaned = clean_with_rules(raw, data_dir)
+        return in_parallel(
+            output.spark,
+            lambda: publish_clean(cleaned, output),
+            lambda: output.write_report("cleaning_ledger", cleaning_ledger(raw, cleaned).coalesce(1), ["stage_no"]),
+        )
+
+    with releasing_stages(output.spark):
+        (clean, ledger), *_ = in_parallel(
+            output.spark, write_clean, write_profile, lambda: output.write_report("dataset_summary", summarize(raw))
+        )
+    return clean, ledger
+
+
 def publish_daily(clean: DataFrame, output: OutputFolder) -> DataFrame:
     """Write the global daily means and the scaler of their weather measures; return the means."""
     daily = output.write_table("daily_global_means", group_means(clean, [DATE], MEASURES))
@@ -62,8 +89,15 @@ def publish_daily(clean: DataFrame, output: OutputFolder) -> DataFrame:
 
 def clean_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The clean table: valid times, right countries, no repeats, gaps or outliers, and codes for the categories."""
-    cleaned = clean_with_rules(read_table(spark, data_dir, "observations"), data_dir)
-    return publish_clean(cleaned, OutputFolder(spark, output_dir))
+    with releasing_stages(spark):
+        cleaned = clean_with_rules(read_table(spark, data_dir, "observations"), data_dir)
+        return publish_clean(cleaned, OutputFolder(spark, output_dir))
+
+
+def run_cleaning_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What each stage of cleaning dropped or changed, and how many rows, gaps and countries it left."""
+    raw = read_table(spark, data_dir, "observations")
+    return publish_with_ledger(raw, data_dir, OutputFolder(spark, output_dir))[1]
 
 
 def daily_global_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,9 +13,13 @@ def each(template: str, columns: Iterable[str], separator: str = ", ") -> str:
     return separator.join(template.format(column) for column in columns)
 
 
+def _stripped(column: str) -> str:
+    return rf"regexp_replace({column}, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')"
+
+
 def fixed_country(column: str) -> str:
     """A country name, stripped and looked up in the aliases."""
-    stripped = rf"regexp_replace({column}, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')"
+    stripped = _stripped(column)
     return f"coalesce((SELECT a.country FROM country_aliases a WHERE a.spelling = {stripped}), {stripped})"
 
 
@@ -92,6 +96,38 @@ FROM fences"""
 
 CLEANING_CHANGE_REPORT = f"WITH {_FENCE_STEPS} {each(_CHANGES, MEASURES, ' UNION ALL ')}"
 
+_IS_IMPOSSIBLE = "{0} != " + CLIPPED_VALUE
+_MISSING_CELLS = each("count(*) - count({0})", [*_NUMBERS, *_TEXTS, "last_updated"], " + ")
+
+
+def _ledger_row(number: int, name: str, rows: str, changed: str) -> str:
+    return f"""
+SELECT {number} AS stage_no, '{name}' AS stage_name, count(*) AS n_rows, ({changed})::BIGINT AS n_changed,
+    {_MISSING_CELLS} AS n_missing, count(DISTINCT country) AS n_countries
+FROM {rows}"""
+
+
+_LEDGER_STAGES = [
+    ("load", "loaded", "0"),
+    ("parse_times", "timed", "SELECT count(*) FROM reports WHERE obs_date IS NULL"),
+    (
+        "fix_countries",
+        "named",
+        f"SELECT count(*) FROM timed WHERE {_stripped('country')} IN (SELECT spelling FROM country_aliases)",
+    ),
+    ("drop_repeats", "distinct_reports", "(SELECT count(*) FROM named) - count(*)"),
+    ("fill_missing", "filled", f"(SELECT {_MISSING_CELLS} FROM distinct_reports) - ({_MISSING_CELLS})"),
+    ("clip_bounds", "clipped", f"SELECT {each(f'count(*) FILTER ({_IS_IMPOSSIBLE})', _NUMBERS, ' + ')} FROM filled"),
+    ("replace_outliers", "clean", f"SELECT {each(f'count(*) FILTER ({_IS_OUTLIER})', MEASURES, ' + ')} FROM clipped"),
+]
+
+RUN_CLEANING_LEDGER = f"""
+WITH {CLEAN_STEPS},
+loaded AS (SELECT * REPLACE ({each("CASE WHEN NOT isnan({0}) THEN {0} END AS {0}", _NUMBERS)}) FROM observations),
+timed AS (SELECT * FROM reports WHERE obs_date IS NOT NULL),
+named AS (SELECT * REPLACE ({fixed_country("t.country")} AS country) FROM timed t)
+{" UNION ALL ".join(_ledger_row(number, *stage) for number, stage in enumerate(_LEDGER_STAGES))}"""
+
 CATEGORY_CODES = f"""
 SELECT column_name, category, count(*) AS n_rows,
     (row_number() OVER (PARTITION BY column_name ORDER BY category) - 1)::INT AS code,

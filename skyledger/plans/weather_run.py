@@ -24,7 +24,7 @@ from skyledger.plans.evaluation import run_ensembles
 from skyledger.plans.explanations import run_importance
 from skyledger.plans.features import world_features
 from skyledger.plans.ingest import ingest_observation_files
-from skyledger.runtime import in_parallel
+from skyledger.runtime import in_parallel, releasing_stages
 from skyledger.sources.literals import small_table
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import conform, normalize_names, read_table
@@ -118,19 +118,21 @@ def _validate(world: DataFrame, output: OutputFolder, switches: Switches) -> Res
 def run_weather_jobs(raw: DataFrame, data_dir: str, output: OutputFolder, switches: Switches = Switches()) -> Results:
     """Run all jobs on ``raw`` reports, with the aliases and bounds in ``data_dir``; returns their written results.
 
-    The last result is the report ``run_summary``, with the number of rows of each of the others.
+    The last result is the report ``run_summary``, with the number of rows of each of the others. Whatever the switches,
+    the run also writes a summary and a profile of the raw reports and the ledger of their cleaning.
     """
     aliases = read_table(output.spark, data_dir, "country_aliases")
     results = _run_together(output, data_audit=lambda: audit.run_audit(raw, aliases, output))
-    clean = results["clean_observations"] = cleaning.publish_clean(cleaning.clean_with_rules(raw, data_dir), output)
+    clean = results["clean_observations"] = cleaning.publish_with_ledger(raw, data_dir, output)[0]
     daily = results["daily_global_means"] = cleaning.publish_daily(clean, output)
-    world = cleaning.as_world(daily)
 
-    branches = [partial(_analyse, clean, world, output), partial(_compare_regions, clean, output)]
-    if not switches.skip_models:
-        branches += [partial(_forecast, world, output, switches), partial(_validate, world, output, switches)]
-    for branch in in_parallel(output.spark, *branches):
-        results |= branch
+    with releasing_stages(output.spark):
+        world = cleaning.as_world(daily)
+        branches = [partial(_analyse, clean, world, output), partial(_compare_regions, clean, output)]
+        if not switches.skip_models:
+            branches += [partial(_forecast, world, output, switches), partial(_validate, world, output, switches)]
+        for branch in in_parallel(output.spark, *branches):
+            results |= branch
 
     sizes = zip(results, in_parallel(output.spark, *(result.count for result in results.values())), strict=True)
     summary = small_table(output.spark, sizes, "job_name string, n_rows bigint")

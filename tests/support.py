@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.runtime import shared_folder
+from skyledger.sources.files import matching_paths
 from skyledger.sources.tables import SCHEMAS, schema_of
 
 FIRST_DAY = dt.date(2021, 1, 1)
@@ -90,10 +92,14 @@ def read_report(output_dir: Path | str, name: str) -> list[dict[str, str]]:
     return rows
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def staged_tables(spark: SparkSession) -> list[str]:
+    return matching_paths(spark, f"{shared_folder(spark)}/skyledger/stage-*")
+
+
+def run_sql(statement: str, data_dir: str, tables: Iterable[str] = tuple(SCHEMAS)) -> pa.Table:
     """A statement's result in an in-process DuckDB that sees the input tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(data_dir) / f"{name}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return pa.table(connection.sql(statement))
