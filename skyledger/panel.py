@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from skyledger.columns import DATE, STATION, TEMPERATURE
+from skyledger.columns import DATE, LOCATION, STATION, TEMPERATURE
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,7 @@ class Panel:
 
 
 STATIONS = Panel((STATION,))
+PLACES = Panel((LOCATION,))
 # The global daily series is a panel with one key value, so every per-series operator applies to it.
 WORLD = Panel(("scope",))
 FORECASTS = Panel(("series_id",), date="target_date", value="actual")
