@@ -19,6 +19,8 @@ from skyledger.plans import (
     features_sql,
     regional,
     regional_sql,
+    spells,
+    spells_sql,
     updates,
     updates_sql,
 )
@@ -37,6 +39,7 @@ STATEMENTS = {
     cleaning.clean_observations: cleaning_sql.CLEAN_OBSERVATIONS,
     cleaning.daily_global_means: cleaning_sql.DAILY_GLOBAL_MEANS,
     cleaning.cleaning_change_report: cleaning_sql.CLEANING_CHANGE_REPORT,
+    cleaning.run_cleaning_ledger: cleaning_sql.RUN_CLEANING_LEDGER,
     cleaning.category_codes: cleaning_sql.CATEGORY_CODES,
     cleaning.daily_location_means: cleaning_sql.DAILY_LOCATION_MEANS,
     cleaning.regularize_daily_series: cleaning_sql.REGULARIZE_DAILY_SERIES,
@@ -71,6 +74,9 @@ STATEMENTS = {
     regional.precipitation_map_points: regional_sql.PRECIPITATION_MAP_POINTS,
     anomalies.zscore_anomalies: anomalies_sql.ZSCORE_ANOMALIES,
     anomalies.country_extreme_days: anomalies_sql.COUNTRY_EXTREME_DAYS,
+    spells.station_heat_waves: spells_sql.STATION_HEAT_WAVES,
+    spells.stuck_instrument_runs: spells_sql.STUCK_INSTRUMENT_RUNS,
+    spells.station_level_shifts: spells_sql.STATION_LEVEL_SHIFTS,
     evaluation.ensemble_averages: evaluation_sql.ENSEMBLE_AVERAGES,
     evaluation.forecast_error_metrics: evaluation_sql.FORECAST_ERROR_METRICS,
     evaluation.recent_forecast_vs_actual: evaluation_sql.RECENT_FORECAST_VS_ACTUAL,
