@@ -6,13 +6,15 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from skyledger.columns import EPSILON
-from skyledger.functions.sql import aggregate, array, quote, string, with_columns
+from skyledger.functions.sql import aggregate, array, double, quote, string, with_columns
 from skyledger.operators.frames import without_nan
 from skyledger.panel import Panel
 from skyledger.sources.literals import small_table
 
 Pairs = Sequence[tuple[str, str]]
 
+_CENTRING_ROWS = 1000
+
 
 def _correlate(frame: DataFrame, keys: Sequence[str], pairs: Pairs, flat_range: float = 0.0) -> DataFrame:
     """``n_pairs`` and ``r`` per group and index into ``pairs``, over the rows that have both values.
@@ -28,17 +30,46 @@ def _correlate(frame: DataFrame, keys: Sequence[str], pairs: Pairs, flat_range:
     return aggregate(values, [*keys, "slot"], {"n_pairs": "count(*)", "r": f"IF({varies}, {r}, NULL)"})
 
 
+def _named(found: DataFrame, pairs: Pairs) -> DataFrame:
+    rows = [(slot, *pair) for slot, pair in enumerate(pairs)]
+    names = small_table(found.sparkSession, rows, "slot int, measure_a string, measure_b string")
+    return names.join(found, "slot", "left").select("measure_a", "measure_b", "n_pairs", "r").fillna({"n_pairs": 0})
+
+
 def correlate_pairs(frame: DataFrame, pairs: Pairs, flat_range: float = 0.0) -> DataFrame:
     """One row for each pair of columns, also if no row has both values, from one pass."""
-    rows = [(slot, *pair) for slot, pair in enumerate(pairs)]
-    names = small_table(frame.sparkSession, rows, "slot int, measure_a string, measure_b string")
-    found = names.join(_correlate(frame, [], pairs, flat_range), "slot", "left")
-    return found.selectExpr("measure_a", "measure_b", "coalesce(n_pairs, 0) AS n_pairs", "r")
+    return _named(_correlate(frame, [], pairs, flat_range), pairs)
 
 
 def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every unordered pair of columns, each over all rows that have its two values."""
-    return correlate_pairs(frame, list(combinations(sorted(columns), 2)))
+    """Every unordered pair of up to 63 columns, each over all rows that have its two values.
+
+    Rows aren't multiplied by pairs. Sums and products are gathered for each pattern of missing values, and a pair adds
+    up the patterns that have both its columns. Values are first shifted by a rough centre, taken from the first rows;
+    that changes no correlation, but keeps the sums of squares precise.
+    """
+    columns = sorted(columns)
+    slots = range(len(columns))
+    values = without_nan(frame).selectExpr(*(f"double({quote(name)}) AS x{i}" for i, name in enumerate(columns)))
+    centres = values.limit(_CENTRING_ROWS).selectExpr(*(f"coalesce(median(x{i}), 0D)" for i in slots)).first()
+    shifted = with_columns(values, {f"d{i}": f"coalesce(x{i} - {double(centres[i])}, 0D)" for i in slots})
+    moments = {
+        "n": "count(*)",
+        **{f"{end}{i}": f"{end}(x{i})" for i in slots for end in ("min", "max")},
+        **{f"sum{i}": f"sum(d{i})" for i in slots},
+        **{f"sum{i}_{j}": f"sum(d{i} * d{j})" for i, j in combinations_with_replacement(slots, 2)},
+    }
+    pattern = " | ".join(f"IF(x{i} IS NULL, {2**i}L, 0L)" for i in slots)
+    sides = array(
+        f"struct({slot} AS slot, n, min{a} AS min_a, max{a} AS max_a, min{b} AS min_b, max{b} AS max_b, "
+        f"sum{a} AS a, sum{b} AS b, sum{a}_{a} AS aa, sum{a}_{b} AS ab, sum{b}_{b} AS bb)"
+        for slot, (a, b) in enumerate(combinations(slots, 2))
+    )
+    parts = aggregate(shifted, [f"{pattern} AS pattern"], moments).selectExpr(f"inline({sides})").dropna()
+    aa, ab, bb = (f"(sum({x}{y}) - sum({x}) * sum({y}) / sum(n))" for x, y in ("aa", "ab", "bb"))
+    varies = f"min(min_a) < max(max_a) AND min(min_b) < max(max_b) AND {aa} * {bb} > 0"
+    r = f"IF({varies}, greatest(-1D, least(1D, {ab} / sqrt({aa} * {bb}))), NULL)"
+    return _named(aggregate(parts, ["slot"], {"n_pairs": "sum(n)", "r": r}), list(combinations(columns, 2)))
 
 
 def complete_case_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

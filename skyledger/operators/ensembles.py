@@ -1,13 +1,15 @@
 """Blending the forecasts of each series' models. Models are matched by date, never by position."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.columns import EPSILON
-from skyledger.functions.sql import aggregate, with_columns
+from skyledger.functions.sql import aggregate, array, string, with_columns
 from skyledger.functions.stats import error_metrics
 from skyledger.operators.evaluation import model_errors
-from skyledger.operators.grouped import Columns, per_series
+from skyledger.operators.grouped import Columns, as_matrix, per_series
 from skyledger.operators.series import with_positions
 from skyledger.panel import Panel
 from skyledger.runtime import spread
@@ -15,6 +17,8 @@ from skyledger.runtime import spread
 RIDGE_PENALTY = 1.0
 # A model without any error can't be weighted by its inverse, and gets the weight 1.
 _INVERSE_RMSE = "coalesce(try_divide(1D, rmse), 1D)"
+_STACKED = "aggregate(zip_with(coefficients, members.predicted, (c, p) -> c * p), intercept, (sum, term) -> sum + term)"
+_BLENDS = {"Simple Average": "simple_average", "Weighted Average": "weighted_average", "Stacking": _STACKED}
 
 
 def model_weights(forecasts: DataFrame, panel: Panel) -> DataFrame:
@@ -30,6 +34,10 @@ def shared_days(forecasts: DataFrame, panel: Panel) -> DataFrame:
     ``members`` lists the models' predictions by name. ``in_fit`` marks the first half of the days, from which
     stacking learns. One shuffle by series serves all steps.
     """
+    return _all_days(forecasts, panel).where("is_shared").drop("is_shared")
+
+
+def _all_days(forecasts: DataFrame, panel: Panel) -> DataFrame:
     weighted = with_columns(
         spread(forecasts, *panel.keys),
         {"model_no": f"dense_rank() {panel.ordered_by('model_name')}"},
@@ -45,22 +53,27 @@ def shared_days(forecasts: DataFrame, panel: Panel) -> DataFrame:
         "actual": within_range("avg(actual)", "actual"),
         "simple_average": within_range("avg(predicted)", "predicted"),
         "weighted_average": within_range("sum(weight * predicted) / sum(weight)", "predicted"),
-        "members": "sort_array(collect_list((model_name, predicted)))",
+        "members": "sort_array(collect_list((model_name, predicted, actual)))",
     }
     days = aggregate(weighted.where("n_models >= 2"), [*panel.row_key, "n_models"], blends)
-    numbered = with_positions(days.where("size(members) = n_models"), panel)
-    return with_columns(numbered, {"in_fit": "position <= greatest(1, length DIV 2)"}).drop("position", "length")
+    days = with_columns(days, {"is_shared": "size(members) = n_models"})
+    numbered = with_positions(days, panel.split_by("is_shared"))
+    in_fit = "is_shared AND position <= greatest(1, length DIV 2)"
+    return with_columns(numbered, {"in_fit": in_fit}).drop("position", "length")
+
+
+def _ridge(predictions: np.ndarray, actual: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+    centred = predictions - predictions.mean(axis=0)
+    gram = centred.T @ centred + penalty * np.eye(centred.shape[1])
+    coefficients = np.linalg.solve(gram, centred.T @ (actual - actual.mean()))
+    return actual.mean() - predictions.mean(axis=0) @ coefficients, coefficients
 
 
 def fit_stacking(days: DataFrame, panel: Panel, penalty: float = RIDGE_PENALTY) -> DataFrame:
     """A ridge blend with a free ``intercept`` for each series of ``shared_days``; one coefficient per model."""
 
     def solve(series: Columns) -> dict[str, list]:
-        predictions, actual = np.stack(series["predictions"]), series["actual"]
-        centred = predictions - predictions.mean(axis=0)
-        gram = centred.T @ centred + penalty * np.eye(centred.shape[1])
-        coefficients = np.linalg.solve(gram, centred.T @ (actual - actual.mean()))
-        intercept = actual.mean() - predictions.mean(axis=0) @ coefficients
+        intercept, coefficients = _ridge(np.stack(series["predictions"]), series["actual"], penalty)
         return {"intercept": [intercept], "model_names": [series["model_names"][0]], "coefficients": [coefficients]}
 
     fitting = days.where("in_fit").selectExpr(
@@ -72,29 +85,30 @@ def fit_stacking(days: DataFrame, panel: Panel, penalty: float = RIDGE_PENALTY)
 
 def add_stacked(days: DataFrame, blends: DataFrame, panel: Panel) -> DataFrame:
     """Add ``stacked``, the output of each series' blend from ``fit_stacking``, to its ``shared_days``."""
-    terms = "zip_with(coefficients, members.predicted, (coefficient, prediction) -> coefficient * prediction)"
-    stacked = f"aggregate({terms}, intercept, (total, term) -> total + term) AS stacked"
-    return days.join(blends, list(panel.keys)).selectExpr(*days.columns, stacked)
-
-
-def compare(forecasts: DataFrame, panel: Panel) -> DataFrame:
-    """Errors of each series' models and of their three blends; ``is_best`` marks the lowest RMSE."""
-    days = shared_days(forecasts, panel)
-    blended = add_stacked(days, fit_stacking(days, panel), panel).selectExpr(
-        *panel.keys,
-        "actual",
-        "stack(3, 'Simple Average', simple_average, 'Weighted Average', weighted_average, 'Stacking', stacked)"
-        " AS (model_name, predicted)",
-    )
-    singles = with_columns(
-        model_errors(forecasts, panel), {"model_type": "'Individual'", "n_models": f"count(*) {panel.whole}"}
-    )
-    ensembles = with_columns(model_errors(blended, panel), {"model_type": "'Ensemble'"})
-    return singles.where("n_models >= 2").drop("n_models").unionByName(ensembles).selectExpr(
-        *panel.keys,
-        "model_type",
-        "model_name",
-        "n_days",
-        *error_metrics(),
-        f"rmse - min(rmse) {panel.whole} <= {EPSILON} AS is_best",
-    )
+    return days.join(blends, list(panel.keys)).selectExpr(*days.columns, f"{_STACKED} AS stacked")
+
+
+def compare(forecasts: DataFrame, panel: Panel, penalty: float = RIDGE_PENALTY) -> DataFrame:
+    """Errors of each series' models and of their three blends; ``is_best`` marks the lowest RMSE.
+
+    A series is folded into one row for its ridge fit and unfolded again, so forecasts are read and shuffled once.
+    """
+
+    @F.arrow_udf("intercept double, coefficients array<double>")
+    def fit_blend(samples: pa.Array) -> pa.Array:
+        matrices = (as_matrix(sample.values) if len(sample) else np.zeros((1, 1)) for sample in samples)
+        blends = [_ridge(matrix[:, 1:], matrix[:, 0], penalty) for matrix in matrices]
+        return pa.array(blends, pa.struct({"intercept": pa.float64(), "coefficients": pa.list_(pa.float64())}))
+
+    lists = {
+        "days": "collect_list((actual, simple_average, weighted_average, members, is_shared))",
+        "sample": "collect_list(IF(in_fit, array_prepend(members.predicted, actual), NULL))",
+    }
+    fitted = aggregate(_all_days(forecasts, panel), panel.keys, lists).withColumn("blend", fit_blend("sample"))
+    entry = "struct('{}' AS model_type, {} AS model_name, {} AS actual, {} AS predicted)".format
+    singles = f"transform(members, m -> {entry('Individual', 'm.model_name', 'm.actual', 'm.predicted')})"
+    blends = array(entry("Ensemble", string(name), "actual", value) for name, value in _BLENDS.items())
+    days = fitted.selectExpr(*panel.keys, "blend.*", "inline(days)")
+    scored = days.selectExpr(*panel.keys, f"inline({singles} || IF(is_shared, {blends}, array()))")
+    errors = model_errors(scored, panel.split_by("model_type"))
+    return with_columns(errors, {"is_best": f"rmse - min(rmse) {panel.whole} <= {EPSILON}"})

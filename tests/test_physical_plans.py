@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from skyledger.operators import ensembles
+from skyledger.panel import FORECASTS
 from skyledger.plans import (
     anomalies,
     audit,
@@ -12,8 +14,10 @@ from skyledger.plans import (
     evaluation,
     exploration,
     features,
+    spells,
     station_forecasts,
 )
+from skyledger.sources.tables import read_table
 
 ONE_SCAN_AND_ONE_SHUFFLE = [
     audit.missing_value_audit,
@@ -33,6 +37,9 @@ ONE_SCAN_AND_ONE_SHUFFLE = [
     exploration.station_temperature_trends,
     anomalies.zscore_anomalies,
     anomalies.lof_anomalies,
+    spells.station_heat_waves,
+    spells.stuck_instrument_runs,
+    spells.station_level_shifts,
     station_forecasts.seasonal_arima_forecast,
     station_forecasts.thirty_day_outlook,
     station_forecasts.station_boosted_forecast,
@@ -79,3 +86,19 @@ def test_scans_read_only_the_columns_and_rows_in_use(plan_of):
 def test_reports_of_a_hot_place_are_combined_before_the_shuffle(plan_of, job):
     found = steps(plan_of(job))
     assert found[found.index("Exchange") - 1] == "HashAggregate"
+
+
+def test_the_ensemble_comparison_shuffles_forecasts_once_and_then_only_their_errors(plan_of):
+    found = steps(plan_of(lambda *source: ensembles.compare(read_table(*source, "forecast_log"), FORECASTS)))
+    first_errors = found.index("HashAggregate", found.index("ArrowEvalPython"))
+    assert (found.count("Scan"), found[:first_errors].count("Exchange"), found.count("Exchange")) == (1, 1, 3)
+
+
+def test_the_summary_reads_all_columns_once_and_three_once_more(plan_of):
+    widths = [schema.count(":") for schema in re.findall("ReadSchema: (.*)", plan_of(audit.dataset_summary))]
+    assert sorted(widths) == [3, 28]
+
+
+def test_correlations_aggregate_reports_before_anything_is_multiplied_by_pairs(plan_of):
+    found = steps(plan_of(exploration.measure_correlation_matrix))
+    assert found.count("Scan") == 1 and found.index("Generate") > found.index("Exchange") > found.index("HashAggregate")
