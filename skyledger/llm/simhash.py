@@ -90,7 +90,9 @@ def link_fingerprints(
     trees = stage(map_blocks(shards, lambda: plant, f"tree {bk_tree.TREE}", "members", _SHARD))
     if members.count() <= max_broadcast_nodes:
         trees = F.broadcast(trees)
-    return members.join(trees, _SHARD).select("fingerprint", "tree").mapInArrow(probe, "node bigint, root bigint")
+    probes = members.join(trees, _SHARD).select("fingerprint", "tree")
+    # Which spanning forest a task emits depends on its row order. Staging keeps a retry from mixing two of them.
+    return stage(probes.mapInArrow(probe, "node bigint, root bigint"))
 
 
 def _finer_masks(mask: int, max_distance: int) -> list[int]:
