@@ -23,7 +23,7 @@ def scan_licenses(
     indexed_words: int = INDEXED_WORDS,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``n_words`` and ``matches``, a list of (``start``, ``label``, ``template``, ``score``).
+    """For every row: ``doc_id``, ``n_words`` and its ``matches`` (``start``, ``label``, ``template``, ``score``).
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case, counted from 0. Each template
     is posted under its ``indexed_words`` words of highest IDF in ``docs``. A template is a candidate where two of its

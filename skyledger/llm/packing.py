@@ -50,7 +50,7 @@ def pack_documents(
     settings: PackingSettings = PackingSettings(),
     with_ids: bool = True,
 ) -> DataFrame:
-    """For every piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``, ``ids``.
+    """Per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``, ``ids``.
 
     A document is its token ids and then ``end_id``, so a null or empty text is one token. Only one longer than
     ``capacity`` is cut: into a first piece with the remainder and full pieces after it. ``start`` counts its ids

@@ -44,8 +44,8 @@ def _drawn(rng: random.Random, alphabet: str, length: int) -> str:
 
 
 def _word(rng: random.Random) -> str:
-    syllables = range(rng.randint(1, 4))
-    return "".join(_drawn(rng, "bcddfghhkllmnnnprrssstttvwy", rng.randint(1, 2)) + rng.choice("aeeiou") for _ in syllables)
+    consonants, syllables = "bcddfghhkllmnnnprrssstttvwy", range(rng.randint(1, 4))
+    return "".join(_drawn(rng, consonants, rng.randint(1, 2)) + rng.choice("aeeiou") for _ in syllables)
 
 
 def _prose(rng: random.Random) -> str:
