@@ -78,7 +78,10 @@ def test_many_pools_waste_little_whatever_the_partitioning(spark):
     assert_same_rows(place_pieces(pieces.repartition(3), ["id"], small_pools), placed)
     rows = placed.to_pandas()
     assert_gapless(rows, 100)
-    assert rows.id.nunique() == len(rows) == 3000 and rows.sequence_id.nunique() <= 1.01 * rows.length.sum() / 100
+    assert rows.id.nunique() == len(rows) == 3000
+    # Each of the seven pools may leave its last sequence nearly empty.
+    assert rows.sequence_id.nunique() <= 1.01 * rows.length.sum() / 100 + 7
+    assert rows.sequence_id.nunique() < best_fit_decreasing(rows.length, 100)
 
 
 def triples(seed: int) -> np.ndarray:
