@@ -52,6 +52,13 @@ def map_blocks(
     return frame.mapInArrow(run, schema)
 
 
+def edit_blocks(docs: DataFrame, edit: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """The documents with all their columns, after ``edit`` has dropped or changed rows of each block."""
+    # PySpark can't pass columns with dots or backticks in their names to Python.
+    plain = docs.toDF(*(name if name.isidentifier() else f"column {place}" for place, name in enumerate(docs.columns)))
+    return plain.mapInArrow(lambda batches: map(edit, blocks(batches)), plain.schema).toDF(*docs.columns)
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """Texts in UTF-8, with null as empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

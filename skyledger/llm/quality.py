@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.columns import SEED
-from skyledger.llm.blocks import as_bytes, blocks, map_blocks
+from skyledger.llm.blocks import as_bytes, edit_blocks, map_blocks
 from skyledger.llm.corpus import ids_and_texts
 
 SAMPLE_ROWS = 2000
@@ -111,11 +111,10 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows
     """The rows that ``judge_quality`` keeps, with all their columns and without a shuffle."""
     cascade = plan_cascade(docs, rules, sample_rows)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            yield block.filter([not first_failure(cascade, Measures(text=text)) for text in as_bytes(block["text"])])
+    def sift(block: pa.RecordBatch) -> pa.RecordBatch:
+        return block.filter([not first_failure(cascade, Measures(text=text)) for text in as_bytes(block["text"])])
 
-    return docs.mapInArrow(run, docs.schema)
+    return edit_blocks(docs, sift)
 
 
 def first_failure(cascade: Sequence[Rule], measures: Measures) -> str | None:
