@@ -26,7 +26,7 @@ def scan_licenses(
     """For every row: ``doc_id``, ``n_words`` and its ``matches`` (``start``, ``label``, ``template``, ``score``).
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case, counted from 0. Each template
-    is posted under its ``indexed_words`` words of highest IDF in ``docs``. A template is a candidate where two of its
+    is posted under up to ``indexed_words`` words, those of highest IDF in ``docs``, and is a candidate where two of its
     postings agree on its start. It matches if all its key phrases stand there and its ``score``, the IDF-weighted share
     of its words that are present, is at least ``min_score``. ``template`` is its place in ``templates``.
 
@@ -55,11 +55,14 @@ def inverse_document_frequencies(files: DataFrame, vocabulary: Sequence[str]) ->
 def build_index(
     templates: Sequence[Template], idf: Mapping[str, float], indexed_words: int
 ) -> dict[str, list[tuple[int, int]]]:
-    """The postings (template, place in it) of the words that are among the rarest of some template."""
+    """The postings (template, place in it) of the words that are among the rarest of some template.
+
+    Two words are enough to find a template that must stand word for word.
+    """
     index: dict[str, list[tuple[int, int]]] = {}
     for number, template in enumerate(templates):
         by_rarity = sorted(enumerate(_words_of(template.text)), key=lambda placed: -idf[placed[1]])
-        for place, word in by_rarity[:indexed_words]:
+        for place, word in by_rarity[: indexed_words if template.key_phrases else 2]:
             index.setdefault(word, []).append((number, place))
     return index
 
