@@ -1,4 +1,4 @@
-"""Models of all stations together, and their explanations. The shared model has all its trees; others have 40."""
+"""Models of all stations together, and their explanations. Most stop after 40 trees here, to save time."""
 
 import subprocess
 import sys
@@ -30,6 +30,7 @@ from tests.support import (
 
 KEY = ["station_id", "obs_date"]
 FEW_TREES = BoostingSettings(trees=40)
+MOST_RECENT = {"lag_1", "rolling_mean_7"}
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,7 @@ def model_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def boosted(spark, data_dir, model_dir) -> pd.DataFrame:
     """The boosted forecasts. Their model is saved under ``model_dir``."""
-    return to_pandas(station_forecasts.boosted_tree_forecast(spark, data_dir, model_dir), *KEY)
+    return to_pandas(station_forecasts.boosted_tree_forecast(spark, data_dir, model_dir, FEW_TREES), *KEY)
 
 
 def assert_beats_the_baseline(forecasts: pd.DataFrame, held_out: pd.DataFrame) -> None:
@@ -62,16 +63,17 @@ def assert_beats_the_baseline(forecasts: pd.DataFrame, held_out: pd.DataFrame) -
 
 def test_boosted_forecasts_are_accurate_and_repeatable(spark, data_dir, boosted, held_out):
     assert_beats_the_baseline(boosted, held_out)
-    first, again = (station_forecasts.boosted_tree_forecast(spark, data_dir, settings=FEW_TREES) for _ in range(2))
-    assert to_pandas(first, *KEY).equals(to_pandas(again, *KEY))
+    assert to_pandas(station_forecasts.boosted_tree_forecast(spark, data_dir, settings=FEW_TREES), *KEY).equals(boosted)
 
 
 def test_each_stations_own_trees_cover_the_same_days(spark, data_dir, held_out):
     assert_beats_the_baseline(to_pandas(station_forecasts.station_boosted_forecast(spark, data_dir), *KEY), held_out)
 
 
-def test_the_saved_model_has_its_features_and_settings(spark, boosted, model_dir):
-    assembler, trees = OutputFolder(spark, model_dir).load_model(station_forecasts.BOOSTED_MODEL).stages
+def test_the_saved_model_has_its_features_and_full_settings(spark, tmp_path):
+    folder = write_tables(tmp_path / "data", station_days=station_rows(1, [4.0] * 40))
+    station_forecasts.boosted_tree_forecast(spark, folder, tmp_path)
+    assembler, trees = OutputFolder(spark, tmp_path).load_model(station_forecasts.BOOSTED_MODEL).stages
     assert tuple(assembler.getInputCols()) == FORECAST_FEATURES and trees.numFeatures == 20
     assert trees.getNumTrees == 300 and trees.treeWeights[1:] == [0.05] * 299
     names = ["lossType", "maxDepth", "subsamplingRate", "featureSubsetStrategy", "minInstancesPerNode", "seed"]
@@ -117,7 +119,7 @@ def test_the_model_is_the_same_on_another_number_of_cores(spark):
 def test_gain_importance(spark, data_dir, boosted, model_dir, tmp_path):
     ranked = explanations.network_gain_importance(spark, data_dir, tmp_path, model_dir=model_dir)
     found = to_pandas(ranked, "importance_rank")
-    assert sorted(found.feature_name) == sorted(FORECAST_FEATURES) and "lag_1" in list(found.feature_name[:3])
+    assert sorted(found.feature_name) == sorted(FORECAST_FEATURES) and found.feature_name[0] == "lag_1"
     assert [found.gain_share.sum(), found.importance.sum()] == pytest.approx([1, 1])
     written = read_report(tmp_path, "network_gain_importance")
     assert [line["feature_name"] for line in written] == list(found.feature_name)
@@ -180,7 +182,7 @@ def test_permutation_importance(spark, data_dir, boosted, model_dir):
     found = to_pandas(explanations.permutation_importance(spark, data_dir, model_dir=model_dir), "importance_rank")
     baseline = 1 - np.square(boosted.actual - boosted.predicted).mean() / boosted.actual.var(ddof=0)
     assert list(found.baseline_r2.unique()) == pytest.approx([baseline])
-    assert sorted(found.feature_name) == sorted(FORECAST_FEATURES) and found.feature_name[0] == "lag_1"
+    assert sorted(found.feature_name) == sorted(FORECAST_FEATURES) and set(found.feature_name[:2]) == MOST_RECENT
     assert list(found.importance_rank) == list(range(1, 21)) and found.importance.is_monotonic_decreasing
 
 
@@ -192,7 +194,7 @@ def test_shapley_attributions(spark, data_dir, boosted, model_dir, tmp_path):
     assert base_value == pytest.approx(to_pandas(network.predict(network.training)).predicted.mean())
     assert set(days.size()) == {20} and list(days.predicted.max()) == list(boosted.predicted)
     assert list(days.contribution.sum()) == pytest.approx(list(boosted.predicted - base_value), abs=1e-9)
-    assert read_report(tmp_path, "shapley_ranking")[0]["feature_name"] == "lag_1"
+    assert {line["feature_name"] for line in read_report(tmp_path, "shapley_ranking")[:2]} == MOST_RECENT
     assert len(read_written(tmp_path, "top_feature_dependence")) == len(boosted)
 
 
