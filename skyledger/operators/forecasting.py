@@ -193,7 +193,8 @@ def forecast_saved(
         return pa.array([list(days_of(*(cell.as_py() for cell in row))) for row in rows], pa.list_(pa.struct(kinds)))
 
     usable = models.where(F.col("model_name").isin(*predictors) & F.col("failure").isNull())
-    days = usable.select("*", F.inline(forecast("model_name", "parameters", F.unix_date("train_end_date"))))
+    forecasts = forecast("model_name", "parameters", F.unix_date("train_end_date"))
+    days = usable.select(*panel.keys, *SAVED_COLUMNS, F.inline(forecasts))
     target_date = "date_add(train_end_date, days_ahead) AS target_date"
     return days.selectExpr(*panel.keys, "model_name", "band_percent", "days_ahead", target_date, *_BANDED)
 
