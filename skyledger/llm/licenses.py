@@ -3,7 +3,6 @@
 import math
 import re
 from collections.abc import Mapping, Sequence
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,8 @@ from skyledger.llm.license_templates import TEMPLATES, Template
 
 INDEXED_WORDS, MIN_SCORE = 4, 0.7
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Anything but ASCII separators. Java matches a class that lists them one by one much faster than one with ranges.
+_WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _SLACK_WORDS = 3
 
 
@@ -25,7 +25,7 @@ def scan_licenses(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_words`` and its ``matches`` (``start``, ``label``, ``template``, ``score``).
 
-    Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case, counted from 0. Each template
+    Words are runs of digits, letters and non-ASCII characters, in either case, and counted from 0. Each template
     is posted under up to ``indexed_words`` words, those of highest IDF in ``docs``, and is a candidate where two of its
     postings agree on its start. It matches if all its key phrases stand there and its ``score``, the IDF-weighted share
     of its words that are present, is at least ``min_score``. ``template`` is its place in ``templates``.
@@ -35,7 +35,8 @@ def scan_licenses(
     """
     if indexed_words < 2 or any(len(_words_of(template.text)) < 2 for template in templates):
         raise ValueError("Postings can only be intersected with at least two words of each template.")
-    words = F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
+    # Lowering letters beyond A-Z too is much faster than translating only those, and moves no word boundary.
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     files = ids_and_texts(docs).select("doc_id", words.alias("words"))
     idf = inverse_document_frequencies(files, sorted({word for t in templates for word in _words_of(t.text)}))
     votes = files.withColumn("votes", _votes(build_index(templates, idf, indexed_words)))
@@ -68,7 +69,7 @@ def build_index(
 
 
 def _words_of(text: str) -> list[str]:
-    return re.findall(_WORD, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+    return re.findall(_WORD, text.lower())
 
 
 def _string_array(phrases: Sequence[str]) -> Column:

@@ -42,7 +42,7 @@ ODD_TEXTS = [
     "a b c\n\n \na b c\na b c \nx # y * | <z>\r\n \n",
     "it's  we'll\n\n'd   x　　y \x1c z\x85 '' 1's 3.5, <|endoftext|>\x00 漢字 \U0001f30d é́!  ",
     "Released UNDER the MIT-License; under the mit license. İ K CC BY-NC cc by ncé Apache License, Version 2.0",
-    "under the mit  \n license under the mit licensed apache license version 20 cc cc by nc",
+    "under the mit  \n license under the mit licensed apache license version 20 cc cc by nc under the MİT license",
     '\U0001f30d Token = "' + "0123456789abcdef" * 2 + '" password=short paſſword=abcdefg API_KEY\':  ab+/_.=-',
     "secret=token=abcdef AKIA" + "A1" * 8 + " AKIASHORT " + "a" * 23 + " " + "f" * 24,
     prose(400, 3),
