@@ -41,13 +41,14 @@ def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
     """The documents with one more column, and its name: a unique bigint that ascends with ``doc_id``.
 
     It is ``doc_id`` itself if a pass over that column finds it unique and never null. Otherwise the rows are sorted
-    by id (nulls last) and text, numbered and staged, so that a retried task sees the same numbers.
+    by id (nulls last) and a hash of the text, numbered and staged, so that a retried task sees the same numbers.
     """
     key = unused_name(docs, "row_key")
     if docs.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]:
         return docs.withColumn(key, F.col("doc_id").cast("bigint")), key
     # The first numbering only lets the sort cut through a flood of identical rows.
-    ordered = docs.withColumn(key, F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "text", key)
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), key]
+    ordered = docs.withColumn(key, F.monotonically_increasing_id()).orderBy(order)
     return stage(ordered.withColumn(key, F.monotonically_increasing_id())), key
 
 

@@ -45,8 +45,8 @@ def remove_repeated_passages(
     Words are split at ASCII white space, and kept ones are joined by one space. A word is removed if it lies in
     ``window_words`` consecutive words that also start earlier: in a document with a smaller id, or before in the
     same one. Windows are judged on the input. Null texts have no words, and texts shorter than a window lose none.
-    Rows with the same id count in the order of their texts, a repeated row as a later copy, and null ids last.
-    No rows give none.
+    Rows with the same id count in the order of their texts' hashes, a repeated row as a later copy, and null ids
+    last. No rows give none.
 
     There is one shard of the sketch, and one group of compared windows, for every ``shard_bytes`` of text.
     """
