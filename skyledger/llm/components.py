@@ -19,9 +19,11 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
     which takes a logarithmic number of turns in practice. Each task also contracts what it holds, ``links_in_memory``
     links at a time. A hub's neighbours are aggregated before they are shuffled and never gathered in one list.
     """
-    links = stage(_contract(links.toDF("node", "root").distinct(), links_in_memory))
+    # The more links a task holds, the more it can contract. No step adds links, so one count sizes all turns.
+    n_tasks = 1 + links.count() // links_in_memory
+    links = stage(_contract(links.toDF("node", "root").distinct().coalesce(n_tasks), links_in_memory))
     while not _only_stars(links):
-        links = stage(_contract(_small_star(stage(_large_star(links))), links_in_memory))
+        links = stage(_contract(_small_star(stage(_large_star(links))).coalesce(n_tasks), links_in_memory))
     return links
 
 
