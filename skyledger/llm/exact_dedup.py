@@ -4,10 +4,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import ids_and_texts, kept_rows, with_row_keys
+from skyledger.llm.corpus import kept_rows, whole_text, with_row_keys
 from skyledger.runtime import stage
 
 COUNTERS = 2**14
@@ -25,20 +25,32 @@ def find_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     Digests that make up more than 1 / (``counters`` + 1) of the rows are looked up in a broadcast table of at most
     ``counters`` rows. Only the others are shuffled, so no shuffled group is larger than that share.
     """
-    return _verdicts(*with_row_keys(docs), counters).drop("row_key")
+    digests = _staged_digests(*with_row_keys(docs))
+    winners = F.broadcast(verified_winners(digests, counters))
+    verdicts = digests.join(winners, "digest").unionByName(_grouped_rest(digests, winners))
+    return verdicts.select("doc_id", "keep_id", "group_size", _kept(), "digest")
 
 
 def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The rows that ``find_exact_copies`` keeps, with all their columns."""
+    """The rows that ``find_exact_copies`` keeps, with all their columns.
+
+    Copies of a frequent text are recognized by their digest and dropped by the task that reads them. However many
+    there are, neither their texts nor their ids are shuffled or broadcast.
+    """
     keyed, key = with_row_keys(docs)
-    return kept_rows(keyed, key, _verdicts(keyed, key, counters))
+    digests = _staged_digests(keyed, key)
+    winners = F.broadcast(verified_winners(digests, counters))
+    beaten = (_digest() == winners["digest"]) & (keyed[key] != winners["keep_key"])
+    rest = _grouped_rest(digests, winners).select("row_key", _kept())
+    return kept_rows(keyed.join(winners, beaten, "left_anti"), key, rest)
 
 
 def frequent_candidates(digests: DataFrame, counters: int) -> DataFrame:
     """At most ``counters`` digests, among them all that make up more than 1 / (``counters`` + 1) of the rows.
 
-    Each partition keeps a Misra-Gries summary. Adding summaries and keeping the largest counters preserves their
-    guarantee (Agarwal et al. 2012), both from batch to batch and across partitions.
+    Each partition keeps a Misra-Gries summary, which undercounts a digest by at most that share of the rows that its
+    counters have lost (Agarwal et al. 2012). So a frequent digest also has more than that share of the summed counters.
+    Filtering by it bounds the result without ranking all summaries in one task.
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,22 +64,36 @@ def frequent_candidates(digests: DataFrame, counters: int) -> DataFrame:
             summary = pa.table({"digest": merged["digest"], "n": counts}).filter(counts > 0).to_batches()
         yield from summary
 
-    summaries = digests.select("digest").mapInArrow(summarize, "digest binary, n bigint")
-    totals = summaries.groupBy("digest").agg(F.sum("n").alias("n"))
-    return totals.orderBy(F.desc("n"), "digest").limit(counters).select("digest")
+    # A summary depends on the order of its rows. Staging makes the total and the filter see the same ones.
+    summaries = stage(digests.select("digest").mapInArrow(summarize, "digest binary, n bigint"))
+    total = summaries.agg(F.sum("n")).scalar()
+    merged = summaries.groupBy("digest").agg(F.sum("n").alias("n"))
+    return merged.where(F.col("n") * (counters + 1) > total).select("digest")
 
 
-def _verdicts(keyed: DataFrame, key: str, counters: int) -> DataFrame:
-    digest = F.unhex(F.sha2(F.regexp_replace("text", _IRREGULAR_SPACE, " "), 256)).alias("digest")
-    digests = stage(ids_and_texts(keyed, F.col(key).alias("row_key")).select("doc_id", "row_key", digest))
-    facts = {"keep_id": F.min("doc_id"), "keep_key": F.min("row_key"), "group_size": F.count("*")}
-
+def verified_winners(digests: DataFrame, counters: int) -> DataFrame:
+    """The candidates that an exact count confirms as frequent, each with its ``group_size`` and the row that stays."""
     suspected = digests.join(F.broadcast(frequent_candidates(digests, counters)), "digest", "left_semi")
-    verified = suspected.groupBy("digest").agg(*(fact.alias(name) for name, fact in facts.items()))
-    winners = F.broadcast(stage(verified.where(F.col("group_size") > max(1, digests.count() // (counters + 1)))))
-
-    frequent = digests.join(winners, "digest")
-    copies = Window.partitionBy("digest")
-    rest = digests.join(winners, "digest", "left_anti").withColumns({n: fact.over(copies) for n, fact in facts.items()})
-    kept = (F.col("row_key") == F.col("keep_key")).alias("kept")
-    return frequent.unionByName(rest).select("doc_id", "keep_id", "group_size", kept, "digest", "row_key")
+    counted = suspected.groupBy("digest").agg(*(fact.alias(name) for name, fact in _group_facts().items()))
+    return stage(counted.where(F.col("group_size") > max(1, digests.count() // (counters + 1))))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " "), 256))
+
+
+def _staged_digests(keyed: DataFrame, key: str) -> DataFrame:
+    return stage(keyed.select(F.col("doc_id").cast("bigint"), key, _digest()).toDF("doc_id", "row_key", "digest"))
+
+
+def _group_facts() -> dict[str, Column]:
+    return {"keep_id": F.min("doc_id"), "keep_key": F.min("row_key"), "group_size": F.count("*")}
+
+
+def _grouped_rest(digests: DataFrame, winners: DataFrame) -> DataFrame:
+    copies, rest = Window.partitionBy("digest"), digests.join(winners, "digest", "left_anti")
+    return rest.withColumns({name: fact.over(copies) for name, fact in _group_facts().items()})
+
+
+def _kept() -> Column:
+    return (F.col("row_key") == F.col("keep_key")).alias("kept")
