@@ -5,12 +5,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from skyledger.columns import EPSILON
+from skyledger.functions.distributions import chi_square_tail
 from skyledger.functions.sql import aggregate, double, with_columns
 from skyledger.functions.stats import error_metrics
 from skyledger.panel import Panel
+from skyledger.runtime import spread
 
 # Reports show errors to this many decimals.
 ERROR_DECIMALS = dict.fromkeys(error_metrics(), 4)
+# Errors come in spells, so those of days up to a week apart don't count as independent evidence.
+DEPENDENT_DAYS = 7
+MIN_COMPARED_DAYS = 30
 
 
 def scorable(forecasts: DataFrame, phase: str = "test") -> DataFrame:
@@ -35,6 +40,35 @@ def rank_by_rmse(errors: DataFrame, panel: Panel) -> DataFrame:
     return with_columns(errors, {"rmse_rank": f"int(1 + count(*) {panel.whole} - count(*) {no_better})"})
 
 
+def compare_with_best(forecasts: DataFrame, panel: Panel, lags: int = DEPENDENT_DAYS) -> DataFrame:
+    """Test every other model against its series' ``best_model`` by RMSE, as Diebold and Mariano (1995) do.
+
+    ``added_loss`` is the mean difference of their squared errors on the ``n_days`` that both cover. Its variance takes
+    in ``lags`` autocovariances with Bartlett weights. ``statistic`` and the two-sided ``p_value`` are null under 30
+    days or for a constant difference. The best model is chosen on the same days, so small p-values are optimistic.
+    """
+    by_model, by_day = panel.split_by("model_name"), panel.split_by(panel.date)
+    gaps = with_columns(
+        spread(forecasts.selectExpr(*by_model.row_key, "pow(actual - predicted, 2) AS loss"), *panel.keys),
+        {"mean_loss": f"round(avg(loss) {by_model.whole}, 9)"},
+        {"best_model": f"min_by(model_name, struct(mean_loss, model_name)) {panel.whole}"},
+        {"gap": f"loss - max(IF(model_name = best_model, loss, NULL)) {by_day.whole}"},
+    ).where("model_name != best_model AND gap IS NOT NULL")
+    earlier = (f"{double(2 - 2 * k / (lags + 1))} * lag(rest, {k}, 0D) {by_model.in_order}" for k in range(1, lags + 1))
+    terms = with_columns(
+        gaps,
+        {"rest": f"gap - avg(gap) {by_model.whole}"},
+        {"term": f"rest * ({' + '.join(['rest', *earlier])})"},
+    )
+    totals = {"n_days": "count(*)", "added_loss": "avg(gap)", "variance": "avg(term)"}
+    testable = f"n_days >= {MIN_COMPARED_DAYS} AND variance > {EPSILON}"
+    return with_columns(
+        aggregate(terms, [*by_model.keys, "best_model"], totals),
+        {"statistic": f"IF({testable}, added_loss / sqrt(variance / n_days), NULL)"},
+        {"p_value": chi_square_tail("statistic * statistic", "1")},
+    ).drop("variance")
+
+
 def latest_forecasts(forecasts: DataFrame, panel: Panel, rows: int = 90) -> DataFrame:
     """The last ``rows`` forecasts of every model of every series, numbered from 0 as ``step_no``."""
     by_model = panel.split_by("model_name")

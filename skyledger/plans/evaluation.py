@@ -42,6 +42,11 @@ def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rank_by_rmse(evaluation.model_errors(_logged_tests(spark, data_dir), FORECASTS), FORECASTS)
 
 
+def best_model_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each series' best model beats each of the others by more than chance."""
+    return evaluation.compare_with_best(_logged_tests(spark, data_dir), FORECASTS)
+
+
 def recent_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's last 90 held-out forecasts beside what was measured."""
     return evaluation.latest_forecasts(_logged_tests(spark, data_dir), FORECASTS)

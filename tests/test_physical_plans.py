@@ -45,6 +45,7 @@ ONE_SCAN_AND_ONE_SHUFFLE = [
     station_forecasts.station_boosted_forecast,
     evaluation.ensemble_averages,
     evaluation.recent_forecast_vs_actual,
+    evaluation.best_model_significance,
     diagnostics.adf_stationarity,
     diagnostics.autocorrelation,
     diagnostics.partial_autocorrelation,

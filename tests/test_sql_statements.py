@@ -17,6 +17,8 @@ from skyledger.plans import (
     exploration_sql,
     features,
     features_sql,
+    grid,
+    grid_sql,
     regional,
     regional_sql,
     spells,
@@ -77,6 +79,8 @@ STATEMENTS = {
     spells.station_heat_waves: spells_sql.STATION_HEAT_WAVES,
     spells.stuck_instrument_runs: spells_sql.STUCK_INSTRUMENT_RUNS,
     spells.station_level_shifts: spells_sql.STATION_LEVEL_SHIFTS,
+    grid.station_buddy_check: grid_sql.STATION_BUDDY_CHECK,
+    grid.area_weighted_anomalies: grid_sql.AREA_WEIGHTED_ANOMALIES,
     evaluation.ensemble_averages: evaluation_sql.ENSEMBLE_AVERAGES,
     evaluation.forecast_error_metrics: evaluation_sql.FORECAST_ERROR_METRICS,
     evaluation.recent_forecast_vs_actual: evaluation_sql.RECENT_FORECAST_VS_ACTUAL,
