@@ -12,6 +12,7 @@ collected: partitions send their sketches in sparse form, and the task that merg
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from skyledger.runtime import session_settings, stage
 
 WINDOW_WORDS = 20
 SHARD_BYTES = 2**21
+# How many hot anchors or windows a task carries from block to block. One that it forgets is merely sent again.
+HOT_IN_MEMORY = 2**16
 
 # A run is ``length`` consecutive windows from word ``start`` of the document ``row_key``.
 _RUN = "row_key bigint, start bigint, length bigint"
@@ -65,26 +68,10 @@ def remove_repeated_passages(
 def estimated_repeats(texts: DataFrame, window_words: int, n_shards: int, width: int) -> DataFrame:
     """The runs whose anchor the merged sketch counts twice or more, and whether it is ``hot``: counted to saturation.
 
-    A block that holds an anchor many times saturates it at once and asks about it only once. Its other runs are known
-    to be hot and are spread over the shards, so a passage in most documents weighs on no single task.
+    Runs that their own task knows to be hot are spread over the shards, so a passage in most documents weighs on no
+    single task.
     """
 
-    def sketch_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            words = Words(block["text"])
-            text, first = words.windows(window_words)
-            anchor, place = (values[first] for values in _anchors(words, window_words))
-            head = np.flatnonzero(np.diff(place, prepend=-1))
-            text, anchor, length = text[head], anchor[head], np.diff(head, append=len(first))
-
-            _, sender, which, total = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
-            count = np.zeros(len(anchor), np.int16)
-            count[sender] = np.where(total >= _HOT_IN_A_BLOCK, SATURATED, total)
-            known_hot = (total[which] >= _HOT_IN_A_BLOCK) & (count == 0)
-            run = [block["row_key"].take(text), first[head] - words.bounds[text], length]
-            asked = pa.array(anchor.view(np.int64), mask=known_hot)
-            yield pa.record_batch([*run, asked, count], names=[*_RUN_COLUMNS, "anchor", "count"])
-
     def merge_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch, waiting = CountMin(width), []
 
@@ -106,11 +93,72 @@ def estimated_repeats(texts: DataFrame, window_words: int, n_shards: int, width:
             estimate = sketch.estimate(anchors(asked))
             yield flagged(asked, estimate == SATURATED).filter(estimate > 1)
 
-    sparse = texts.select("row_key", "text").mapInArrow(sketch_blocks, f"{_RUN}, anchor bigint, count smallint")
+    send = partial(sketch_partition, window_words=window_words)
+    sparse = texts.select("row_key", "text").mapInArrow(send, f"{_RUN}, anchor bigint, count smallint")
     shard = F.pmod(F.coalesce("anchor", F.xxhash64("row_key")), F.lit(n_shards))
     return sparse.groupBy(shard).applyInArrow(merge_shard, f"{_RUN}, hot boolean")
 
 
+def sketch_partition(
+    batches: Iterable[pa.RecordBatch], window_words: int, hot_in_memory: int = HOT_IN_MEMORY
+) -> Iterator[pa.RecordBatch]:
+    """The runs of a partition's texts, each with its ``anchor`` and the ``count`` that it adds to the sketch.
+
+    A block that holds an anchor many times saturates it with one run. Its other runs, there and in the partition's
+    later blocks, are known to be hot and go without their anchor.
+    """
+    saturated = np.empty(0, np.uint64)
+    for block in blocks(batches):
+        words = Words(block["text"])
+        text, first = words.windows(window_words)
+        anchor, place = (values[first] for values in _anchors(words, window_words))
+        head = np.flatnonzero(np.diff(place, prepend=-1))
+        text, anchor, length = text[head], anchor[head], np.diff(head, append=len(first))
+
+        distinct, sender, which, total = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
+        already = np.isin(distinct, saturated, assume_unique=True)
+        hot = already | (total >= _HOT_IN_A_BLOCK)
+        count = np.zeros(len(anchor), np.int16)
+        count[sender] = np.select([already, hot], [0, SATURATED], total)
+        saturated = np.concatenate([distinct[hot & ~already], saturated])[:hot_in_memory]
+
+        run = [block["row_key"].take(text), first[head] - words.bounds[text], length]
+        asked = pa.array(anchor.view(np.int64), mask=hot[which] & (count == 0))
+        yield pa.record_batch([*run, asked, count], names=[*_RUN_COLUMNS, "anchor", "count"])
+
+
+def excerpt_partition(
+    batches: Iterable[pa.RecordBatch], window_words: int, hot_in_memory: int = HOT_IN_MEMORY
+) -> Iterator[pa.RecordBatch]:
+    """The suspected ``runs`` of a partition's texts with their ``anchor`` and ``words``; hot ones window by window.
+
+    An excerpt that stands earlier in its block is settled as a repeat, and goes without its words. So does a hot one
+    that the partition has already sent from an earlier place.
+    """
+    sent_hot: dict[bytes, tuple] = {}
+    for block in blocks(batch.filter(batch["runs"].is_valid()) for batch in batches):
+        words, runs = Words(block["text"]), block["runs"].flatten()
+        start, length, hot = (runs.field(name).to_numpy(False) for name in ("start", "length", "hot"))
+        parts = np.where(hot, length, 1)
+        text, start = pc.list_parent_indices(block["runs"]).to_numpy().repeat(parts), spans_to_indices(start, parts)
+        length, hot, first = (length // parts).repeat(parts), hot.repeat(parts), words.bounds[text] + start
+        row_key, phrases = block["row_key"].take(text), list(words.phrases(first, length + window_words - 1))
+
+        settled = np.zeros(len(first), bool)
+        places = list(zip(row_key.to_numpy().tolist(), start.tolist(), range(len(first)), strict=True))
+        settled[[index for *_, index in _overtaken({}, phrases, places)]] = True
+        for index in np.flatnonzero(hot & ~settled).tolist():
+            phrase, place = phrases[index], places[index]
+            sent_hot[phrase] = min(sent_hot.get(phrase, place), place)
+            settled[index] = sent_hot[phrase] < place
+        if len(sent_hot) > hot_in_memory:
+            sent_hot.clear()
+
+        anchor = pa.array(_anchors(words, window_words)[0][first].view(np.int64), mask=hot | settled)
+        columns = [row_key, start, length, anchor, pa.array(phrases, pa.binary(), mask=settled)]
+        yield pa.record_batch(columns, names=[*_RUN_COLUMNS, "anchor", "words"])
+
+
 def _anchors(words: Words, window_words: int) -> tuple[np.ndarray, np.ndarray]:
     """For the window at each word of a block: its 48-bit anchor, and the word at which that starts.
 
@@ -158,25 +206,9 @@ def _later_occurrences(suspected: DataFrame, window_words: int, n_shards: int) -
     """Of the suspected runs, the windows whose words also stand at an earlier place.
 
     A run's words are sent once, to the group of its anchor. Hot runs are sent window by window, each to the group of
-    its own words. An excerpt that stands earlier in its own block is settled there, and sent without its words.
+    its own words. Those that their own task has settled are spread over all groups.
     """
 
-    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batch.filter(batch["runs"].is_valid()) for batch in batches):
-            words = Words(block["text"])
-            start, length, hot = (field.to_numpy(False) for field in block["runs"].flatten().flatten())
-            parts = np.where(hot, length, 1)
-            text, start = pc.list_parent_indices(block["runs"]).to_numpy().repeat(parts), spans_to_indices(start, parts)
-            length, hot, first = (length // parts).repeat(parts), hot.repeat(parts), words.bounds[text] + start
-            row_key, phrases = block["row_key"].take(text), list(words.phrases(first, length + window_words - 1))
-
-            settled = np.zeros(len(first), bool)
-            places = zip(row_key.to_numpy().tolist(), start.tolist(), range(len(first)), strict=True)
-            settled[[index for *_, index in _overtaken({}, phrases, places)]] = True
-            anchor = pa.array(_anchors(words, window_words)[0][first].view(np.int64), mask=hot | settled)
-            columns = [row_key, start, length, anchor, pa.array(phrases, pa.binary(), mask=settled)]
-            yield pa.record_batch(columns, names=[*_RUN_COLUMNS, "anchor", "words"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earliest: dict[bytes, tuple[int, int]] = {}
         for batch in batches:
@@ -190,7 +222,8 @@ def _later_occurrences(suspected: DataFrame, window_words: int, n_shards: int) -
                 head = np.flatnonzero(np.r_[True, (row_key[1:] != row_key[:-1]) | (np.diff(start) != 1)])
                 yield pa.record_batch([row_key[head], start[head], np.diff(head, append=len(start))], _RUN_COLUMNS)
 
-    sent = suspected.mapInArrow(excerpts, f"{_RUN}, anchor bigint, words binary")
+    send = partial(excerpt_partition, window_words=window_words)
+    sent = suspected.mapInArrow(send, f"{_RUN}, anchor bigint, words binary")
     by_words = F.nvl2("words", F.xxhash64("words"), F.xxhash64("row_key"))
     return sent.groupBy(F.pmod(F.coalesce("anchor", by_words), F.lit(n_shards))).applyInArrow(compare, _RUN)
 

@@ -2,11 +2,17 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyledger.llm import queries, queries_sql
 from skyledger.llm.count_min import SATURATED, CountMin
-from skyledger.llm.substring_dedup import estimated_repeats, remove_repeated_passages
+from skyledger.llm.substring_dedup import (
+    estimated_repeats,
+    excerpt_partition,
+    remove_repeated_passages,
+    sketch_partition,
+)
 from skyledger.runtime import session_settings
 from tests.llm import brute_force
 from tests.llm.corpora import PASSAGE, by_id, documents, prose, run_sql
@@ -40,6 +46,35 @@ def test_the_sketch_clears_nearly_all_windows_that_occur_once(spark):
     assert suspects.pop(0) == suspects.pop(40) == 481 and sum(suspects.values()) < 0.02 * 39 * 481
 
 
+@pytest.mark.parametrize(("hot_in_memory", "times_sent"), [(100, 1), (0, 30)])
+def test_a_partition_saturates_a_hot_anchor_once_unless_it_forgets_it(hot_in_memory, times_sent):
+    texts = pa.table({"row_key": range(300), "text": [PASSAGE] * 300})
+    runs = pa.Table.from_batches(sketch_partition(texts.to_batches(10), 20, hot_in_memory))
+    asked = runs.drop_null().to_pydict()
+    assert set(Counter(asked["anchor"]).values()) == {times_sent} and set(asked["count"]) == {SATURATED}
+    assert sum(runs["length"].to_pylist()) == 300 * 41
+
+
+@pytest.mark.parametrize(
+    ("row_keys", "hot_in_memory", "senders"),
+    [([1, 2, 3, 4, 5, 6], 100, [1]), ([4, 3, 6, 5, 2, 1], 100, [3, 1]), ([1, 2, 3, 4, 5, 6], 0, [1, 3, 5])],
+)
+def test_a_partition_sends_a_hot_window_again_only_if_earlier_or_forgotten(row_keys, hot_in_memory, senders):
+    runs = [[{"start": 0, "length": 41, "hot": True}]] * 6
+    suspected = pa.table({"row_key": row_keys, "text": [PASSAGE] * 6, "runs": runs})
+    windows = pa.Table.from_batches(excerpt_partition(suspected.to_batches(2), 20, hot_in_memory))
+    assert Counter(windows.filter(windows["words"].is_valid())["row_key"].to_pylist()) == dict.fromkeys(senders, 41)
+    assert len(windows) == 6 * 41
+
+
+def test_a_passage_that_floods_one_block_is_also_found_where_it_is_rare(spark):
+    flooded = [40 <= number < 60 or number % 17 == 3 for number in range(100)]
+    texts = [f"{prose(25, number + 1)} {PASSAGE if has_it else ''}" for number, has_it in enumerate(flooded)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        rows = by_id(remove_repeated_passages(documents(spark, texts).coalesce(1), shard_bytes=4000))
+    assert [row.text.split() for row in rows] == list(brute_force.without_repeats(texts, 20))
+
+
 def test_merged_sketches_never_underestimate():
     keys, sketch = np.random.default_rng(0).zipf(1.5, 5000).astype(np.uint64), CountMin(width=64)
     for part in np.split(keys, 5):
