@@ -17,6 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -159,6 +160,50 @@ def excerpt_partition(
         yield pa.record_batch(columns, names=[*_RUN_COLUMNS, "anchor", "words"])
 
 
+def compare_shard(
+    batches: Iterator[pa.RecordBatch], window_words: int, held_bytes: int = 4 * SHARD_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Of one shard's excerpts, the runs of windows that are settled or whose words also stand at an earlier place.
+
+    Whenever more than ``held_bytes`` wait, the excerpts that repeat in all their windows are let go. So memory follows
+    the shard's distinct windows and not the number of their copies.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        yield batch.filter(batch["words"].is_null()).select(_RUN_COLUMNS)
+        held.append(batch.filter(batch["words"].is_valid()))
+        if sum(part.nbytes for part in held) > held_bytes:
+            runs = pa.concat_batches(held)
+            run, _ = _later_windows(runs, window_words)
+            beaten = np.bincount(run, minlength=len(runs)) == runs["length"].to_numpy()
+            yield runs.filter(beaten).select(_RUN_COLUMNS)
+            held = [runs.filter(~beaten)]
+            held_bytes = max(held_bytes, 2 * held[0].nbytes)
+    runs = pa.concat_batches(held)
+    run, start = _later_windows(runs, window_words)
+    head = np.flatnonzero((np.diff(run, prepend=-1) != 0) | (np.diff(start, prepend=-1) != 1))
+    yield pa.record_batch([runs["row_key"].take(run[head]), start[head], np.diff(head, append=len(run))], _RUN_COLUMNS)
+
+
+def _later_windows(runs: pa.RecordBatch, window_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The run and the start of each window that isn't the earliest with its words."""
+    words = Words(runs["words"])
+    run, first = words.windows(window_words)
+    if not len(run):
+        return run, first
+    # Equal words get equal numbers and no others do, so comparing the numbers of two windows is exact.
+    numbers = sliding_window_view(words.vocabulary()[1], window_words)[first]
+    windows = pa.Array.from_buffers(pa.binary(numbers[0].nbytes), len(run), [None, pa.py_buffer(numbers.ravel())])
+    phrase = windows.dictionary_encode().indices.to_numpy()
+
+    start, later = runs["start"].to_numpy()[run] + first - words.bounds[run], np.zeros(len(run), bool)
+    for place in (runs["row_key"].to_numpy()[run], start):
+        earliest = np.full(len(run), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, phrase[~later], place[~later])
+        later |= place > earliest[phrase]
+    return run[later], start[later]
+
+
 def _anchors(words: Words, window_words: int) -> tuple[np.ndarray, np.ndarray]:
     """For the window at each word of a block: its 48-bit anchor, and the word at which that starts.
 
@@ -210,17 +255,7 @@ def _later_occurrences(suspected: DataFrame, window_words: int, n_shards: int) -
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        earliest: dict[bytes, tuple[int, int]] = {}
-        for batch in batches:
-            yield batch.filter(batch["words"].is_null()).select(_RUN_COLUMNS)
-            words = Words(batch["words"])
-            run, first = words.windows(window_words)
-            start = batch["start"].to_numpy()[run] + first - words.bounds[run]
-            places = zip(batch["row_key"].to_numpy()[run].tolist(), start.tolist(), strict=True)
-            if later := _overtaken(earliest, words.phrases(first, window_words), places):
-                row_key, start = np.array(later, np.int64).T
-                head = np.flatnonzero(np.r_[True, (row_key[1:] != row_key[:-1]) | (np.diff(start) != 1)])
-                yield pa.record_batch([row_key[head], start[head], np.diff(head, append=len(start))], _RUN_COLUMNS)
+        return compare_shard(batches, window_words)
 
     send = partial(excerpt_partition, window_words=window_words)
     sent = suspected.mapInArrow(send, f"{_RUN}, anchor bigint, words binary")
