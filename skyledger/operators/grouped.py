@@ -1,6 +1,6 @@
-"""Running a numpy routine on every series of a panel."""
+"""Running a numpy routine on every series of a panel, or on every partition of a table."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,19 @@ def per_series(
     return frame.select(*keys, *columns).groupBy(*keys).applyInArrow(run, schema)
 
 
+def sum_over_partitions(frame: DataFrame, routine: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The flat sum of the arrays that ``routine`` makes of each partition's batches; it may return 0 for no rows.
+
+    The arrays are added in a tree of tasks, so only a few of them reach the driver however many partitions there are.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch([[np.asarray(routine(batches), np.float64).tobytes()]], ["addend"])
+
+    addends = frame.mapInArrow(run, "addend binary").rdd.map(lambda row: np.frombuffer(row.addend))
+    return addends.treeAggregate(np.zeros(1), np.add, np.add, depth=3)
+
+
 def describe_failure(error: Exception) -> str:
     """What to report of an error that ended the work on one series."""
     return f"{type(error).__name__}: {error}"
@@ -49,7 +62,7 @@ def describe_failure(error: Exception) -> str:
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix with one row for each."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:

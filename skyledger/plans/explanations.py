@@ -1,24 +1,32 @@
 """Which inputs the boosted models rely on."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from skyledger.columns import DATE, TEMPERATURE
+from skyledger.columns import DATE, STATION, TEMPERATURE
 from skyledger.kernels.boosting import BoostingSettings
 from skyledger.operators import boosted, forecasting, importance
 from skyledger.operators.features import FORECAST_FEATURES, supervised_rows
 from skyledger.operators.frames import union_all
+from skyledger.operators.tree_explainer import TreeExplainer, leaf_paths
 from skyledger.panel import STATIONS, WORLD
 from skyledger.plans.cleaning import world_series
 from skyledger.plans.global_forecasts import BOOSTED, BOOSTED_LARGE_LEAF, held_out_fit
-from skyledger.plans.station_forecasts import BOOSTED_MODEL, network_model
-from skyledger.runtime import checkpoint, in_parallel
+from skyledger.plans.station_forecasts import BOOSTED_MODEL, NetworkModel, network_model
+from skyledger.runtime import checkpoint, in_parallel, spread
 from skyledger.sources.literals import small_table
 from skyledger.sources.outputs import OutputFolder
+from skyledger.sources.tables import read_table
 
 _SCORES = "method_name string, feature_name string, score double"
 _DEPENDENCE = f"{DATE} date, feature_name string, feature_value double, contribution double"
+_EXPLAINED = (
+    "feature_name string, feature_value double, predicted double, base_value double, contribution double, "
+    "contribution_rank int"
+)
 
 
 def _first_boosted_parameters(world: DataFrame, fits: DataFrame | None) -> dict[str, list[float]] | None:
@@ -69,6 +77,11 @@ def feature_importance_report(spark: SparkSession, data_dir: str, output_dir: st
     return run_importance(world_series(spark, data_dir, TEMPERATURE), OutputFolder(spark, output_dir))
 
 
+def _saved(network: NetworkModel, output: OutputFolder) -> str:
+    output.save_model(BOOSTED_MODEL, network.model)
+    return output.path
+
+
 def network_gain_importance(
     spark: SparkSession,
     data_dir: str,
@@ -78,9 +91,8 @@ def network_gain_importance(
 ) -> DataFrame:
     """The inputs of the all-station boosted model, ranked by how much their splits reduce its squared error."""
     output = OutputFolder(spark, output_dir)
-    if not model_dir:
-        output.save_model(BOOSTED_MODEL, network_model(spark, data_dir, settings).model)
-    model_path = OutputFolder(spark, model_dir or output.path).model_path(BOOSTED_MODEL)
+    model_dir = model_dir or _saved(network_model(spark, data_dir, settings), output)
+    model_path = OutputFolder(spark, model_dir).model_path(BOOSTED_MODEL)
     ranked = importance.rank_features(boosted.split_gains(spark, model_path, FORECAST_FEATURES), "importance")
     return output.write_report("network_gain_importance", ranked, ["importance_rank"])
 
@@ -96,24 +108,58 @@ def permutation_importance(
     return importance.rank_features(losses, "importance")
 
 
+def explain_with_saved_model(
+    rows: DataFrame, keys: Sequence[str], model_dir: str, background: DataFrame | None = None
+) -> DataFrame:
+    """The exact Shapley values of any rows that have the features of the boosted model saved under ``model_dir``.
+
+    They are measured against all ``background`` rows or, without any, against the numbers of training rows that were
+    saved with each node. A saved model without trees explains no row.
+    """
+    folder = OutputFolder(rows.sparkSession, model_dir)
+    model = folder.load_model(BOOSTED_MODEL)
+    if model is None:
+        return rows.limit(0).select(*keys).unionByName(small_table(folder.spark, [], _EXPLAINED), True)
+    paths = leaf_paths(boosted.saved_nodes(folder.spark, folder.model_path(BOOSTED_MODEL)))
+    explainer = TreeExplainer.from_paths(paths, model.stages[0].getInputCols())
+    if background is not None:
+        explainer = explainer.against(spread(background, *keys))
+    explained = explainer.explain(boosted.predict(model, spread(rows, *keys)), [*keys, "predicted"])
+    return explained.select(*keys, *StructType.fromDDL(_EXPLAINED).names)
+
+
+def explain_saved_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Why tomorrow's forecast at every station is what it is: each feature's exact contribution, and its rank.
+
+    The model is trained and saved first, unless ``model_dir`` has one. Explaining needs none of its training rows.
+    """
+    model_dir = model_dir or _saved(network_model(spark, data_dir, settings), OutputFolder(spark, output_dir))
+    tomorrow = boosted.next_day_rows(read_table(spark, data_dir, "station_days"), STATIONS)
+    explained = explain_with_saved_model(tomorrow, STATIONS.row_key, model_dir)
+    return explained.selectExpr(STATION, "feature_name", f"{DATE} AS target_date", *explained.columns[3:])
+
+
 def shapley_attributions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     settings: BoostingSettings = BoostingSettings(),
     model_dir: str | None = None,
-    background_rows: int = importance.BACKGROUND_ROWS,
-    walks: int = importance.WALKS,
 ) -> DataFrame:
-    """Every held-out prediction of the all-station boosted model, split into its features' contributions.
+    """Every held-out prediction of the all-station boosted model, split into its features' exact contributions.
 
-    Each day is compared with its own ``walks`` rows out of a sample of ``background_rows`` training rows.
+    Each day is compared with all training rows, so the base value is the model's mean output on them.
     """
     output, network = OutputFolder(spark, output_dir), network_model(spark, data_dir, settings, model_dir)
     keys = STATIONS.row_key
-    background = importance.draw_background(network.training, keys, FORECAST_FEATURES, network.predict, background_rows)
-    shapley = importance.shapley_values(network.tests, keys, FORECAST_FEATURES, background, network.predict, walks)
-    stored = output.write_table("shapley_attributions", shapley)
+    shapley = explain_with_saved_model(network.tests, keys, model_dir or _saved(network, output), network.training)
+    stored = output.write_table("shapley_attributions", shapley.drop("contribution_rank"))
     ranked = importance.rank_features(importance.mean_absolute_contributions(stored), "score")
     ranking = output.write_report("shapley_ranking", ranked, ["importance_rank"])
     output.write_table("top_feature_dependence", importance.top_feature_dependence(stored, ranking, keys))

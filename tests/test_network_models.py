@@ -198,6 +198,17 @@ def test_shapley_attributions(spark, data_dir, boosted, model_dir, tmp_path):
     assert len(read_written(tmp_path, "top_feature_dependence")) == len(boosted)
 
 
+def test_tomorrows_forecasts_are_explained_from_the_saved_model_alone(spark, awkward_dir, boosted, model_dir):
+    found = to_pandas(explanations.explain_saved_forecasts(spark, awkward_dir, model_dir=model_dir))
+    forecasts = to_pandas(station_forecasts.predict_tomorrow(spark, awkward_dir, model_dir), "station_id")
+    stations = found.groupby("station_id")
+    (base_value,) = found.base_value.unique()
+    assert stations[["target_date", "predicted"]].max().reset_index().equals(forecasts)
+    assert list(stations.contribution.sum()) == pytest.approx(list(forecasts.predicted - base_value), abs=1e-9)
+    assert all(sorted(ranks) == list(range(1, 21)) for _, ranks in stations.contribution_rank)
+    assert set(found.query("station_id == 4 and feature_name == 'lag_1'").feature_value) == {0.1}
+
+
 def test_without_training_rows_there_is_no_model_and_no_error(spark, tmp_path):
     folder = write_tables(tmp_path, station_days=station_rows(1, [1.0, 2.0] * 15))
     for job in (
@@ -208,5 +219,6 @@ def test_without_training_rows_there_is_no_model_and_no_error(spark, tmp_path):
         explanations.network_gain_importance,
         explanations.permutation_importance,
         explanations.shapley_attributions,
+        explanations.explain_saved_forecasts,
     ):
         assert job(spark, folder).isEmpty(), job.__name__
