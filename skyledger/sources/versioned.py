@@ -48,9 +48,14 @@ class VersionedTable:
         return bool(self._marker())
 
     def current_folders(self) -> dict[int, str]:
-        """The folder in use for each partition, under the table's path. Others can go once no reader holds them."""
+        """The folder in use for each partition, under the table's path."""
         return {int(folder.rpartition("=")[2]): folder for folder in self._marker().get("folders", [])}
 
+    def superseded_folders(self) -> list[str]:
+        """Partitions that were replaced, or whose writer stopped. They can go once no reader or writer holds them."""
+        in_use, stored = set(self.current_folders().values()), files.matching_paths(self.spark, f"{self.path}/v*/part=*")
+        return [path for path in stored if "/".join(path.split("/")[-2:]) not in in_use]
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that these rows belong to."""
         return {row[0] for row in rows.selectExpr(self.partition).distinct().collect()}
@@ -62,18 +67,21 @@ class VersionedTable:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def replace(self, rows: DataFrame, gather: bool = False) -> None:
-        """Replace every partition that ``rows`` has a row in. ``gather`` shuffles scattered rows into few files."""
+    def replace(self, rows: DataFrame, cleared: Collection[int] = ()) -> None:
+        """Replace every partition that ``rows`` has a row in, and empty the other ``cleared`` ones.
+
+        Rows are gathered by partition, so that each gets one file unless adaptive execution splits it for its size.
+        """
         attempts = files.matching_paths(self.spark, f"{self.path}/v*")
         version = f"v{int(attempts[-1].rpartition('/v')[2]) + 1 if attempts else 0:010d}"
         placed = rows.select(*self.schema.names).withColumn("part", F.expr(self.partition))
-        placed = placed.hint("rebalance", "part") if gather else placed
-        placed.write.partitionBy("part").parquet(f"{self.path}/{version}")
+        placed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{version}")
 
         found = files.matching_paths(self.spark, f"{self.path}/{version}/part=*")
         new = {int(part): f"{version}/part={part}" for _, _, part in (path.rpartition("=") for path in found)}
         before = self.current_folders()
-        marker = {"buckets": self.buckets, "folders": sorted((before | new).values())}
+        kept = {part: folder for part, folder in before.items() if part not in cleared}
+        marker = {"buckets": self.buckets, "folders": sorted((kept | new).values())}
         files.publish_text(self.spark, f"{self.path}/{version}/{_COMMITTED}", json.dumps(marker))
         self._expire(self._written - set(before.values()))
         self._written |= set(new.values())
@@ -81,7 +89,7 @@ class VersionedTable:
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their stored rows, changes)``."""
         if touched := self.partitions_of(changes):
-            self.replace(combine(self.read(touched), changes))
+            self.replace(combine(self.read(touched), changes), touched)
 
     def _marker(self) -> dict:
         markers = files.matching_paths(self.spark, f"{self.path}/v*/{_COMMITTED}")

@@ -54,6 +54,14 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tens):
     assert dict(tens.read().collect()) == dict.fromkeys(range(30), "old") | {15: "new", 45: "new"}
 
 
+def test_a_merge_writes_one_file_per_partition_and_may_empty_one(spark, tens):
+    changes = spark.range(0, 20, numPartitions=7).selectExpr("id", "'new' AS state")
+    tens.merge(changes, lambda _, new: new.where("id < 9"))
+    assert dict(tens.read().collect()) == dict.fromkeys(range(9), "new") | dict.fromkeys(range(20, 30), "old")
+    assert len(tens.read().inputFiles()) == 2
+    assert [path[-18:] for path in tens.superseded_folders()] == ["v0000000000/part=0", "v0000000000/part=1"]
+
+
 def test_a_writer_expires_its_own_superseded_versions_and_no_others(spark, tens, tmp_path):
     writer = VersionedTable(spark, tens.path, tens.schema, period="id DIV 10")
     for batch in range(8):
