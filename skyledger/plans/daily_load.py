@@ -1,66 +1,101 @@
-"""The daily load: new CSV exports, cleaned as history was and appended to it.
+"""The daily load: new CSV exports, cleaned as history was and appended to it; and the upkeep of that table.
 
 The first run in an output folder cleans the history and stores what cleaning learned. Every run then appends the
-reports that are new as one *load*, a folder of the clean table that counts once it is complete, and adds the loads
-that the daily table hasn't seen to its sums. So a run can be repeated, or stopped anywhere and started again.
+reports that are new as one *load*, which counts once it is complete, and adds the loads that the daily table hasn't
+seen to its sums. So a run can be repeated, or stopped anywhere and started again. Rows keep their load number and their
+fingerprint when their files are merged, so compaction may come between any two runs.
 """
 
+import logging
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skyledger.columns import DATE, MEASURES
+from skyledger.columns import CATEGORIES, DATE, MEASURES, TIME
 from skyledger.functions.sql import aggregate, with_columns
 from skyledger.operators import cleaning
 from skyledger.operators.cleaning import CleaningModel
 from skyledger.operators.frames import fingerprint
 from skyledger.runtime import in_parallel, releasing_stages, stage
-from skyledger.sources import files
+from skyledger.sources.clustered import TARGET_FILE_BYTES, ClusteredTable
 from skyledger.sources.csv_exports import check_headers, parse_lines, split_file_table
+from skyledger.sources.literals import small_table
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import SCHEMAS, read_table
 from skyledger.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 CLEAN_TABLE = "clean_loads"
 
-_HISTORY, _COMPLETE = 0, "_COMPLETE"
+_HISTORY = 0
 _IDENTITY = ["fingerprint_1", "fingerprint_2"]
+_CLEAN_COLUMNS = {
+    **SCHEMAS["observations"],
+    TIME: "timestamp_ntz",
+    DATE: "date",
+    **{f"{name}_encoded": "int" for name in CATEGORIES},
+}
 _PARTS_OF_MEANS = {f"{part}_{name}": f"{part}({name})" for name in MEASURES for part in ("sum", "count")}
 _ADDITIVE = ["n_reports", "n_new_reports", *_PARTS_OF_MEANS]
 
 
-def append_new_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_table(output: OutputFolder, target_bytes: int = TARGET_FILE_BYTES) -> ClusteredTable:
+    """The clean reports of the history and of all loads, with the fingerprints by which their copies are known."""
+    schema = ", ".join(map(" ".join, (_CLEAN_COLUMNS | dict.fromkeys(_IDENTITY, "bigint")).items()))
+    return ClusteredTable(output.spark, output.table_path(CLEAN_TABLE), schema, target_bytes)
+
+
+def append_new_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """The global daily means after the exports' new reports have joined the clean table. Nothing is learned anew."""
-    output, aliases = OutputFolder(spark, output_dir), read_table(spark, data_dir, "country_aliases")
-    headers, lines = split_file_table(read_table(spark, data_dir, "observation_files"))
+    exports = read_table(spark, data_dir, "observation_files")
+    return append_exports(exports, data_dir, OutputFolder(spark, output_dir), target_bytes)
+
+
+def append_exports(
+    exports: DataFrame, data_dir: str, output: OutputFolder, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """``append_new_exports`` for any table of export files. History, aliases and bounds come from ``data_dir``."""
+    aliases, table = read_table(output.spark, data_dir, "country_aliases"), clean_table(output, target_bytes)
+    headers, lines = split_file_table(exports)
     if not headers.isEmpty():
         check_headers(headers)
     reports, rejected = parse_lines(lines)
-    with releasing_stages(spark):
+    with releasing_stages(output.spark):
         arrived, *_ = in_parallel(
-            spark,
+            output.spark,
             lambda: _identified(cleaning.distinct_reports(reports.drop("file_id"), aliases).reports),
-            partial(_store_history, data_dir, output),
+            partial(_store_history, data_dir, output, table),
             partial(_keep_rejected, rejected, output),
         )
         model = CleaningModel.from_tables(*map(output.load_parameters, CleaningModel.TABLES))
-        clean = stage(model.apply(arrived))
-        _append(_unseen(clean, output), output)
-        daily = _refresh_days(clean, output)
+        table.append(stage(model.apply(_unseen(arrived, table))))
+        daily = _refresh_days(table, output)
     return daily.select(DATE, "n_reports", "n_new_reports", *MEASURES)
 
 
-def read_loads(output: OutputFolder, like: DataFrame, first: int = _HISTORY) -> DataFrame:
-    """The complete loads from ``first`` on, with the columns of ``like``, their ``load`` number and ``obs_year``."""
-    path = output.table_path(CLEAN_TABLE)
-    schema = with_columns(like, dict.fromkeys(["load", "obs_year"], "int(NULL)")).schema
-    stored = output.spark.read.schema(schema).parquet(path)
-    return stored.where(F.col("load").between(first, _count_loads(output) - 1))
+def compact_clean_table(spark: SparkSession, output_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge the loads' small files with the history's files of the same days, and return ``read_clean_table``.
 
+    Afterwards a day lies in one file, unless it alone exceeds ``target_bytes``. Files that need no merging are not
+    read, and no other table is touched.
+    """
+    merged, written = clean_table(OutputFolder(spark, output_dir), target_bytes).compact()
+    log.info("Merged %d files of %d bytes into %d", len(merged), sum(file.n_bytes for file in merged), len(written))
+    return read_clean_table(spark, output_dir)
 
-def _count_loads(output: OutputFolder) -> int:
-    return len(files.matching_paths(output.spark, f"{output.table_path(CLEAN_TABLE)}/load=*/{_COMPLETE}"))
+
+def read_clean_table(spark: SparkSession, output_dir: str, days: Collection[date] | None = None) -> DataFrame:
+    """The clean reports of these days or of all. ``file_no`` tells each row's file, counted from 1 in date order."""
+    table = clean_table(OutputFolder(spark, output_dir))
+    rows = table.read(days)
+    numbers = [(file.file_name, number) for number, file in enumerate(table.files(), start=1)]
+    numbered = rows.join(small_table(spark, numbers, "file_name string, file_no int"), "file_name", "left")
+    return numbered.select(*_CLEAN_COLUMNS, "file_no")
 
 
 def _identified(distinct: DataFrame) -> DataFrame:
@@ -68,22 +103,16 @@ def _identified(distinct: DataFrame) -> DataFrame:
     return with_columns(distinct, fingerprint(distinct, SCHEMAS["observations"]))
 
 
-def _write_load(rows: DataFrame, number: int, output: OutputFolder) -> None:
-    name = f"{CLEAN_TABLE}/load={number}"
-    output.write_table(name, rows, by_year_of=DATE)
-    files.publish_text(output.spark, f"{output.table_path(name)}/{_COMPLETE}", "")
-
-
-def _store_history(data_dir: str, output: OutputFolder) -> None:
-    if _count_loads(output):
+def _store_history(data_dir: str, output: OutputFolder, table: ClusteredTable) -> None:
+    if table.listing.exists():
         return
     tables = ("observations", "country_aliases", "measure_bounds")
     raw, aliases, bounds = (read_table(output.spark, data_dir, name) for name in tables)
     distinct = cleaning.distinct_reports(raw, aliases).reports
     model = cleaning.fit_cleaning(distinct, cleaning.collect_bounds(bounds, raw.columns))
-    for name, table in zip(CleaningModel.TABLES, model.as_tables(), strict=True):
-        output.save_parameters(name, table)
-    _write_load(model.apply(_identified(distinct)), _HISTORY, output)
+    for name, parameters in zip(CleaningModel.TABLES, model.as_tables(), strict=True):
+        output.save_parameters(name, parameters)
+    table.append(model.apply(_identified(distinct)))
 
 
 def _keep_rejected(rejected: DataFrame, output: OutputFolder) -> None:
@@ -91,17 +120,10 @@ def _keep_rejected(rejected: DataFrame, output: OutputFolder) -> None:
     table.merge(stage(rejected), lambda stored, new: stored.exceptAll(new).unionByName(new))
 
 
-def _unseen(clean: DataFrame, output: OutputFolder) -> DataFrame:
+def _unseen(arrived: DataFrame, table: ClusteredTable) -> DataFrame:
     """The reports that no load has yet. Only the stored fingerprints of their own days are read."""
-    days = [row[0] for row in clean.select(DATE).distinct().collect()]
-    listed = ", ".join(["NULL", *(f"DATE '{day}'" for day in days)])
-    stored = read_loads(output, clean).where(F.col("obs_year").isin({day.year for day in days}))
-    return stage(clean.join(stored.where(f"{DATE} IN ({listed})"), _IDENTITY, "left_anti").select(clean.columns))
-
-
-def _append(rows: DataFrame, output: OutputFolder) -> None:
-    if not rows.isEmpty():
-        _write_load(rows, _count_loads(output), output)
+    days = [row[0] for row in arrived.select(DATE).distinct().collect()]
+    return arrived.join(table.read(days), _IDENTITY, "left_anti")
 
 
 def _daily_totals(rows: DataFrame) -> DataFrame:
@@ -114,11 +136,11 @@ def _with_means(totals: DataFrame) -> DataFrame:
     return with_columns(summed, {name: f"try_divide(sum_{name}, count_{name})" for name in MEASURES})
 
 
-def _refresh_days(like: DataFrame, output: OutputFolder) -> DataFrame:
+def _refresh_days(clean: ClusteredTable, output: OutputFolder) -> DataFrame:
     """Add the loads after the daily table's last one to the days that they touch, and return the table."""
-    schema = _with_means(_daily_totals(read_loads(output, like))).schema
+    schema = _with_means(_daily_totals(small_table(output.spark, [], clean.schema))).schema
     table = VersionedTable(output.spark, output.table_path("loaded_daily_means"), schema)
     first_unseen = table.read().selectExpr(f"coalesce(max(last_load) + 1, {_HISTORY})").first()[0]
-    additions = stage(_daily_totals(read_loads(output, like, first_unseen)))
+    additions = stage(_daily_totals(clean.read(first_load=first_unseen)))
     table.merge(additions, lambda stored, new: _with_means(stored.select(new.columns).unionByName(new)))
     return table.read()

@@ -4,7 +4,8 @@ import pytest
 
 from skyledger.plans import daily_load
 from skyledger.plans.cleaning_sql import DAILY_GLOBAL_MEANS
-from skyledger.plans.daily_load import CLEAN_TABLE, append_new_exports
+from skyledger.plans.daily_load import append_new_exports, clean_table, compact_clean_table, read_clean_table
+from skyledger.sources.clustered import ClusteredTable
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, day, run_sql, write_tables
@@ -41,7 +42,7 @@ def test_exports_are_cleaned_with_what_history_taught(spark, tmp_path, batches):
     for number, batch in enumerate(batches):
         daily = append_new_exports(spark, delivery(tmp_path / str(number), *batch), output.path)
     assert leading_columns(daily) == EXPECTED
-    clean = spark.read.parquet(output.table_path(CLEAN_TABLE))
+    clean = read_clean_table(spark, output.path)
     assert set(clean.groupBy("country", "country_encoded").count().collect()) == {("Aster", None, 1), ("Norland", 0, 7)}
     rejected = VersionedTable(spark, output.table_path("rejected_export_lines"), "file_id bigint, line string")
     assert rejected.read().collect() == [(1, "a,b,c,d,e")]
@@ -51,13 +52,37 @@ def test_exports_are_cleaned_with_what_history_taught(spark, tmp_path, batches):
 def test_a_stopped_load_neither_loses_nor_doubles_rows(spark, tmp_path, monkeypatch, is_complete):
     folder = delivery(tmp_path / "data", 0, 1)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(daily_load, "_refresh_days", lambda *_: 1 / 0)
+        if is_complete:
+            patch.setattr(daily_load, "_refresh_days", lambda *_: 1 / 0)
+        else:
+            append_new_exports(spark, delivery(tmp_path / "history"), tmp_path)
+            patch.setattr(ClusteredTable, "_commit", lambda *_: 1 / 0)
         append_new_exports(spark, folder, tmp_path)
-    if not is_complete:
-        (tmp_path / "tables" / CLEAN_TABLE / "load=1" / "_COMPLETE").unlink()
+    assert compact_clean_table(spark, tmp_path).count() == (8 if is_complete else 5)
     assert leading_columns(append_new_exports(spark, folder, tmp_path)) == EXPECTED
 
 
+def test_compaction_changes_nothing_that_readers_or_later_loads_see(spark, tmp_path):
+    append_new_exports(spark, delivery(tmp_path / "first", 0), tmp_path)
+    before = read_clean_table(spark, tmp_path).toArrow()
+    after = compact_clean_table(spark, tmp_path).toArrow()
+    assert_same_rows(after.drop_columns("file_no"), before.drop_columns("file_no"))
+    assert (set(before["file_no"].to_pylist()), set(after["file_no"].to_pylist())) == ({1, 2}, {1})
+    assert leading_columns(append_new_exports(spark, delivery(tmp_path / "all", 0, 1), tmp_path)) == EXPECTED
+    assert read_clean_table(spark, tmp_path, [day(1)]).count() == 1
+
+
+def test_a_load_of_one_day_opens_only_the_file_of_that_day(spark, tmp_path, monkeypatch):
+    history = [{"last_updated": f"{day(number // 10)} 12:00", "humidity": float(number)} for number in range(400)]
+    append_new_exports(spark, write_tables(tmp_path / "history", observations=history), tmp_path, target_bytes=3200)
+    before, opened, scan = clean_table(OutputFolder(spark, tmp_path)).files(), [], ClusteredTable._scan
+    monkeypatch.setattr(ClusteredTable, "_scan", lambda table, files: opened.extend(files) or scan(table, files))
+    export = {"file_id": 0, "file_name": "0.csv", "csv_text": f"{HEADER},{day(17)} 12:00,,171\n,{day(17)} 13:00,,1"}
+    daily = append_new_exports(spark, write_tables(tmp_path / "new", observation_files=[export]), tmp_path)
+    assert len(before) == 8 and [file for file in before if file in opened] == [before[3]]
+    assert daily.where("n_new_reports > 0").select("obs_date", "n_reports").collect() == [(day(17), 11)]
+
+
 def test_days_without_new_reports_keep_their_means(spark, small_dir):
     daily = append_new_exports(spark, small_dir).toArrow().to_pandas()
     untouched = daily[daily.n_new_reports == 0].drop(columns=["n_reports", "n_new_reports"])
