@@ -1,7 +1,7 @@
 """The results of the audit jobs in plain DuckDB SQL."""
 
 from skyledger.columns import DATE, TIME
-from skyledger.plans.cleaning_sql import REPORTS_STEP, each
+from skyledger.plans.cleaning_sql import REPORTS_STEP, each, fixed_country
 from skyledger.sources.tables import SCHEMAS
 
 _COLUMNS = tuple(SCHEMAS["observations"])
@@ -73,3 +73,20 @@ SELECT station_id, obs_date + 1 AS gap_start,
     (gap_end - gap_start + 1)::INT AS n_missing_days
 FROM station_days
 QUALIFY n_missing_days > 0"""
+
+COUNTRY_SPELLING_SUGGESTIONS = f"""
+WITH names AS (
+    SELECT country, n_rows, '  ' || lower(strip_accents(country)) || '  ' AS padded,
+        list_distinct([substring(padded, place, 3) FOR place IN range(1, length(padded) - 1)]) AS grams
+    FROM (
+        SELECT country, count(*) AS n_rows
+        FROM (SELECT {fixed_country("o.country")} AS country FROM observations o) WHERE country != '' GROUP BY 1)),
+candidates AS (
+    SELECT a.country, b.country AS suggested_country, b.n_rows,
+        len(list_intersect(a.grams, b.grams)) / len(list_distinct(a.grams || b.grams)) AS similarity
+    FROM names a JOIN names b ON b.n_rows >= 20 * a.n_rows
+    WHERE a.country NOT IN (SELECT country FROM country_aliases) AND similarity >= 0.5)
+SELECT country, n.n_rows, count(suggested_country) AS n_candidates,
+    first(suggested_country ORDER BY similarity DESC, c.n_rows DESC, suggested_country) AS suggested_country,
+    max(similarity) AS similarity
+FROM names n LEFT JOIN candidates c USING (country) GROUP BY 1, 2"""
