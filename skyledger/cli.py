@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from skyledger.plans.ingest import ingest_observation_files, load_exports
+from skyledger.plans.ingest import ingest_observation_files, load_exports, load_multiline_exports
 from skyledger.plans.weather_run import Switches, loaded_observations, run_weather_jobs
 from skyledger.runtime import build_session
 from skyledger.sources.csv_exports import split_files
@@ -17,6 +17,7 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--output-dir", required=True, help="folder for tables, reports and models")
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--csv", metavar="PATH", help="load the reports from this CSV file or folder of CSV files")
+    source.add_argument("--multiline-csv", metavar="PATH", help="as --csv, where quoted fields may hold line breaks")
     source.add_argument("--exports", action="store_true", help="load the reports from the table observation_files")
     parser.add_argument("--skip-models", action="store_true", help="audit, clean and analyse only")
     parser.add_argument("--skip-importance", action="store_true", help="don't explain the boosted model")
@@ -32,6 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     output = OutputFolder(spark, options.output_dir)
     if options.csv:
         raw = load_exports(*split_files(spark, options.csv), output)
+    elif options.multiline_csv:
+        raw = load_multiline_exports(spark, options.multiline_csv, output.path)
     elif options.exports:
         raw = ingest_observation_files(spark, options.data_dir, output.path)
     else:

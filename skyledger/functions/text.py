@@ -1,11 +1,17 @@
 """Expressions for names and CSV fields."""
 
+from skyledger.functions.sql import string
+
 # The code points with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# What exports write in place of a value.
+MISSING_MARKS = ("", "NaN", "nan", "NA", "N/A", "n/a", "NULL", "null", "None")
+VALUE_KINDS = ("missing", "integers", "decimals", "booleans", "texts")
+
 # Possessive quantifiers keep the regex engine from recursing on fields that are thousands of characters long.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _DECIMAL_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
@@ -37,3 +43,22 @@ def finite_numbers(texts: str) -> str:
     """The values of an array of decimal numbers; null in place of words, units, NaN and overflows."""
     numbers = f"transform({texts}, text -> IF(text RLIKE r'{_DECIMAL_NUMBER}', double(text), NULL))"
     return f"transform({numbers}, number -> IF(abs(number) < double('inf'), number, NULL))"
+
+
+def _is_missing(field: str) -> str:
+    return f"coalesce({field}, '') IN ({', '.join(map(string, MISSING_MARKS))})"
+
+
+def value_kind(field: str) -> str:
+    """Which of the ``VALUE_KINDS`` a field is. Numbers may have outer spaces, and integers must fit a bigint."""
+    return rf"""CASE
+        WHEN {_is_missing(field)} THEN 'missing'
+        WHEN trim({field}) RLIKE r'\A[+-]?+\d++\z' AND try_cast({field} AS bigint) IS NOT NULL THEN 'integers'
+        WHEN IF(trim({field}) RLIKE r'{_DECIMAL_NUMBER}', abs(double({field})) < double('inf'), false) THEN 'decimals'
+        WHEN lower({field}) IN ('true', 'false') THEN 'booleans'
+        ELSE 'texts' END"""
+
+
+def typed_value(field: str, kind: str) -> str:
+    """A field as a value of a type that was inferred for it; null if it is missing."""
+    return f"try_cast(IF({_is_missing(field)}, NULL, {field}) AS {kind})"

@@ -1,11 +1,18 @@
-"""Loading CSV exports into one typed table of raw reports."""
+"""Loading CSV exports into one typed table of reports, and finding out what columns they hold."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.runtime import in_parallel
-from skyledger.sources.csv_exports import check_headers, parse_lines, split_file_table
+from skyledger.columns import DATE
+from skyledger.operators.cleaning import collect_bounds
+from skyledger.operators.extra_columns import clean_with_extras, extra_types, extras_as_arrays
+from skyledger.runtime import in_parallel, releasing_stages
+from skyledger.sources.column_types import infer_types, profile_columns
+from skyledger.sources.csv_exports import check_headers, parse_lines, split_file_table, split_multiline_files
+from skyledger.sources.csv_records import BLOCK_BYTES
 from skyledger.sources.outputs import OutputFolder
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import SCHEMAS, read_table
+
+_TYPES = "export_column_types"
 
 
 def load_exports(headers: DataFrame, lines: DataFrame, output: OutputFolder) -> DataFrame:
@@ -26,7 +33,44 @@ def ingest_observation_files(spark: SparkSession, data_dir: str, output_dir: str
     return load_exports(headers, lines, OutputFolder(spark, output_dir))
 
 
+def load_multiline_exports(
+    spark: SparkSession, path: str, output_dir: str | None = None, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Every report of a CSV file or folder whose quoted fields may hold line breaks, read in parallel blocks."""
+    with releasing_stages(spark):
+        return load_exports(*split_multiline_files(spark, path, block_bytes), OutputFolder(spark, output_dir))
+
+
 def validate_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which required columns each exported file lacks, so that senders can be told before anything is loaded."""
     headers, _ = split_file_table(read_table(spark, data_dir, "observation_files"))
     return headers.select("file_id", "n_columns", "is_valid", "missing_columns")
+
+
+def export_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that the values of each exported column suggest, declared or not, and how many of them conflict."""
+    return infer_types(profile_columns(*split_file_table(read_table(spark, data_dir, "observation_files"))))
+
+
+def clean_all_columns(headers: DataFrame, lines: DataFrame, data_dir: str, output: OutputFolder) -> DataFrame:
+    """Write the report ``export_column_types`` and the tables ``clean_exports`` and ``rejected_lines``.
+
+    The clean table has a typed column for every undeclared one. It is returned with those gathered in three arrays.
+    """
+    aliases, bounds = (read_table(output.spark, data_dir, name) for name in ("country_aliases", "measure_bounds"))
+    types, bounds, *_ = in_parallel(
+        output.spark,
+        lambda: output.write_report(_TYPES, infer_types(profile_columns(headers, lines)), ["column_name"]),
+        lambda: collect_bounds(bounds, list(SCHEMAS["observations"])),
+        lambda: output.write_table("rejected_lines", parse_lines(lines)[1]),
+        lambda: headers.isEmpty() or check_headers(headers),
+    )
+    with releasing_stages(output.spark):
+        clean, columns = clean_with_extras(lines, extra_types(types), aliases, bounds)
+        return extras_as_arrays(output.write_table("clean_exports", clean, by_year_of=DATE), columns)
+
+
+def clean_all_export_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The exports' reports, cleaned, with the columns beyond the declared ones typed, filled and kept."""
+    headers, lines = split_file_table(read_table(spark, data_dir, "observation_files"))
+    return clean_all_columns(headers, lines, data_dir, OutputFolder(spark, output_dir))

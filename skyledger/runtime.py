@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -53,6 +53,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for these settings, which jobs that run at the same time therefore don't get."""
+    child = spark.newSession()
+    inherited = child.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            child.conf.set(name, value)
+    return child
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -80,14 +90,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, session: SparkSession | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Compute a wide frame once and keep it as Parquet, so that later passes read only their own columns.
 
     The table lasts until the enclosing ``releasing_stages`` block ends or, outside of one, until the application does.
+    It is read in ``session`` if one is given. Filters on the columns ``by``, which come last, skip whole files.
     """
-    spark = frame.sparkSession
+    spark = session or frame.sparkSession
     path = new_folder(spark, "stage")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(by) or None)
     files.delete_on_exit(spark, path)
     _staged_in_scope.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -2,18 +2,21 @@
 
 Spark's CSV reader maps fields to a declared schema by position, which would silently mix up the columns of such
 files. Here every line is mapped by the names in its own file's header. Exports come as a table of whole files or as
-files on storage; both become a table of lines, which ``parse_lines`` types. A report never spans lines.
+files on storage; both become a table of lines, which ``parse_lines`` types. Only in
+``split_multiline_files`` can a report span lines.
 """
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.columns import REQUIRED_COLUMNS
 from skyledger.functions.sql import aggregate, array, string, with_columns
 from skyledger.functions.text import column_name, csv_fields, finite_numbers
 from skyledger.runtime import broadcast_if_small, checkpoint
+from skyledger.sources.csv_records import BLOCK_BYTES, read_records
 from skyledger.sources.files import matching_paths
 from skyledger.sources.tables import SCHEMAS
 
@@ -24,18 +27,22 @@ _NUMBERS = [name for name, kind in _SCHEMA.items() if kind == "double"]
 # The order in which a header's ``positions`` lists the known columns.
 _NUMBERS_FIRST = [*_NUMBERS, *(name for name in _SCHEMA if name not in _NUMBERS)]
 _FIRST_LINE = r"regexp_replace(substring_index(coalesce(csv_text, ''), '\n', 1), r'\r\z', '')"
-_LAYOUT = ("file_id", "file_name", "n_columns", "positions")
+_LAYOUT = ("file_id", "file_name", "n_columns", "names", "positions")
 _CSV_NAMES = "*.[cC][sS][vV]{,.gz,.bz2}"
-# A header takes about a kilobyte.
-_BROADCAST_HEADERS = 100_000
+# A header takes about two kilobytes.
+_BROADCAST_HEADERS = 50_000
 
 
 def _describe_headers(files: DataFrame) -> DataFrame:
-    """From each file's ``header``: its width, the required columns it lacks, and where each known column stands."""
+    """From each file's ``header``: its names, the required columns it lacks, and where each known column stands.
+
+    A name that comes again is blanked, so that only its first field counts.
+    """
     return with_columns(
         files,
         {"names": f"IF(header = '', array(), {csv_fields(column_name('header'))})"},
         {
+            "names": "transform(names, (name, at) -> IF(array_position(names, name) = at + 1, name, ''))",
             "n_columns": "size(names)",
             "missing_columns": f"array_except({array(map(string, REQUIRED_COLUMNS))}, names)",
             "positions": f"transform({array(map(string, _NUMBERS_FIRST))}, c -> int(array_position(names, c)) - 1)",
@@ -51,17 +58,22 @@ def split_file_table(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers.drop("csv_text"), lines.where("line_no > 0 AND line != ''").drop("line_no")
 
 
+def _check_path(spark: SparkSession, path: str) -> None:
+    if not matching_paths(spark, path):
+        raise FileNotFoundError(f"There is no CSV export to load: {path} does not exist.")
+    found, named_as_csv = (spark.read.text(path, pathGlobFilter=names).inputFiles() for names in ("*", _CSV_NAMES))
+    if skipped := set(found) - set(named_as_csv):
+        log.warning("%d files are skipped because they aren't named as CSV, for example %s", len(skipped), min(skipped))
+
+
 def split_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The headers and the data lines of one CSV file, or of all ``*.csv`` files in a folder, in either case.
 
     Other files are named in a warning. Large files are read in parallel blocks, and give the same lines as
     ``split_file_table`` does.
     """
-    if not matching_paths(spark, path):
-        raise FileNotFoundError(f"There is no CSV export to load: {path} does not exist.")
+    _check_path(spark, path)
     text = spark.read.text(path, lineSep="\n", pathGlobFilter=_CSV_NAMES)
-    if skipped := set(spark.read.text(path).inputFiles()) - set(text.inputFiles()):
-        log.warning("%d files are skipped because they aren't named as CSV, for example %s", len(skipped), min(skipped))
     line = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
     text = text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS start", line)
     first_blocks = text.where("start = 0").withColumn("line_no", F.monotonically_increasing_id())
@@ -75,6 +87,21 @@ def split_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     return headers, lines.where("line != header").select(*_LAYOUT, "line").unionByName(repeated)
 
 
+def split_multiline_files(
+    spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """As ``split_files``, but a line break inside quotes belongs to its field, so that a line is a whole record.
+
+    It costs one more pass over the files, and quotes must be balanced.
+    """
+    _check_path(spark, path)
+    records = read_records(spark, path, _CSV_NAMES, block_bytes)
+    files = records.where("is_first").selectExpr("xxhash64(file_name) AS file_id", "file_name", "line AS header")
+    headers = checkpoint(_describe_headers(files))
+    layouts = broadcast_if_small(headers.select(*_LAYOUT), _BROADCAST_HEADERS)
+    return headers, records.where("NOT is_first AND line != ''").join(layouts, "file_name").select(*_LAYOUT, "line")
+
+
 def check_headers(headers: DataFrame) -> None:
     """Fail if there is no file at all, and warn of each required column that some files lack."""
     lacking = {name: f"count_if(array_contains(missing_columns, {string(name)}))" for name in REQUIRED_COLUMNS}
@@ -86,8 +113,11 @@ def check_headers(headers: DataFrame) -> None:
             log.warning("%d of %d files lack the required column %s", counts[name], counts.n_files, name)
 
 
-def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The typed reports, and the lines set aside because they have more fields than their header."""
+def parse_lines(lines: DataFrame, extra_names: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The typed reports, and the lines set aside because they have more fields than their header.
+
+    With ``extra_names``, the reports also have the untyped ``extra_fields`` of those columns.
+    """
     # Most lines have too few commas to be overlong, and needn't be split to find that out.
     n_commas = "octet_length(line) - octet_length(replace(line, ','))"
     is_overlong = f"({n_commas} >= n_columns AND size({csv_fields('line')}) > n_columns)"
@@ -101,5 +131,11 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         name: f"numbers[{slot}]" if name in _NUMBERS else f"nullif(get(fields, positions[{slot}]), '')"
         for slot, name in enumerate(_NUMBERS_FIRST)
     }
-    reports = split.selectExpr("file_id", *(f"{values[name]} AS {name}" for name in _SCHEMA))
+    extra_fields = F.transform(F.lit(list(extra_names)), _field_named)
+    extras = [extra_fields.alias("extra_fields")] if extra_names else []
+    reports = split.select("file_id", *(F.expr(values[name]).alias(name) for name in _SCHEMA), *extras)
     return reports, lines.where(is_overlong).select("file_id", "file_name", "line")
+
+
+def _field_named(name: Column) -> Column:
+    return F.get("fields", (F.array_position("names", name) - 1).cast("int"))

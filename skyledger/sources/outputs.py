@@ -15,6 +15,9 @@ from skyledger.sources.files import matching_paths
 
 log = logging.getLogger(__name__)
 
+# The column that tables are partitioned by.
+YEAR = "obs_year"
+
 # RFC 4180 quoting, with outer white space left as it is.
 _CSV_OPTIONS = {
     "header": True,
@@ -107,6 +110,6 @@ class OutputFolder:
     def _write_parquet(self, path: str, frame: DataFrame, by_year_of: str | None = None) -> DataFrame:
         writer = frame.write
         if by_year_of:
-            writer = frame.withColumn("obs_year", F.year(by_year_of)).write.partitionBy("obs_year")
+            writer = frame.withColumn(YEAR, F.year(by_year_of)).write.partitionBy(YEAR)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-        return self.spark.read.schema(frame.schema).parquet(path).drop("obs_year")
+        return self.spark.read.schema(frame.schema).parquet(path).drop(YEAR)

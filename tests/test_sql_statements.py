@@ -19,6 +19,8 @@ from skyledger.plans import (
     features_sql,
     grid,
     grid_sql,
+    ingest,
+    ingest_sql,
     regional,
     regional_sql,
     spells,
@@ -30,11 +32,13 @@ from skyledger.streaming import forecasts, forecasts_sql, observations, observat
 from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
+    ingest.export_column_types: ingest_sql.EXPORT_COLUMN_TYPES,
     audit.data_audit: audit_sql.DATA_AUDIT,
     audit.report_table_previews: audit_sql.REPORT_TABLE_PREVIEWS,
     audit.dataset_summary: audit_sql.DATASET_SUMMARY,
     audit.missing_value_audit: audit_sql.MISSING_VALUE_AUDIT,
     audit.country_name_audit: audit_sql.COUNTRY_NAME_AUDIT,
+    audit.country_spelling_suggestions: audit_sql.COUNTRY_SPELLING_SUGGESTIONS,
     audit.country_observation_counts: audit_sql.COUNTRY_OBSERVATION_COUNTS,
     audit.temporal_gaps: audit_sql.TEMPORAL_GAPS,
     audit.station_coverage_gaps: audit_sql.STATION_COVERAGE_GAPS,
