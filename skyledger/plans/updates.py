@@ -47,7 +47,7 @@ def stored_features(days: DataFrame, output: OutputFolder, bucket_size: int = ST
     return _open_table(output, "station_history_features", updates.without_version(features), bucket_size)
 
 
-def _winning_messages(messages: DataFrame) -> DataFrame:
+def winning_messages(messages: DataFrame) -> DataFrame:
     """The newest message for each station and day. Staging tells Spark their size, so it broadcasts them if few."""
     return stage(updates.newest(messages.where(updates.is_addressed(STATIONS)), STATIONS))
 
@@ -59,7 +59,7 @@ def upsert_station_days(spark: SparkSession, data_dir: str, output_dir: str | No
         table, winners, _ = in_parallel(
             spark,
             lambda: stored_days(read_table(spark, data_dir, "station_days"), output),
-            lambda: _winning_messages(messages),
+            lambda: winning_messages(messages),
             lambda: output.write_table("unaddressed_updates", messages.where(f"NOT {updates.is_addressed(STATIONS)}")),
         )
         table.merge(winners, partial(updates.upsert, panel=STATIONS))
@@ -98,7 +98,7 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, output_dir:
         table, winners = in_parallel(
             spark,
             lambda: stored_features(read_station_series(spark, data_dir), OutputFolder(spark, output_dir)),
-            lambda: _winning_messages(read_table(spark, data_dir, "station_updates")),
+            lambda: winning_messages(read_table(spark, data_dir, "station_updates")),
         )
         refreshed = checkpoint(updates.refreshed_features(surrounding_rows(table, winners), winners, STATIONS))
     table.merge(refreshed, lambda stored, new: stored.join(new, list(STATIONS.row_key), "left_anti").unionByName(new))
