@@ -1,5 +1,6 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-Each takes a DataFrame with a bigint ``doc_id`` and a string ``text``. Operators that report on documents ignore all
-other columns; those that filter or edit documents return them unchanged, whatever they are called.
+Except for those on embeddings and conversations, each takes a DataFrame with a bigint ``doc_id`` and a string ``text``.
+Operators that report on documents ignore all other columns; those that filter or edit documents return them unchanged,
+whatever they are called.
 """

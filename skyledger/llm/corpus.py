@@ -19,6 +19,16 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled vectors: ``vec_id``, ``embedding`` and ``label``."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of chats: ``conv_id``, ``turn``, ``role`` and ``text``."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def whole_text() -> Column:
     """The ``text`` column as operators see it: null is empty, and bytes that aren't UTF-8 are U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))

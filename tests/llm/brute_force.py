@@ -105,3 +105,56 @@ def best_fit_decreasing(lengths, capacity: int) -> int:
         rooms[room] -= 1
         rooms[room - length] += 1
     return -rooms[capacity]
+
+
+def hard_negatives(points: dict[int, tuple[int, list[int]]], anchors, positives: int = 5, negatives: int = 10) -> list:
+    """From each id's label and integer vector."""
+    found = []
+    for anchor in anchors:
+        label, vector = points[anchor]
+        scores = {other: sum(map(int.__mul__, vector, points[other][1])) for other in points if other != anchor}
+        ranked = sorted(scores, key=lambda other, scores=scores: (-scores[other], other))
+        for positive in [other for other in ranked if points[other][0] == label][:positives]:
+            best = scores[positive]
+            hard = [n for n in ranked if points[n][0] != label and 30 * best <= 100 * scores[n] <= 90 * best]
+            found += [(anchor, positive, rank, n, best, scores[n]) for rank, n in enumerate(hard[:negatives], start=1)]
+    return sorted(found)
+
+
+def conversation_faults(lines: list[tuple[str, str]]) -> list[str | None]:
+    faults, seen = [], set()
+    for role, text in lines:
+        last = text.rstrip(" \t\n\v\f\r")[-1:]
+        is_repeat = (role, text) in seen
+        faults.append("blank" if not last else "duplicate" if is_repeat else "truncated" if last not in ".!?" else None)
+        seen.add((role, text))
+    return faults
+
+
+def repaired_conversation(rows: list[tuple], rerole=1, delete=2, insert=5, truncated=5) -> tuple:
+    """The report on one conversation's (turn, role, text), by a plain table of the best way to finish from each row."""
+    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    lines, turns = [row[1:] for row in rows], {row[0] for row in rows} - {None}
+    faults, follows = conversation_faults(lines), {"": "user", "s": "user", "u": "assistant", "a": "user"}
+
+    def then(rest: tuple, cost: int, letter: str, *line: str) -> tuple:
+        return rest[0] + cost, letter + rest[1], (*line, *rest[2])
+
+    def with_inserts(best: dict) -> dict:
+        for _ in range(3):
+            best = {at: min(best[at], then(best[due[0]], insert, "I", f"{due}:")) for at, due in follows.items()}
+        return best
+
+    best = with_inserts({at: (0 if at in ("", "a") else 10**9, "", ()) for at in follows})
+    for (role, text), fault in zip(lines[::-1], faults[::-1], strict=True):
+        options, extra = {at: [then(best[at], delete, "D")] for at in follows}, truncated * (fault == "truncated")
+        for at, due in follows.items() if fault in (None, "truncated") else ():
+            options[at].append(then(best[due[0]], extra + rerole, "R", f"{due}:{text}"))
+            if role[:1] == due[0] or (at, role[:1]) == ("", "s"):
+                options[at].append(then(best[role[0]], extra, "K", f"{role}:{text}"))
+        best = with_inserts({at: min(options[at]) for at in follows})
+    cost, audit, repaired = best[""]
+    gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
+    illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in zip(lines, lines[1:]))
+    counts = [faults.count(fault) for fault in ("blank", "duplicate", "truncated")]
+    return gaps, *counts, illegal, cost, audit, sha256("\n".join(repaired))
