@@ -15,7 +15,9 @@ from skyledger.llm.secret_rules import BASE_RULES
 from skyledger.llm.secret_scan import find_secrets, label_by_rules, train_secret_model
 from skyledger.llm.simhash import find_near_copies
 from skyledger.llm.substring_dedup import remove_repeated_passages
+from skyledger.llm.token_files import read_token_files, write_token_files
 from skyledger.llm.toxicity import score_toxicity, train_toxicity_model
+from skyledger.runtime import new_folder
 
 
 def _held_out(folds: int, fold: int) -> Column:
@@ -114,3 +116,13 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 20-word passages that stand earlier, and a digest of what it keeps."""
     remains = remove_repeated_passages(read_documents(spark, data_dir))
     return remains.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_file_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Each document's place, length and checksum as read back from the token files that all were written to."""
+    output_dir = output_dir or new_folder(spark, "tokens")
+    write_token_files(read_documents(spark, data_dir), output_dir, tokenizer_file)
+    stored = read_token_files(spark, output_dir, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
