@@ -53,7 +53,8 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """Partitions that were replaced, or whose writer stopped. They can go once no reader or writer holds them."""
-        in_use, stored = set(self.current_folders().values()), files.matching_paths(self.spark, f"{self.path}/v*/part=*")
+        in_use = set(self.current_folders().values())
+        stored = files.matching_paths(self.spark, f"{self.path}/v*/part=*")
         return [path for path in stored if "/".join(path.split("/")[-2:]) not in in_use]
 
     def partitions_of(self, rows: DataFrame) -> set[int]:

@@ -51,14 +51,14 @@ def test_profiles_of_deliveries_merge_into_that_of_all(spark, small_dir):
 def test_extra_columns_tell_reports_apart_and_are_typed_and_filled(spark, tmp_path):
     folder = folder_of(
         tmp_path / "data",
-        f"last_updated,Serial,n_copies,obs_date,obs_date_\n{NOON},9007199254740993,1,b\n{NOON},2,2,a\n{NOON},+2 ,02,a\n",
+        f"last_updated,Serial,n_copies,obs_date,obs_date_\n{NOON},{2**53 + 1},1,b\n{NOON},2,2,a\n{NOON},+2 ,02,a\n",
         f"last_updated,`is ok`,gain,serial\n{NOON},True,1.5,NA\n{NOON},NULL,,2\nsoon,false,99,\n{NOON},1,2,3,4\n",
     )
     rows = clean_all_export_columns(spark, folder, tmp_path).select(EXTRAS).collect()
-    assert {tuple(row.extra_names) for row in rows} == {("`is ok`", "gain", "n_copies", "obs_date", "obs_date_", "serial")}
+    assert [row.extra_names for row in rows] == [["`is ok`", "gain", "n_copies", "obs_date", "obs_date_", "serial"]] * 4
     assert sorted((row.extra_numbers[2], row.extra_numbers, row.extra_texts) for row in rows) == [
         (1.0, [None, 1.5, 1.0, None, None, 2.0**53], ["True", None, None, "b", None, None]),
-        *[(copies, [None, 1.5, copies, None, None, 2.0], ["True", None, None, "a", None, None]) for copies in (1.5, 1.5, 2)],
+        *[(n, [None, 1.5, n, None, None, 2.0], ["True", None, None, "a", None, None]) for n in (1.5, 1.5, 2)],
     ]
     written = read_written(tmp_path, "clean_exports")
     assert written.column_names[-6:] == ["`is ok`", "gain", "n_copies", "obs_date__", "obs_date_", "serial"]
@@ -68,7 +68,8 @@ def test_extra_columns_tell_reports_apart_and_are_typed_and_filled(spark, tmp_pa
 
 def test_declared_columns_are_cleaned_as_without_extra_ones(spark, small_dir, tmp_path):
     rules = {name: read_input(small_dir, name).to_dict("records") for name in ("country_aliases", "measure_bounds")}
-    loaded = write_tables(tmp_path, observations=ingest_observation_files(spark, small_dir).toArrow().to_pylist(), **rules)
+    reports = ingest_observation_files(spark, small_dir).toArrow().to_pylist()
+    loaded = write_tables(tmp_path, observations=reports, **rules)
     assert_same_rows(clean_all_export_columns(spark, small_dir).drop(*EXTRAS), run_sql(CLEAN_OBSERVATIONS, loaded))
 
 
