@@ -18,6 +18,38 @@ BASE_TEMPLATES = (
     Template("cc-by-nc", "CC BY-NC"),
 )
 
+# Names that stand for a licence by themselves.
+_SHORT_NAMES = {
+    "agpl": ("AGPLv3",),
+    "apache-2": ("Apache License 2.0", "Apache 2.0 License"),
+    "bsd": ("BSD License", "BSD 2-Clause", "BSD 3-Clause"),
+    "bsl-1": ("Boost Software License",),
+    "cc-by": ("Creative Commons Attribution 3.0", "Creative Commons Attribution 4.0"),
+    "epl": ("Eclipse Public License",),
+    "gpl-2": ("GPLv2", "GPL v2"),
+    "gpl-3": ("GPLv3", "GPL v3"),
+    "isc": ("ISC License",),
+    "lgpl": ("LGPLv2", "LGPLv3"),
+    "mit": ("MIT License",),
+    "mpl-2": ("Mozilla Public License Version 2.0",),
+}
+# How the SPDX identifiers of a licence begin.
+_SPDX_TAGS = {
+    "AGPL": "agpl",
+    "Apache-2.0": "apache-2",
+    "BSD": "bsd",
+    "BSL-1.0": "bsl-1",
+    "EPL": "epl",
+    "GPL-2.0": "gpl-2",
+    "GPL-3.0": "gpl-3",
+    "ISC": "isc",
+    "LGPL": "lgpl",
+    "MIT": "mit",
+    "MPL-2.0": "mpl-2",
+    "Unlicense": "unlicense",
+    "Zlib": "zlib",
+}
+
 # Short names, SPDX tags and opening words of public licence texts.
 TEMPLATES = (
     *BASE_TEMPLATES,
@@ -26,11 +58,8 @@ TEMPLATES = (
     Template("cc-by-nd", "CC BY-ND"),
     Template("cc-by-sa", "CC BY-SA"),
     Template("cc0", "CC0 1.0"),
-    Template("apache-2", "SPDX-License-Identifier: Apache-2.0"),
-    Template("bsd", "SPDX-License-Identifier: BSD"),
-    Template("gpl-2", "SPDX-License-Identifier: GPL-2.0"),
-    Template("gpl-3", "SPDX-License-Identifier: GPL-3.0"),
-    Template("mit", "SPDX-License-Identifier: MIT"),
+    *(Template(label, name) for label, names in _SHORT_NAMES.items() for name in names),
+    *(Template(label, f"SPDX-License-Identifier: {tag}") for tag, label in _SPDX_TAGS.items()),
     Template("agpl", "under the GNU Affero General Public License", ("Affero General Public",)),
     Template("lgpl", "under the GNU Lesser General Public License", ("Lesser General Public",)),
     Template("gpl-2", "under the GNU General Public License, version 2", ("GNU General Public", "version 2")),

@@ -31,17 +31,19 @@ def scan_licenses(
     of its words that are present, is at least ``min_score``. ``template`` is its place in ``templates``.
 
     One pass counts document frequencies; the second works within each row and shuffles nothing. So null and repeated
-    ids pass through. Null and empty texts have no words and no matches, and no rows give none.
+    ids pass through. Null and empty texts have no words and no matches, and no rows give none. A very long text is
+    scanned whole, at the cost of its words and one sort of its votes.
     """
-    if indexed_words < 2 or any(len(_words_of(template.text)) < 2 for template in templates):
-        raise ValueError("Postings can only be intersected with at least two words of each template.")
+    if indexed_words < 2 or not all(_words_of(template.text) for template in templates):
+        raise ValueError("Postings can only be intersected if two words may be indexed and no template is empty.")
     # Lowering letters beyond A-Z too is much faster than translating only those, and moves no word boundary.
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     files = ids_and_texts(docs).select("doc_id", words.alias("words"))
     idf = inverse_document_frequencies(files, sorted({word for t in templates for word in _words_of(t.text)}))
     votes = files.withColumn("votes", _votes(build_index(templates, idf, indexed_words)))
-    seconded = F.filter("votes", lambda vote, place: vote == F.get("votes", place + 1))
-    matches = _verified(F.array_distinct(seconded), templates, idf, min_score)
+    # Equal votes stand together, so the first of two or more is known by its neighbours.
+    seconded = F.expr("filter(votes, (vote, at) -> vote = get(votes, at + 1) AND NOT vote <=> get(votes, at - 1))")
+    matches = _verified(seconded, templates, idf, min_score)
     return votes.select("doc_id", F.size("words").cast("bigint").alias("n_words"), matches.alias("matches"))
 
 
@@ -58,12 +60,13 @@ def build_index(
 ) -> dict[str, list[tuple[int, int]]]:
     """The postings (template, place in it) of the words that are among the rarest of some template.
 
-    Two words are enough to find a template that must stand word for word.
+    Two words are enough to find a template that must stand word for word. One that is a single word is posted twice.
     """
     index: dict[str, list[tuple[int, int]]] = {}
     for number, template in enumerate(templates):
         by_rarity = sorted(enumerate(_words_of(template.text)), key=lambda placed: -idf[placed[1]])
-        for place, word in by_rarity[: indexed_words if template.key_phrases else 2]:
+        rarest = by_rarity * 2 if len(by_rarity) == 1 else by_rarity[: indexed_words if template.key_phrases else 2]
+        for place, word in rarest:
             index.setdefault(word, []).append((number, place))
     return index
 

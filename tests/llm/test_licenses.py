@@ -1,10 +1,12 @@
+import time
+
 import pytest
 
 from skyledger.llm import queries
 from skyledger.llm.license_templates import TEMPLATES, Template
 from skyledger.llm.licenses import build_index, scan_licenses
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, documents, prose, read_texts
+from tests.llm.corpora import by_id, documents, prose, read_texts, write_corpus
 
 
 def test_base_phrases_are_found_wherever_they_stand(spark, any_corpus):
@@ -41,9 +43,27 @@ def test_templates_are_posted_under_their_rarest_words():
     assert build_index([Template("zlib", "Under the zlib license")], idf, 2) == {"zlib": [(0, 2)], "license": [(0, 3)]}
 
 
-def test_a_template_of_one_word_is_refused(spark):
-    with pytest.raises(ValueError, match="two words"):
-        scan_licenses(documents(spark, []), [Template("x", "Unlicense")])
+def test_short_names_and_spdx_tags_get_labels(spark):
+    tags = {f"// SPDX-License-Identifier: {tag}": tag.lower()[:4] for tag in ("AGPL-3.0-only", "LGPL-2.1")}
+    notices = tags | {
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2",
+        "MIT License": "mit",
+        "(GPLv3)": "gpl-3",
+        "Creative Commons Attribution 4.0 International License": "cc-by",
+    }
+    rows = by_id(scan_licenses(documents(spark, list(notices))))
+    assert [[match.label for match in row.matches] for row in rows] == [[label] for label in notices.values()]
+
+
+def test_a_text_of_nothing_but_notices_is_scanned_in_linear_time(spark, tmp_path):
+    text, started = "CC BY-NC " * 200_000, time.perf_counter()
+    (row,) = queries.license_scan(spark, write_corpus(tmp_path, [text])).collect()
+    assert row[1:6] == brute_force.license_report(text) and time.perf_counter() - started < 120
+
+
+def test_a_template_without_words_is_refused(spark):
+    with pytest.raises(ValueError, match="no template is empty"):
+        scan_licenses(documents(spark, []), [Template("x", "(*)")])
 
 
 def test_the_scan_needs_neither_python_nor_a_shuffle(spark, small_dir, capsys):
