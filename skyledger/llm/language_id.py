@@ -1,5 +1,6 @@
 """Language identification by a linear softmax over averaged, hashed subword embeddings (Joulin et al. 2017)."""
 
+import math
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -11,15 +12,17 @@ from pyspark.sql import functions as F
 
 from skyledger.columns import SEED
 from skyledger.functions.stats import ticket
-from skyledger.llm.blocks import Words, map_blocks, offsets_of, segment_totals
+from skyledger.llm.blocks import Words, map_blocks, offsets_of, segment_totals, spans_to_indices
 from skyledger.llm.calibration import softmax, threshold_for_precision
 from skyledger.llm.corpus import ids_and_texts, whole_text
-from skyledger.sources.literals import small_table
+from skyledger.runtime import releasing_stages, stage
 
 UNDETERMINED = "und"
 
 _LONGEST_SUBWORD = 5
 _LONGEST_SNIPPET = 40
+# Scripts that don't space their words are cut into words of this many letters.
+_WORD = r"\p{L}[\p{L}\p{M}]{0,31}"
 _HELD_BACK_EVERY, _CALIBRATION_SNIPPETS = 8, 4000
 _EVIDENCE_LEVELS_OFF_AT = 2000
 
@@ -28,13 +31,13 @@ _EVIDENCE_LEVELS_OFF_AT = 2000
 class LanguageSettings:
     """How a model is trained.
 
-    The training sample is bounded: ``max_rows`` distinct excerpts of ``excerpt_chars`` characters from random places
-    in the texts, shared equally by the ``max_languages`` most frequent labels. Predictions read whole texts.
+    It learns from about ``max_rows`` distinct texts, shared equally by all labels. Each of the ``max_steps`` takes a
+    snippet from anywhere in one of them. The model needs four bytes for each language and bucket, and training fails
+    if that is more than ``max_model_bytes``.
     """
 
     max_rows: int = 4000
-    excerpt_chars: int = 800
-    max_languages: int = 200
+    max_model_bytes: int = 2**29
     buckets: int = 2**17
     dimensions: int = 16
     max_steps: int = 30_000
@@ -80,8 +83,9 @@ class LanguageModel:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row: ``doc_id``, ``lang_pred``, its calibrated probability ``score``, and whether it is ``accepted``.
 
-    A rejected row still names its likeliest language. A text that is null or has no letter is ``und`` with score 0, as
-    is every text if the model saw no labels. Nothing is shuffled, so null and repeated ids pass through.
+    A rejected row still names its likeliest language, and of tied ones the least. Every word of a text counts, however
+    long it is. A text that is null or has no letter is ``und`` with score 0, as is every text if the model saw no
+    labels. Nothing is shuffled, so null and repeated ids pass through, and no rows give none.
     """
     return map_blocks(ids_and_texts(docs), lambda: model.predict, "lang_pred string, score double, accepted boolean")
 
@@ -89,23 +93,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def train_language_model(labelled: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
     """A model learned from ``text`` and ``lang``. Rows without a label or without a letter teach nothing.
 
-    Every eighth excerpt is held back to fit the temperature, and the score from which ``accepted_precision`` of the
-    answers on snippets of 1 to 40 words are right.
+    Every eighth text is held back to fit the temperature, and the score from which ``accepted_precision`` of the
+    answers on snippets of 1 to 40 words are right. Tasks draw the snippets, so no whole text reaches the driver.
     """
-    sample = _training_sample(labelled, settings)
-    if not len(sample):
+    with releasing_stages(labelled.sparkSession):
+        sample = _draw_snippets(stage(_sample_texts(labelled, settings)), settings)
+    snippets = _subwords_of(pc.list_flatten(sample["snippets"]).combine_chunks(), settings.buckets)
+    usable, text = np.flatnonzero(list(map(len, snippets))), pc.list_parent_indices(sample["snippets"]).to_numpy()
+    if not len(usable):
         return LanguageModel((), np.zeros((0, settings.buckets), np.float32))
-    languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
-    snippets = _Snippets(sample["excerpt"].combine_chunks(), settings)
+    languages, firsts, labels = np.unique(sample["lang"].to_pylist(), return_index=True, return_inverse=True)
+    is_held_back = ((np.arange(len(labels)) - firsts[labels] + 1) % _HELD_BACK_EVERY == 0)[text[usable]]
+    rng, training, held_back = np.random.default_rng(settings.seed), usable[~is_held_back], usable[is_held_back]
+    labels = labels[text]
 
-    by_language = [np.flatnonzero(labels == label) for label in range(len(languages))]
-    held_back = np.concatenate([rows[_HELD_BACK_EVERY - 1 :: _HELD_BACK_EVERY] for rows in by_language])
-    training = np.setdiff1d(np.arange(len(labels)), held_back)
-    rows = snippets.rng.choice(training, min(settings.max_steps, 1000 + len(snippets.word_ids)))
-    model = LanguageModel(tuple(languages.tolist()), _descend(snippets, rows, labels, settings))
-
-    rows = snippets.rng.choice(held_back if len(held_back) else training, _CALIBRATION_SNIPPETS)
-    return _calibrate(model, list(snippets.draw(rows)), labels[rows], settings.accepted_precision)
+    weights = _descend([(snippets[row], labels[row]) for row in rng.permutation(training)], len(languages), settings)
+    model = LanguageModel(tuple(languages.tolist()), weights)
+    rows = rng.permutation(held_back if len(held_back) else training)[:_CALIBRATION_SNIPPETS]
+    return _calibrate(model, [snippets[row] for row in rows], labels[rows], settings.accepted_precision)
 
 
 def hash_subwords(vocabulary: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,48 +128,45 @@ def hash_subwords(vocabulary: pa.Array, buckets: int) -> tuple[np.ndarray, np.nd
     return np.concatenate(owners), np.concatenate(found, dtype=np.intp)
 
 
-def _training_sample(labelled: DataFrame, settings: LanguageSettings) -> pa.Table:
+def _sample_texts(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
+    """The texts of each language that hash lowest, and at least one."""
     rows = labelled.select(whole_text().alias("text"), F.col("lang").cast("string").alias("lang")).dropna(subset="lang")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(settings.max_languages).collect()
-    shares = [(lang, settings.max_rows / len(counts) / n_rows) for lang, n_rows in counts]
-    rows = rows.join(F.broadcast(small_table(labelled.sparkSession, shares, "lang string, share double")), "lang")
-    start = f"1 + pmod(xxhash64(text), greatest(length(text) - {settings.excerpt_chars} + 1, 1))"
-    excerpts = rows.selectExpr(
-        "lang",
-        f"substring(text, {start}, {settings.excerpt_chars}) AS excerpt",
-        f"{ticket(['text'], settings.seed)} / share AS turn",
-    )
-    drawn = excerpts.where((F.col("turn") < 1) & F.col("excerpt").rlike(r"\p{L}")).distinct()
-    return drawn.orderBy("turn", "lang").limit(settings.max_rows).toArrow()
-
-
-class _Snippets:
-    """Random runs of words from the sampled excerpts. Short ones are the most frequent, since they are the hardest."""
-
-    def __init__(self, excerpts: pa.Array, settings: LanguageSettings):
-        self.rng, words = np.random.default_rng(settings.seed), Words(excerpts)
-        vocabulary, word_ids = words.vocabulary()
-        owner, bucket = hash_subwords(vocabulary, settings.buckets)
-        n_subwords = np.bincount(owner, minlength=len(vocabulary))
-        self.subwords = np.split(bucket[owner.argsort(kind="stable")], n_subwords.cumsum()[:-1])
-        spelled = n_subwords[word_ids] > 0
-        self.word_ids, self.bounds = word_ids[spelled], offsets_of(spelled)[words.bounds]
-
-    def draw(self, rows: np.ndarray):
-        """For each of these excerpts, the buckets of one snippet."""
-        available = np.diff(self.bounds)[rows]
-        lengths = np.minimum((_LONGEST_SNIPPET ** self.rng.random(len(rows))).round().astype(int), available)
-        starts = self.bounds[rows] + self.rng.integers(available - lengths + 1)
-        for start, length in zip(starts.tolist(), lengths.tolist(), strict=True):
-            yield np.concatenate([self.subwords[word] for word in self.word_ids[start : start + length].tolist()])
-
-
-def _descend(snippets: _Snippets, rows: np.ndarray, labels: np.ndarray, settings: LanguageSettings) -> np.ndarray:
+    rows = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("ticket", F.expr(ticket(["text"], settings.seed)))
+    languages = stage(rows.groupBy("lang").agg(F.count("*").alias("n_rows"), F.min("ticket").alias("least")))
+    n_languages = languages.count()
+    if 4 * n_languages * settings.buckets > settings.max_model_bytes:
+        raise ValueError(f"{n_languages} languages need more than max_model_bytes; raise it or use fewer buckets.")
+    limits = languages.selectExpr("lang", f"least + {settings.max_rows} / ({n_languages} * n_rows) AS most")
+    return rows.join(F.broadcast(limits), "lang").where("ticket <= most").select("lang", "ticket", "text").distinct()
+
+
+def _draw_snippets(texts: DataFrame, settings: LanguageSettings) -> pa.Table:
+    """Random runs of words of each text, by language. Short ones are the most frequent, since they are the hardest."""
+    n_snippets = math.ceil(settings.max_steps * _HELD_BACK_EVERY / (_HELD_BACK_EVERY - 1) / max(texts.count(), 1))
+    length = f"least(size(words), int(round(pow({_LONGEST_SNIPPET}, {ticket(['ticket', 'draw'])}))))"
+    snippet = f"array_join(slice(words, 1 + pmod(hash(ticket, draw), size(words) - {length} + 1), {length}), ' ')"
+    worded = texts.selectExpr("lang", "ticket", f"regexp_extract_all(text, r'{_WORD}', 0) AS words")
+    drawn = worded.selectExpr("lang", "ticket", f"transform(sequence(1, {n_snippets}), draw -> {snippet}) AS snippets")
+    return drawn.toArrow().sort_by([("lang", "ascending"), ("ticket", "ascending")]).combine_chunks()
+
+
+def _subwords_of(snippets: pa.Array, buckets: int) -> list[np.ndarray]:
+    """The buckets of each snippet's subwords."""
+    words = Words(snippets)
+    vocabulary, word_ids = words.vocabulary()
+    owner, bucket = hash_subwords(vocabulary, buckets)
+    n_subwords = np.bincount(owner, minlength=len(vocabulary))
+    starts, lengths = offsets_of(n_subwords)[word_ids], n_subwords[word_ids]
+    found = bucket[owner.argsort(kind="stable")][spans_to_indices(starts, lengths)]
+    return np.split(found, offsets_of(lengths)[words.bounds])[1:-1]
+
+
+def _descend(examples: list[tuple[np.ndarray, int]], n_languages: int, settings: LanguageSettings) -> np.ndarray:
     """Stochastic gradient descent on the cross-entropy of one snippet at a time, with a linearly falling rate."""
-    embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
-    layer = snippets.rng.normal(0, settings.dimensions**-0.5, (labels.max() + 1, settings.dimensions)).astype("f4")
-    rates = np.linspace(settings.learning_rate, 0, len(rows)).tolist()
-    for buckets, label, rate in zip(snippets.draw(rows), labels[rows].tolist(), rates, strict=True):
+    embeddings, rng = np.zeros((settings.buckets, settings.dimensions), "f4"), np.random.default_rng(settings.seed)
+    layer = rng.normal(0, settings.dimensions**-0.5, (n_languages, settings.dimensions)).astype("f4")
+    rates = np.linspace(settings.learning_rate, 0, len(examples)).tolist()
+    for (buckets, label), rate in zip(examples, rates, strict=True):
         vectors = embeddings.take(buckets, axis=0)
         average = np.full(len(buckets), 1 / len(buckets), np.float32) @ vectors
         error = softmax(layer @ average)

@@ -1,10 +1,17 @@
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from skyledger.llm import queries
-from skyledger.llm.language_id import hash_subwords, identify_languages, train_language_model
+from skyledger.llm.language_id import (
+    LanguageModel,
+    LanguageSettings,
+    hash_subwords,
+    identify_languages,
+    train_language_model,
+)
 from skyledger.sources.literals import small_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 from tests.support import read_input, to_pandas
@@ -54,3 +61,40 @@ def test_subwords_ignore_case_and_punctuation_and_stay_within_words():
     owner, bucket = hash_subwords(pa.array(["abc ", "«ABC!» ", "12 "]), 2**20)
     assert sorted(bucket[owner == 0]) == sorted(bucket[owner == 1])
     assert (owner == 0).sum() == 3 + 4 + 3 + 2 + 1 and 2 not in owner
+
+
+def test_predictions_equal_a_plain_average_over_subwords(model):
+    texts = [prose(30, 7), f"ok, {prose(3, 8).translate(CYRILLIC)}-{prose(2, 9)}!", "OK ok"]
+    for text, language, score in zip(texts, *model.predict(pa.array(texts))[:2], strict=True):
+        buckets = np.hstack([hash_subwords(pa.array([f"{word} "]), 2**17)[1] for word in text.split()])
+        logits = model.weights[:, buckets].mean(axis=1, dtype=float)
+        odds = np.exp((logits - logits.max()) * model.sharpness * len(buckets) ** model.length_power)
+        assert (language, score) == (model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), 1e-4))
+
+
+def test_of_tied_languages_the_least_is_named():
+    undecided = LanguageModel(("de", "en"), np.zeros((2, 16)))
+    assert [list(part) for part in undecided.predict(pa.array(["word"]))] == [["de"], [0.5], [False]]
+
+
+def test_every_label_is_learned_or_training_fails(spark):
+    rows = [(chr(0x4E00 + number) * 3, f"x{number:03}") for number in range(210)]
+    frequent = [(f"{rows[0][0]} {number}", "x000") for number in range(900)]
+    labelled = small_table(spark, rows + frequent, "text string, lang string")
+    model = train_language_model(labelled, LanguageSettings(max_rows=100, buckets=2**14))
+    assert list(model.predict(pa.array([text for text, _ in rows]))[0]) == [lang for _, lang in rows]
+    with pytest.raises(ValueError, match="210 languages"):
+        train_language_model(labelled, LanguageSettings(max_model_bytes=2**26))
+
+
+def test_letters_are_learned_wherever_they_stand_in_a_long_text(spark):
+    rows = [("12 " * 30_000 + prose(20, 1).translate(CYRILLIC), "cyrillic"), (prose(20, 2), "latin")]
+    model = train_language_model(small_table(spark, rows, "text string, lang string"))
+    assert list(model.predict(pa.array([prose(9, 3).translate(CYRILLIC), prose(9, 3)]))[0]) == ["cyrillic", "latin"]
+
+
+def test_held_out_labels_change_no_prediction(spark, small_dir, tmp_path):
+    docs = read_input(small_dir, "documents")
+    docs.loc[[zlib.crc32(b"%d" % doc_id) % 4 == 2 for doc_id in docs.doc_id], "lang"] = "other"
+    docs.to_parquet(tmp_path / "documents.parquet")
+    assert by_id(queries.language_id(spark, str(tmp_path))) == by_id(queries.language_id(spark, small_dir))
