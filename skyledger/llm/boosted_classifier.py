@@ -22,18 +22,24 @@ class BoostedClassifier(NamedTuple):
 
 
 def fit_classifier(
-    features: np.ndarray, labels: np.ndarray, n_trees: int, depth: int, learning_rate: float, seed: int
+    features: np.ndarray,
+    labels: np.ndarray,
+    n_trees: int,
+    depth: int,
+    learning_rate: float,
+    seed: int,
+    weights: np.ndarray | float = 1.0,
 ) -> BoostedClassifier:
     """Each tree takes a Newton step on the loss that all trees before it leave, using a random share of features."""
     rng, (n_rows, width) = np.random.default_rng(seed), features.shape
     edges = np.array([_bin_edges(column) for column in features.T])
     bins = np.column_stack([cuts.searchsorted(column) for cuts, column in zip(edges, features.T, strict=True)])
-    prior = float(np.log((labels.sum() + 1) / (n_rows - labels.sum() + 1)))
+    prior = float(np.log((np.sum(weights * labels) + 1) / (np.sum(weights * (1 - labels)) + 1)))
     trees, log_odds = unsplit_trees(n_trees, depth), np.full(n_rows, prior)
 
     for feature, threshold, leaf in zip(*trees, strict=True):
         fitted = sigmoid(log_odds)
-        slopes, curvatures = labels - fitted, fitted * (1 - fitted)
+        slopes, curvatures = weights * (labels - fitted), weights * fitted * (1 - fitted)
         columns, node = rng.permutation(width)[: max(1, round(_FEATURE_SHARE * width))], np.zeros(n_rows, np.intp)
         for n_nodes in 2 ** np.arange(depth):
             column, last_bin, gain = _best_splits(bins[:, columns], node, n_nodes, slopes, curvatures)

@@ -14,11 +14,12 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def fit_isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def fit_isotonic(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """The points, for ``numpy.interp``, of the rising curve closest to the labels, by pooling adjacent violators."""
-    distinct, place, counts = np.unique(scores, return_inverse=True, return_counts=True)
+    distinct, place = np.unique(scores, return_inverse=True)
+    totals, counts = np.bincount(place, labels if weights is None else labels * weights), np.bincount(place, weights)
     pools: list[tuple] = []
-    for score, total, count in zip(distinct, np.bincount(place, labels), counts, strict=True):
+    for score, total, count in zip(distinct, totals, counts, strict=True):
         lowest = score
         while pools and pools[-1][2] * count >= total * pools[-1][3]:
             lowest, _, earlier_total, earlier_count = pools.pop()

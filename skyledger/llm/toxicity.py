@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.columns import SEED
+from skyledger.functions.sql import with_columns
 from skyledger.llm.blocks import Words, blocks, map_blocks
 from skyledger.llm.boosted_classifier import BoostedClassifier, fit_classifier
 from skyledger.llm.calibration import fit_isotonic
@@ -23,14 +24,22 @@ THRESHOLD = 0.7
 _MAX_VOTES = 3
 # Every term starts with this many votes from clean documents, so that a rare one can't be strong.
 _PRIOR_VOTES = 4
+# Texts are near copies if they share this much of the lowest hashes of their runs of five words.
+_SHINGLE_WORDS, _SKETCH_SIZE, _MIN_RESEMBLANCE = 5, 64, 0.8
+# What the near copies of a text weigh together. Whole weights keep sums the same in any order.
+_FAMILY_WEIGHT = 2**20
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How a model is trained: on a uniform sample of at most ``max_rows`` labelled documents, each read whole."""
+    """How a model is trained: on a uniform sample of at most ``max_rows`` labelled documents, each read whole.
+
+    The lexicon has every term that is strong enough. Training fails if they are more than ``max_terms``, which take
+    about 150 bytes each on the driver.
+    """
 
     max_rows: int = 12_000
-    max_terms: int = 20_000
+    max_terms: int = 1_000_000
     folds: int = 8
     trees: int = 50
     depth: int = 3
@@ -57,7 +66,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     """For every row: ``doc_id``, ``score`` from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
 
     Null and empty texts score like any text without a sign of toxicity; a model that saw no labels scores all 0.
-    Nothing is shuffled, so null and repeated ids pass through, and no rows give none.
+    Very long texts are read whole. Nothing is shuffled, so null and repeated ids pass through, and no rows give none.
     """
     scored = map_blocks(ids_and_texts(docs), lambda: lambda texts: [model.scores(texts)], "score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -70,25 +79,27 @@ def train_toxicity_model(
 
     Spark mines words and stems that set toxic documents apart. Trees trained on that lexicon would trust it too much,
     so each fold's features come from the lexicon of the other folds. The calibration likewise uses only scores from
-    trees that never saw the fold.
+    trees that never saw the fold. All sampled rows are used, but near copies share a fold and the weight of one text:
+    copies of a toxic text would otherwise make all its words toxic.
     """
     with releasing_stages(docs.sparkSession):
         sample = stage(_training_sample(docs, labels, settings))
         *fold_lexicons, lexicon = mine_lexicons(sample, settings)
-        examples = _out_of_fold_features(sample, fold_lexicons).toArrow().sort_by("family")
+        examples = _out_of_fold_features(sample, fold_lexicons).toArrow().sort_by("example")
     if not len(examples):
         return ToxicityModel(lexicon)
     features = np.stack(examples["features"].to_numpy())
     toxic, fold = examples["toxic"].to_numpy().astype(float), examples["fold"].to_numpy()
+    weights = examples["weight"].to_numpy() / _FAMILY_WEIGHT
 
     def fit(rows: np.ndarray) -> BoostedClassifier:
         shape = settings.trees, settings.depth, settings.learning_rate
-        return fit_classifier(features[rows], toxic[rows], *shape, settings.seed)
+        return fit_classifier(features[rows], toxic[rows], *shape, settings.seed, weights[rows])
 
     log_odds = np.zeros(len(toxic))
     for held_back in (fold == number for number in np.unique(fold)):
         log_odds[held_back] = fit(~held_back).log_odds(features[held_back])
-    return ToxicityModel(lexicon, fit(np.full(len(toxic), True)), fit_isotonic(log_odds, toxic))
+    return ToxicityModel(lexicon, fit(np.full(len(toxic), True)), fit_isotonic(log_odds, toxic, weights))
 
 
 def mine_lexicons(sample: DataFrame, settings: ToxicitySettings) -> list[Lexicon]:
@@ -104,10 +115,13 @@ def mine_lexicons(sample: DataFrame, settings: ToxicitySettings) -> list[Lexicon
         F.expr("sum(votes) AS total"),
         *(counts.alias(name) for name, counts in by_fold.items()),
     )
-    strengths = f"zip_with(toxic_votes, all_votes, (t, a) -> (toxic_total - t) / (total - a + {_PRIOR_VOTES}))"
-    useful = totals.where("toxic_total > 1").selectExpr("term", "toxic_total", f"{strengths} AS strengths")
-    useful = useful.where(F.array_max("strengths") >= STRENGTH_TIERS[0])
-    table = useful.orderBy(F.desc("toxic_total"), "term").limit(settings.max_terms).toArrow()
+    prior = _PRIOR_VOTES * _FAMILY_WEIGHT
+    strengths = f"zip_with(toxic_votes, all_votes, (t, a) -> (toxic_total - t) / (total - a + {prior})) AS strengths"
+    useful = totals.where(f"toxic_total > {_FAMILY_WEIGHT}").selectExpr("term", strengths)
+    useful = stage(useful.where(F.array_max("strengths") >= STRENGTH_TIERS[0]))
+    if (n_terms := useful.count()) > settings.max_terms:
+        raise ValueError(f"The lexicon has {n_terms} terms; raise max_terms or lower max_rows.")
+    table = useful.toArrow().sort_by("term")
     terms, matrix = table["term"].to_pylist(), np.reshape(table["strengths"].to_pylist(), (-1, settings.folds + 1))
     return [Lexicon(terms, column) for column in matrix.T]
 
@@ -117,15 +131,25 @@ def _feature_matrix(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """One text for each family of near copies and label. Copies of one toxic text would make all its words toxic."""
+    """The sampled texts with their ``fold`` and ``weight``.
+
+    A text joins the family of the first one with its lowest hash if the two are near copies, and has its own if not.
+    """
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     drawn = repeatable_sample(known, settings.max_rows, ["doc_id"], settings.seed).distinct()
     labelled = ids_and_texts(docs).join(F.broadcast(drawn), "doc_id").withColumn("words", F.split("text", r"\s+"))
-    min_hash = "array_min(transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2))))"
-    families = labelled.groupBy(F.expr(min_hash).alias("min_hash"), "toxic").agg(F.min("text").alias("text"))
-    fold = f"cast(pmod(min_hash, {settings.folds}) AS int) AS fold"
-    sample = families.selectExpr("xxhash64(min_hash, toxic) AS family", fold, "toxic", "text")
-    return sample.sortWithinPartitions("fold")
+    shingle = f"xxhash64({', '.join(f'get(words, at + {step})' for step in range(_SHINGLE_WORDS))})"
+    sketch = f"slice(sort_array(array_distinct(transform(words, (_, at) -> {shingle}))), 1, {_SKETCH_SIZE}) AS sketch"
+    is_alike = f"size(array_intersect(sketch, head)) >= {_MIN_RESEMBLANCE} * greatest(size(sketch), size(head))"
+    families = with_columns(
+        labelled.selectExpr("xxhash64(text, toxic) AS example", "toxic", "text", sketch),
+        {"lowest": "sketch[0]"},
+        {"head": "first(sketch) OVER (PARTITION BY lowest ORDER BY example)"},
+        {"family": f"xxhash64(IF({is_alike}, head, sketch))"},
+    )
+    fold = f"int(pmod(family, {settings.folds})) AS fold"
+    weight = f"ceil({_FAMILY_WEIGHT} / count(*) OVER (PARTITION BY lowest, family, toxic)) AS weight"
+    return families.selectExpr("example", fold, weight, "toxic", "text").sortWithinPartitions("fold")
 
 
 def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +163,8 @@ def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for terms in terms_of(plain.dictionary):
             terms = terms.dictionary_encode("encode")
             voter, term, n_words = _distinct_pairs(text, terms.indices.to_numpy()[word])
-            side, term, votes = _distinct_pairs(group[voter], term, np.minimum(n_words, _MAX_VOTES))
+            weighted = np.minimum(n_words, _MAX_VOTES) * block["weight"].to_numpy()[voter]
+            side, term, votes = _distinct_pairs(group[voter], term, weighted)
             columns = [terms.dictionary.take(term), (side // 2).astype(np.int32), side % 2 == 1, votes]
             yield pa.record_batch(columns, ["term", "fold", "toxic", "votes"]).drop_null()
 
@@ -156,6 +181,6 @@ def _out_of_fold_features(sample: DataFrame, lexicons: list[Lexicon]) -> DataFra
             for fold in np.unique(folds):
                 rows = block.filter(folds == fold)
                 features = pa.array(list(_feature_matrix(rows["text"], lexicons[fold])))
-                yield rows.select(["family", "fold", "toxic"]).append_column("features", features)
+                yield rows.select(["example", "fold", "weight", "toxic"]).append_column("features", features)
 
-    return sample.mapInArrow(run, "family bigint, fold int, toxic boolean, features array<double>")
+    return sample.mapInArrow(run, "example bigint, fold int, weight bigint, toxic boolean, features array<double>")

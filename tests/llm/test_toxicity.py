@@ -4,11 +4,13 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from skyledger.llm import queries
+from skyledger.llm import queries, toxicity
 from skyledger.llm.boosted_classifier import fit_classifier
 from skyledger.llm.calibration import sigmoid
-from skyledger.llm.toxicity import score_toxicity, train_toxicity_model
+from skyledger.llm.corpus import read_documents, read_labels
+from skyledger.llm.toxicity import ToxicitySettings, score_toxicity, train_toxicity_model
 from skyledger.llm.toxicity_features import Lexicon, dense_features
 from skyledger.sources.literals import small_table
 from tests.llm.corpora import by_id, documents, prose
@@ -52,3 +54,35 @@ def test_boosting_recovers_the_probabilities_of_an_interaction():
     truth = np.where((features[:, 0] > 0.3) & (features[:, 1] > 0.5), 0.9, 0.05)
     model = fit_classifier(features[:5000], rng.random(5000) < truth[:5000], 60, 3, 0.25, seed=0)
     assert np.abs(sigmoid(model.log_odds(features[5000:])) - truth[5000:]).mean() < 0.1
+
+
+def test_all_rows_are_kept_and_only_near_copies_share_their_weight(spark):
+    texts = [f"{prose(100, seed)} {prose(100, 0)}" for seed in range(1, 301)]
+    texts += [f"{prose(300, 1000)} {number}" for number in range(4)]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", "int(id >= 250) AS toxic")
+    sample = to_pandas(toxicity._training_sample(documents(spark, texts), labels, ToxicitySettings())).set_index("text")
+    assert list(sample.weight[texts] / sample.weight.max()) == [1] * 300 + [0.25] * 4
+    assert sample.fold[texts[:300]].nunique() == 8 and sample.fold[texts[300:]].nunique() == 1
+    with pytest.raises(ValueError, match="raise max_terms"):
+        train_toxicity_model(documents(spark, texts), labels, ToxicitySettings(max_terms=0))
+
+
+def test_scores_equal_a_plain_walk_through_the_trees(spark, small_dir):
+    model = train_toxicity_model(read_documents(spark, small_dir), read_labels(spark, small_dir))
+    texts = read_input(small_dir, "documents").text.fillna("")
+    for text, score in zip(texts, model.scores(pa.array(texts)), strict=True):
+        features, log_odds = np.hstack(list(dense_features(pa.array([text]), model.lexicon).values())), 0
+        for feature, threshold, leaf in zip(*model.classifier.trees, strict=True):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + 1 + (features[feature[node]] > threshold[node])
+            log_odds += leaf[node - len(feature)]
+        assert score == pytest.approx(np.interp(model.classifier.prior + log_odds, *model.calibration))
+
+
+def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
+    labels = read_input(small_dir, "labels")
+    labels.toxic ^= np.array([zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in labels.doc_id], int)
+    labels.to_parquet(tmp_path / "labels.parquet")
+    read_input(small_dir, "documents").to_parquet(tmp_path / "documents.parquet")
+    assert by_id(queries.toxicity_scores(spark, str(tmp_path))) == by_id(queries.toxicity_scores(spark, small_dir))
