@@ -53,14 +53,20 @@ def initial_weights(rng: np.random.Generator) -> Weights:
     }
 
 
-def train(symbols: np.ndarray, labels: np.ndarray, steps: int, learning_rate: float, seed: int) -> Weights:
-    """Weights fitted by Adam to the cross-entropy of random batches, with a linearly falling rate."""
-    rng = np.random.default_rng(seed)
+def train(
+    symbols: np.ndarray, n_windows: np.ndarray, labels: np.ndarray, steps: int, learning_rate: float, seed: int
+) -> Weights:
+    """Weights fitted by Adam to the cross-entropy of random batches, with a linearly falling rate.
+
+    A batch draws candidates and then one of the ``n_windows`` of each, so a long candidate weighs as much as any.
+    """
+    rng, ends = np.random.default_rng(seed), n_windows.cumsum()
     weights = initial_weights(rng)
     means, squares = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
     for step, rows in enumerate(rng.integers(len(labels), size=(steps, _TRAINING_BATCH)), start=1):
         rate = learning_rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for name, gradient in gradients(weights, symbols[rows], labels[rows]).items():
+        drawn = symbols[ends[rows] - 1 - rng.integers(n_windows[rows])]
+        for name, gradient in gradients(weights, drawn, labels[rows]).items():
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.01 * (gradient**2 - squares[name])
             weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)

@@ -25,6 +25,22 @@ _SECRET_NAMES = "pwd pass db_pass passphrase auth Authorization credentials acce
 _HARMLESS_NAMES = "author keyword sort_key primary_key passenger tokenizer token_type keyboard passage key".split()
 _PLACEHOLDERS = "changeme xxxxxxxx ******** undefined required $DB_PASS os.environ your_key_here config.value".split()
 _ASSIGNMENTS = (("=", ""), (": ", ""), (' = "', '"'), ("='", "'"), ('": "', '",'))
+_PASSWORD_NAMES = "pwd pass db_pass passphrase".split()
+# Everyday words and abbreviations of source code, from which harmless names are put together.
+_CODE_WORDS = """
+    abstract add address argument array async base block buffer build cache call check class client close code config
+    connection constants context convert count create current data decode default description directory encode end error
+    event exception exit extra factory field file filter flag format found frame from function get handler header help
+    index info init input instance integer invalid item length level list load local lock manager map max message method
+    module name network node not number object offset open option output parser path port process protocol queue range
+    read request response result server session set single size socket source start state status stream strict string
+    support system table test thread time type unknown update value verify version wait warning window with write
+""".split()
+_ABBREVIATIONS = """
+    api base64 cp1252 crc32 dns float64 h264 html5 http2 id int32 io ipv4 ipv6 iso8601 json md5 oauth2 os pkcs7 rfc3339
+    sha256 sql ssl tcp tls uint8 url utf8 utf16 v2 win32 x509 x86 xml
+""".split()
+_CODE_AROUND = (("\n    ", " ="), (" = ", "\n"), ("class ", "("), ("(", ")"), (" '", "',"), ('="', '"'), (" _", ":"))
 
 
 def starter_findings(n_findings: int, seed: int) -> list[tuple[str, str, str, bool]]:
@@ -50,7 +66,8 @@ def _word(rng: random.Random) -> str:
 
 def _prose(rng: random.Random) -> str:
     endings = ["", "", "", "", "", "", ",", ".", ".\n", "!!", " |", "###", " 12"]
-    prose = " ".join(_word(rng)[rng.randint(0, 1) :] + rng.choice(endings) for _ in range(5))
+    words = rng.choice([[_word(rng)[rng.randint(0, 1) :] for _ in range(5)], rng.choices(_CODE_WORDS, k=5)])
+    prose = " ".join(word + rng.choice(endings) for word in words)
     return rng.choices([prose, prose.capitalize(), prose.upper()], [7, 2, 1])[0]
 
 
@@ -59,6 +76,32 @@ def _assigned(rng: random.Random, names: list[str], value: str) -> tuple[str, st
     return rng.choice([name, name, name.upper()]) + sign, value, closing
 
 
+def _in_code(rng: random.Random, value: str) -> tuple[str, str, str]:
+    opening, closing = rng.choice(_CODE_AROUND)
+    return opening, value, closing
+
+
+def _identifier(rng: random.Random, n_words: int) -> str:
+    words = [rng.choice(rng.choice([_CODE_WORDS, _CODE_WORDS, _ABBREVIATIONS])) for _ in range(n_words)]
+    capitalized = "".join(word.upper() if word in _ABBREVIATIONS else word.capitalize() for word in words[1:])
+    snake = "_".join(words)
+    return rng.choice([snake, snake.upper(), *(case(words[0]) + capitalized for case in (str, str.title, str.upper))])
+
+
+def _code_name(rng: random.Random) -> str:
+    qualified = [_identifier(rng, rng.randint(1, 3)) for _ in range(rng.randint(2, 3))]
+    language, country = _drawn(rng, ascii_lowercase, 2), _drawn(rng, ascii_uppercase, 2)
+    charset = rng.choice(["ISO8859-", "ISO8859", "CP12", "GB23", "UTF-"]) + str(rng.randint(1, 16))
+    forms = [
+        _identifier(rng, rng.randint(2, 5)),
+        rng.choice("../").join(qualified),
+        f"{language}_{country}.{rng.choice([charset, charset.lower()])}",
+        "0x" + _drawn(rng, rng.choice(["0F", digits + "ABCDEF", digits + "abcdef"]), rng.choice([12, 16])),
+        "".join(rng.sample([digits, *rng.sample([ascii_lowercase, ascii_uppercase, "ABCDEF", ""], 2)], 3)),
+    ]
+    return rng.choices(forms, [9, 6, 1, 1, 1])[0]
+
+
 def _secret(rng: random.Random) -> tuple[str, str, str]:
     prefix, alphabet, length = rng.choice(_CREDENTIAL_FORMATS)
     credential = prefix + _drawn(rng, alphabet, length)
@@ -72,8 +115,10 @@ def _secret(rng: random.Random) -> tuple[str, str, str]:
         _assigned(rng, _SECRET_NAMES, password),
         ("Authorization: Bearer ", credential, ""),
         (f"{rng.choice(['https', 'postgres', 'redis'])}://{_word(rng)}:", password, f"@{_word(rng)}.example/"),
+        _in_code(rng, credential),
+        _assigned(rng, _PASSWORD_NAMES, _word(rng) + rng.choice(_CODE_WORDS) + _word(rng)),
     ]
-    return rng.choices(forms, [6, 1, 2, 4, 1, 1])[0]
+    return rng.choices(forms, [4, 1, 2, 4, 1, 1, 3, 1])[0]
 
 
 def _look_alike(rng: random.Random) -> tuple[str, str, str]:
@@ -96,5 +141,7 @@ def _look_alike(rng: random.Random) -> tuple[str, str, str]:
         ("data:image/png;base64,", base64.b64encode(b"\x89PNG\r\n\x1a\n\0\0\0\rIHDR" + rng.randbytes(8)).decode(), ""),
         _assigned(rng, _SECRET_NAMES, rng.choice(_PLACEHOLDERS)),
         _assigned(rng, _HARMLESS_NAMES, rng.choice([one + two, f"{one}_{two}", (one + two).capitalize(), date])),
+        _assigned(rng, _SECRET_NAMES + _HARMLESS_NAMES, f"{rng.choice(_CODE_WORDS)}.{_identifier(rng, 2)}"),
+        _in_code(rng, _code_name(rng)),
     ]
-    return rng.choices(forms, [2, 2, 2, 2, 1, 1, 1, 2, 1, 1, 1, 1, 3, 4])[0]
+    return rng.choices(forms, [2, 2, 2, 2, 1, 1, 1, 2, 1, 1, 1, 1, 3, 4, 2, 20])[0]
