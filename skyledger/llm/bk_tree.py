@@ -25,14 +25,16 @@ def build(fingerprints: Sequence[int]) -> list[tuple[int, int, int, int]]:
     return nodes
 
 
-def search(trees: pa.ListArray, probes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a probe and a fingerprint of the tree beside it that differ in at most ``radius`` bits.
+def search(
+    trees: pa.ListArray, probes: np.ndarray, radius: int, n_probes: np.ndarray | int = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a probe and a fingerprint of its tree that differ in at most ``radius`` bits.
 
-    By the triangle inequality, a match can lie below an edge only if the edge is within ``radius`` of the probe's
-    distance to the parent. No other edge is followed.
+    Each tree in turn takes its ``n_probes`` probes. By the triangle inequality, a match can lie below an edge only if
+    the edge is within ``radius`` of the probe's distance to the parent. No other edge is followed.
     """
     fingerprint, edge, first_child, n_children = (field.to_numpy() for field in trees.flatten().flatten())
-    root = trees.offsets.to_numpy()[:-1] - trees.offsets[0].as_py()
+    root = (trees.offsets.to_numpy()[:-1] - trees.offsets[0].as_py()).repeat(n_probes)
     probe, node, pairs = np.arange(len(probes)), root, [np.empty((2, 0), np.int64)]
     while len(probe):
         distance = np.bitwise_count((probes[probe] ^ fingerprint[node]).view(np.uint64)).astype(np.int8)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.runtime import stage
+from skyledger.runtime import checkpoint, releasing_stages, stage
 
 LINKS_IN_MEMORY = 2**19
 
@@ -23,7 +23,8 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
     n_tasks = 1 + links.count() // links_in_memory
     links = stage(_contract(links.toDF("node", "root").distinct().coalesce(n_tasks), links_in_memory))
     while not _only_stars(links):
-        links = stage(_contract(_small_star(stage(_large_star(links))).coalesce(n_tasks), links_in_memory))
+        with releasing_stages(links.sparkSession):
+            links = checkpoint(_contract(_small_star(stage(_large_star(links))).coalesce(n_tasks), links_in_memory))
     return links
 
 

@@ -21,7 +21,7 @@ SHINGLE_WORDS, MAX_DISTANCE, HASH_SEED = 3, 2, 42
 SHARD_SIZE = 256
 
 _SHARD = ["mask", "shared_bits"]
-_PROBES_AT_ONCE = 2048
+_TREES_AT_ONCE = 128
 
 
 def find_near_copies(
@@ -31,7 +31,7 @@ def find_near_copies(
 
     Rows are linked if their fingerprints differ in at most ``max_distance`` bits. ``component_id`` is the smallest id
     that links reach, and exactly one row with it is kept, even if rows repeat; a null id comes last. Null and blank
-    texts have the fingerprint 0 and are linked like any other. No rows give none.
+    texts have the fingerprint 0 and are linked like any other. Very long texts count whole. No rows give none.
     """
     return _verdicts(*with_row_keys(docs), shingle_words, max_distance).drop("row_key")
 
@@ -72,25 +72,26 @@ def link_fingerprints(
     """Links that connect the values of ``fingerprint`` exactly as all pairs within ``max_distance`` bits would.
 
     Every shard becomes one BK-tree. The trees are broadcast if they have at most ``max_broadcast_nodes`` nodes in all,
-    and joined by shuffle otherwise. A fingerprint walks only the trees of its own shards, and the matches of many
-    probes are reduced to a spanning forest before they leave the task.
+    and joined by shuffle otherwise. A tree is sent once, with all the fingerprints of its shard as probes, and the
+    matches of many probes are reduced to a spanning forest before they leave the task.
     """
     members = _shard_members(stage(fingerprints.select("fingerprint").distinct()), max_distance, shard_size)
-    shards = members.groupBy(*_SHARD).agg(F.collect_set("fingerprint").alias("members"))
+    shards = stage(members.groupBy(*_SHARD).agg(F.collect_set("fingerprint").alias("members")))
 
     def plant(lists: pa.Array) -> list[list]:
         return [[bk_tree.build(shard.as_py()) for shard in lists]]
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _PROBES_AT_ONCE):
-                some = batch.slice(start, _PROBES_AT_ONCE)
-                yield star_links(*bk_tree.search(some["tree"], some["fingerprint"].to_numpy(), max_distance))
+            for start in range(0, len(batch), _TREES_AT_ONCE):
+                trees, probes = batch.slice(start, _TREES_AT_ONCE).columns
+                n_probes = probes.value_lengths().to_numpy()
+                yield star_links(*bk_tree.search(trees, probes.flatten().to_numpy(), max_distance, n_probes))
 
     trees = stage(map_blocks(shards, lambda: plant, f"tree {bk_tree.TREE}", "members", _SHARD))
     if members.count() <= max_broadcast_nodes:
         trees = F.broadcast(trees)
-    probes = members.join(trees, _SHARD).select("fingerprint", "tree")
+    probes = shards.join(trees, _SHARD).select("tree", "members")
     # Which spanning forest a task emits depends on its row order. Staging keeps a retry from mixing two of them.
     return stage(probes.mapInArrow(probe, "node bigint, root bigint"))
 
