@@ -20,7 +20,8 @@ def find_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the SHA-256 ``digest`` of its text.
 
     Texts are equal if they are once every run of ASCII white space is one space; null counts as empty. Exactly one
-    row of a group is kept, the one with the smallest id, even if rows repeat; a null id comes last. No rows give none.
+    row of a group is kept, the one with the smallest id, even if rows repeat; a null id comes last. Very long texts
+    are digested whole. No rows give none.
 
     Digests that make up more than 1 / (``counters`` + 1) of the rows are looked up in a broadcast table of at most
     ``counters`` rows. Only the others are shuffled, so no shuffled group is larger than that share.

@@ -92,7 +92,7 @@ def judge_quality(
 
     Rules run in the order of ``plan_cascade``. That order decides the cost, and which of several failing rules is
     named, but never ``kept``. A null text is empty, which the default rules reject. Every row is judged by its text
-    alone, so null and repeated ids pass through. No rows give none.
+    alone and however long it is, so null and repeated ids pass through. No rows give none.
     """
     cascade = plan_cascade(docs, rules, sample_rows)
 
@@ -112,7 +112,8 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows
     cascade = plan_cascade(docs, rules, sample_rows)
 
     def sift(block: pa.RecordBatch) -> pa.RecordBatch:
-        return block.filter([not first_failure(cascade, Measures(text=text)) for text in as_bytes(block["text"])])
+        texts = (text.decode(errors="replace").encode() for text in as_bytes(block["text"]))
+        return block.filter([not first_failure(cascade, Measures(text=text)) for text in texts])
 
     return edit_blocks(docs, sift)
 

@@ -50,9 +50,10 @@ def remove_repeated_passages(
     ``window_words`` consecutive words that also start earlier: in a document with a smaller id, or before in the
     same one. Windows are judged on the input. Null texts have no words, and texts shorter than a window lose none.
     Rows with the same id count in the order of their texts' hashes, a repeated row as a later copy, and null ids
-    last. No rows give none.
+    last. A very long text is searched whole, by one task. No rows give none.
 
-    There is one shard of the sketch, and one group of compared windows, for every ``shard_bytes`` of text.
+    There is one shard of the sketch, and one group of compared windows, for every ``shard_bytes`` of text. While the
+    first pass runs, the session frees the shuffle files of each query as it ends, also those of concurrent jobs.
     """
     keyed, key = with_row_keys(docs)
     texts = ids_and_texts(keyed, F.col(key).alias("row_key"))

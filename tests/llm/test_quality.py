@@ -1,7 +1,18 @@
+import re
 import time
+from collections import Counter
 
 from skyledger.llm import queries, queries_sql
-from skyledger.llm.quality import RULES, Measures, Rule, cheapest_order, first_failure, judge_quality, plan_cascade
+from skyledger.llm.quality import (
+    RULES,
+    Measures,
+    Rule,
+    cheapest_order,
+    drop_low_quality,
+    first_failure,
+    judge_quality,
+    plan_cascade,
+)
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, run_sql
 from tests.support import assert_same_rows, read_input, to_pandas
 
@@ -60,3 +71,19 @@ def test_the_cascade_keeps_what_all_rules_keep(spark):
     for row, text in zip(by_id(judge_quality(documents(spark, ODD_TEXTS))), ODD_TEXTS, strict=True):
         failed = [rule.name for rule in RULES if rule.rejects(Measures(text=(text or "").encode()))]
         assert row.kept == (not failed) and row.rejected_by in (failed or [None])
+
+
+def test_counts_match_plain_python(spark, odd_corpus):
+    for row, text in zip(by_id(queries.quality_rules(spark, odd_corpus)), ODD_TEXTS, strict=True):
+        words = re.findall(r"(?a)\S+", text or "")
+        lines = [line for line in (text or "").split("\n") if re.search(r"(?a)\S", line)]
+        windows = Counter(tuple(words[at : at + 5]) for at in range(len(words) - 4))
+        repeated = {at + n for at in range(len(words)) for n in range(5) if windows[tuple(words[at : at + 5])] > 1}
+        n_symbols = sum(char in "#*$%&|<>" for char in text or "")
+        assert row[1:6] == (len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated))
+
+
+def test_the_filter_judges_bytes_that_are_not_utf8_as_the_report_does(spark):
+    # Deliberately corrupted text, made up for the test: twelve words of stray continuation bytes.
+    docs = spark.sql(f"SELECT 1L AS doc_id, string(X'{'20'.join('80' * n for n in range(2, 14))}') AS text")
+    assert drop_low_quality(docs).count() == judge_quality(docs).where("kept").count() == 1
