@@ -36,8 +36,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of at most 1,024 tokens."""
-    return pack_documents(docs, with_ids=False)
+    """Give every piece of every document its token ids and its place in a sequence of at most 1,024 tokens."""
+    return pack_documents(docs)
 
 
 STAGES = [
