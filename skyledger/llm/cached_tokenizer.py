@@ -1,19 +1,22 @@
-"""A ``tokenizers`` tokenizer that encodes each distinct word only once."""
+"""A ``tokenizers`` tokenizer that remembers the words that it has encoded."""
 
 import json
 import os
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from skyledger.llm.blocks import as_bytes, offsets_of, spans_to_indices
 
-CACHED_CHUNKS = 2**19
+CACHED_CHUNKS = 2**20
 
 _CHUNKS_PER_STRING = 64
+# Shorter chunks than this are cached under their own bytes, which these odd numbers hash, eight at a time.
+_KEY_BYTES, _MULTIPLIERS = 24, np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 def _safe_cuts() -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +65,7 @@ class CachedTokenizer:
             lists = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             return np.array([i for ids in lists for i in ids], np.uint32), offsets_of([len(ids) for ids in lists])
         chunks, bounds = self._cut(as_bytes(texts))
-        slots = self._slots(chunks.dictionary.to_numpy(False).tolist())[chunks.indices.to_numpy()]
+        slots = self._slots(chunks.dictionary)[chunks.indices.to_numpy()]
         starts = self.starts[slots]
         lengths = self.starts[slots + 1] - starts
         return self.ids[spans_to_indices(starts, lengths)], offsets_of(lengths)[bounds]
@@ -80,31 +83,43 @@ class CachedTokenizer:
         return chunks.dictionary_encode(), starts.searchsorted(text_starts)
 
     def _forget(self) -> None:
-        self.slot_of: dict[str, int] = {}
+        self.keys = np.zeros((self.cached_chunks, len(_MULTIPLIERS)), np.uint64)
+        self.slot_at = np.zeros(self.cached_chunks, np.int32)
         self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def _slots(self, chunks: list[str]) -> np.ndarray:
-        """Where each of these distinct chunks is in the cache, once the new ones have been encoded."""
-        if len(self.slot_of) > self.cached_chunks:
+    def _slots(self, chunks: pa.Array) -> np.ndarray:
+        """Where the ids of each of these distinct chunks are, once the new ones have been encoded.
+
+        A chunk can be remembered in one cell only, from which a new chunk with the same hash displaces it.
+        """
+        if len(self.starts) > 2 * self.cached_chunks:
             self._forget()
-        n_known, slot_of = len(self.slot_of), self.slot_of
-        slots = np.array([slot_of.setdefault(chunk, len(slot_of)) for chunk in chunks], np.intp)
-        ids, ends = self._encode_chunks([chunks[index] for index in np.flatnonzero(slots >= n_known).tolist()])
+        lengths, data = pc.binary_length(chunks).to_numpy(), chunks.buffers()[2].to_pybytes()
+        from_each_byte = np.ndarray(len(data), f"V{_KEY_BYTES}", data + bytes(_KEY_BYTES), strides=1)
+        # UTF-8 never has the byte 255, so keys that are filled up with it are equal only for equal chunks.
+        fillers = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 255, np.uint8)).view(np.uint64)
+        keys = fillers.take(lengths, axis=0, mode="clip")
+        keys |= from_each_byte[offsets_of(lengths)[:-1]].view(np.uint64).reshape(keys.shape)
+        cells = ((keys @ _MULTIPLIERS >> 32) * self.cached_chunks >> 32).astype(np.intp)
+
+        new = np.flatnonzero((self.keys.take(cells, axis=0) != keys).any(axis=1) | (lengths >= _KEY_BYTES))
+        slots = self.slot_at[cells]
+        slots[new] = len(self.starts) - 1 + np.arange(len(new))
+        kept = new[np.unique(cells[new], return_index=True)[1]]
+        self.keys[cells[kept]], self.slot_at[cells[kept]] = keys[kept], slots[kept]
+        ids, ends = self._encode_chunks(chunks.take(new), offsets_of(lengths[new]))
         self.ids, self.starts = np.append(self.ids, ids), np.append(self.starts, len(self.ids) + ends)
         return slots
 
-    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_chunks(self, chunks: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the chunks end to end, and where each chunk's end.
 
         The tokenizer is faster on longer strings, so a chunk that is a space and then a letter joins the one before it.
         """
-        firsts = [
-            at
-            for at, chunk in enumerate(chunks)
-            if at % _CHUNKS_PER_STRING == 0 or not (chunk[0] == " " and chunk[1:2].isalpha())
-        ]
-        strings = ["".join(chunks[start:end]) for start, end in pairwise([*firsts, len(chunks)])]
-        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        may_join = pc.and_(pc.starts_with(chunks, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(chunks, 1, 2)))
+        is_cut = np.append(~may_join.to_numpy(False), True)
+        is_cut[::_CHUNKS_PER_STRING] = True
+        strings = pa.LargeStringArray.from_buffers(is_cut.sum() - 1, pa.py_buffer(offsets[is_cut]), chunks.buffers()[2])
+        encodings = self.tokenizer.encode_batch_fast(strings.to_pylist(), add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-        chunk_ends = offsets_of([len(chunk.encode()) for chunk in chunks])[1:]
-        return ids, offsets_of(self.token_bytes[ids]).searchsorted(chunk_ends)
+        return ids, offsets_of(self.token_bytes[ids]).searchsorted(offsets[1:])
