@@ -16,7 +16,7 @@ from skyledger.kernels.trees import Trees
 from skyledger.operators.anomalies import CONTAMINATION
 from skyledger.operators.frames import fingerprint
 from skyledger.operators.grouped import as_lists, as_matrix
-from skyledger.operators.neighbour_search import SearchSettings, approximate_neighbours
+from skyledger.operators.neighbour_search import SearchSettings, approximate_neighbours, recall_trials
 from skyledger.operators.quantiles import exact_quantiles
 from skyledger.operators.sampling import number_at_random
 from skyledger.operators.scaling import fill_with_medians, fit_scaler, standardize
@@ -98,6 +98,21 @@ def approximate_local_outliers(
 
     Equal rows are searched as one point with a number of copies, so they never crowd a cell.
     """
+    rows, numbered, points = _distinct_points(frame, measures)
+    scores = outlier_factors(approximate_neighbours(points, NEIGHBOURS, search)).join(numbered, "point_id")
+    scored = rows.join(scores, numbered.drop("point_id").columns).select(*keys, "lof_score")
+    return _flag_highest(scored, "lof_score", "lof_anomaly", contamination, margin=EPSILON)
+
+
+def local_outlier_recall(
+    frame: DataFrame, measures: Sequence[str], search: SearchSettings = SearchSettings()
+) -> DataFrame:
+    """How many of the exact neighbours ``approximate_local_outliers`` would find, as ``recall_trials`` reports it."""
+    return recall_trials(_distinct_points(frame, measures)[2], NEIGHBOURS, search)
+
+
+def _distinct_points(frame: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The filled rows with a fingerprint, each fingerprint's ``point_id``, and the standardized points."""
     # Points are known by their unscaled values, which unlike the scaler don't depend on the order of summation.
     filled = fill_with_medians(frame, measures)
     identity = fingerprint(filled, measures)
@@ -106,6 +121,4 @@ def approximate_local_outliers(
     numbered = number_at_random(distinct, list(identity), distinct.count())
     numbered = checkpoint(numbered.withColumnRenamed("place", "point_id"))
     points = _points(standardize(numbered, fit_scaler(rows, measures)), ["point_id", "copies"], measures)
-    scores = outlier_factors(approximate_neighbours(points, NEIGHBOURS, search)).join(numbered, "point_id")
-    scored = rows.join(scores.select(*identity, "lof_score"), list(identity)).select(*keys, "lof_score")
-    return _flag_highest(scored, "lof_score", "lof_anomaly", contamination, margin=EPSILON)
+    return rows, numbered.select("point_id", *identity), points
