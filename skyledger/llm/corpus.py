@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.runtime import broadcast_if_small, stage
+from skyledger.llm.bloom import may_be_listed
+from skyledger.runtime import BROADCAST_ROWS, stage
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -62,10 +63,15 @@ def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
     return stage(ordered.withColumn(key, F.monotonically_increasing_id())), key
 
 
-def kept_rows(keyed: DataFrame, key: str, verdicts: DataFrame) -> DataFrame:
+def kept_rows(keyed: DataFrame, key: str, verdicts: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """The result of ``with_row_keys``, less its key and the rows whose verdict (``row_key``, ``kept``) is to go.
 
-    Texts aren't shuffled while the dropped keys are few enough to broadcast.
+    No text is shuffled while at most ``broadcast_rows`` rows go. Beyond that, only the texts are that a Bloom filter
+    of the dropped keys doesn't clear.
     """
     dropped = stage(verdicts.where(~F.col("kept")).select(F.col("row_key").alias(key)))
-    return keyed.join(broadcast_if_small(dropped), key, "left_anti").drop(key)
+    if dropped.count() <= broadcast_rows:
+        return keyed.join(F.broadcast(dropped), key, "left_anti").drop(key)
+    is_suspect = may_be_listed(dropped, key)
+    cleared, checked = keyed.where(~is_suspect), keyed.where(is_suspect).join(dropped, key, "left_anti")
+    return cleared.drop(key).union(checked.drop(key))
