@@ -1,10 +1,20 @@
-"""A count-min sketch (Cormode and Muthukrishnan 2005) with one-byte counters that saturate."""
+"""A count-min sketch (Cormode and Muthukrishnan 2005) that is built by partitions and merged by shards.
+
+A sketch that filters anything grows with its input, so no task holds all of it. A partition keeps only its counters
+that aren't zero. The task that adds up a shard, a range of counters, tells each partition the totals of those it sent.
+No key ever leaves its partition.
+"""
+
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 SATURATED = 255
+DEPTH = 2
 
-_DEPTH = 4
+SENT = pa.schema({"part": pa.int32(), "shard": pa.int32(), "gaps": pa.binary(), "counters": pa.binary()})
+TOTALS = pa.schema({"part": pa.int32(), "shard": pa.int32(), "counters": pa.binary()})
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -14,22 +24,53 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-class CountMin:
-    """Counts of unsigned 64-bit keys. An estimate is never below the true count, unless it is ``SATURATED``."""
+class SketchShape(NamedTuple):
+    """Each of ``n_shards`` has ``DEPTH`` rows of ``width`` one-byte counters, which stop at ``SATURATED``."""
+
+    n_shards: int
+    width: int
+
+    def cells(self, keys: np.ndarray) -> np.ndarray:
+        """The counter of each unsigned 64-bit key in each row, numbered through all shards."""
+        rows = np.arange(DEPTH, dtype=np.uint64)[:, None]
+        columns = scramble(keys ^ scramble(rows)) % np.uint64(self.n_shards * self.width)
+        return (columns * DEPTH + rows).astype(np.int64)
+
+
+class PartitionSketch:
+    """The sketch of one partition's keys. It doesn't depend on their order."""
+
+    def __init__(self, keys: np.ndarray, shape: SketchShape):
+        cells, places, counts = np.unique(shape.cells(keys).ravel(), return_inverse=True, return_counts=True)
+        self.shard, self.cell = np.divmod(cells, DEPTH * shape.width)
+        self.places, self.counters = places.reshape(DEPTH, -1), np.minimum(counts, SATURATED).astype(np.uint8)
+
+    def by_shard(self, part: int) -> pa.Table:
+        """A row of ``SENT`` for each shard in which this sketch has counted anything."""
+        shards, firsts = np.unique(self.shard, return_index=True)
+        gaps = [_as_gaps(cells) for cells in np.split(self.cell, firsts)[1:]]
+        counters = [counters.tobytes() for counters in np.split(self.counters, firsts)[1:]]
+        return pa.table([np.full(len(shards), part), shards, gaps, counters], schema=SENT)
+
+    def estimates(self, totals: pa.Table) -> np.ndarray:
+        """From this partition's ``TOTALS``, each key's count in all partitions: never too low, unless saturated."""
+        merged = np.frombuffer(b"".join(totals.sort_by("shard")["counters"].to_pylist()), np.uint8)
+        return merged[self.places].min(axis=0)
+
+
+def merge_shard(sent: pa.Table, shape: SketchShape) -> pa.Table:
+    """Add up what the partitions have ``SENT`` for one shard, and give each its ``TOTALS``."""
+    cells = [_as_cells(gaps) for gaps in sent["gaps"].to_pylist()]
+    merged = np.zeros(DEPTH * shape.width, np.uint8)
+    for own, counters in zip(cells, sent["counters"].to_pylist(), strict=True):
+        merged[own] += np.minimum(np.frombuffer(counters, np.uint8), SATURATED - merged[own])
+    return pa.table([sent["part"], sent["shard"], [merged[own].tobytes() for own in cells]], schema=TOTALS)
 
-    def __init__(self, width: int):
-        self.counters = np.zeros((_DEPTH, width), np.uint8)
 
-    def _cells(self, keys: np.ndarray) -> np.ndarray:
-        seeds = np.arange(_DEPTH, dtype=np.uint64)[:, None]
-        return (scramble(keys ^ scramble(seeds)) % np.uint64(self.counters.shape[1])).astype(np.intp)
+def _as_gaps(cells: np.ndarray) -> bytes:
+    """The steps between ascending cells, all lowest bytes first. High ones are zeros, which a shuffle compresses."""
+    return np.diff(cells, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
-    def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add another sketch, given in sparse form: the keys that it has seen, and how often."""
-        for counters, cells in zip(self.counters, self._cells(keys), strict=True):
-            touched, place = np.unique(cells, return_inverse=True)
-            counters[touched] = np.minimum(counters[touched] + np.bincount(place, counts), SATURATED)
 
-    def estimate(self, keys: np.ndarray) -> np.ndarray:
-        """The smallest counter of each key."""
-        return np.take_along_axis(self.counters, self._cells(keys), axis=1).min(axis=0)
+def _as_cells(gaps: bytes) -> np.ndarray:
+    return np.frombuffer(gaps, np.uint8).reshape(4, -1).T.copy().view("<u4").cumsum(dtype=np.uint32)

@@ -1,48 +1,67 @@
 """Removal of passages that occur earlier in the corpus, behind a count-min prefilter.
 
-The first pass counts windows of words in a count-min sketch. The second takes the windows estimated to repeat and
-compares them word for word. An estimate is never too low, so no repeat is lost, and no hash decides a removal.
-
-A window's key in the sketch is its *anchor*: the smallest hash among its runs of half as many words (Schleimer et al.
-2003). Equal windows have equal anchors. Neighbouring windows mostly share one occurrence of theirs, and travel
-together as one *run*, which makes both shuffles about six times smaller.
-
-A sketch that filters anything grows with the corpus. So it is cut into shards by key, and never broadcast or
-collected: partitions send their sketches in sparse form, and the task that merges a shard also reads the estimates.
+Texts are dealt into partitions of bounded size by one shuffle, which all passes share. In the first pass, each
+partition counts its windows of words in a sketch of its own, and the sketches are merged by addition. In the second,
+only the windows estimated to repeat leave their partitions, and are compared word for word. An estimate is never too
+low, so no repeat is lost, and no hash decides a removal.
+
+A window's counters are chosen by its *anchor*: the smallest hash among its runs of half as many words (Schleimer et
+al. 2003). Equal windows have equal anchors. Neighbouring windows mostly share one occurrence of theirs, and are counted
+and sent together as one *run*, which makes the sketch and the second pass about six times smaller.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
-from skyledger.llm.blocks import Words, as_bytes, blocks, spans_to_indices
+from skyledger.llm.blocks import BLOCK_SIZE, Words, as_bytes, blocks, offsets_of, spans_to_indices
 from skyledger.llm.corpus import ids_and_texts, with_row_keys
-from skyledger.llm.count_min import SATURATED, CountMin, scramble
-from skyledger.runtime import session_settings, stage
+from skyledger.llm.count_min import SATURATED, SENT, TOTALS, PartitionSketch, SketchShape, merge_shard, scramble
 
 WINDOW_WORDS = 20
-SHARD_BYTES = 2**21
-# How many hot anchors or windows a task carries from block to block. One that it forgets is merely sent again.
-HOT_IN_MEMORY = 2**16
+MIN_PART_BYTES, MAX_PART_BYTES = 2**23, 2**26
 
 # A run is ``length`` consecutive windows from word ``start`` of the document ``row_key``.
 _RUN = "row_key bigint, start bigint, length bigint"
 _RUN_COLUMNS = ["row_key", "start", "length"]
+_EXCERPTS = pa.schema({**dict.fromkeys([*_RUN_COLUMNS, "shard"], pa.int64()), "words": pa.binary()})
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text string, removed array<struct<start: int, end: int>>"
-_TEXT_BYTES_PER_COUNTER = 8
-_HOT_IN_A_BLOCK = 8
+_TEXT_BYTES_PER_COUNTER, _PARTS_PER_SKETCH_SHARD = 4, 8
+_SHARDS_PER_PART, _HELD_BYTES = 8, 2**23
+_MAX_TASKS = 2**18
+
+
+class Layout(NamedTuple):
+    """How many partitions of texts there are, and the shape of their sketches. No result depends on it."""
+
+    n_parts: int
+    sketch: SketchShape
+
+    @classmethod
+    def of(cls, n_bytes: int, part_bytes: int | None = None, n_cores: int = 1) -> "Layout":
+        """The layout for this much text.
+
+        Every partition writes to every shard of the sketch. So that those rows don't get tiny, partitions grow with
+        the square root of the corpus unless ``part_bytes`` is given, from 8 MB up to half a terabyte to at most 64 MB.
+        """
+        part_bytes = part_bytes or min(max(12 * math.isqrt(n_bytes), MIN_PART_BYTES), MAX_PART_BYTES)
+        # Spark would shuffle a lone partition again ahead of each cogroup.
+        n_parts = max(2, 1 + n_bytes // part_bytes, min(n_cores, n_bytes // BLOCK_SIZE))
+        n_shards = math.ceil(n_parts / _PARTS_PER_SKETCH_SHARD)
+        return cls(n_parts, SketchShape(n_shards, 1 + n_bytes // (n_shards * _TEXT_BYTES_PER_COUNTER)))
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, window_words: int = WINDOW_WORDS, part_bytes: int | None = None
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_words``, ``n_removed``, the kept ``text`` and the ``removed`` word ranges.
 
@@ -50,119 +69,82 @@ def remove_repeated_passages(
     ``window_words`` consecutive words that also start earlier: in a document with a smaller id, or before in the
     same one. Windows are judged on the input. Null texts have no words, and texts shorter than a window lose none.
     Rows with the same id count in the order of their texts' hashes, a repeated row as a later copy, and null ids
-    last. A very long text is searched whole, by one task. No rows give none.
+    last. A very long text is searched whole, by one task. Other columns are ignored, and no rows give none.
 
-    There is one shard of the sketch, and one group of compared windows, for every ``shard_bytes`` of text. While the
-    first pass runs, the session frees the shuffle files of each query as it ends, also those of concurrent jobs.
+    A task holds one partition of about ``part_bytes`` of text at a time. Rows are dealt by a hash of their unique key,
+    so copies don't crowd a partition and a retried task sees the same texts.
     """
     keyed, key = with_row_keys(docs)
     texts = ids_and_texts(keyed, F.col(key).alias("row_key"))
-    n_shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
-    suspects = estimated_repeats(texts, window_words, n_shards, 1 + shard_bytes // _TEXT_BYTES_PER_COUNTER)
-    # Storing the first pass frees its shuffle files before the second begins, and spares a lost executor its repeat.
-    with session_settings(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        suspects = stage(_by_document(suspects))
-    # Both joins share one shuffle of the texts.
-    repeats = _later_occurrences(texts.join(suspects, "row_key", "left"), window_words, n_shards)
-    return _cut_out(texts.join(_by_document(repeats), "row_key", "left"), window_words)
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    layout = Layout.of(n_bytes, part_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    result = to_arrow_schema(StructType.fromDDL(_RESULT))
 
+    def by_part(rows: DataFrame) -> GroupedData:
+        part = F.pmod(F.xxhash64("row_key"), F.lit(layout.n_parts)).cast("int")
+        return _dealt(rows.withColumn("part", part), "part", layout.n_parts)
 
-def estimated_repeats(texts: DataFrame, window_words: int, n_shards: int, width: int) -> DataFrame:
-    """The runs whose anchor the merged sketch counts twice or more, and whether it is ``hot``: counted to saturation.
+    def sketch(own: pa.Table) -> pa.Table:
+        return sketch_partition(own, window_words, layout).by_shard(own["part"][0].as_py())
 
-    Runs that their own task knows to be hot are spread over the shards, so a passage in most documents weighs on no
-    single task.
-    """
-
-    def merge_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch, waiting = CountMin(width), []
-
-        def anchors(runs: pa.RecordBatch) -> np.ndarray:
-            return runs["anchor"].to_numpy().view(np.uint64)
+    def merge(sent: pa.Table) -> pa.Table:
+        return merge_shard(sent, layout.sketch)
 
-        def flagged(runs: pa.RecordBatch, hot: np.ndarray | bool) -> pa.RecordBatch:
-            return runs.select(_RUN_COLUMNS).append_column("hot", pa.array(np.full(len(runs), hot)))
-
-        for batch in batches:
-            yield flagged(batch.filter(batch["anchor"].is_null()), True)
-            asked = batch.drop_null()
-            sketch.merge(anchors(asked), asked["count"].to_numpy())
-            # Saturation is final, so fewer than 255 runs of one anchor ever wait for the end of the merge.
-            saturated = sketch.estimate(anchors(asked)) == SATURATED
-            yield flagged(asked.filter(saturated), True)
-            waiting.append(asked.filter(~saturated))
-        for asked in waiting:
-            estimate = sketch.estimate(anchors(asked))
-            yield flagged(asked, estimate == SATURATED).filter(estimate > 1)
-
-    send = partial(sketch_partition, window_words=window_words)
-    sparse = texts.select("row_key", "text").mapInArrow(send, f"{_RUN}, anchor bigint, count smallint")
-    shard = F.pmod(F.coalesce("anchor", F.xxhash64("row_key")), F.lit(n_shards))
-    return sparse.groupBy(shard).applyInArrow(merge_shard, f"{_RUN}, hot boolean")
+    def excerpt(own: pa.Table, totals: pa.Table) -> pa.Table:
+        return excerpt_partition(own, totals, window_words, layout)
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return compare_shard(batches, window_words)
 
-def sketch_partition(
-    batches: Iterable[pa.RecordBatch], window_words: int, hot_in_memory: int = HOT_IN_MEMORY
-) -> Iterator[pa.RecordBatch]:
-    """The runs of a partition's texts, each with its ``anchor`` and the ``count`` that it adds to the sketch.
+    def cut(own: pa.Table, repeats: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_cut_out(own, repeats, window_words, result), result)
 
-    A block that holds an anchor many times saturates it with one run. Its other runs, there and in the partition's
-    later blocks, are known to be hot and go without their anchor.
-    """
-    saturated = np.empty(0, np.uint64)
-    for block in blocks(batches):
-        words = Words(block["text"])
-        text, first = words.windows(window_words)
-        anchor, place = (values[first] for values in _anchors(words, window_words))
-        head = np.flatnonzero(np.diff(place, prepend=-1))
-        text, anchor, length = text[head], anchor[head], np.diff(head, append=len(first))
+    parts = by_part(texts)
+    sketches = parts.applyInArrow(sketch, from_arrow_schema(SENT))
+    totals = _dealt(sketches, "shard", layout.sketch.n_shards).applyInArrow(merge, from_arrow_schema(TOTALS))
+    excerpts = parts.cogroup(_dealt(totals, "part", layout.n_parts)).applyInArrow(excerpt, from_arrow_schema(_EXCERPTS))
+    shards = excerpts.repartition(min(layout.n_parts, _MAX_TASKS), "shard").groupBy("shard")
+    return parts.cogroup(by_part(shards.applyInArrow(compare, _RUN))).applyInArrow(cut, _RESULT)
 
-        distinct, sender, which, total = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
-        already = np.isin(distinct, saturated, assume_unique=True)
-        hot = already | (total >= _HOT_IN_A_BLOCK)
-        count = np.zeros(len(anchor), np.int16)
-        count[sender] = np.select([already, hot], [0, SATURATED], total)
-        saturated = np.concatenate([distinct[hot & ~already], saturated])[:hot_in_memory]
 
-        run = [block["row_key"].take(text), first[head] - words.bounds[text], length]
-        asked = pa.array(anchor.view(np.int64), mask=hot[which] & (count == 0))
-        yield pa.record_batch([*run, asked, count], names=[*_RUN_COLUMNS, "anchor", "count"])
+def sketch_partition(texts: pa.Table, window_words: int, layout: Layout) -> PartitionSketch:
+    """The sketch of a partition's windows. Those of one run all differ, so the run is counted once."""
+    anchors = [_Runs(block, window_words).anchor for block in blocks(texts.to_batches())]
+    return PartitionSketch(np.concatenate(anchors), layout.sketch)
 
 
-def excerpt_partition(
-    batches: Iterable[pa.RecordBatch], window_words: int, hot_in_memory: int = HOT_IN_MEMORY
-) -> Iterator[pa.RecordBatch]:
-    """The suspected ``runs`` of a partition's texts with their ``anchor`` and ``words``; hot ones window by window.
+def excerpt_partition(texts: pa.Table, totals: pa.Table, window_words: int, layout: Layout) -> pa.Table:
+    """The runs of a partition that the merged ``totals`` count twice or more, with their ``words`` and ``shard``.
 
-    An excerpt that stands earlier in its block is settled as a repeat, and goes without its words. So does a hot one
-    that the partition has already sent from an earlier place.
+    A run goes to the shard of its anchor. One whose counters are saturated is *hot*, and goes window by window, each to
+    the shard of its own words, so a passage in most documents weighs on no single task. The partition sends the same
+    words only once, from their earliest place. Later places are known repeats, and go without words to any shard.
     """
-    sent_hot: dict[bytes, tuple] = {}
-    for block in blocks(batch.filter(batch["runs"].is_valid()) for batch in batches):
-        words, runs = Words(block["text"]), block["runs"].flatten()
-        start, length, hot = (runs.field(name).to_numpy(False) for name in ("start", "length", "hot"))
-        parts = np.where(hot, length, 1)
-        text, start = pc.list_parent_indices(block["runs"]).to_numpy().repeat(parts), spans_to_indices(start, parts)
-        length, hot, first = (length // parts).repeat(parts), hot.repeat(parts), words.bounds[text] + start
-        row_key, phrases = block["row_key"].take(text), list(words.phrases(first, length + window_words - 1))
-
-        settled = np.zeros(len(first), bool)
-        places = list(zip(row_key.to_numpy().tolist(), start.tolist(), range(len(first)), strict=True))
-        settled[[index for *_, index in _overtaken({}, phrases, places)]] = True
-        for index in np.flatnonzero(hot & ~settled).tolist():
-            phrase, place = phrases[index], places[index]
-            sent_hot[phrase] = min(sent_hot.get(phrase, place), place)
-            settled[index] = sent_hot[phrase] < place
-        if len(sent_hot) > hot_in_memory:
-            sent_hot.clear()
-
-        anchor = pa.array(_anchors(words, window_words)[0][first].view(np.int64), mask=hot | settled)
-        columns = [row_key, start, length, anchor, pa.array(phrases, pa.binary(), mask=settled)]
-        yield pa.record_batch(columns, names=[*_RUN_COLUMNS, "anchor", "words"])
+    all_runs = [_Runs(block, window_words) for block in blocks(texts.sort_by("row_key").to_batches())]
+    anchors = [runs.anchor for runs in all_runs]
+    estimates = PartitionSketch(np.concatenate(anchors), layout.sketch).estimates(totals)
+    n_shards, earliest, excerpts, n_before = _SHARDS_PER_PART * layout.n_parts, {}, [], 0
+    for runs, estimate in zip(all_runs, np.split(estimates, offsets_of([*map(len, anchors)])[1:-1]), strict=True):
+        n_pieces = np.select([estimate == SATURATED, estimate > 1], [runs.length, 1], 0)
+        run, first = np.arange(len(estimate)).repeat(n_pieces), spans_to_indices(runs.first, n_pieces)
+        is_hot, text = estimate[run] == SATURATED, runs.text[run]
+        places = np.stack([runs.row_keys[text], first - runs.words.bounds[text], np.where(is_hot, 1, runs.length[run])])
+
+        phrases = np.fromiter(runs.words.phrases(first, places[2] + window_words - 1), object)
+        numbers = range(n_before, n_before := n_before + len(run))
+        is_new = np.fromiter(map(earliest.setdefault, phrases, numbers), np.int64) == numbers
+        hashes = runs.anchor[run]
+        hashes[is_new & is_hot] = np.fromiter(map(xxh64_intdigest, phrases[is_new & is_hot]), np.uint64)
+        excerpts.append(pa.record_batch([*places[:, is_new], hashes[is_new] % n_shards, phrases[is_new]], _EXCERPTS))
+
+        known = _joined(*places[:, ~is_new])
+        anywhere = scramble(known[0].view(np.uint64)) % n_shards
+        excerpts.append(pa.record_batch([*known, anywhere, pa.nulls(len(anywhere), pa.binary())], _EXCERPTS))
+    return pa.Table.from_batches(excerpts)
 
 
 def compare_shard(
-    batches: Iterator[pa.RecordBatch], window_words: int, held_bytes: int = 4 * SHARD_BYTES
+    batches: Iterator[pa.RecordBatch], window_words: int, held_bytes: int = _HELD_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Of one shard's excerpts, the runs of windows that are settled or whose words also stand at an earlier place.
 
@@ -229,59 +211,43 @@ def _anchors(words: Words, window_words: int) -> tuple[np.ndarray, np.ndarray]:
     return (scramble(grams) >> 16)[place], place
 
 
-def _by_document(runs: DataFrame) -> DataFrame:
-    """The list of each document's ``runs``, which its length bounds."""
-    fields = F.struct(*(name for name in runs.columns if name != "row_key"))
-    # A document's runs come from all shards, so there is nothing to combine ahead of this shuffle.
-    return runs.repartition("row_key").groupBy("row_key").agg(F.collect_list(fields).alias("runs"))
-
-
-def _overtaken(earliest: dict, phrases: Iterable[bytes], places: Iterable[tuple]) -> list[tuple]:
-    """Note in ``earliest`` the first place of each phrase, and return the places that an earlier one overtakes."""
-    later = []
-    for phrase, place in zip(phrases, places, strict=True):
-        known = earliest.setdefault(phrase, place)
-        if known is not place:
-            if place < known:
-                earliest[phrase], place = place, known
-            later.append(place)
-    return later
+class _Runs:
+    """The runs of a block of texts: each one's ``text``, ``first`` word, ``length`` and ``anchor``."""
 
+    def __init__(self, block: pa.RecordBatch, window_words: int):
+        self.words, self.row_keys = Words(block["text"]), block["row_key"].to_numpy()
+        text, first = self.words.windows(window_words)
+        anchor, place = (values[first] for values in _anchors(self.words, window_words))
+        head = np.flatnonzero(np.diff(place, prepend=-1))
+        self.text, self.first, self.anchor = text[head], first[head], anchor[head]
+        self.length = np.diff(head, append=len(first))
 
-def _later_occurrences(suspected: DataFrame, window_words: int, n_shards: int) -> DataFrame:
-    """Of the suspected runs, the windows whose words also stand at an earlier place.
 
-    A run's words are sent once, to the group of its anchor. Hot runs are sent window by window, each to the group of
-    its own words. Those that their own task has settled are spread over all groups.
-    """
+def _dealt(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Rows grouped by a number from 0. Groups go to the tasks in turn; a hash would give some several and some none."""
+    return rows.repartitionById(min(n_groups, _MAX_TASKS), number).groupBy(number)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return compare_shard(batches, window_words)
 
-    send = partial(excerpt_partition, window_words=window_words)
-    sent = suspected.mapInArrow(send, f"{_RUN}, anchor bigint, words binary")
-    by_words = F.nvl2("words", F.xxhash64("words"), F.xxhash64("row_key"))
-    return sent.groupBy(F.pmod(F.coalesce("anchor", by_words), F.lit(n_shards))).applyInArrow(compare, _RUN)
+def _joined(row_key: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges whose starts and ends ascend within each document, with those that touch or overlap made one."""
+    end, is_first = start + length, np.ones(len(start), bool)
+    is_first[1:] = (row_key[1:] != row_key[:-1]) | (start[1:] > end[:-1])
+    return row_key[is_first], start[is_first], end[np.roll(is_first, -1)] - start[is_first]
 
 
-def _cut_out(marked: DataFrame, window_words: int) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(_RESULT))
+def _cut_out(texts: pa.Table, repeats: pa.Table, window_words: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    ordered = repeats.sort_by([("row_key", "ascending"), ("start", "ascending")])
+    row_key, start, length = (ordered[name].to_numpy() for name in _RUN_COLUMNS)
+    row_key, start, n_words = _joined(row_key, start, length + window_words - 1)
+    ranges = list(zip(start.tolist(), (start + n_words).tolist(), strict=True))
 
-    def cut(text: bytes, runs: list[list[int]]) -> tuple:
-        words, removed = text.split(), []
-        for start, length in sorted(runs):
-            merged_start = removed.pop()[0] if removed and removed[-1][1] >= start else start
-            removed.append((merged_start, start + length + window_words - 1))
-        n_words = len(words)
+    def cut(text: bytes, first: int, last: int) -> tuple:
+        words, removed = text.split(), ranges[first:last]
         for start, end in removed:
             words[start:end] = [b""] * (end - start)
-        return n_words, sum(end - start for start, end in removed), b" ".join(filter(None, words)), removed
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            ends = np.cumsum(pc.list_value_length(block["runs"]).fill_null(0).to_numpy())
-            runs = np.split(np.column_stack(block["runs"].flatten().flatten()), ends[:-1])
-            rows = [cut(text, own.tolist()) for text, own in zip(as_bytes(block["text"]), runs, strict=True)]
-            yield pa.record_batch([block["doc_id"], *zip(*rows, strict=True)], schema=schema)
+        return len(words), sum(end - start for start, end in removed), b" ".join(filter(None, words)), removed
 
-    return marked.mapInArrow(run, _RESULT)
+    for block in blocks(texts.to_batches()):
+        bounds = (row_key.searchsorted(block["row_key"].to_numpy(), side).tolist() for side in ("left", "right"))
+        rows = map(cut, as_bytes(block["text"]), *bounds)
+        yield pa.record_batch([block["doc_id"], *zip(*rows, strict=True)], schema=schema)

@@ -3,13 +3,15 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from skyledger.llm import queries, queries_sql
-from skyledger.llm.count_min import SATURATED, CountMin
+from skyledger.llm.count_min import SATURATED, PartitionSketch, SketchShape, merge_shard
 from skyledger.llm.substring_dedup import (
+    MAX_PART_BYTES,
+    Layout,
     compare_shard,
-    estimated_repeats,
     excerpt_partition,
     remove_repeated_passages,
     sketch_partition,
@@ -20,6 +22,21 @@ from tests.llm.corpora import PASSAGE, by_id, documents, prose, run_sql
 from tests.support import assert_same_rows
 
 
+def totals_of(sketches: list[PartitionSketch], shape: SketchShape) -> list[pa.Table]:
+    sent = pa.concat_tables(sketch.by_shard(part) for part, sketch in enumerate(sketches))
+    shards = (sent.filter(pc.field("shard") == shard) for shard in reversed(range(shape.n_shards)))
+    totals = pa.concat_tables(merge_shard(shard, shape) for shard in shards)
+    return [totals.filter(pc.field("part") == part) for part in range(len(sketches))]
+
+
+def excerpts_of(texts: list[str], n_parts: int) -> list[pa.Table]:
+    layout = Layout.of(sum(map(len, texts)), part_bytes=4000)
+    rows = pa.table({"row_key": range(len(texts)), "text": texts})
+    parts = [rows.take(np.arange(part, len(texts), n_parts)[::-1]) for part in range(n_parts)]
+    totals = totals_of([sketch_partition(own, 20, layout) for own in parts], layout.sketch)
+    return [excerpt_partition(own, merged, 20, layout) for own, merged in zip(parts, totals, strict=True)]
+
+
 def test_removals_match_plain_sql(spark, any_corpus):
     assert_same_rows(queries.substring_dedup(spark, any_corpus), run_sql(queries_sql.SUBSTRING_DEDUP, any_corpus))
 
@@ -35,37 +52,48 @@ def test_many_shards_and_hot_passages_lose_no_repeat(spark, window, batch_rows):
     texts = [text(number) for number in range(300)]
     docs = documents(spark, texts[::-1], ids=range(300)[::-1])
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
-        rows = by_id(remove_repeated_passages(docs, window, shard_bytes=4000))
+        rows = by_id(remove_repeated_passages(docs, window, part_bytes=4000))
     for row, original, kept in zip(rows, texts, brute_force.without_repeats(texts, window), strict=True):
         outside = [word for at, word in enumerate(original.split()) if not any(a <= at < b for a, b in row.removed)]
         assert row.text.split() == kept == outside and row.n_words - row.n_removed == len(kept)
 
 
-def test_the_sketch_clears_nearly_all_windows_that_occur_once(spark):
-    texts = documents(spark, [prose(500, seed) for seed in range(40)] + [prose(500, 0)]).toDF("row_key", "text")
-    suspects = dict(estimated_repeats(texts, 20, n_shards=4, width=4000).groupBy("row_key").sum("length").collect())
+def test_the_sketch_clears_nearly_all_windows_that_occur_once():
+    excerpts = pa.concat_tables(excerpts_of([prose(500, seed) for seed in range(40)] + [prose(500, 0)], n_parts=3))
+    suspects = excerpts.to_pandas().groupby("row_key")["length"].sum().to_dict()
     assert suspects.pop(0) == suspects.pop(40) == 481 and sum(suspects.values()) < 0.02 * 39 * 481
 
 
-@pytest.mark.parametrize(("hot_in_memory", "times_sent"), [(100, 1), (0, 30)])
-def test_a_partition_saturates_a_hot_anchor_once_unless_it_forgets_it(hot_in_memory, times_sent):
-    texts = pa.table({"row_key": range(300), "text": [PASSAGE] * 300})
-    runs = pa.Table.from_batches(sketch_partition(texts.to_batches(10), 20, hot_in_memory))
-    asked = runs.drop_null().to_pydict()
-    assert set(Counter(asked["anchor"]).values()) == {times_sent} and set(asked["count"]) == {SATURATED}
-    assert sum(runs["length"].to_pylist()) == 300 * 41
+def test_a_partition_sends_each_counter_once_however_many_copies_it_holds():
+    layout = Layout.of(10**6)
+    one, many = (sketch_partition(pa.table({"row_key": range(n), "text": [PASSAGE] * n}), 20, layout) for n in (1, 300))
+    assert one.by_shard(0)["gaps"] == many.by_shard(0)["gaps"]
+    assert set(one.counters) == {1} and set(many.counters) == {SATURATED}
 
 
-@pytest.mark.parametrize(
-    ("row_keys", "hot_in_memory", "senders"),
-    [([1, 2, 3, 4, 5, 6], 100, [1]), ([4, 3, 6, 5, 2, 1], 100, [3, 1]), ([1, 2, 3, 4, 5, 6], 0, [1, 3, 5])],
-)
-def test_a_partition_sends_a_hot_window_again_only_if_earlier_or_forgotten(row_keys, hot_in_memory, senders):
-    runs = [[{"start": 0, "length": 41, "hot": True}]] * 6
-    suspected = pa.table({"row_key": row_keys, "text": [PASSAGE] * 6, "runs": runs})
-    windows = pa.Table.from_batches(excerpt_partition(suspected.to_batches(2), 20, hot_in_memory))
-    assert Counter(windows.filter(windows["words"].is_valid())["row_key"].to_pylist()) == dict.fromkeys(senders, 41)
-    assert len(windows) == 6 * 41
+def test_a_partition_sends_a_hot_window_once_from_its_earliest_place():
+    for part, excerpts in enumerate(excerpts_of([PASSAGE] * 300, n_parts=3)):
+        assert Counter(excerpts.drop_null()["row_key"].to_pylist()) == {part: 41}
+        assert len(excerpts) == 41 + 99 and sum(excerpts["length"].to_pylist()) == 100 * 41
+
+
+def test_the_differing_surroundings_of_a_hot_passage_are_spread_over_the_shards():
+    texts = [f"{prose(20, 2 * number + 1)} {PASSAGE} {prose(20, 2 * number + 2)}" for number in range(3000)]
+    sizes = Counter(pa.concat_tables(excerpts_of(texts, n_parts=3))["shard"].to_pylist())
+    assert max(sizes.values()) < 0.1 * len(texts)
+
+
+def test_all_passes_share_one_shuffle_of_the_texts(spark, small_dir):
+    remains = queries.substring_dedup(spark, small_dir)
+    remains.collect()
+    plan = remains._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert (plan.count("FileScan"), plan.count("ReusedExchange"), plan.count("- Exchange")) == (1, 2, 5)
+
+
+@pytest.mark.parametrize("n_bytes", [0, 10**6, 10**10, 10**14])
+def test_partitions_and_shards_have_a_bounded_size(n_bytes):
+    layout = Layout.of(n_bytes, n_cores=8)
+    assert n_bytes / layout.n_parts <= MAX_PART_BYTES and layout.sketch.width <= 2 * MAX_PART_BYTES
 
 
 @pytest.mark.parametrize("held_bytes", [0, 2000, 10**6])
@@ -85,16 +113,19 @@ def test_a_passage_that_floods_one_block_is_also_found_where_it_is_rare(spark):
     flooded = [40 <= number < 60 or number % 17 == 3 for number in range(100)]
     texts = [f"{prose(25, number + 1)} {PASSAGE if has_it else ''}" for number, has_it in enumerate(flooded)]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
-        rows = by_id(remove_repeated_passages(documents(spark, texts).coalesce(1), shard_bytes=4000))
+        rows = by_id(remove_repeated_passages(documents(spark, texts).coalesce(1), part_bytes=4000))
     assert [row.text.split() for row in rows] == list(brute_force.without_repeats(texts, 20))
 
 
-def test_merged_sketches_never_underestimate():
-    keys, sketch = np.random.default_rng(0).zipf(1.5, 5000).astype(np.uint64), CountMin(width=64)
-    for part in np.split(keys, 5):
-        sketch.merge(*np.unique(part, return_counts=True))
-    distinct, counts = np.unique(keys, return_counts=True)
-    assert (sketch.estimate(distinct) >= np.minimum(counts, SATURATED)).all()
+def test_merged_sketches_never_underestimate_and_equal_the_sketch_of_all_keys():
+    keys, shape = np.random.default_rng(0).zipf(1.5, 5000).astype(np.uint64), SketchShape(n_shards=4, width=64)
+
+    def estimates(n_parts: int) -> np.ndarray:
+        sketches = [PartitionSketch(part, shape) for part in [keys[:0], *np.split(keys, n_parts)]]
+        return np.concatenate([*map(PartitionSketch.estimates, sketches, totals_of(sketches, shape))])
+
+    _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    assert (estimates(5) >= np.minimum(counts[which], SATURATED)).all() and (estimates(5) == estimates(1)).all()
 
 
 def test_repeated_rows_and_null_ids_count_as_later_copies(spark):
