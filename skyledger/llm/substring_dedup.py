@@ -2,8 +2,8 @@
 
 Texts are dealt into partitions of bounded size by one shuffle, which all passes share. In the first pass, each
 partition counts its windows of words in a sketch of its own, and the sketches are merged by addition. In the second,
-only the windows estimated to repeat leave their partitions, and are compared word for word. An estimate is never too
-low, so no repeat is lost, and no hash decides a removal.
+only the windows estimated to repeat are grouped and compared word for word; they leave their partition only if another
+one may have them too. An estimate is never too low, so no repeat is lost, and no hash decides a removal.
 
 A window's counters are chosen by its *anchor*: the smallest hash among its runs of half as many words (Schleimer et
 al. 2003). Equal windows have equal anchors. Neighbouring windows mostly share one occurrence of theirs, and are counted
@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,17 +26,19 @@ from xxhash import xxh64_intdigest
 from skyledger.llm.blocks import BLOCK_SIZE, Words, as_bytes, blocks, offsets_of, spans_to_indices
 from skyledger.llm.corpus import ids_and_texts, with_row_keys
 from skyledger.llm.count_min import SATURATED, SENT, TOTALS, PartitionSketch, SketchShape, merge_shard, scramble
+from skyledger.runtime import BROADCAST_ROWS, stage
 
 WINDOW_WORDS = 20
 MIN_PART_BYTES, MAX_PART_BYTES = 2**23, 2**26
 
 # A run is ``length`` consecutive windows from word ``start`` of the document ``row_key``.
-_RUN = "row_key bigint, start bigint, length bigint"
-_RUN_COLUMNS = ["row_key", "start", "length"]
-_EXCERPTS = pa.schema({**dict.fromkeys([*_RUN_COLUMNS, "shard"], pa.int64()), "words": pa.binary()})
+_RUN = pa.schema(dict.fromkeys(["row_key", "start", "length"], pa.int64()))
+_SUSPECTS = pa.schema([*_RUN, ("shard", pa.int64()), ("words", pa.binary())])
+_PART = pa.field("part", pa.int32())
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text string, removed array<struct<start: int, end: int>>"
 _TEXT_BYTES_PER_COUNTER, _PARTS_PER_SKETCH_SHARD = 4, 8
 _SHARDS_PER_PART, _HELD_BYTES = 8, 2**23
+_OPENING_CHARACTERS, _BYTES_PER_ROW, _GROUPS_PER_PART = 48, 64, 8
 _MAX_TASKS = 2**18
 
 
@@ -71,19 +73,12 @@ def remove_repeated_passages(
     Rows with the same id count in the order of their texts' hashes, a repeated row as a later copy, and null ids
     last. A very long text is searched whole, by one task. Other columns are ignored, and no rows give none.
 
-    A task holds one partition of about ``part_bytes`` of text at a time. Rows are dealt by a hash of their unique key,
-    so copies don't crowd a partition and a retried task sees the same texts.
+    A task holds one partition of about ``part_bytes`` of text at a time.
     """
     keyed, key = with_row_keys(docs)
-    texts = ids_and_texts(keyed, F.col(key).alias("row_key"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    layout = Layout.of(n_bytes, part_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    texts, layout = deal_texts(ids_and_texts(keyed, F.col(key).alias("row_key")), part_bytes)
     result = to_arrow_schema(StructType.fromDDL(_RESULT))
 
-    def by_part(rows: DataFrame) -> GroupedData:
-        part = F.pmod(F.xxhash64("row_key"), F.lit(layout.n_parts)).cast("int")
-        return _dealt(rows.withColumn("part", part), "part", layout.n_parts)
-
     def sketch(own: pa.Table) -> pa.Table:
         return sketch_partition(own, window_words, layout).by_shard(own["part"][0].as_py())
 
@@ -91,7 +86,8 @@ def remove_repeated_passages(
         return merge_shard(sent, layout.sketch)
 
     def excerpt(own: pa.Table, totals: pa.Table) -> pa.Table:
-        return excerpt_partition(own, totals, window_words, layout)
+        excerpts = excerpt_partition(own, totals, window_words, layout)
+        return excerpts.append_column(_PART, pa.repeat(own["part"][0], len(excerpts)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return compare_shard(batches, window_words)
@@ -99,12 +95,39 @@ def remove_repeated_passages(
     def cut(own: pa.Table, repeats: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_cut_out(own, repeats, window_words, result), result)
 
+    def by_part(rows: DataFrame) -> GroupedData:
+        return _dealt(rows, "part", layout.n_parts)
+
     parts = by_part(texts)
     sketches = parts.applyInArrow(sketch, from_arrow_schema(SENT))
     totals = _dealt(sketches, "shard", layout.sketch.n_shards).applyInArrow(merge, from_arrow_schema(TOTALS))
-    excerpts = parts.cogroup(_dealt(totals, "part", layout.n_parts)).applyInArrow(excerpt, from_arrow_schema(_EXCERPTS))
-    shards = excerpts.repartition(min(layout.n_parts, _MAX_TASKS), "shard").groupBy("shard")
-    return parts.cogroup(by_part(shards.applyInArrow(compare, _RUN))).applyInArrow(cut, _RESULT)
+    sent = parts.cogroup(by_part(totals)).applyInArrow(excerpt, from_arrow_schema(_SUSPECTS.append(_PART)))
+    shards = sent.repartition(min(layout.n_parts, _MAX_TASKS), "shard").groupBy("shard")
+    repeats = shards.applyInArrow(compare, from_arrow_schema(_RUN.append(_PART)))
+    return parts.cogroup(by_part(repeats)).applyInArrow(cut, _RESULT)
+
+
+def deal_texts(texts: DataFrame, part_bytes: int | None, max_crowds: int = BROADCAST_ROWS) -> tuple[DataFrame, Layout]:
+    """The texts, each with its ``part``, and the layout. A retried task gives a text the same part.
+
+    Texts that open alike go together, so that most copies are compared without a shuffle. A *crowd* of them, which
+    would fill an eighth of a partition, is scattered by row key instead; so are all, if crowds are too many to
+    broadcast. The opening decides only where a text is searched.
+    """
+    opened = texts.withColumn("opening", F.xxhash64(F.left("text", F.lit(_OPENING_CHARACTERS))))
+    sizes = stage(opened.groupBy("opening").agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW).alias("n_bytes")))
+    n_bytes = sizes.agg(F.sum("n_bytes")).first()[0] or 0
+    layout = Layout.of(n_bytes, part_bytes, texts.sparkSession.sparkContext.defaultParallelism)
+
+    def part(hashed: Column) -> Column:
+        return F.pmod(hashed, F.lit(layout.n_parts)).cast("int").alias("part")
+
+    crowds = sizes.where(F.col("n_bytes") > n_bytes // (_GROUPS_PER_PART * layout.n_parts))
+    scattered = F.xxhash64("row_key")
+    if crowds.count() > max_crowds:
+        return texts.select("*", part(scattered)), layout
+    marked = opened.join(F.broadcast(crowds), "opening", "left")
+    return marked.select(*texts.columns, part(F.nvl2("n_bytes", scattered, "opening"))), layout
 
 
 def sketch_partition(texts: pa.Table, window_words: int, layout: Layout) -> PartitionSketch:
@@ -114,33 +137,46 @@ def sketch_partition(texts: pa.Table, window_words: int, layout: Layout) -> Part
 
 
 def excerpt_partition(texts: pa.Table, totals: pa.Table, window_words: int, layout: Layout) -> pa.Table:
-    """The runs of a partition that the merged ``totals`` count twice or more, with their ``words`` and ``shard``.
+    """The suspected runs that a partition can't judge alone, with ``words`` and ``shard``; and its own repeats.
+
+    The repeats go without words, and to any shard.
+    """
+    suspects = list(_suspects(texts, totals, window_words, layout))
+    own = compare_shard((batch.filter(batch["shard"].is_null()) for batch in suspects), window_words)
+    repeats = _joined(pa.Table.from_batches(own))
+    anywhere = scramble(repeats[0].view(np.uint64)) % (_SHARDS_PER_PART * layout.n_parts)
+    settled = pa.record_batch([*repeats, anywhere, pa.nulls(len(anywhere), pa.binary())], _SUSPECTS)
+    return pa.Table.from_batches([settled, *(batch.filter(batch["shard"].is_valid()) for batch in suspects)])
+
+
+def _suspects(texts: pa.Table, totals: pa.Table, window_words: int, layout: Layout) -> Iterator[pa.RecordBatch]:
+    """The runs of a partition that the merged ``totals`` count twice or more.
 
-    A run goes to the shard of its anchor. One whose counters are saturated is *hot*, and goes window by window, each to
-    the shard of its own words, so a passage in most documents weighs on no single task. The partition sends the same
-    words only once, from their earliest place. Later places are known repeats, and go without words to any shard.
+    A run belongs to the ``shard`` of its anchor, or to none if this partition alone accounts for its estimate. One
+    whose counters are saturated is *hot*, and goes window by window, each to the shard of its own words, so a passage
+    in most documents weighs on no single task. Of runs with the same ``words``, only the earliest has words and shard.
     """
     all_runs = [_Runs(block, window_words) for block in blocks(texts.sort_by("row_key").to_batches())]
-    anchors = [runs.anchor for runs in all_runs]
-    estimates = PartitionSketch(np.concatenate(anchors), layout.sketch).estimates(totals)
-    n_shards, earliest, excerpts, n_before = _SHARDS_PER_PART * layout.n_parts, {}, [], 0
-    for runs, estimate in zip(all_runs, np.split(estimates, offsets_of([*map(len, anchors)])[1:-1]), strict=True):
+    anchors = np.concatenate([runs.anchor for runs in all_runs])
+    _, which, n_here = np.unique(anchors, return_inverse=True, return_counts=True)
+    counts = np.stack([PartitionSketch(anchors, layout.sketch).estimates(totals), n_here[which]])
+    by_block = np.hsplit(counts, offsets_of([len(runs.anchor) for runs in all_runs])[1:-1])
+
+    earliest, n_before = {}, 0
+    for runs, (estimate, own_count) in zip(all_runs, by_block, strict=True):
         n_pieces = np.select([estimate == SATURATED, estimate > 1], [runs.length, 1], 0)
         run, first = np.arange(len(estimate)).repeat(n_pieces), spans_to_indices(runs.first, n_pieces)
-        is_hot, text = estimate[run] == SATURATED, runs.text[run]
-        places = np.stack([runs.row_keys[text], first - runs.words.bounds[text], np.where(is_hot, 1, runs.length[run])])
+        is_hot, text, hashes = estimate[run] == SATURATED, runs.text[run], runs.anchor[run]
+        length = np.where(is_hot, 1, runs.length[run])
 
-        phrases = np.fromiter(runs.words.phrases(first, places[2] + window_words - 1), object)
-        numbers = range(n_before, n_before := n_before + len(run))
-        is_new = np.fromiter(map(earliest.setdefault, phrases, numbers), np.int64) == numbers
-        hashes = runs.anchor[run]
+        phrases = np.fromiter(runs.words.phrases(first, length + window_words - 1), object)
+        numbers, n_before = n_before + np.arange(len(run)), n_before + len(run)
+        is_new = np.fromiter(map(earliest.setdefault, phrases, numbers.tolist()), np.int64) == numbers
         hashes[is_new & is_hot] = np.fromiter(map(xxh64_intdigest, phrases[is_new & is_hot]), np.uint64)
-        excerpts.append(pa.record_batch([*places[:, is_new], hashes[is_new] % n_shards, phrases[is_new]], _EXCERPTS))
-
-        known = _joined(*places[:, ~is_new])
-        anywhere = scramble(known[0].view(np.uint64)) % n_shards
-        excerpts.append(pa.record_batch([*known, anywhere, pa.nulls(len(anywhere), pa.binary())], _EXCERPTS))
-    return pa.Table.from_batches(excerpts)
+        leaves = is_new & (is_hot | (estimate > own_count)[run])
+        shard = pa.array(hashes % (_SHARDS_PER_PART * layout.n_parts), pa.int64(), mask=~leaves)
+        place = runs.row_keys[text], first - runs.words.bounds[text], length
+        yield pa.record_batch([*place, shard, pa.array(phrases, pa.binary(), mask=~is_new)], _SUSPECTS)
 
 
 def compare_shard(
@@ -149,23 +185,28 @@ def compare_shard(
     """Of one shard's excerpts, the runs of windows that are settled or whose words also stand at an earlier place.
 
     Whenever more than ``held_bytes`` wait, the excerpts that repeat in all their windows are let go. So memory follows
-    the shard's distinct windows and not the number of their copies.
+    the shard's distinct windows and not the number of their copies. Runs keep the ``part`` that they came from.
     """
+
+    def places(excerpts: pa.RecordBatch) -> pa.RecordBatch:
+        return excerpts.select([name for name in (*_RUN.names, _PART.name) if name in excerpts.schema.names])
+
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        yield batch.filter(batch["words"].is_null()).select(_RUN_COLUMNS)
+        yield places(batch).filter(batch["words"].is_null())
         held.append(batch.filter(batch["words"].is_valid()))
         if sum(part.nbytes for part in held) > held_bytes:
             runs = pa.concat_batches(held)
             run, _ = _later_windows(runs, window_words)
             beaten = np.bincount(run, minlength=len(runs)) == runs["length"].to_numpy()
-            yield runs.filter(beaten).select(_RUN_COLUMNS)
+            yield places(runs).filter(beaten)
             held = [runs.filter(~beaten)]
             held_bytes = max(held_bytes, 2 * held[0].nbytes)
     runs = pa.concat_batches(held)
     run, start = _later_windows(runs, window_words)
     head = np.flatnonzero((np.diff(run, prepend=-1) != 0) | (np.diff(start, prepend=-1) != 1))
-    yield pa.record_batch([runs["row_key"].take(run[head]), start[head], np.diff(head, append=len(run))], _RUN_COLUMNS)
+    later = places(runs).take(run[head]).set_column(1, "start", pa.array(start[head]))
+    yield later.set_column(2, "length", pa.array(np.diff(head, append=len(run))))
 
 
 def _later_windows(runs: pa.RecordBatch, window_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -228,17 +269,17 @@ def _dealt(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
     return rows.repartitionById(min(n_groups, _MAX_TASKS), number).groupBy(number)
 
 
-def _joined(row_key: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ranges whose starts and ends ascend within each document, with those that touch or overlap made one."""
-    end, is_first = start + length, np.ones(len(start), bool)
+def _joined(runs: pa.Table, overhang: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs in order, each ``overhang`` longer, with those that then touch or overlap made one."""
+    ordered = runs.sort_by([("row_key", "ascending"), ("start", "ascending")])
+    row_key, start, length = (ordered[name].to_numpy() for name in _RUN.names)
+    end, is_first = start + length + overhang, np.ones(len(start), bool)
     is_first[1:] = (row_key[1:] != row_key[:-1]) | (start[1:] > end[:-1])
     return row_key[is_first], start[is_first], end[np.roll(is_first, -1)] - start[is_first]
 
 
 def _cut_out(texts: pa.Table, repeats: pa.Table, window_words: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    ordered = repeats.sort_by([("row_key", "ascending"), ("start", "ascending")])
-    row_key, start, length = (ordered[name].to_numpy() for name in _RUN_COLUMNS)
-    row_key, start, n_words = _joined(row_key, start, length + window_words - 1)
+    row_key, start, n_words = _joined(repeats, window_words - 1)
     ranges = list(zip(start.tolist(), (start + n_words).tolist(), strict=True))
 
     def cut(text: bytes, first: int, last: int) -> tuple:

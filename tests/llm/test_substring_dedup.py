@@ -12,6 +12,7 @@ from skyledger.llm.substring_dedup import (
     MAX_PART_BYTES,
     Layout,
     compare_shard,
+    deal_texts,
     excerpt_partition,
     remove_repeated_passages,
     sketch_partition,
@@ -87,7 +88,24 @@ def test_all_passes_share_one_shuffle_of_the_texts(spark, small_dir):
     remains = queries.substring_dedup(spark, small_dir)
     remains.collect()
     plan = remains._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-    assert (plan.count("FileScan"), plan.count("ReusedExchange"), plan.count("- Exchange")) == (1, 2, 5)
+    assert [plan.count(step) for step in ("FileScan parquet [doc_id", "ReusedExchange", "- Exchange")] == [1, 2, 5]
+
+
+def test_near_copies_in_one_partition_are_compared_there():
+    texts = [prose(500, 0), " ".join(prose(500, 0).split()[:300] + ["changed"] + prose(500, 0).split()[301:])]
+    (excerpts,) = excerpts_of(texts, n_parts=1)
+    settled = excerpts.filter(excerpts["words"].is_null())
+    assert set(settled["row_key"].to_pylist()) == {1} and sum(settled["length"].to_pylist()) > 0.95 * 461
+    assert sum(excerpts.drop_null()["length"].to_pylist()) < 0.05 * 2 * 481
+
+
+@pytest.mark.parametrize("max_crowds", [2, 1])
+def test_copies_share_a_partition_unless_they_would_crowd_it(spark, max_crowds):
+    pairs = [prose(60, 1 + number // 2) for number in range(400)]
+    rows = documents(spark, [*pairs, *[PASSAGE, ""] * 400]).toDF("row_key", "text")
+    dealt, layout = deal_texts(rows, part_bytes=50_000, max_crowds=max_crowds)
+    n_parts = dealt.toPandas().groupby("text")["part"].nunique()
+    assert n_parts[PASSAGE] == n_parts[""] == layout.n_parts and (n_parts[pairs] == 1).all() == (max_crowds == 2)
 
 
 @pytest.mark.parametrize("n_bytes", [0, 10**6, 10**10, 10**14])
