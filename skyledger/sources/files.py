@@ -2,6 +2,7 @@
 
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -22,11 +23,23 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at this very path. Nothing is listed."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small file. Until that is done, readers may find a part of it."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all; fails if it exists."""
     (file_system, location), (_, draft) = _locate(spark, path), _locate(spark, f"{path}.draft")
-    with closing(file_system.create(draft, True)) as stream:
-        stream.write(text.encode())
+    write_text(spark, f"{path}.draft", text)
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
 
@@ -38,6 +51,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def try_read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if it is absent or can't be read, as while it is being written."""
+    try:
+        return read_text(spark, path) if exists(spark, path) else ""
+    except Py4JJavaError:
+        return ""
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run made."""
     file_system, location = _locate(spark, path)

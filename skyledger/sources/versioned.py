@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Collection, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from skyledger.sources import files
 from skyledger.sources.literals import small_table
 
-_COMMITTED = "_COMMITTED"
+_COMMITTED, _LATEST = "_COMMITTED", "_LATEST"
 
 
 class VersionedTable:
@@ -20,6 +21,9 @@ class VersionedTable:
     Overwriting in place would lose a partition if the job stopped between deleting and moving files; here a stopped
     write leaves a folder that nobody reads. There must be one writer at a time.
 
+    A pointer file names the latest version, so the cost of a read or write doesn't grow with the table's history. It
+    moves just before the marker is made, and so never lags. Versions are listed only if it names none with a marker.
+
     A partition is one value of the integer expression ``period`` in one of the hash ``buckets`` of ``keys``. A table
     keeps the number of buckets that it was created with. A writer expires the partitions that it has itself written
     and replaced, one commit later, so that readers can finish.
@@ -73,8 +77,7 @@ class VersionedTable:
 
         Rows are gathered by partition, so that each gets one file unless adaptive execution splits it for its size.
         """
-        attempts = files.matching_paths(self.spark, f"{self.path}/v*")
-        version = f"v{int(attempts[-1].rpartition('/v')[2]) + 1 if attempts else 0:010d}"
+        version = self._next_version()
         placed = rows.select(*self.schema.names).withColumn("part", F.expr(self.partition))
         placed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{version}")
 
@@ -83,6 +86,7 @@ class VersionedTable:
         before = self.current_folders()
         kept = {part: folder for part, folder in before.items() if part not in cleared}
         marker = {"buckets": self.buckets, "folders": sorted((kept | new).values())}
+        files.write_text(self.spark, f"{self.path}/{_LATEST}", version)
         files.publish_text(self.spark, f"{self.path}/{version}/{_COMMITTED}", json.dumps(marker))
         self._expire(self._written - set(before.values()))
         self._written |= set(new.values())
@@ -92,9 +96,22 @@ class VersionedTable:
         if touched := self.partitions_of(changes):
             self.replace(combine(self.read(touched), changes), touched)
 
-    def _marker(self) -> dict:
+    def _latest_version(self) -> str | None:
+        named = files.try_read_text(self.spark, f"{self.path}/{_LATEST}")
+        if named and files.exists(self.spark, f"{self.path}/{named}/{_COMMITTED}"):
+            return named
         markers = files.matching_paths(self.spark, f"{self.path}/v*/{_COMMITTED}")
-        return json.loads(files.read_text(self.spark, markers[-1])) if markers else {}
+        return markers[-1].split("/")[-2] if markers else None
+
+    def _next_version(self) -> str:
+        """The first name after the latest version that no stopped write has taken."""
+        latest = self._latest_version()
+        names = (f"v{number:010d}" for number in count(int(latest[1:]) + 1 if latest else 0))
+        return next(name for name in names if not files.exists(self.spark, f"{self.path}/{name}"))
+
+    def _marker(self) -> dict:
+        latest = self._latest_version()
+        return json.loads(files.read_text(self.spark, f"{self.path}/{latest}/{_COMMITTED}")) if latest else {}
 
     def _expire(self, folders: set[str]) -> None:
         self._written -= folders

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from skyledger.plans.audit import preview_audit_reports
 from skyledger.runtime import shared_folder
+from skyledger.sources import files
 from skyledger.sources.literals import small_table
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.versioned import VersionedTable
@@ -66,7 +67,7 @@ def test_a_writer_expires_its_own_superseded_versions_and_no_others(spark, tens,
     writer = VersionedTable(spark, tens.path, tens.schema, period="id DIV 10")
     for batch in range(8):
         writer.replace(small_table(spark, [(10 * (batch % 2), str(batch))], tens.schema))
-    assert [int(path.name[1:]) for path in sorted((tmp_path / "table").iterdir())] == [0, 6, 7, 8]
+    assert [int(path.name[1:]) for path in sorted((tmp_path / "table").glob("*/"))] == [0, 6, 7, 8]
     assert len(list((tmp_path / "table").glob("v0000000000/part=*"))) == 3
     assert dict(writer.read([0, 1]).collect()) == {0: "6", 10: "7"}
 
@@ -80,6 +81,39 @@ def test_a_stopped_write_changes_nothing_and_can_be_repeated(spark, tens, tmp_pa
     assert dict(tens.read().collect()) == dict.fromkeys(range(30), "new")
 
 
+def test_reads_and_writes_list_no_earlier_versions(spark, tens, monkeypatch):
+    patterns, matching_paths = [], files.matching_paths
+    monkeypatch.setattr(files, "matching_paths", lambda *given: patterns.append(given[1]) or matching_paths(*given))
+    for run in range(3):
+        table = VersionedTable(spark, tens.path, tens.schema, period="id DIV 10")
+        table.replace(small_table(spark, [(0, str(run))], tens.schema))
+        assert tens.read([0]).collect() == [(0, str(run))]
+    assert patterns == [f"{tens.path}/v000000000{number}/part=*" for number in (1, 2, 3)]
+
+
+@pytest.mark.parametrize("content", [None, "", "v00000", "v0000000000"], ids=["absent", "empty", "cut", "altered"])
+def test_the_latest_version_is_found_without_a_sound_pointer(spark, tens, tmp_path, content):
+    tens.replace(small_table(spark, [(0, "new")], tens.schema))
+    # The damage to the pointer is made up for the test.
+    pointer = tmp_path / "table" / "_LATEST"
+    pointer.unlink() if content is None else pointer.write_text(content)
+    assert tens.read([0]).collect() == [(0, "new")]
+    tens.replace(small_table(spark, [(0, "newer")], tens.schema))
+    assert tens.read([0]).collect() == [(0, "newer")] and pointer.read_text() == "v0000000002"
+
+
+def test_a_stop_between_pointer_and_marker_commits_nothing(spark, tens, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "publish_text", stop)
+        tens.replace(small_table(spark, [(0, "lost")], tens.schema))
+    assert dict(tens.read().collect()) == dict.fromkeys(range(30), "old")
+    tens.replace(small_table(spark, [(0, "new")], tens.schema))
+    assert tens.read([0]).collect() == [(0, "new")] and tens.current_folders()[0] == "v0000000002/part=0"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
