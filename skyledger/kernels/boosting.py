@@ -72,8 +72,12 @@ def fit(features: np.ndarray, values: np.ndarray, settings: BoostingSettings) ->
     return {"base": np.array([values.mean()]), "gain": gain, **flat}, fitted
 
 
+def trees_of(parameters: dict[str, np.ndarray]) -> Trees:
+    """The trees in a model's flat parameters. Its output is their sum plus its ``base``."""
+    n_trees = len(parameters["leaf"]) - len(parameters["feature"])
+    return Trees(*(np.reshape(parameters[name], (n_trees, -1)) for name in Trees._fields))
+
+
 def predict(parameters: dict[str, np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Predictions, and undefined half widths: the model has no band of its own."""
-    n_trees = len(parameters["leaf"]) - len(parameters["feature"])
-    trees = Trees(*(parameters[name].reshape(n_trees, -1) for name in Trees._fields))
-    return parameters["base"] + leaf_sums(trees, features), np.full(len(features), np.nan)
+    return parameters["base"] + leaf_sums(trees_of(parameters), features), np.full(len(features), np.nan)

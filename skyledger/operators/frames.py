@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructType
 
 from skyledger.functions.sql import aggregate, array, quote, string
 from skyledger.functions.stats import nan_as_null
@@ -64,3 +64,9 @@ def summarize_columns(
         fields = [f"{template.format(quote(column))} AS {name}" for name, template in statistics.items()]
         rows.append(f"struct({string(column)} AS {label}, {', '.join(fields)})")
     return without_nan(frame).selectExpr(f"{array(rows)} AS summary").selectExpr("inline(summary)")
+
+
+def no_rows(frame: DataFrame, more: str) -> DataFrame:
+    """An empty frame with the columns of ``frame`` and then those that the DDL ``more`` declares."""
+    added = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in StructType.fromDDL(more))
+    return frame.limit(0).selectExpr("*", *added)

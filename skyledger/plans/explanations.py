@@ -10,8 +10,8 @@ from skyledger.columns import DATE, STATION, TEMPERATURE
 from skyledger.kernels.boosting import BoostingSettings
 from skyledger.operators import boosted, forecasting, importance
 from skyledger.operators.features import FORECAST_FEATURES, supervised_rows
-from skyledger.operators.frames import union_all
-from skyledger.operators.tree_explainer import TreeExplainer, leaf_paths
+from skyledger.operators.frames import no_rows, union_all
+from skyledger.operators.tree_explainer import INTERACTION_COLUMNS, TreeExplainer, leaf_paths, rank_interactions
 from skyledger.panel import STATIONS, WORLD
 from skyledger.plans.cleaning import world_series
 from skyledger.plans.global_forecasts import BOOSTED, BOOSTED_LARGE_LEAF, held_out_fit
@@ -51,8 +51,7 @@ def run_importance(world: DataFrame, output: OutputFolder, fits: DataFrame | Non
     training, tests = rows.where("phase = 'train'"), rows.where("phase = 'test'")
 
     def attribute() -> DataFrame:
-        background = importance.draw_background(training, [DATE], FORECAST_FEATURES, predict)
-        return checkpoint(importance.shapley_values(tests, [DATE], FORECAST_FEATURES, background, predict))
+        return checkpoint(TreeExplainer.from_parameters(parameters, FORECAST_FEATURES, training).explain(tests, [DATE]))
 
     def permute() -> DataFrame:
         return checkpoint(importance.permutation_losses(tests, [DATE], FORECAST_FEATURES, TEMPERATURE, predict))
@@ -73,7 +72,7 @@ def run_importance(world: DataFrame, output: OutputFolder, fits: DataFrame | Non
 
 
 def feature_importance_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The inputs of the global boosted model, ranked by split gain, permutation and Shapley values."""
+    """The inputs of the global boosted model, ranked by split gain, permutation and exact Shapley values."""
     return run_importance(world_series(spark, data_dir, TEMPERATURE), OutputFolder(spark, output_dir))
 
 
@@ -108,6 +107,11 @@ def permutation_importance(
     return importance.rank_features(losses, "importance")
 
 
+def _saved_explainer(folder: OutputFolder, features: Sequence[str]) -> TreeExplainer:
+    nodes = boosted.saved_nodes(folder.spark, folder.model_path(BOOSTED_MODEL))
+    return TreeExplainer.from_paths(leaf_paths(nodes), features)
+
+
 def explain_with_saved_model(
     rows: DataFrame, keys: Sequence[str], model_dir: str, background: DataFrame | None = None
 ) -> DataFrame:
@@ -119,9 +123,8 @@ def explain_with_saved_model(
     folder = OutputFolder(rows.sparkSession, model_dir)
     model = folder.load_model(BOOSTED_MODEL)
     if model is None:
-        return rows.limit(0).select(*keys).unionByName(small_table(folder.spark, [], _EXPLAINED), True)
-    paths = leaf_paths(boosted.saved_nodes(folder.spark, folder.model_path(BOOSTED_MODEL)))
-    explainer = TreeExplainer.from_paths(paths, model.stages[0].getInputCols())
+        return no_rows(rows.select(*keys), _EXPLAINED)
+    explainer = _saved_explainer(folder, model.stages[0].getInputCols())
     if background is not None:
         explainer = explainer.against(spread(background, *keys))
     explained = explainer.explain(boosted.predict(model, spread(rows, *keys)), [*keys, "predicted"])
@@ -164,3 +167,32 @@ def shapley_attributions(
     ranking = output.write_report("shapley_ranking", ranked, ["importance_rank"])
     output.write_table("top_feature_dependence", importance.top_feature_dependence(stored, ranking, keys))
     return stored
+
+
+def shapley_interactions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Which inputs of the all-station boosted model act together: all pairs, ranked over all held-out days.
+
+    A dependence table scatters where a feature's contribution hangs on another feature. So ``top_pair_dependence``
+    gets both values and the exact interaction of the strongest pair on each day. Without a model there are no rows.
+    """
+    output, network = OutputFolder(spark, output_dir), network_model(spark, data_dir, settings, model_dir)
+    keys, tests, explainer = STATIONS.row_key, spread(network.tests, *STATIONS.row_key), None
+    if network.model is not None:
+        folder = OutputFolder(spark, model_dir or _saved(network, output))
+        explainer = _saved_explainer(folder, FORECAST_FEATURES).against(spread(network.training, *keys))
+
+    def interactions(pairs: Sequence[Sequence[str]] = ()) -> DataFrame:
+        if explainer is None:
+            return no_rows(tests.select(*keys), INTERACTION_COLUMNS)
+        return explainer.interactions(tests, keys, pairs)
+
+    ranking = output.write_report("shapley_interactions", rank_interactions(interactions()), ["effect", "pair_rank"])
+    strongest = ranking.where("effect = 'joint' AND pair_rank = 1").select("feature_a", "feature_b").collect()
+    output.write_table("top_pair_dependence", interactions(strongest))
+    return ranking

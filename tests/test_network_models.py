@@ -198,6 +198,17 @@ def test_shapley_attributions(spark, data_dir, boosted, model_dir, tmp_path):
     assert len(read_written(tmp_path, "top_feature_dependence")) == len(boosted)
 
 
+def test_shapley_interactions(spark, data_dir, boosted, model_dir, tmp_path):
+    found = to_pandas(explanations.shapley_interactions(spark, data_dir, tmp_path, model_dir=model_dir), "pair_rank")
+    joint, main = (found[found.effect == effect] for effect in ("joint", "main"))
+    assert list(joint.pair_rank) == list(range(1, 191)) and joint.strength.is_monotonic_decreasing
+    assert sorted(main.feature_a) == sorted(FORECAST_FEATURES) and set(main.feature_a[:2]) == MOST_RECENT
+    assert found.share.sum() == pytest.approx(1) and len(read_report(tmp_path, "shapley_interactions")) == 210
+    days, top = read_written(tmp_path, "top_pair_dependence").to_pandas(), joint.iloc[0]
+    assert (set(days.feature_a), set(days.feature_b)) == ({top.feature_a}, {top.feature_b})
+    assert len(days) == len(boosted) and days.interaction.abs().mean() == pytest.approx(top.strength)
+
+
 def test_tomorrows_forecasts_are_explained_from_the_saved_model_alone(spark, awkward_dir, boosted, model_dir):
     found = to_pandas(explanations.explain_saved_forecasts(spark, awkward_dir, model_dir=model_dir))
     forecasts = to_pandas(station_forecasts.predict_tomorrow(spark, awkward_dir, model_dir), "station_id")
@@ -219,6 +230,7 @@ def test_without_training_rows_there_is_no_model_and_no_error(spark, tmp_path):
         explanations.network_gain_importance,
         explanations.permutation_importance,
         explanations.shapley_attributions,
+        explanations.shapley_interactions,
         explanations.explain_saved_forecasts,
     ):
         assert job(spark, folder).isEmpty(), job.__name__
