@@ -4,6 +4,9 @@ Vectors are sorted along a Hilbert curve and cut into blocks, each with the leas
 and of the label. Interval arithmetic on these bounds the scores that a query can find in a block. Queries go in
 batches and blocks in shards of one file each. A first pass reads only zone maps and decides which blocks each batch
 needs; the second reads those. A group is one batch and one shard, so its size is bounded whatever the data.
+
+In many dimensions a block's box is wide, and its bounds rule out few scores. So each common label follows the curve
+by itself: its blocks hold no other label, and a search within one label skips them whatever the vectors are.
 """
 
 from collections.abc import Iterator
@@ -27,7 +30,12 @@ _CONTENTS = {"ids": pa.list_(pa.int64()), "labels": pa.list_(pa.int64()), "vecto
 _BLOCKS = pa.schema({"block": pa.int32(), **_ZONE_MAP, **_CONTENTS})
 _FOUND = pa.schema({"query_id": pa.int64(), "window": pa.int32(), "id": pa.int64(), "score": pa.int64()})
 _NO_LIMIT = np.iinfo(np.int64)
+_ORDER = ("common_label", "place")
 _TILE, _TILES_PER_TASK = ("batch", "shard"), 8
+# The scores of this many queries for one block stay in the processor cache.
+_QUERIES_AT_ONCE = 128
+# A label is common if it fills a block and has one in this many rows, so there are at most this many.
+_COMMON_LABELS = 1000
 
 
 @dataclass(frozen=True)
@@ -68,6 +76,7 @@ class _Batch:
         # Floats are much faster to multiply, and exact while no sum outgrows their digits.
         exact = np.float32 if extent.largest_score < 2**24 else np.float64 if extent.largest_score < 2**53 else np.int64
         self.vectors = padded_matrix(queries["vector"], extent.width).astype(exact)
+        self.beyond = min(extent.largest_score + 1, _NO_LIMIT.max)
         self.rising, self.falling = np.maximum(self.vectors, 0), np.minimum(self.vectors, 0)
         n_windows = pc.max(pc.list_value_length(queries["floors"])).as_py()
         self.floors = padded_matrix(queries["floors"], n_windows, _NO_LIMIT.max)
@@ -85,36 +94,58 @@ class _Batch:
 
     def search(self, blocks: pa.Table, k: int, stored: np.dtype) -> pa.Table:
         """The best ``k`` rows of each window. A full window raises its floor, which closes further blocks to it."""
-        n_windows, best = self.floors.shape[1], np.empty((3, 0), np.int64)
+        found = [np.empty((3, 0), np.int64)]
         for at in range(len(blocks)):
             readers = np.flatnonzero(self.open_windows(blocks, at).any(axis=1))
             ids, labels = (blocks[name][at].values.to_numpy() for name in ("ids", "labels"))
             vectors = np.frombuffer(blocks["vectors"][at].as_buffer(), stored).reshape(len(ids), -1)
-            scores = (self.vectors[readers] @ vectors.T.astype(self.vectors.dtype)).astype(np.int64)
-            eligible = ((self.labels[readers, None] == labels) == self.same_label) & (self.ids[readers, None] != ids)
-            found = [best]
-            for window, (floors, ceilings) in enumerate(zip(self.floors.T, self.ceilings.T, strict=True)):
-                inside = eligible & (scores >= floors[readers, None]) & (scores <= ceilings[readers, None])
-                reader, row = np.nonzero(_leading(scores, inside, k))
-                found.append([readers[reader] * n_windows + window, scores[reader, row], ids[row]])
-            best = np.hstack(found)
-            best = best[:, np.lexsort([best[2], -best[1], best[0]])]
-            rank = np.arange(best.shape[1]) - best[0].searchsorted(best[0])
-            self.floors.flat[best[0, rank == k - 1]] = best[1, rank == k - 1]
-            best = best[:, rank < k]
-        query, window = np.divmod(best[0], n_windows)
-        return pa.table([self.ids[query], window, best[2], best[1]], schema=_FOUND)
-
-
-def _leading(scores: np.ndarray, inside: np.ndarray, k: int) -> np.ndarray:
-    """``inside`` with only the ``k`` highest scores of each row left; among equal ones, the first."""
-    crowded = np.flatnonzero(np.count_nonzero(inside, axis=1) > k)
-    if len(crowded):
-        rivals = np.where(inside[crowded], scores[crowded], _NO_LIMIT.min)
-        cut = np.partition(rivals, -k)[:, [-k]]
-        above, tied = rivals > cut, rivals == cut
-        inside[crowded] = above | tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True))
-    return inside
+            columns = vectors.T.astype(self.vectors.dtype)
+            for start in range(0, len(readers), _QUERIES_AT_ONCE):
+                found += self._matches(readers[start : start + _QUERIES_AT_ONCE], ids, labels, columns, k)
+            # Sorting waits until the new matches are half as many as the kept ones, which soon takes many blocks.
+            if 2 * sum(part.shape[1] for part in found[1:]) >= found[0].shape[1]:
+                found = [self._keep_best(found, k)]
+        numbers, scores, ids = self._keep_best(found, k)
+        query, window = np.divmod(numbers, self.floors.shape[1])
+        return pa.table([self.ids[query], window, ids, scores], schema=_FOUND)
+
+    def _matches(
+        self, readers: np.ndarray, ids: np.ndarray, labels: np.ndarray, columns: np.ndarray, k: int
+    ) -> Iterator[np.ndarray]:
+        """The window number, score and id of a block's rows that may be among the best for these queries."""
+        scores, n_windows = self.vectors[readers] @ columns, self.floors.shape[1]
+        eligible = ((self.labels[readers, None] == labels) == self.same_label) & (self.ids[readers, None] != ids)
+        floors, ceilings = (
+            limits[readers].clip(-self.beyond, self.beyond).astype(scores.dtype)
+            for limits in (self.floors, self.ceilings)
+        )
+        for window in range(n_windows):
+            inside = eligible & (scores >= floors[:, [window]]) & (scores <= ceilings[:, [window]])
+            reader, row = np.divmod(_leading(scores, inside, k, -self.beyond), len(ids))
+            yield np.array([readers[reader] * n_windows + window, scores[reader, row].astype(np.int64), ids[row]])
+
+    def _keep_best(self, found: list[np.ndarray], k: int) -> np.ndarray:
+        """The first ``k`` matches of each window. The last of a full window sets its floor."""
+        best = np.hstack(found)
+        best = best[:, np.lexsort([best[2], -best[1], best[0]])]
+        rank = np.arange(best.shape[1]) - best[0].searchsorted(best[0])
+        self.floors.flat[best[0, rank == k - 1]] = best[1, rank == k - 1]
+        return best[:, rank < k]
+
+
+def _leading(scores: np.ndarray, inside: np.ndarray, k: int, below_all: int) -> np.ndarray:
+    """At most ``2 * k`` flat places of ``inside`` per row on average, among them each row's ``k`` highest scores.
+
+    Of equal scores, the first count as the higher.
+    """
+    limit = 2 * k * len(scores)
+    if np.count_nonzero(inside) > limit:
+        cut = np.partition(np.where(inside, scores, below_all), -k)[:, [-k]]
+        inside = inside & (scores >= cut)
+        if np.count_nonzero(inside) > limit:
+            tied = inside & (scores == cut)
+            inside &= ~tied | (tied.cumsum(axis=1) <= k)
+    return np.flatnonzero(inside)
 
 
 class VectorBlocks:
@@ -125,14 +156,16 @@ class VectorBlocks:
 
     def __init__(self, points: DataFrame, extent: Extent, layout: BlockLayout = BlockLayout()):
         self.extent, self.layout, self.n_shards = extent, layout, 1 + extent.n_rows // layout.shard_rows
-        ordered = self._along_curve(points, self.n_shards).sortWithinPartitions("place", "id").drop("place")
+        is_common = F.col("count") >= max(layout.block_rows, extent.n_rows / _COMMON_LABELS)
+        self.common_labels = [row.label for row in points.groupBy("label").count().where(is_common).collect()]
+        ordered = self._along_curve(points, self.n_shards).sortWithinPartitions(*_ORDER, "id").drop(*_ORDER)
         blocks = ordered.mapInArrow(partial(_cut_into_blocks, extent, layout.block_rows), from_arrow_schema(_BLOCKS))
         self.blocks = stage(blocks.withColumn("shard", F.spark_partition_id()), by=["shard"])
 
     def in_batches(self, queries: DataFrame) -> DataFrame:
         """Rows like the stored ones, each with its ``batch``: a run of the curve, whose rows need similar blocks."""
         runs = self._along_curve(queries, 1 + queries.count() // self.layout.batch_queries)
-        return stage(runs.drop("place").withColumn("batch", F.spark_partition_id()))
+        return stage(runs.drop(*_ORDER).withColumn("batch", F.spark_partition_id()))
 
     def needed_blocks(self, queries: DataFrame, same_label: bool) -> DataFrame:
         """Each ``batch``, ``shard`` and ``block`` in which some window of the batch's queries may hold a row."""
@@ -178,8 +211,9 @@ class VectorBlocks:
             cells = (padded_matrix(vectors, width) - low << bits) // (high - low + 1)
             return pa.array(map(bytes, hilbert_keys(cells, bits)), pa.binary())
 
-        placed = points.select("id", "label", "vector", place_on_curve("vector").alias("place"))
-        return placed.repartitionByRange(n_runs, "place", "id")
+        common_label = F.when(F.col("label").isin(self.common_labels), F.col("label")).alias("common_label")
+        placed = points.select("id", "label", "vector", common_label, place_on_curve("vector").alias("place"))
+        return placed.repartitionByRange(n_runs, *_ORDER, "id")
 
 
 def _tiles(queries: DataFrame, blocks: DataFrame, n_tiles: int) -> PandasCogroupedOps:

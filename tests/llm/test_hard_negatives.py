@@ -73,3 +73,24 @@ def test_a_narrow_window_reads_few_blocks_and_decides_that_from_zone_maps_alone(
     inside = [(-(score := 4 * (n % 64) + 3 * (n // 64)), n, score) for n in range(1, 4096, 2)]
     best = [(n, score) for _, n, score in sorted(inside) if 400 <= score <= 410][:7]
     assert index.search(query, 7, same_label=False).orderBy("rank").select("id", "score").collect() == best
+
+
+def test_a_search_within_a_common_label_reads_its_blocks_even_in_many_dimensions(spark):
+    vector = "transform(sequence(1, 32), at -> pmod(hash(id, at), 201) - 100) AS vector"
+    points = spark.range(3000).selectExpr("id", "IF(id % 11 = 10, id, id % 11) AS label", vector)
+    index = VectorBlocks(points, Extent(3000, 32, -100, 100), BlockLayout(block_rows=32, shard_rows=1000))
+    assert sorted(index.common_labels) == list(range(10))
+    any_score = "array(-1000000L) AS floors", "array(1000000L) AS ceilings"
+    queries = index.in_batches(points.where("id IN (3, 14)")).selectExpr("*", *any_score)
+    assert index.needed_blocks(queries, same_label=True).count() < index.blocks.count() / 8
+
+
+def test_crowded_blocks_of_ties_and_rare_labels_are_exact(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-3, 4, (1200, 4)) / 256
+    labels = np.where(rng.random(1200) < 0.8, rng.integers(0, 2, 1200), rng.integers(2, 60, 1200))
+    vectors[::3] = vectors[1]
+    rows = list(zip(rng.permutation(1200).tolist(), vectors.tolist(), labels.tolist(), strict=True))
+    settings, layout = MiningSettings(positives=2, negatives=3), BlockLayout(block_rows=128, shard_rows=700)
+    found = mine_hard_negatives(small_table(spark, rows, EMBEDDINGS), F.col("vec_id") % 8 == 0, settings, layout)
+    assert sorted(found.collect()) == expected(rows, 8, positives=2, negatives=3) != []
