@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import kept_rows, whole_text, with_row_keys
-from skyledger.runtime import stage
+from skyledger.llm.corpus import kept_rows, unused_name, whole_text, with_row_keys
+from skyledger.runtime import BROADCAST_ROWS, stage
 
 COUNTERS = 2**14
 
@@ -36,14 +36,19 @@ def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns.
 
     Copies of a frequent text are recognized by their digest and dropped by the task that reads them. However many
-    there are, neither their texts nor their ids are shuffled or broadcast.
+    there are, neither their texts nor their ids are shuffled or broadcast. A quick hash deals texts into a fixed number
+    of slots, and only those that share a slot with such a copy are normalized and digested a second time.
     """
     keyed, key = with_row_keys(docs)
-    digests = _staged_digests(keyed, key)
+    slot, hot_slot = F.pmod(F.xxhash64("text"), BROADCAST_ROWS), unused_name(keyed, "hot_slot")
+    digests = _staged_digests(keyed, key, slot=slot)
     winners = F.broadcast(verified_winners(digests, counters))
-    beaten = (_digest() == winners["digest"]) & (keyed[key] != winners["keep_key"])
+    hot_slots = stage(digests.join(winners, "digest", "left_semi").select("slot").distinct().toDF(hot_slot))
+    marked = keyed.join(F.broadcast(hot_slots), slot == F.col(hot_slot), "left")
+    digest = F.when(F.col(hot_slot).isNotNull(), _digest())
+    beaten = (digest == winners["digest"]) & (keyed[key] != winners["keep_key"])
     rest = _grouped_rest(digests, winners).select("row_key", _kept())
-    return kept_rows(keyed.join(winners, beaten, "left_anti"), key, rest)
+    return kept_rows(marked.join(winners, beaten, "left_anti").drop(hot_slot), key, rest)
 
 
 def frequent_candidates(digests: DataFrame, counters: int) -> DataFrame:
@@ -83,8 +88,9 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " "), 256))
 
 
-def _staged_digests(keyed: DataFrame, key: str) -> DataFrame:
-    return stage(keyed.select(F.col("doc_id").cast("bigint"), key, _digest()).toDF("doc_id", "row_key", "digest"))
+def _staged_digests(keyed: DataFrame, key: str, **more: Column) -> DataFrame:
+    columns = {"doc_id": F.col("doc_id").cast("bigint"), "row_key": F.col(key), "digest": _digest(), **more}
+    return stage(keyed.select(*columns.values()).toDF(*columns))
 
 
 def _group_facts() -> dict[str, Column]:
