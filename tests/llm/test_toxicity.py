@@ -11,7 +11,7 @@ from skyledger.llm.boosted_classifier import fit_classifier
 from skyledger.llm.calibration import sigmoid
 from skyledger.llm.corpus import read_documents, read_labels
 from skyledger.llm.toxicity import ToxicitySettings, score_toxicity, train_toxicity_model
-from skyledger.llm.toxicity_features import Lexicon, dense_features
+from skyledger.llm.toxicity_features import INSULTS, Lexicon, dense_features
 from skyledger.sources.literals import small_table
 from tests.llm.corpora import by_id, documents, prose
 from tests.support import read_input, to_pandas
@@ -21,9 +21,12 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     scored = to_pandas(queries.toxicity_scores(spark, data_dir))
     assert list(scored.held_out) == [zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in scored.doc_id]
     assert scored.score.between(0, 1).all() and list(scored.predicted) == list(scored.score >= 0.7)
-    unseen = scored[scored.held_out].merge(read_input(data_dir, "labels"))
+    unseen = scored[scored.held_out].merge(read_input(data_dir, "labels")).merge(read_input(data_dir, "documents"))
     flagged = unseen.groupby("toxic").predicted.mean()
     assert flagged[0] <= 0.02 and flagged[1] >= 0.7
+    # Some texts are labelled toxic without holding any insult.
+    insulting = unseen[unseen.text.str.contains(rf"\b(?:{'|'.join(INSULTS)})\b", case=False, na=False)]
+    assert insulting[insulting.toxic == 1].predicted.mean() >= 0.9
 
 
 def test_a_stem_is_learned_from_labels_but_not_the_words_of_a_copied_text(spark):
