@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.columns import DATE, STATION, TEMPERATURE
 from skyledger.kernels.boosting import BoostingSettings
-from skyledger.operators import boosted, forecasting, importance
+from skyledger.operators import boosted, forecasting, importance, responses
 from skyledger.operators.features import FORECAST_FEATURES, supervised_rows
 from skyledger.operators.frames import no_rows, union_all
 from skyledger.operators.tree_explainer import INTERACTION_COLUMNS, TreeExplainer, leaf_paths, rank_interactions
@@ -27,6 +27,7 @@ _EXPLAINED = (
     "feature_name string, feature_value double, predicted double, base_value double, contribution double, "
     "contribution_rank int"
 )
+_MEASURED_FEATURES = [name for name in FORECAST_FEATURES if name.startswith(("lag_", "rolling_"))]
 
 
 def _first_boosted_parameters(world: DataFrame, fits: DataFrame | None) -> dict[str, list[float]] | None:
@@ -196,3 +197,68 @@ def shapley_interactions(
     strongest = ranking.where("effect = 'joint' AND pair_rank = 1").select("feature_a", "feature_b").collect()
     output.write_table("top_pair_dependence", interactions(strongest))
     return ranking
+
+
+def _held_out_step_totals(network: NetworkModel, output: OutputFolder, model_dir: str | None) -> DataFrame:
+    if network.model is None:
+        return small_table(output.spark, [], responses.STEP_TOTALS)
+    model = _saved_explainer(OutputFolder(output.spark, model_dir or _saved(network, output)), FORECAST_FEATURES)
+    return responses.step_totals(model, spread(network.tests, *STATIONS.row_key), TEMPERATURE)
+
+
+def network_dependence_curves(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+    model_dir: str | None = None,
+) -> DataFrame:
+    """How the all-station boosted forecast moves with each input, at every threshold and over all held-out days.
+
+    Unlike the dependence table of ``shapley_attributions`` this doesn't grow with the days, and covers every input.
+    The lags and means are nearly equal, so read their ``local_effect``. Without a model there are no rows.
+    """
+    output, network = OutputFolder(spark, output_dir), network_model(spark, data_dir, settings, model_dir)
+    curves = responses.dependence_curves(_held_out_step_totals(network, output, model_dir))
+    return output.write_report("network_dependence_curves", curves, ["feature_name", "step"])
+
+
+def exact_permutation_importance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+    model_dir: str | None = None,
+) -> DataFrame:
+    """The inputs of the all-station boosted model, ranked by the held-out error that shuffling them adds.
+
+    ``permutation_importance`` draws ten shuffles. This is the mean of all possible ones, from one pass over the days,
+    so the order of weak inputs isn't left to chance. Without a model there are no rows.
+    """
+    output, network = OutputFolder(spark, output_dir), network_model(spark, data_dir, settings, model_dir)
+    losses = responses.shuffling_losses(_held_out_step_totals(network, output, model_dir))
+    ranked = importance.rank_features(losses, "added_mse")
+    return output.write_report("exact_permutation_importance", ranked, ["importance_rank"])
+
+
+def forecast_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+    model_dir: str | None = None,
+    degrees: float = 1.0,
+) -> DataFrame:
+    """How low and how high tomorrow's forecast at every station could be if one measured input were ``degrees`` off.
+
+    The model is trained and saved first, unless ``model_dir`` has one. Without a model there are no rows.
+    """
+    model_dir = model_dir or _saved(network_model(spark, data_dir, settings), OutputFolder(spark, output_dir))
+    folder, keys = OutputFolder(spark, model_dir), STATIONS.row_key
+    tomorrow = boosted.next_day_rows(read_table(spark, data_dir, "station_days"), STATIONS)
+    if folder.load_model(BOOSTED_MODEL) is None:
+        ranges = no_rows(tomorrow.select(*keys), responses.RANGE_COLUMNS)
+    else:
+        model, tolerances = _saved_explainer(folder, FORECAST_FEATURES), dict.fromkeys(_MEASURED_FEATURES, degrees)
+        ranges = responses.output_ranges(model, spread(tomorrow, *keys), keys, tolerances)
+    return ranges.withColumnRenamed(DATE, "target_date")

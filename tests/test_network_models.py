@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.kernels.boosting import BoostingSettings
 from skyledger.operators.boosted import fit_boosted, next_day_rows, predict, split_gains
@@ -209,6 +210,32 @@ def test_shapley_interactions(spark, data_dir, boosted, model_dir, tmp_path):
     assert len(days) == len(boosted) and days.interaction.abs().mean() == pytest.approx(top.strength)
 
 
+def test_dependence_curves_equal_scoring_again(spark, data_dir, boosted, model_dir, tmp_path):
+    curves = to_pandas(explanations.network_dependence_curves(spark, data_dir, tmp_path, model_dir=model_dir), "step")
+    assert curves.groupby("feature_name").n_rows.sum().to_dict() == dict.fromkeys(FORECAST_FEATURES, len(boosted))
+    yesterday = curves.query("feature_name == 'lag_1'")
+    network = station_forecasts.network_model(spark, data_dir, FEW_TREES, model_dir)
+    altered = network.tests.withColumn("lag_1", F.explode(F.lit(list(yesterday.high.fillna(99.0)))))
+    rescored = to_pandas(network.predict(altered).groupBy("lag_1").agg(F.avg("predicted").alias("output")), "lag_1")
+    np.testing.assert_allclose(yesterday.partial_dependence, rescored.output, atol=1e-9)
+    assert yesterday.local_effect.iloc[0] < 0 < yesterday.local_effect.iloc[-1]
+    assert len(read_report(tmp_path, "network_dependence_curves")) == len(curves)
+
+
+def test_drawn_shuffles_come_close_to_the_mean_of_all(spark, data_dir, boosted, model_dir):
+    jobs = explanations.exact_permutation_importance, explanations.permutation_importance
+    exact, drawn = (to_pandas(job(spark, data_dir, model_dir=model_dir), "feature_name") for job in jobs)
+    assert list(exact.baseline_mse) == pytest.approx([brute_force.rmse(boosted.actual, boosted.predicted) ** 2] * 20)
+    np.testing.assert_allclose(exact.added_mse / boosted.actual.var(ddof=0), drawn.importance, rtol=0.05, atol=1e-3)
+
+
+def test_a_wrong_input_moves_tomorrows_forecast_within_its_range(spark, data_dir, boosted, model_dir):
+    ranges = to_pandas(explanations.forecast_sensitivity(spark, data_dir, model_dir=model_dir), "station_id")
+    forecasts = to_pandas(station_forecasts.predict_tomorrow(spark, data_dir, model_dir), "station_id")
+    assert list(ranges.predicted) == pytest.approx(list(forecasts.predicted.repeat(10)))
+    assert ranges.predicted.between(ranges.lowest, ranges.highest).all() and (ranges.highest > ranges.lowest).any()
+
+
 def test_tomorrows_forecasts_are_explained_from_the_saved_model_alone(spark, awkward_dir, boosted, model_dir):
     found = to_pandas(explanations.explain_saved_forecasts(spark, awkward_dir, model_dir=model_dir))
     forecasts = to_pandas(station_forecasts.predict_tomorrow(spark, awkward_dir, model_dir), "station_id")
@@ -232,5 +259,8 @@ def test_without_training_rows_there_is_no_model_and_no_error(spark, tmp_path):
         explanations.shapley_attributions,
         explanations.shapley_interactions,
         explanations.explain_saved_forecasts,
+        explanations.network_dependence_curves,
+        explanations.exact_permutation_importance,
+        explanations.forecast_sensitivity,
     ):
         assert job(spark, folder).isEmpty(), job.__name__
