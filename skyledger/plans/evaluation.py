@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import ensembles, evaluation, intervals
+from skyledger.functions.sql import with_columns
+from skyledger.operators import band_calibration, ensembles, evaluation, intervals
 from skyledger.panel import FORECASTS, Panel
 from skyledger.sources.outputs import OutputFolder
 from skyledger.sources.tables import read_table
 
+_MODELS = FORECASTS.split_by("model_name")
+
 
 def _logged_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.scorable(read_table(spark, data_dir, "forecast_log"))
@@ -61,3 +64,33 @@ def residual_sigma_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wide each model's own bands are, and how often they hold the measured value."""
     return intervals.band_quality(read_table(spark, data_dir, "forecast_log"), FORECASTS, "lower_bound", "upper_bound")
+
+
+def _recalibrated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forecast without a band of its own starts from one without width, and crossed bounds are put in order."""
+    ends = {
+        "band_low": "IF(has_band, least(lower_bound, upper_bound), predicted)",
+        "band_high": "IF(has_band, greatest(lower_bound, upper_bound), predicted)",
+    }
+    tests = read_table(spark, data_dir, "forecast_log").where("phase = 'test'")
+    bands = with_columns(tests, {"has_band": "lower_bound IS NOT NULL AND upper_bound IS NOT NULL"}, ends)
+    # Misses of a point and of a band aren't alike, so a model that logs both has two histories.
+    by_kind = bands.where("band_low IS NOT NULL").repartition(*_MODELS.keys)
+    return band_calibration.recalibrate(by_kind, _MODELS.split_by("has_band"))
+
+
+def recalibrated_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An 80% band for every logged forecast: its own band or its point, corrected by its model's last 60 forecasts."""
+    added = ["has_band", "n_earlier", "margin", "calibrated_low", "calibrated_high"]
+    return _recalibrated(spark, data_dir).select(*_MODELS.row_key, "actual", *added)
+
+
+def band_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's ``band``, as 'logged' and as 'recalibrated', holds 80% of days and misses them at random.
+
+    Both are judged from the day on which the second starts. A model that logs no band has only the second.
+    """
+    kinds = """stack(2, 'logged', IF(has_band, band_low, NULL), band_high,
+        'recalibrated', calibrated_low, calibrated_high) AS (band, band_low, band_high)"""
+    bands = _recalibrated(spark, data_dir).where("margin IS NOT NULL").selectExpr(*_MODELS.row_key, "actual", kinds)
+    return band_calibration.judge_coverage(bands, _MODELS.split_by("band"))

@@ -90,6 +90,8 @@ STATEMENTS = {
     evaluation.recent_forecast_vs_actual: evaluation_sql.RECENT_FORECAST_VS_ACTUAL,
     evaluation.residual_sigma_band: evaluation_sql.RESIDUAL_SIGMA_BAND,
     evaluation.interval_quality_summary: evaluation_sql.INTERVAL_QUALITY_SUMMARY,
+    evaluation.recalibrated_bands: evaluation_sql.RECALIBRATED_BANDS,
+    evaluation.band_coverage_audit: evaluation_sql.BAND_COVERAGE_AUDIT,
     diagnostics.autocorrelation: diagnostics_sql.AUTOCORRELATION,
     diagnostics.residual_autocorrelation: diagnostics_sql.RESIDUAL_AUTOCORRELATION,
     diagnostics.residual_histograms: diagnostics_sql.RESIDUAL_HISTOGRAMS,
