@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm.blocks import BLOCK_SIZE, blocks, offsets_of
 from skyledger.llm.bpe import vocabulary_path
+from skyledger.llm.byte_ranges import in_runs_of_bytes
 from skyledger.llm.cached_tokenizer import CachedTokenizer
 from skyledger.llm.corpus import ids_and_texts, with_row_keys
 from skyledger.llm.packing import TOKENIZER_FILE
@@ -38,7 +39,7 @@ _FILES = pa.schema(
 
 @dataclass(frozen=True)
 class TokenFileSettings:
-    """A task gets about ``task_text_bytes`` of text, and starts a new file once one has ``file_tokens``."""
+    """A task gets at most ``task_text_bytes`` and one more text, and starts a new file once one has ``file_tokens``."""
 
     end_id: int = 2
     level: int = 3
@@ -65,11 +66,7 @@ def write_token_files(
     tokenizer_path = Path(tokenizer_file or vocabulary_path(TOKENIZER_FILE))
     definition = spark.sparkContext.broadcast(tokenizer_path.read_text(encoding="utf-8"))
 
-    keyed, key = with_row_keys(ids_and_texts(docs))
-    n_bytes = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    n_busy = min(spark.sparkContext.defaultParallelism, 1 + n_bytes // BLOCK_SIZE)
-    n_tasks = n_busy * (1 + n_bytes // (n_busy * settings.task_text_bytes))
-    ordered = keyed.repartitionByRange(n_tasks, key).sortWithinPartitions(key).select("doc_id", "text")
+    ordered = in_runs_of_bytes(*with_row_keys(ids_and_texts(docs)), settings.task_text_bytes).select("doc_id", "text")
     written = ordered.mapInArrow(partial(_write, folder, definition, settings), from_arrow_schema(_FILES))
     start = "sum(n_tokens) OVER (ORDER BY file_name) - n_tokens AS start"
     written.selectExpr("*", start).write.parquet(f"{folder}/manifest")
