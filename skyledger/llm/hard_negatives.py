@@ -49,8 +49,9 @@ def mine_hard_negatives(
     and vector counts. Short and empty vectors are filled up with zeros. No rows or no anchors give no rows.
     """
     points, extent = _points(embeddings, is_anchor, settings.scale)
-    index = VectorBlocks(points, extent, layout)
-    anchors = index.in_batches(points.where("is_anchor"))
+    chosen, n_cores = points.where("is_anchor"), points.sparkSession.sparkContext.defaultParallelism
+    index = VectorBlocks(points, extent, layout.grown_for(extent, chosen.count(), n_cores))
+    anchors = index.in_batches(chosen)
     any_score = f"array({-_LARGEST_SCORE}) AS floors", f"array({_LARGEST_SCORE}) AS ceilings"
     positives = index.search(anchors.selectExpr("*", *any_score), settings.positives, same_label=True)
     in_order = F.expr("sort_array(collect_list((rank, id, score))) AS positives")

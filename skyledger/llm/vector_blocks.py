@@ -10,7 +10,7 @@ by itself: its blocks hold no other label, and a search within one label skips t
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -29,11 +29,13 @@ _ZONE_MAP = {"min_label": pa.int64(), "max_label": pa.int64(), **dict.fromkeys([
 _CONTENTS = {"ids": pa.list_(pa.int64()), "labels": pa.list_(pa.int64()), "vectors": pa.binary()}
 _BLOCKS = pa.schema({"block": pa.int32(), **_ZONE_MAP, **_CONTENTS})
 _FOUND = pa.schema({"query_id": pa.int64(), "window": pa.int32(), "id": pa.int64(), "score": pa.int64()})
-_NO_LIMIT = np.iinfo(np.int64)
+_NO_LIMIT, _ID_AND_LABEL_BYTES = np.iinfo(np.int64), 16
 _ORDER = ("common_label", "place")
 _TILE, _TILES_PER_TASK = ("batch", "shard"), 8
 # The scores of this many queries for one block stay in the processor cache.
 _QUERIES_AT_ONCE = 128
+# Up to this share of those scores, a list of them is quicker to sift than a mask over all.
+_SPARSE_SHARE = 1 / 32
 # A label is common if it fills a block and has one in this many rows, so there are at most this many.
 _COMMON_LABELS = 1000
 
@@ -46,6 +48,20 @@ class BlockLayout:
     shard_rows: int = 32_768
     batch_queries: int = 2048
     curve_bits: int = 4
+    grown_shard_bytes: int = 2**26
+
+    def grown_for(self, extent: "Extent", n_queries: int, n_cores: int) -> "BlockLayout":
+        """With shards and batches up to eight times as large, if every core still gets a task of several tiles.
+
+        A shard is sent to each batch that needs it and the reverse, so doubling both halves all that is shuffled.
+        """
+        row_bytes = extent.width * _stored_type(extent).itemsize + _ID_AND_LABEL_BYTES
+        for factor in (8, 4, 2):
+            grown = replace(self, shard_rows=factor * self.shard_rows, batch_queries=factor * self.batch_queries)
+            n_tiles = (extent.n_rows // grown.shard_rows) * (n_queries // grown.batch_queries)
+            if n_tiles >= n_cores * _TILES_PER_TASK and grown.shard_rows * row_bytes <= self.grown_shard_bytes:
+                return grown
+        return self
 
 
 class Extent(NamedTuple):
@@ -114,16 +130,27 @@ class _Batch:
     ) -> Iterator[np.ndarray]:
         """The window number, score and id of a block's rows that may be among the best for these queries."""
         scores, n_windows = self.vectors[readers] @ columns, self.floors.shape[1]
-        eligible = ((self.labels[readers, None] == labels) == self.same_label) & (self.ids[readers, None] != ids)
         floors, ceilings = (
             limits[readers].clip(-self.beyond, self.beyond).astype(scores.dtype)
             for limits in (self.floors, self.ceilings)
         )
+        # Once floors have risen, few scores are near any window, and only those need to be looked at again.
+        near = np.flatnonzero((scores >= floors.min(axis=1)[:, None]) & (scores <= ceilings.max(axis=1)[:, None]))
+        if len(near) <= _SPARSE_SHARE * scores.size:
+            (reader, row), score = np.divmod(near, len(ids)), scores.take(near)
+            inside = (floors[reader] <= score[:, None]) & (score[:, None] <= ceilings[reader])
+            hit, window = np.nonzero(inside & self._is_eligible(readers[reader], ids[row], labels[row])[:, None])
+            yield np.array([readers[reader[hit]] * n_windows + window, score[hit].astype(np.int64), ids[row[hit]]])
+            return
+        eligible = self._is_eligible(readers[:, None], ids, labels)
         for window in range(n_windows):
             inside = eligible & (scores >= floors[:, [window]]) & (scores <= ceilings[:, [window]])
             reader, row = np.divmod(_leading(scores, inside, k, -self.beyond), len(ids))
             yield np.array([readers[reader] * n_windows + window, scores[reader, row].astype(np.int64), ids[row]])
 
+    def _is_eligible(self, queries: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        return ((self.labels[queries] == labels) == self.same_label) & (self.ids[queries] != ids)
+
     def _keep_best(self, found: list[np.ndarray], k: int) -> np.ndarray:
         """The first ``k`` matches of each window. The last of a full window sets its floor."""
         best = np.hstack(found)

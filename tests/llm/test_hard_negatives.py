@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.llm import vector_blocks
 from skyledger.llm.corpus import read_embeddings
 from skyledger.llm.hard_negatives import MiningSettings, mine_hard_negatives
 from skyledger.llm.hilbert import hilbert_keys
@@ -85,7 +86,16 @@ def test_a_search_within_a_common_label_reads_its_blocks_even_in_many_dimensions
     assert index.needed_blocks(queries, same_label=True).count() < index.blocks.count() / 8
 
 
-def test_crowded_blocks_of_ties_and_rare_labels_are_exact(spark):
+def test_tiles_grow_only_while_cores_stay_busy_and_shards_fit():
+    layout, billion = BlockLayout(), Extent(10**9, 64, -200, 200)
+    assert layout.grown_for(billion, 10**7, n_cores=4000) == BlockLayout(shard_rows=262_144, batch_queries=16_384)
+    assert layout.grown_for(billion._replace(width=384), 10**7, n_cores=4000).shard_rows == 65_536
+    assert layout.grown_for(billion._replace(n_rows=10**7), 10**5, n_cores=4000) == layout
+
+
+@pytest.mark.parametrize("sparse_share", [0, 1], ids=["by masks", "by lists"])
+def test_crowded_blocks_of_ties_and_rare_labels_are_exact(spark, monkeypatch, sparse_share):
+    monkeypatch.setattr(vector_blocks, "_SPARSE_SHARE", sparse_share)
     rng = np.random.default_rng(4)
     vectors = rng.integers(-3, 4, (1200, 4)) / 256
     labels = np.where(rng.random(1200) < 0.8, rng.integers(0, 2, 1200), rng.integers(2, 60, 1200))
