@@ -1,6 +1,6 @@
 """Finding and redacting credentials: rules for the certain ones, and a character network for all other candidates."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ from skyledger.llm.secret_rules import (
     WORTH_SCANNING,
     Span,
     base_spans,
+    base_values,
     candidate_spans,
     in_order,
     uncovered,
@@ -70,8 +71,8 @@ class SecretModel:
         slope, intercept = self.calibration
         return sigmoid(slope * _raw_scores(self.weights, findings) + intercept)
 
-    def scan(self, texts: pa.Array) -> list[list[Span]]:
-        """For each text, the spans of the rules, and the candidates that the network accepts and no span covers."""
+    def scan(self, texts: pa.Array, rules: Callable[[str], list[Span]] = base_spans) -> list[list[Span]]:
+        """For each text, the spans of the ``rules``, and the candidates that the network accepts and no span covers."""
         scanned = _worth_scanning(texts)
         candidates = [(row, span) for row, text in scanned.items() for span in candidate_spans(text)]
         found: list[list[Span]] = [[] for _ in range(len(texts))]
@@ -82,7 +83,7 @@ class SecretModel:
                 if probability >= self.thresholds[span.kind]:
                     found[row].append(span)
         for row, text in scanned.items():
-            certain = base_spans(text)
+            certain = rules(text)
             found[row] = in_order(certain + uncovered(found[row], certain))
         return found
 
@@ -91,17 +92,19 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """For every row: ``doc_id`` and ``spans``, a list of (``kind``, ``start``, ``end``) by start and then by kind.
 
     Positions count code points, and ends are exclusive. The rules' kinds ``assign``, ``access`` and ``hex`` don't
-    depend on the model, which adds ``keyed`` and ``token``. Null and empty texts have no spans; very long texts and
-    candidates are read whole. Nothing is shuffled, so null and repeated ids pass through, and no rows give none.
+    depend on the model, which adds ``keyed`` and ``token``. An ``assign`` span runs from the name to the value's end.
+    Null and empty texts have no spans; very long texts and candidates are read whole. Nothing is shuffled, so null and
+    repeated ids pass through, and no rows give none.
     """
     returns = "spans array<struct<kind: string, start: int, end: int>>"
     return map_blocks(ids_and_texts(docs), lambda: lambda texts: [model.scan(texts)], returns)
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, placeholder: str = PLACEHOLDER) -> DataFrame:
-    """All rows and columns, with each stretch that ``find_secrets`` covers replaced by ``placeholder``.
+    """All rows and columns, with each secret that ``find_secrets`` finds replaced by ``placeholder``.
 
-    Null texts stay null. If there is an integer column ``n_chars``, it gets the new length of each changed text.
+    An assignment keeps its name. Null texts stay null. If there is an integer column ``n_chars``, it gets the new
+    length of each changed text.
     """
     counts_chars = "n_chars" in docs.columns and isinstance(docs.schema["n_chars"].dataType, IntegralType)
 
@@ -110,7 +113,7 @@ def redact_secrets(docs: DataFrame, model: SecretModel, placeholder: str = PLACE
         return block.set_column(block.schema.get_field_index(name), block.schema.field(name), column)
 
     def redact(block: pa.RecordBatch) -> pa.RecordBatch:
-        found = model.scan(block["text"])
+        found = model.scan(block["text"], base_values)
         changed = [bool(spans) for spans in found]
         texts = [_redact(block["text"][row].as_py(), spans, placeholder) for row, spans in enumerate(found) if spans]
         block = replaced(block, "text", changed, texts)
@@ -126,7 +129,7 @@ def label_by_rules(docs: DataFrame) -> DataFrame:
     """
 
     def label(text: str) -> Iterator[tuple]:
-        certain = {(span.start, span.end) for span in base_spans(text)}
+        certain = {(span.start, span.end) for span in base_values(text)}
         for span in candidate_spans(text):
             finding, is_secret = _in_context(text, span), (span.start, span.end) in certain
             in_address = (finding.before.endswith("@") or finding.after.startswith("@")) and ":" not in finding.before

@@ -45,7 +45,7 @@ def license_report(text: str | None) -> tuple:
 
 def base_secrets(text: str | None) -> list[str]:
     spans = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, min_length) in enumerate(SECRET_PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
