@@ -29,22 +29,30 @@ def fit_isotonic(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray | N
     return table[:, :2].ravel(), (table[:, 2] / table[:, 3]).repeat(2)
 
 
-def fit_platt(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that make scores log odds. Softened targets keep both finite (Platt 1999)."""
-    n_positive = labels.sum()
-    targets = np.where(labels, (n_positive + 1) / (n_positive + 2), 1 / (len(labels) - n_positive + 2))
+def fit_platt(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray | None = None) -> tuple[float, float]:
+    """The slope and intercept that make scores log odds. Softened targets keep both finite (Platt 1999).
+
+    With ``counts``, each score stands for that many examples.
+    """
+    counts = np.ones(len(scores)) if counts is None else counts
+    n_positive = counts @ labels
+    targets = np.where(labels, (n_positive + 1) / (n_positive + 2), 1 / (counts.sum() - n_positive + 2))
     design, line = np.column_stack([scores, np.ones(len(scores))]), np.zeros(2)
     for _ in range(30):
         fitted = sigmoid(design @ line)
-        curvature = design.T * (fitted * (1 - fitted)) @ design + 1e-6 * np.eye(2)
-        line += np.linalg.solve(curvature, design.T @ (targets - fitted))
+        curvature = design.T * (counts * fitted * (1 - fitted)) @ design + 1e-6 * np.eye(2)
+        line += np.linalg.solve(curvature, design.T @ (counts * (targets - fitted)))
     return float(line[0]), float(line[1])
 
 
-def threshold_for_recall(positive_scores: np.ndarray, recall: float) -> float:
-    """The highest threshold that at least the share ``recall`` of the scores reach; 1 if there are none."""
-    needed = int(np.ceil(recall * len(positive_scores)))
-    return float(np.sort(positive_scores)[-needed]) if needed else 1.0
+def threshold_for_recall(positive_scores: np.ndarray, recall: float, counts: np.ndarray | None = None) -> float:
+    """The highest threshold that at least the share ``recall`` of the scores reach; 1 if there are none.
+
+    With ``counts``, each score stands for that many examples.
+    """
+    counts = np.ones(len(positive_scores)) if counts is None else counts
+    needed, falling = np.ceil(recall * counts.sum()), np.argsort(positive_scores)[::-1]
+    return float(positive_scores[falling[counts[falling].cumsum().searchsorted(needed)]]) if needed else 1.0
 
 
 def threshold_for_precision(scores: np.ndarray, correct: np.ndarray, precision: float) -> float:

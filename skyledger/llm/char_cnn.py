@@ -1,5 +1,8 @@
 """A small convolutional network over the characters of a candidate and of the text on either side (Kim 2014)."""
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 import numpy as np
 
 from skyledger.llm.calibration import sigmoid
@@ -14,6 +17,15 @@ _EMBEDDING, _KERNEL, _FILTERS, _HIDDEN = 10, 5, 32, 32
 _ZONES = (slice(0, BEFORE - 3), slice(BEFORE - 3, BEFORE + 2), slice(BEFORE + 2, -AFTER), slice(-AFTER, None))
 _VALUE_ZONE = slice(BEFORE, -AFTER)
 _TRAINING_BATCH, _SCORING_BATCH = 64, 256
+_NEW_IN_BATCH = 16
+
+
+class Examples(NamedTuple):
+    """Labelled candidates: the windows of all of them in turn, and each one's number of windows and label."""
+
+    symbols: np.ndarray
+    n_windows: np.ndarray
+    labels: np.ndarray
 
 
 def windows(before: str, value: str, after: str) -> list[bytes]:
@@ -53,30 +65,65 @@ def initial_weights(rng: np.random.Generator) -> Weights:
     }
 
 
-def train(
-    symbols: np.ndarray, n_windows: np.ndarray, labels: np.ndarray, steps: int, learning_rate: float, seed: int
+def train(examples: Examples, steps: int, learning_rate: float, seed: int) -> Weights:
+    """Weights fitted by Adam to the cross-entropy of random batches, with a linearly falling rate."""
+    rng = np.random.default_rng(seed)
+    adam = _Adam(initial_weights(rng))
+    for step, rows in enumerate(rng.integers(len(examples.labels), size=(steps, _TRAINING_BATCH))):
+        adam.step(gradients(adam.weights, *_one_window_each(examples, rows, rng)), learning_rate * (1 - step / steps))
+    return adam.weights
+
+
+def refine(
+    weights: Weights, new: Iterable[Examples], familiar: Examples, learning_rate: float, rng: np.random.Generator
 ) -> Weights:
-    """Weights fitted by Adam to the cross-entropy of random batches, with a linearly falling rate.
+    """The weights after one pass over every window of all ``new`` candidates, whose windows share one vote.
 
-    A batch draws candidates and then one of the ``n_windows`` of each, so a long candidate weighs as much as any.
+    Batches are filled up with ``familiar`` candidates, so that the network doesn't forget those.
     """
-    rng, ends = np.random.default_rng(seed), n_windows.cumsum()
-    weights = initial_weights(rng)
-    means, squares = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
-    for step, rows in enumerate(rng.integers(len(labels), size=(steps, _TRAINING_BATCH)), start=1):
-        rate = learning_rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        drawn = symbols[ends[rows] - 1 - rng.integers(n_windows[rows])]
-        for name, gradient in gradients(weights, drawn, labels[rows]).items():
-            means[name] += 0.1 * (gradient - means[name])
-            squares[name] += 0.01 * (gradient**2 - squares[name])
-            weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
-    return weights
-
-
-def gradients(weights: Weights, symbols: np.ndarray, labels: np.ndarray) -> Weights:
-    """The gradient of the mean cross-entropy, by backpropagation."""
+    adam = _Adam(weights)
+    for symbols, n_windows, labels in new:
+        cuts = n_windows.cumsum()[_NEW_IN_BATCH - 1 : -1 : _NEW_IN_BATCH]
+        by_window = symbols, labels.repeat(n_windows), 1 / (_TRAINING_BATCH * n_windows.repeat(n_windows))
+        for batch in zip(*(np.split(part, cuts) for part in by_window), strict=True):
+            rows = rng.integers(len(familiar.labels), size=_TRAINING_BATCH - _NEW_IN_BATCH)
+            total = gradients(adam.weights, *_one_window_each(familiar, rows, rng), 1 / _TRAINING_BATCH)
+            for at in range(0, len(batch[0]), _SCORING_BATCH):
+                more = gradients(adam.weights, *(part[at : at + _SCORING_BATCH] for part in batch))
+                total = {name: total[name] + more[name] for name in total}
+            adam.step(total, learning_rate)
+    return adam.weights
+
+
+class _Adam:
+    """A copy of the weights, with the running means and mean squares of their gradients (Kingma and Ba 2015)."""
+
+    def __init__(self, weights: Weights):
+        self.weights, self.n_steps = {name: value.copy() for name, value in weights.items()}, 0
+        self.means, self.squares = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
+
+    def step(self, slopes: Weights, learning_rate: float) -> None:
+        self.n_steps += 1
+        rate = learning_rate * (1 - 0.99**self.n_steps) ** 0.5 / (1 - 0.9**self.n_steps)
+        for name, gradient in slopes.items():
+            self.means[name] += 0.1 * (gradient - self.means[name])
+            self.squares[name] += 0.01 * (gradient**2 - self.squares[name])
+            self.weights[name] -= rate * self.means[name] / (np.sqrt(self.squares[name]) + 1e-8)
+
+
+def _one_window_each(examples: Examples, rows: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """A random window and the label of each of these candidates, so that a long one weighs as much as any."""
+    symbols, n_windows, labels = examples
+    return symbols[n_windows.cumsum()[rows] - 1 - rng.integers(n_windows[rows])], labels[rows]
+
+
+def gradients(
+    weights: Weights, symbols: np.ndarray, labels: np.ndarray, votes: np.ndarray | float | None = None
+) -> Weights:
+    """By backpropagation, the gradient of the windows' mean cross-entropy, or of its sum weighted by ``votes``."""
     scores, (patches, maps, shares, pooled, hidden) = _forward(weights, symbols)
-    d_scores = (sigmoid(scores) - labels.astype(scores.dtype)) / len(labels)
+    d_scores = sigmoid(scores) - labels.astype(scores.dtype)
+    d_scores *= 1 / len(labels) if votes is None else votes
     d_hidden = np.outer(d_scores, weights["output"]) * (hidden > 0)
     *d_peaks, d_mean = np.split(d_hidden @ weights["hidden"].T, len(_ZONES) + 1, axis=1)
 

@@ -22,3 +22,12 @@ def test_thresholds_are_the_tightest_that_meet_their_target():
     assert calibration.threshold_for_recall(scores, 0.7) == 0.6
     assert calibration.threshold_for_precision(scores, np.array([1, 1, 0, 1, 0]), 0.75) == 0.6
     assert calibration.threshold_for_precision(scores, np.zeros(5), 0.5) == 1
+
+
+def test_counted_scores_calibrate_like_repeated_ones():
+    rng = np.random.default_rng(0)
+    scores, counts = rng.normal(size=50), rng.integers(1, 9, 50)
+    labels = scores + rng.normal(size=50) > 0
+    repeated = scores.repeat(counts), labels.repeat(counts)
+    assert calibration.fit_platt(scores, labels, counts) == pytest.approx(calibration.fit_platt(*repeated))
+    assert calibration.threshold_for_recall(scores, 0.9, counts) == calibration.threshold_for_recall(repeated[0], 0.9)
