@@ -8,7 +8,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from skyledger.kernels.tree_shapley import Boxes, leaf_patterns
+from skyledger.kernels.tree_shapley import Boxes, slot_bits
+
+# Leaves times points per step, chosen so that a step's arrays stay in the processor cache.
+_BLOCK_CELLS = 2**16
 
 
 class Steps(NamedTuple):
@@ -45,22 +48,28 @@ class Responses(NamedTuple):
 
 def respond(boxes: Boxes, values: np.ndarray, steps: Steps, points: np.ndarray) -> Responses:
     """The responses of the leaves with these ``values``. A missing feature counts as higher than all thresholds."""
-    everything, width = boxes.n_sets - 1, len(steps.feature) + 1
-    is_free = (np.arange(boxes.n_sets)[:, None] | 1 << np.arange(boxes.feature.shape[1])) == everything
-    firsts, ends = steps.holding(boxes.feature, boxes.low, "right"), steps.holding(boxes.feature, boxes.high) + 1
-    outputs, jumps = np.zeros(len(points)), np.zeros(len(points) * width)
-    for some, patterns in leaf_patterns(boxes, points):
-        patterns &= everything
-        leaf, point = np.nonzero(is_free.any(axis=1).take(patterns))
-        pattern, leaf = patterns[leaf, point], leaf + some.start
-        outputs += np.bincount(point, values[leaf] * (pattern == everything), len(points))
-        near, slot = np.nonzero(is_free[pattern] & (boxes.feature[leaf] >= 0))
-        leaf, row = leaf[near], point[near] * width
-        np.add.at(jumps, row + firsts[leaf, slot], values[leaf])
-        np.subtract.at(jumps, row + ends[leaf, slot], values[leaf])
-    levels = jumps.reshape(-1, width)[:, :-1].cumsum(axis=1)
-    own_steps = steps.holding(np.arange(points.shape[1]), points)
-    return Responses(outputs, own_steps, levels - np.take_along_axis(levels, own_steps, axis=1)[:, steps.feature])
+    bits, ranges = slot_bits(boxes, points)
+    leaf, slot = np.nonzero(boxes.feature >= 0)
+    others = np.where(np.arange(ranges.shape[1]) == slot[:, None], -1, ranges[leaf])
+    # A leaf's value enters at the step above its slot's low end, and leaves at the one above its high end.
+    ends = np.array([boxes.low[leaf, slot], boxes.high[leaf, slot]])
+    side, pair = np.nonzero(np.isfinite(ends))
+    step = steps.holding(boxes.feature[leaf, slot][pair], ends[side, pair], "right")
+    signed, jumps = (1 - 2 * side) * values[leaf[pair]], np.zeros((len(steps.feature), len(points)))
+    for at, own in enumerate(np.split(step.argsort(kind="stable"), np.bincount(step).cumsum()[:-1])):
+        jumps[at] = _sum_where_held(bits, others[pair[own]], signed[own], len(points))
+    levels, own_steps = jumps.cumsum(axis=0).T, steps.holding(np.arange(points.shape[1]), points)
+    changes = levels - np.take_along_axis(levels, own_steps, axis=1)[:, steps.feature]
+    return Responses(_sum_where_held(bits, ranges, values, len(points)), own_steps, changes)
+
+
+def _sum_where_held(bits: np.ndarray, ranges: np.ndarray, values: np.ndarray, n_points: int) -> np.ndarray:
+    """For each point, the sum of the ``values`` whose row of ``ranges`` all hold it."""
+    total, size = np.zeros(n_points), max(1, _BLOCK_CELLS // max(n_points, 1))
+    for some in (slice(start, start + size) for start in range(0, len(values), size)):
+        held = np.bitwise_and.reduce(bits[ranges[some].T])
+        total += values[some] @ np.unpackbits(held.view(np.uint8), axis=1, count=n_points).astype(float)
+    return total
 
 
 def extremes(changes: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
