@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.columns import EPSILON, SEED
@@ -32,6 +32,17 @@ class Background(NamedTuple):
     base_value: float
 
 
+class Swaps(NamedTuple):
+    """A model's own way of telling what a row's output would be with one feature of another row.
+
+    ``lend(point)`` is all that it needs of the other row. ``changes(point, lent)`` lists, for each entry of the array
+    ``lent`` and each feature in turn, by how much that feature's swap changes the output.
+    """
+
+    lend: Callable[[str], Column]
+    changes: Callable[[str, str], Column]
+
+
 def _feature_array(features: Sequence[str]) -> str:
     return array(f"double({name})" for name in features)
 
@@ -50,26 +61,39 @@ def permutation_losses(
     label: str,
     predict: Predictor,
     shuffles: int = SHUFFLES,
+    swaps: Swaps | None = None,
 ) -> DataFrame:
     """For each feature, ``importance``: how far R squared falls below ``baseline_r2`` when the feature is shuffled.
 
     A shuffle is one uniform permutation of the whole table: rows are numbered in two random orders, and each takes
-    the value of the row with its number in the other.
+    the value of the row with its number in the other. With the model's ``swaps``, all altered copies of a row are
+    scored in one visit.
     """
     scored = predict(spread(rows, *keys)).selectExpr(
-        *keys, label, f"{_feature_array(features)} AS own", f"pow({label} - predicted, 2) AS own_loss"
+        *keys, label, "predicted", f"{_feature_array(features)} AS own", f"pow({label} - predicted, 2) AS own_loss"
     )
     scored = checkpoint(scored)
     n_rows, variance = rows.selectExpr("count(*)", f"IF(min({label}) < max({label}), var_pop({label}), 0D)").first()
-    donors = scored.selectExpr(*keys, "own AS other", f"explode(sequence(1, {shuffles})) AS shuffle_no")
-    donors = number_at_random(donors, keys, n_rows, within=["shuffle_no"]).select("place", "other")
-    altered = with_columns(
-        spread(number_at_random(scored, keys, n_rows), "place").join(spread(donors, "place"), "place"),
-        {"slot": f"explode(sequence(0, {len(features) - 1}))"},
-        {name: f"IF(slot = {slot}, other[{slot}], own[{slot}])" for slot, name in enumerate(features)},
-    )
+    lent = scored.select(*keys, (swaps.lend("own") if swaps else F.col("own")).alias("other"))
+    donors = with_columns(lent, {"shuffle_no": f"explode(sequence(1, {shuffles}))"})
+    donors = spread(number_at_random(donors, keys, n_rows, within=["shuffle_no"]).select("place", "other"), "place")
+    takers = spread(number_at_random(scored, keys, n_rows), "place")
+    if swaps:
+        paired = takers.join(aggregate(donors, ["place"], {"others": "collect_list(other)"}), "place")
+        altered = with_columns(
+            paired.select(label, "predicted", "own_loss", F.posexplode(swaps.changes("own", "others"))),
+            {"slot": f"pos % {len(features)}", "predicted": "predicted + col"},
+        )
+    else:
+        altered = predict(
+            with_columns(
+                takers.drop("predicted").join(donors, "place"),
+                {"slot": f"explode(sequence(0, {len(features) - 1}))"},
+                {name: f"IF(slot = {slot}, other[{slot}], own[{slot}])" for slot, name in enumerate(features)},
+            )
+        )
     losses = {"own_loss": "avg(own_loss)", "added_loss": f"avg(pow({label} - predicted, 2) - own_loss)"}
-    return aggregate(predict(altered), ["slot"], losses).selectExpr(
+    return aggregate(altered, ["slot"], losses).selectExpr(
         f"{array(map(string, features))}[slot] AS feature_name",
         f"1 - try_divide(max(own_loss) OVER (), {double(variance)}) AS baseline_r2",
         f"coalesce(try_divide(added_loss, {double(variance)}), 0D) AS importance",

@@ -16,6 +16,7 @@ from skyledger.functions.sql import aggregate, array, double, string, with_colum
 from skyledger.kernels.tree_responses import Responses, Steps, extremes, respond
 from skyledger.kernels.tree_shapley import Boxes
 from skyledger.operators.grouped import as_lists, as_matrix
+from skyledger.operators.importance import Swaps
 from skyledger.operators.tree_explainer import TreeExplainer
 
 _STEP = {"feature_name": "string", "step": "bigint", "low": "double", "high": "double"}
@@ -44,6 +45,27 @@ def _responder(model: TreeExplainer, rows: DataFrame) -> tuple[Steps, Callable]:
     return steps, in_slices
 
 
+def swaps(model: TreeExplainer, rows: DataFrame) -> Swaps:
+    """The model's ``Swaps`` for these rows. A row lends only its steps, a byte or two for each feature."""
+    steps, in_slices = _responder(model, rows)
+    features = np.arange(len(model.features))
+    firsts, narrow = steps.feature.searchsorted(features), np.min_scalar_type(np.bincount(steps.feature).max())
+
+    @F.arrow_udf("binary")
+    def lend(points: pa.Array) -> pa.Array:
+        places = (steps.holding(features, as_matrix(points)) - firsts).astype(narrow)
+        return pa.array([row.tobytes() for row in places], pa.binary())
+
+    @F.arrow_udf("array<double>")
+    def changes(points: pa.Array, lent: pa.Array) -> pa.Array:
+        places = np.frombuffer(b"".join(lent.flatten().to_numpy(zero_copy_only=False)), narrow)
+        taken = (places.reshape(-1, len(features)) + firsts).reshape(len(points), -1)
+        parts = [np.take_along_axis(found.changes, taken[some], 1) for some, found in in_slices(as_matrix(points))]
+        return as_lists(np.vstack(parts))
+
+    return Swaps(lend, changes)
+
+
 def step_totals(model: TreeExplainer, rows: DataFrame, label: str) -> DataFrame:
     """For each feature and step, the sums over all rows that ``dependence_curves`` and ``shuffling_losses`` need.
 

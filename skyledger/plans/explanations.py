@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.columns import DATE, STATION, TEMPERATURE
 from skyledger.kernels.boosting import BoostingSettings
+from skyledger.kernels.tree_shapley import MAX_SLOTS
 from skyledger.operators import boosted, forecasting, importance, responses
 from skyledger.operators.features import FORECAST_FEATURES, supervised_rows
 from skyledger.operators.frames import no_rows, union_all
@@ -101,9 +102,12 @@ def permutation_importance(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings(), model_dir: str | None = None
 ) -> DataFrame:
     """How much R squared the all-station boosted model loses on its test days when each feature is shuffled."""
-    network = network_model(spark, data_dir, settings, model_dir)
+    network, swaps = network_model(spark, data_dir, settings, model_dir), None
+    if network.model is not None and network.model.stages[-1].getMaxDepth() <= MAX_SLOTS:
+        folder = OutputFolder(spark, model_dir or _saved(network, OutputFolder(spark)))
+        swaps = responses.swaps(_saved_explainer(folder, FORECAST_FEATURES), network.tests)
     losses = importance.permutation_losses(
-        network.tests, STATIONS.row_key, FORECAST_FEATURES, TEMPERATURE, network.predict
+        network.tests, STATIONS.row_key, FORECAST_FEATURES, TEMPERATURE, network.predict, swaps=swaps
     )
     return importance.rank_features(losses, "importance")
 
