@@ -4,7 +4,8 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import date
-from itertools import groupby
+from functools import partial
+from itertools import chain, groupby
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.columns import DATE
 from skyledger.functions.sql import aggregate, quote
+from skyledger.runtime import in_parallel, releasing_stages, stage
 from skyledger.sources.files import matching_paths
 from skyledger.sources.literals import small_table
 from skyledger.sources.versioned import VersionedTable
@@ -23,6 +25,11 @@ TARGET_FILE_BYTES = 128 * 2**20
 _LISTING = "file_name string, folder string, n_bytes bigint, last_load int, rows_by_day map<date, bigint>"
 # The size of a row is guessed until a file has enough rows for its footer not to matter.
 _GUESSED_ROW_BYTES, _TELLING_ROWS = 64, 1000
+# A file whose days go into more new files than this is cut up first, instead of being read for each of them.
+_MAX_READS = 3
+
+# Consecutive days, and the number of files that they fill.
+Run = tuple[list[date], int]
 
 
 class DataFile(NamedTuple):
@@ -61,7 +68,7 @@ def plan_merges(files: Sequence[DataFile], target_bytes: int) -> tuple[list[Data
     return merged, [stretches[at] for at in sorted({stretch_of[day] for file in merged for day in file.rows_by_day})]
 
 
-def cut_into_files(bytes_by_day: Mapping[date, float], target_bytes: int) -> Iterator[tuple[list[date], int]]:
+def cut_into_files(bytes_by_day: Mapping[date, float], target_bytes: int) -> Iterator[Run]:
     """Nearly equal runs of consecutive days, each with its number of files. Only a single day can have several."""
     total = sum(bytes_by_day.values())
     size, before, places = total / max(1, round(total / target_bytes)), 0.0, {}
@@ -113,13 +120,13 @@ class ClusteredTable:
             raise ValueError(f"{rows_by_day[None]} rows have no {DATE}.")
         load = max((file.last_load for file in files), default=0) + self.listing.exists()
         if rows_by_day or load == 0:
-            self._commit(files + self._write(rows.withColumn("load", F.lit(load)), [rows_by_day], files))
+            self._commit(files + self._write(rows.withColumn("load", F.lit(load)), self._plan([rows_by_day], files)))
 
     def compact(self) -> tuple[list[DataFile], list[DataFile]]:
         """Merge small files and those whose days overlap, changing no row. Returns the files read and those written."""
         files = self.files()
         merged, stretches = plan_merges(files, self.target_bytes)
-        written, gone = self._write(self._scan(merged), stretches, files), {file.file_name for file in merged}
+        written, gone = self._merge(merged, self._plan(stretches, files)), {file.file_name for file in merged}
         if _count_rows(written) != _count_rows(merged):
             raise RuntimeError(f"Files of {self.path} don't hold the rows that are listed; nothing was changed.")
         if merged:
@@ -132,22 +139,64 @@ class ClusteredTable:
         paths = (f"{self.path}/{file.folder}/{file.file_name}" for file in files)
         return self.spark.read.schema(self.schema).parquet(*paths).select("*", "_metadata.file_name")
 
-    def _write(self, rows: DataFrame, stretches: Sequence[Mapping[date, int]], like: Sequence[DataFile]) -> list:
-        """Write the rows with one task for each file, so that no file spans two stretches, and list the files."""
+    def _plan(self, stretches: Sequence[Mapping[date, int]], like: Sequence[DataFile]) -> list[Run]:
+        """The runs that fill files of the target size, of which none spans two stretches."""
         telling = [file for file in like if _count_rows([file]) >= _TELLING_ROWS]
         row_bytes = sum(file.n_bytes for file in telling) / _count_rows(telling) if telling else _GUESSED_ROW_BYTES
+        sizes = ({day: n_rows * row_bytes for day, n_rows in stretch.items()} for stretch in stretches)
+        return [run for bytes_by_day in sizes for run in cut_into_files(bytes_by_day, self.target_bytes)]
+
+    def _deal(self, rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
+        """The rows of the runs' days with the number of their ``_run``, in one partition for each file."""
         places, n_planned = [], 0
-        for stretch in stretches:
-            for days, n_files in cut_into_files({day: n * row_bytes for day, n in stretch.items()}, self.target_bytes):
-                places += [(day, n_planned, n_files) for day in days]
-                n_planned += n_files
-        if not places:
-            return []
-        folder, columns = f"rows-{uuid4().hex}", [quote(name) for name in self.schema.names]
-        placed = rows.join(F.broadcast(small_table(self.spark, places, f"{DATE} date, _first int, _count int")), DATE)
+        for number, (days, n_files) in enumerate(runs):
+            places += [(day, number, n_planned, n_files) for day in days]
+            n_planned += n_files
+        columns, layout = [quote(name) for name in self.schema.names], f"{DATE} date, _run int, _first int, _count int"
+        placed = rows.join(F.broadcast(small_table(self.spark, places, layout)), DATE)
         dealt = placed.repartitionById(n_planned, F.col("_first") + F.pmod(F.hash(*columns), "_count"))
-        dealt.select(columns).sortWithinPartitions(DATE).write.parquet(f"{self.path}/{folder}")
+        return dealt.select(*columns, "_run")
+
+    def _write(self, rows: DataFrame, runs: Sequence[Run]) -> list[DataFile]:
+        return self._store(self._deal(rows, runs).drop("_run").sortWithinPartitions(DATE)) if runs else []
 
+    def _merge(self, files: Sequence[DataFile], runs: Sequence[Run]) -> list[DataFile]:
+        """Rewrite the files as these runs. Each new file is copied together from its sources, without a shuffle.
+
+        Only the rows of files that are spread over many runs are shuffled, and those of days too large for one file.
+        """
+        whole, split = [run for run in runs if run[1] == 1], [run for run in runs if run[1] > 1]
+        run_of = {day: number for number, (days, _) in enumerate(whole) for day in days}
+        sources, scattered = defaultdict(list), []
+        for file in files:
+            reached = {run_of[day] for day in file.rows_by_day if day in run_of}
+            for readers in [scattered] if len(reached) > _MAX_READS else (sources[number] for number in reached):
+                readers.append(file)
+
+        def copy(cut_up: DataFrame | None, numbers: range) -> list[DataFile]:
+            written = []
+            for number in numbers:
+                days, rows = whole[number][0], self._scan(sources[number]).drop("file_name")
+                rows = rows.where(F.col(DATE).between(days[0], days[-1]))
+                if cut_up is not None:
+                    rows = rows.unionByName(cut_up.where(f"_run = {number}").drop("_run"))
+                written += self._store(rows.coalesce(1))
+            return written
+
+        with releasing_stages(self.spark):
+            cut_up = None
+            if scattered:
+                cut_up = stage(self._deal(self._scan(scattered), whole).sortWithinPartitions("_run", DATE), by=["_run"])
+            n_lanes = min(len(whole), self.spark.sparkContext.defaultParallelism)
+            lanes = (partial(copy, cut_up, range(lane, len(whole), n_lanes)) for lane in range(n_lanes))
+            copied = in_parallel(self.spark, *lanes)
+        crowded = [file for file in files if not file.rows_by_day.keys() <= run_of.keys()]
+        return [*chain(*copied), *self._write(self._scan(crowded), split)]
+
+    def _store(self, rows: DataFrame) -> list[DataFile]:
+        """Write a file for each partition into a new folder, and list the files."""
+        folder = f"rows-{uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
         written = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
         file = ["_metadata.file_name AS file_name", "_metadata.file_size AS n_bytes"]
         days = aggregate(written, [*file, DATE], {"n_rows": "count(*)", "load": "max(load)"})

@@ -54,6 +54,22 @@ def test_compaction_rewrites_only_the_files_that_loads_reach(spark, stored):
     assert stored.compact() == ([], [])
 
 
+def test_compaction_shuffles_a_load_of_all_days_but_not_the_history(spark, stored, monkeypatch):
+    stored.append(rows(spark, range(10_000, 10_300), "id % 100"))
+    before, shuffled = stored.read().drop("file_name"), []
+    deal = type(before).repartitionById
+
+    def count_and_deal(frame, *layout):
+        shuffled.append(frame.count())
+        return deal(frame, *layout)
+
+    monkeypatch.setattr(type(before), "repartitionById", count_and_deal)
+    merged, _ = stored.compact()
+    assert len(merged) == 6 and shuffled == [300]
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(ranges(stored.files())))
+    assert_same_rows(stored.read().drop("file_name"), before)
+
+
 def test_a_day_with_most_rows_is_split_and_its_full_files_stay(spark, stored):
     stored.append(rows(spark, range(20_000), "30"))
     stored.compact()
