@@ -112,7 +112,9 @@ def boosted_quantile_band(
     forecasts = predict(model, rows).selectExpr(
         *STATIONS.row_key, "phase", f"{TEMPERATURE} AS actual", "predicted", f"{_VOLATILITY} AS volatility"
     )
-    return pooled_conformal_band(checkpoint(forecasts), "volatility", coverage).drop("phase", "volatility")
+    # Training rows size the band only if none was held back, so they aren't scored ahead of that.
+    forecasts = checkpoint(forecasts.where("phase != 'train'")).union(forecasts.where("phase = 'train'"))
+    return pooled_conformal_band(forecasts, "volatility", coverage).drop("phase", "volatility")
 
 
 def predict_tomorrow(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
 
+from skyledger.kernels.boosting import BoostingSettings
 from skyledger.operators import intervals
 from skyledger.panel import FORECASTS
-from tests.support import day, table
+from skyledger.plans import station_forecasts
+from tests.support import day, station_rows, table, write_tables
 
 
 def forecasts(spark, calibration_errors):
@@ -32,3 +34,13 @@ def test_bands_use_error_percentiles_or_say_that_they_fall_back(spark, caplog, e
         (test_day,) = banded.collect()
         assert [test_day.band_low, test_day.band_high] == pytest.approx(band)
     assert caplog.text.count("no calibration rows") == (0 if len(errors) else 2)
+
+
+def test_a_calibrated_boosted_band_scores_no_training_row(spark, tmp_path, monkeypatch):
+    def predict(_, rows):
+        return rows.selectExpr("*", "IF(phase = 'train', raise_error('a training row'), lag_1) AS predicted")
+
+    folder = write_tables(tmp_path, station_days=station_rows(1, np.sin(np.arange(230)).tolist()))
+    monkeypatch.setattr(station_forecasts, "predict", predict)
+    bands = station_forecasts.boosted_quantile_band(spark, folder, BoostingSettings(trees=1)).collect()
+    assert len(bands) == 40 and all(row.band_low < row.predicted < row.band_high for row in bands)
