@@ -1,5 +1,7 @@
 """Isolation trees (Liu, Ting and Zhou 2008): unusual points are set apart by few random cuts."""
 
+from functools import lru_cache
+
 import numpy as np
 
 from skyledger.kernels.trees import Trees, leaf_sums
@@ -17,51 +19,83 @@ def expected_path_length(size: np.ndarray | int) -> np.ndarray:
 def grow(samples: np.ndarray, rng: np.random.Generator) -> Trees:
     """One tree for each sample of an array shaped (trees, points, measures). Leaves hold path lengths."""
     n_trees, size, width = samples.shape
-    points = samples.reshape(-1, width)
-    row_starts = np.arange(len(points)) * width
+    return _grow(samples.reshape(-1, width), np.arange(n_trees * size).reshape(n_trees, size), rng)[0]
+
+
+def _grow(points: np.ndarray, drawn: np.ndarray, rng: np.random.Generator) -> tuple[Trees, np.ndarray]:
+    """One tree for each row of ``drawn``, which has the numbers of its points; and the path length of each of those."""
+    (n_trees, size), points = drawn.shape, np.ascontiguousarray(points)
+    row_starts = drawn.ravel() * points.shape[1]
     node = np.repeat(np.arange(n_trees), size)
     cuts = np.zeros(n_trees)
     features, thresholds = [], []
     for _ in range(max(1, (size - 1).bit_length())):
-        feature, threshold = _random_cuts(points, node, len(cuts), rng)
+        feature, threshold, values = _random_cuts(points, row_starts, node, len(cuts), rng)
         features.append(feature.reshape(n_trees, -1))
         thresholds.append(threshold.reshape(n_trees, -1))
         cuts = np.repeat(cuts + np.isfinite(threshold), 2)
-        node = 2 * node + (points.take(row_starts + feature[node]) > threshold[node])
-    lengths = cuts + expected_path_length(np.bincount(node, minlength=len(cuts)))
-    return Trees(np.hstack(features), np.hstack(thresholds), lengths.reshape(n_trees, -1))
+        is_above = values > threshold.take(node)
+        node += node
+        node += is_above
+    lengths = cuts + expected_path_length(np.arange(size + 1)).take(np.bincount(node, minlength=len(cuts)))
+    forest = Trees(np.hstack(features), np.hstack(thresholds), lengths.reshape(n_trees, -1))
+    return forest, lengths.take(node).reshape(drawn.shape)
 
 
-def _random_cuts(points: np.ndarray, node: np.ndarray, n_nodes: int, rng: np.random.Generator):
-    """For each node, a random measure that varies in it and a uniform threshold within that measure's range."""
-    width = points.shape[1]
+def _random_cuts(points: np.ndarray, row_starts: np.ndarray, node: np.ndarray, n_nodes: int, rng: np.random.Generator):
+    """For each node, a random measure that varies in it and a uniform threshold within that measure's range; and each
+    point's value of its node's measure.
+    """
     feature, threshold = np.zeros(n_nodes, np.intp), np.full(n_nodes, np.inf)
-    is_open = np.bincount(node, minlength=n_nodes) > 1
-    untried = rng.random((is_open.sum(), width)).argsort(axis=1)
-    rows = np.flatnonzero(is_open[node])
-    while untried.size:
-        feature[is_open] = untried[:, 0]
+    uncut = np.flatnonzero(np.bincount(node, minlength=n_nodes) > 1)
+    # Measures are tried in the order of their lots. The first nearly always varies, so they aren't sorted.
+    lots, values, rows = rng.random((len(uncut), points.shape[1])), np.empty(len(node)), slice(None)
+    low, high = np.zeros((2, n_nodes))
+    for attempt in range(points.shape[1]):
+        feature[uncut], low[uncut], high[uncut] = lots.argmin(axis=1), np.inf, -np.inf
         owners = node[rows]
-        values = points.take(rows * width + feature[owners])
-        low, high = np.full(n_nodes, np.inf), np.full(n_nodes, -np.inf)
-        np.minimum.at(low, owners, values)
-        np.maximum.at(high, owners, values)
-        varies = low < high
-        threshold[varies] = rng.uniform(low[varies], high[varies])
-        untried, rows, is_open = untried[~varies[is_open], 1:], rows[~varies[owners]], is_open & ~varies
-    return feature, threshold
+        values[rows] = tried = points.take(row_starts[rows] + feature.take(owners))
+        np.minimum.at(low, owners, tried)
+        np.maximum.at(high, owners, tried)
+        varies = low.take(uncut) < high.take(uncut)
+        cut, uncut, lots = uncut[varies], uncut[~varies], lots[~varies]
+        threshold[cut] = rng.uniform(low.take(cut), high.take(cut))
+        if not len(uncut):
+            break
+        lots[np.arange(len(uncut)), feature[uncut]], is_uncut = np.inf, np.zeros(n_nodes, bool)
+        is_uncut[uncut] = True
+        left = np.flatnonzero(is_uncut.take(owners))
+        rows = rows[left] if attempt else left
+    return feature, threshold, values
 
 
 def scores(forest: Trees, points: np.ndarray, sample_size: int) -> np.ndarray:
     """Anomaly scores between 0 and 1; higher is stranger."""
+    return _from_lengths(leaf_sums(forest, points) / len(forest.leaf), sample_size)
+
+
+def _from_lengths(mean_lengths: np.ndarray, sample_size: int) -> np.ndarray:
     if sample_size < 2:
-        return np.full(len(points), 0.5)
-    return 2 ** (-leaf_sums(forest, points) / len(forest.leaf) / expected_path_length(sample_size))
+        return np.full(len(mean_lengths), 0.5)
+    return 2 ** (-mean_lengths / expected_path_length(sample_size))
+
+
+def _draw(n_points: int, rng: np.random.Generator) -> np.ndarray:
+    return np.stack([rng.choice(n_points, min(SAMPLE_SIZE, n_points), replace=False) for _ in range(N_TREES)])
+
+
+@lru_cache(SAMPLE_SIZE)
+def _state_after_draw(n_points: int, seed: int) -> dict:
+    _draw(n_points, rng := np.random.default_rng(seed))
+    return rng.bit_generator.state
 
 
 def self_scores(points: np.ndarray, seed: int) -> np.ndarray:
     """Scores from a forest that is grown on samples of the same points."""
-    rng = np.random.default_rng(seed)
-    size = min(SAMPLE_SIZE, len(points))
-    drawn = np.stack([rng.choice(len(points), size, replace=False) for _ in range(N_TREES)])
-    return scores(grow(points[drawn], rng), points, size)
+    rng, n_points = np.random.default_rng(seed), len(points)
+    if n_points > SAMPLE_SIZE:
+        return scores(_grow(points, _draw(n_points, rng), rng)[0], points, SAMPLE_SIZE)
+    # Every sample has all points, in an order that doesn't matter, so growing the trees already finds their leaves.
+    rng.bit_generator.state = _state_after_draw(n_points, seed)
+    lengths = _grow(points, np.tile(np.arange(n_points), (N_TREES, 1)), rng)[1]
+    return _from_lengths(lengths.T.copy().sum(axis=1) / N_TREES, n_points)

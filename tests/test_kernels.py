@@ -144,3 +144,13 @@ def test_boosted_trees_learn_an_interaction(rng):
     assert predicted[:1200] == pytest.approx(fitted)
     assert brute_force.rmse(values[1200:], predicted[1200:]) < 0.25 * values.std()
     assert set(np.argsort(parameters["gain"])[-2:]) == {0, 1}
+
+
+@pytest.mark.parametrize("size", [2, 90, isolation.SAMPLE_SIZE])
+def test_a_short_series_is_scored_while_its_forest_grows(rng, monkeypatch, size):
+    points = np.column_stack([rng.normal(size=(size, 2)), rng.integers(2, size=(size, 3)), np.zeros(size)])
+    draws = np.random.default_rng(1)
+    samples = np.stack([points[draws.choice(size, size, replace=False)] for _ in range(isolation.N_TREES)])
+    walked = isolation.scores(isolation.grow(samples, draws), points, size)
+    monkeypatch.delattr(isolation, "leaf_sums")
+    assert all(np.array_equal(isolation.self_scores(points, seed=1), walked) for _ in range(2))
