@@ -10,8 +10,10 @@ import numpy as np
 
 from skyledger.kernels.tree_shapley import Boxes, slot_bits
 
-# Leaves times points per step, chosen so that a step's arrays stay in the processor cache.
+# Groups of leaves times points per step, chosen so that a step's arrays stay in the processor cache.
 _BLOCK_CELLS = 2**16
+# For each value of a byte, which of eight leaves it stands for.
+_SUBSETS = (np.arange(256) >> np.arange(8)[:, None] & 1).astype(float)
 
 
 class Steps(NamedTuple):
@@ -64,11 +66,21 @@ def respond(boxes: Boxes, values: np.ndarray, steps: Steps, points: np.ndarray)
 
 
 def _sum_where_held(bits: np.ndarray, ranges: np.ndarray, values: np.ndarray, n_points: int) -> np.ndarray:
-    """For each point, the sum of the ``values`` whose row of ``ranges`` all hold it."""
+    """For each point, the sum of the ``values`` whose row of ``ranges`` all hold it.
+
+    The answers of eight leaves make one byte, by which the point looks up their sum.
+    """
     total, size = np.zeros(n_points), max(1, _BLOCK_CELLS // max(n_points, 1))
-    for some in (slice(start, start + size) for start in range(0, len(values), size)):
-        held = np.bitwise_and.reduce(bits[ranges[some].T])
-        total += values[some] @ np.unpackbits(held.view(np.uint8), axis=1, count=n_points).astype(float)
+    groups = np.arange(len(values) + -len(values) % 8).reshape(-1, 8)
+    sums = (values.take(groups, mode="clip") * (groups < len(values))) @ _SUBSETS
+    for some in (slice(start, start + size) for start in range(0, len(groups), size)):
+        held = np.bitwise_and.reduce(bits[ranges.take(groups[some], axis=0, mode="clip").T])
+        flags = np.unpackbits(held.view(np.uint8), axis=2).view(np.uint64)
+        codes = flags[0]
+        for bit in range(1, 8):
+            codes |= flags[bit] << np.uint64(bit)
+        cells = codes.view(np.uint8)[:, :n_points] + 256 * np.arange(len(codes))[:, None]
+        total += sums[some].take(cells).sum(axis=0)
     return total
 
 
